@@ -60,8 +60,8 @@ def scratch_scope() -> Iterator[None]:
             cleanup()
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 4) -> list[Any]:
     """Run independent steps side by side, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

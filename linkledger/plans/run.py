@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkledger.operators.scratch import concurrently, materialize
 from linkledger.plans import attribution, orders
 from linkledger.plans.report import attribution_report
+from linkledger.plans.scope import day_in_run
 from linkledger.plans.touches import landing_touches
 from linkledger.settings import Settings
 from linkledger.sources.readers import Sources
@@ -58,12 +63,13 @@ class Run:
         return landing_touches(self.sources.sessions, self.settings)
 
     @cached_property
-    def sides(self) -> tuple[DataFrame, DataFrame]:
-        """``tracked`` and ``touches`` as scratch tables, which from now on also stand behind those names."""
-        self.tracked, self.touches = concurrently(
-            self.sources.spark, lambda: materialize(self.tracked), lambda: materialize(self.touches)
-        )
-        return self.tracked, self.touches
+    def stored_touches(self) -> DataFrame:
+        return materialize(self.touches)
+
+    @cached_property
+    def sides(self) -> list[DataFrame]:
+        """``tracked`` and ``touches``, computed side by side into scratch tables."""
+        return concurrently(self.sources.spark, lambda: materialize(self.tracked), lambda: self.stored_touches)
 
     @cached_property
     def winners(self) -> DataFrame:
@@ -80,3 +86,15 @@ class Run:
     @cached_property
     def report(self) -> DataFrame:
         return attribution_report(self.credited, self.settings.windows)
+
+
+def runs_on(sources: Sources, settings: Settings, run_dates: Sequence[date]) -> list[Run]:
+    """A run per date. Touches do not depend on the run date, so all share one scan of the sessions."""
+    runs = [Run(sources, settings.on(run_date)) for run_date in run_dates]
+    days = sorted({day for run in runs for day in run.settings.days})
+    if runs:
+        span = replace(settings, run_date=max(run_dates), lookback_days=(max(run_dates) - days[0]).days)
+        touches = materialize(landing_touches(sources.sessions.where(F.col("session_date").isin(days)), span))
+        for run in runs:
+            run.stored_touches = touches.where(day_in_run("event_date", run.settings))
+    return runs
