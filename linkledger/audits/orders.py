@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkledger.functions.money import cents, difference, ratio, total
+from linkledger.functions.money import cents, difference, total
+from linkledger.functions.numbers import ratio
 from linkledger.operators.joins import skew_join
 from linkledger.operators.scratch import materialize
 from linkledger.plans.orders import TRACK_KEY

@@ -26,8 +26,3 @@ def or_zero(amount: str) -> Column:
 def difference(amount: str, less: str) -> Column:
     """The operands give up one digit, or Spark would drop a decimal place to make room for the carry."""
     return cents(f"CAST({amount} AS DECIMAL(37, 2)) - CAST({less} AS DECIMAL(37, 2))")
-
-
-def ratio(part: str, whole: str) -> Column:
-    """``part / whole`` in floating point, null where ``whole`` is 0."""
-    return F.expr(f"try_divide(CAST({part} AS DOUBLE), CAST({whole} AS DOUBLE))")

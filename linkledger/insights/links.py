@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkledger.functions.money import or_zero, ratio, total
+from linkledger.functions.money import or_zero, total
+from linkledger.functions.numbers import ratio
 from linkledger.operators.joins import skew_join
 from linkledger.operators.scratch import materialize
 from linkledger.plans.report import REPORT_KEY, attribution_report

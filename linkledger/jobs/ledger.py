@@ -10,11 +10,10 @@ from linkledger.operators.joins import skew_join, with_keys
 from linkledger.operators.scratch import concurrently, materialize
 from linkledger.plans.attribution import credit_winners, last_touch
 from linkledger.plans.report import REPORT_KEY, attribution_report
+from linkledger.plans.touches import VISITOR
 from linkledger.settings import Settings
 from linkledger.sources.day_table import DayTable, Patch, distinct_days
 
-_VISITOR = ["visitor_id", "site"]
-
 
 class Ledger:
     """The tables ``touches``, ``tracked``, ``winners`` and, unless left out, ``report`` of one run."""
@@ -65,11 +64,11 @@ class Ledger:
     def _new_winners(self, tracked: Patch, touches: Patch, changed: DataFrame) -> Patch:
         """Winners of the patched orders, and of those bought after a touch that came or went."""
         lines = tracked.apply(self.tracked.read())
-        earliest = changed.groupBy(*_VISITOR).agg(F.expr("min(touch_time) AS touch_time"))
-        exposed = skew_join(lines, earliest, _VISITOR).where("touch_time <= track_time")
+        earliest = changed.groupBy(*VISITOR).agg(F.expr("min(touch_time) AS touch_time"))
+        exposed = skew_join(lines, earliest, VISITOR).where("touch_time <= track_time")
         orders = materialize(exposed.select("order_id").union(tracked.keys).distinct())
         open_lines = materialize(with_keys(lines, orders))
-        candidates = materialize(with_keys(touches.apply(self.touches.read()), open_lines.select(*_VISITOR)))
+        candidates = materialize(with_keys(touches.apply(self.touches.read()), open_lines.select(*VISITOR)))
         return Patch(orders, materialize(last_touch(open_lines, candidates)))
 
     def _new_report_rows(self, winners: Patch, touches: Patch, changed: DataFrame) -> Patch:

@@ -22,17 +22,18 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_digest")
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which null equals null. The key columns of the result are those of ``left``."""
+    renamed = {name: f"_key_{name}" for name in keys}
+    equal = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all its columns, nulls being equal."""
-    return _filter_by(rows, keys, "left_semi")
+    return null_safe_join(rows, keys.distinct(), keys.columns, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``with_keys`` leaves out."""
-    return _filter_by(rows, keys, "left_anti")
-
-
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    renamed = keys.distinct().toDF(*(f"_key_{name}" for name in keys.columns))
-    equal = " AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)
-    return rows.join(renamed, F.expr(equal), how)
+    return null_safe_join(rows, keys.distinct(), keys.columns, "left_anti")

@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkledger.functions.clock import MINUTE_MICROS, to_micros
+from linkledger.operators.joins import null_safe_join
 
 SLICE_MICROS = 10 * MINUTE_MICROS
 
+_MAX_HALVINGS = 400
+
 # The aggregates that can run along a timeline, and how each merges two partial results that may be null.
 _MERGE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
@@ -34,7 +37,7 @@ def preceding(
     """Replace each measure column by its aggregate over the key's earlier rows, null if there are none.
 
     Args:
-        rows: with non-null keys and ``position``. They are read twice.
+        rows: with a non-null ``position``. Null is a key like any other. They are read twice.
         measures: column name to ``sum``, ``min`` or ``max``.
         then_by: the order among rows of equal position.
         keep: a condition on the other columns, for the rows to return. All rows contribute.
@@ -58,7 +61,7 @@ def preceding(
         .select(*slice_key, *carries)
     )
     merged = {name: F.expr(_MERGE[how].format(name, f"_carried_{name}")) for name, how in measures.items()}
-    return within.where(keep).join(carried, slice_key, "left").withColumns(merged).select(*rows.columns)
+    return null_safe_join(within.where(keep), carried, slice_key, "left").withColumns(merged).select(*rows.columns)
 
 
 def totals_up_to(
@@ -89,37 +92,44 @@ def as_of(
     return found.where(f"{event_time} IS NOT NULL").drop("position")
 
 
-class TrailingWindow:
-    """Turns the question "what happened less than ``span`` before this probe" into two running totals.
+def totals_within(
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, str],
+    span: int,
+    half_lives: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Give each probe the measures of its key's events that lie less than ``span`` before it, or on it.
 
     Time is cut into blocks as long as the span, so a window is the head of the probe's own block plus the
     tail of the block before. The head is a running total forwards, the tail one backwards. Nothing is
-    subtracted, so this works for minima and maxima, and loses no precision in sums.
+    subtracted, so this works for minima and maxima too, and loses no precision in sums.
 
-    Pass both sides through their method, call ``totals_up_to`` with ``KEYS`` among the keys, and merge
-    each probe's two rows.
+    Returns a probe once for each of the two parts that holds events, for the caller to aggregate. In the
+    sums named in ``half_lives``, an event counts half for each such distance from the probe.
     """
+    half_lives = half_lives or {}
+    if any(span > _MAX_HALVINGS * half_life for half_life in half_lives.values()):
+        raise ValueError(f"a span of more than {_MAX_HALVINGS} half-lives overflows floating point")
 
-    KEYS = ("block", "in_head")
-
-    def __init__(self, span_micros: int) -> None:
-        self.span = span_micros
-
-    def events(self, rows: DataFrame, time: str) -> DataFrame:
-        """Each event twice, with ``elapsed``: microseconds since its ``block`` began, negative in a tail."""
-        head = "_block, true, _offset, _offset"
-        tail = f"_block + 1, false, -_offset, _offset - {self.span}"
-        return self._split(rows, time, f"stack(2, {head}, {tail}) AS (block, in_head, position, elapsed)")
-
-    def probes(self, rows: DataFrame, time: str) -> DataFrame:
-        head = "_block, true, _offset"
-        tail = "_block, false, -_offset - 1"
-        return self._split(rows, time, f"stack(2, {head}, {tail}) AS (block, in_head, position)")
-
-    def _split(self, rows: DataFrame, time: str, halves: str) -> DataFrame:
-        offset = f"pmod(_micros, {self.span})"
+    def in_both_parts(rows: DataFrame, tail_block: str, tail_position: str) -> DataFrame:
+        offset = f"pmod(position, {span})"
+        parts = f"stack(2, true, _own, _offset, false, {tail_block}, {tail_position})"
         return (
-            rows.withColumn("_micros", to_micros(time))
-            .selectExpr("*", f"{offset} AS _offset", f"(_micros - {offset}) DIV {self.span} AS _block")
-            .selectExpr(*rows.columns, halves)
+            rows.selectExpr("*", f"{offset} AS _offset", f"(position - {offset}) DIV {span} AS _own")
+            .drop("position")
+            .selectExpr("*", f"{parts} AS (_in_head, _block, position)")
         )
+
+    def grown(distance: str) -> dict[str, Column]:
+        return {name: F.expr(f"{name} * pow(2, ({distance}) / {life})") for name, life in half_lives.items()}
+
+    found = totals_up_to(
+        in_both_parts(probes, "_own", "-_offset - 1"),
+        in_both_parts(events, "_own + 1", "-_offset").withColumns(grown(f"_offset - IF(_in_head, 0, {span})")),
+        [*keys, "_block", "_in_head"],
+        measures,
+    )
+    kept = [name for name in probes.columns if name != "position"]
+    return found.dropna(how="all", subset=[*measures]).withColumns(grown("-_offset")).select(*kept, *measures)

@@ -17,6 +17,9 @@ TOUCH_KEY = ["event_date", "session_id", "touch_time", "site", "visitor_id", "ev
 # A link is a label on a site.
 LINK = ["site", "event_label"]
 
+# Touches and purchases meet only within one visitor id and site.
+VISITOR = ["visitor_id", "site"]
+
 
 def session_id() -> Column:
     """The id that web tracking gives a row of ``web_sessions``."""

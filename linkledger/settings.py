@@ -46,6 +46,7 @@ class Settings:
         windows: the limits, in whole hours from touch to purchase, that the report has columns for.
         device_dimension: the index of the custom dimension that names the device.
         bot_sessions: a visitor id with more sessions than this is not one person.
+        shared_id_buyers: a visitor id that more buyers than this purchased on is not one household.
     """
 
     run_date: date = field(default_factory=today)
@@ -61,6 +62,7 @@ class Settings:
     device_platforms: Mapping[str, str] = field(default_factory=DEVICE_PLATFORMS.copy)
     device_dimension: int = 1
     bot_sessions: int = 50
+    shared_id_buyers: int = 20
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:
@@ -100,6 +102,11 @@ class Settings:
         """The widest hour window: an older touch can win an order but earns nothing for it."""
         return max(self.windows)
 
+    @property
+    def horizon_micros(self) -> int:
+        """The shortest lag outside the horizon. Hours are rounded down, so 168:59:59 is still inside 168."""
+        return timedelta(hours=self.horizon + 1) // timedelta(microseconds=1)
+
     def on(self, run_date: date) -> Settings:
         return replace(self, run_date=run_date)
 
