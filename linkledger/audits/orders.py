@@ -11,6 +11,7 @@ from linkledger.functions.money import cents, difference, total
 from linkledger.functions.numbers import ratio
 from linkledger.operators.joins import skew_join
 from linkledger.operators.scratch import materialize
+from linkledger.plans.attribution import earning
 from linkledger.plans.orders import TRACK_KEY
 from linkledger.plans.report import REPORT_KEY
 from linkledger.plans.run import Run
@@ -28,7 +29,6 @@ def order_statuses(run: Run) -> DataFrame:
 
     Each stage names the orders that reached it, and one aggregate keeps the furthest.
     """
-    tracked, _ = run.sides
     dated = run.sources.orders.where(day_in_run("ord_created_dt", run.settings))
     seen = skew_join(run.transactions, run.tracks.select(*_TRANSACTION).distinct(), _TRANSACTION, "left_semi")
     outcome = f"CASE WHEN hours > {run.settings.horizon} THEN 4 WHEN platform IS NULL THEN 5 ELSE 6 END"
@@ -36,7 +36,7 @@ def order_statuses(run: Run) -> DataFrame:
         dated.selectExpr("ord_order_id AS order_id", "0 AS stage"),
         run.values.selectExpr("order_id", "1 AS stage", "value_usd"),
         seen.selectExpr("order_id", "2 AS stage"),
-        tracked.selectExpr("order_id", "3 AS stage"),
+        run.sides.tracked.selectExpr("order_id", "3 AS stage"),
         run.winners.selectExpr("order_id", f"{outcome} AS stage"),
     ]
     status = F.get(F.lit(list(STATUSES)), F.max("stage"))
@@ -99,7 +99,7 @@ def revenue_reconciliation(tracked: DataFrame) -> DataFrame:
 def double_credits(winners: DataFrame, values: DataFrame, horizon: int) -> DataFrame:
     """The orders that ties make the report credit more than once, and the value that this overstates."""
     repeated = (
-        winners.where(f"platform IS NOT NULL AND hours <= {horizon}")
+        earning(winners, horizon)
         .groupBy("order_id")
         .agg(
             F.expr("count(*) AS credit_rows"),
@@ -116,12 +116,11 @@ def double_credits(winners: DataFrame, values: DataFrame, horizon: int) -> DataF
 def restatement(old: Run, new: Run) -> DataFrame:
     """The report rows whose widest window differs between two runs, on the days that both cover."""
     shared_days = day_in_run("event_date", old.settings) & day_in_run("event_date", new.settings)
-    earning = f"platform IS NOT NULL AND hours <= {new.settings.horizon}"
     # Rows without credit in either run cannot differ, so the winners are enough.
-    credits = old.winners.selectExpr("*", "false AS is_new").union(new.winners.selectExpr("*", "true AS is_new"))
+    winners = old.winners.selectExpr("*", "false AS is_new").union(new.winners.selectExpr("*", "true"))
     per_transaction = (
-        credits.where(shared_days)
-        .where(earning)
+        earning(winners, new.settings.horizon)
+        .where(shared_days)
         .groupBy(*REPORT_KEY, "is_new", "transaction_id")
         .agg(total("value_usd").alias("value_usd"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.labels import has_target_kind
 from linkledger.operators.scratch import materialize
-from linkledger.plans.attribution import by_target
+from linkledger.plans.matching import by_target
 from linkledger.plans.orders import flatten_orders
 from linkledger.plans.touches import LINK, hit_count
 from linkledger.settings import Settings

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.functions.labels import has_target_kind
 from linkledger.operators.components import connected_components
 from linkledger.operators.joins import skew_join
 from linkledger.operators.scratch import materialize
-from linkledger.plans.attribution import latest_matches, order_targets
+from linkledger.plans.matching import TARGET_COLUMNS, Matches
 from linkledger.plans.touches import TOUCH_KEY
 
-_HOUSEHOLD_MATCH = ["household", "site", "kind", "target_id"]
-
 
 def identity_clusters(tracked: DataFrame, shared_id_buyers: int) -> DataFrame:
     """Each visitor with its cluster's smallest buyer id and size.
@@ -45,9 +42,8 @@ def cross_device_last_touch(tracked: DataFrame, touches: DataFrame, clusters: Da
         household = F.expr("coalesce(concat('cluster ', cluster_id), concat('visitor ', visitor_id))")
         return rows.join(clusters, "visitor_id", "left").withColumn("household", household).drop("cluster_id")
 
-    targets = in_household(order_targets(tracked).where("visitor_id IS NOT NULL")).drop("visitor_id")
-    touches = in_household(touches.where(has_target_kind()))
-    winners = latest_matches(targets, touches, _HOUSEHOLD_MATCH).join(touches, [*_HOUSEHOLD_MATCH, "touch_time"])
+    lines = in_household(tracked).select("order_id", "track_time", "household", "site", *TARGET_COLUMNS)
+    winners = Matches(lines, in_household(touches), owner=["household", "site"]).latest()
     bought_on = tracked.selectExpr("order_id", "visitor_id", "true AS bought_on").distinct()
     return skew_join(winners, bought_on, ["order_id", "visitor_id"], "left").selectExpr(
         "order_id", *TOUCH_KEY, "hours", "bought_on IS NULL AS other_device"

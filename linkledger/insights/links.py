@@ -28,34 +28,41 @@ ROLLUP_LEVELS = {
 FUNNEL_STEPS = {"viewed": "PRODUCT", "carted": "CART", "checked_out": "CHECKOUT"}
 
 
-def report_rollup(credited: DataFrame, windows: Sequence[int]) -> DataFrame:
+def report_rollup(touches: DataFrame, credits: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Subtotals and the total of the report, with distinct counts that are true at every level."""
+    grouped_by = {}
+    for column in REPORT_KEY:
+        levels = ", ".join(f"'{level}'" for level, key in ROLLUP_LEVELS.items() if column in key)
+        grouped_by[column] = F.expr(f"IF(level IN ({levels}), {column}, NULL)")
+
+    def at_all_levels(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("level", F.explode(F.lit(list(ROLLUP_LEVELS)))).withColumns(grouped_by)
+
     # A row that counts for nothing gives the total its row when there are no touches.
-    blank = credited.sparkSession.sql("SELECT 'total' AS level")
-    level = F.col("level")
-    rows = (
-        credited.withColumn("level", F.explode(F.lit(list(ROLLUP_LEVELS))))
-        .unionByName(blank, allowMissingColumns=True)
-        .withColumn("value_usd", or_zero("value_usd"))
-    )
-    grouped_by = {
-        column: F.when(level.isin([name for name, key in ROLLUP_LEVELS.items() if column in key]), F.col(column))
-        for column in REPORT_KEY
-    }
-    return attribution_report(rows.withColumns(grouped_by), windows, ["level", *REPORT_KEY])
-
-
-def top_links(report: DataFrame, horizon: int, limit: int = 10) -> DataFrame:
-    """Each site's best links by the value won within the horizon. Ties share a rank."""
-    links = materialize(
-        report.groupBy(*LINK)
-        .agg(F.expr("sum(total_events) AS sessions"), total(f"tgmv_{horizon}").alias("tgmv"))
-        .where("tgmv > 0")
+    blank = touches.sparkSession.sql("SELECT 'total' AS level")
+    return attribution_report(
+        at_all_levels(touches).unionByName(blank, allowMissingColumns=True),
+        at_all_levels(credits.withColumn("value_usd", or_zero("value_usd"))),
+        windows,
+        ["level", *REPORT_KEY],
     )
+
+
+def top_links(touches: DataFrame, credits: DataFrame, horizon: int, limit: int = 10) -> DataFrame:
+    """Each site's best links by the value won within the horizon. Ties share a rank.
+
+    ``sessions`` adds up the link's report rows, and is counted only for the links that make the list.
+    """
+    won = credits.groupBy(*LINK).agg(total("value_usd", f"hours <= {horizon:d}").alias("tgmv"))
+    links = materialize(won.where("tgmv > 0"))
     sites = links.groupBy("site").agg(F.expr("sum(tgmv) AS site_tgmv"))
     ranked = links.withColumn("link_rank", F.rank().over(Window.partitionBy("site").orderBy(F.desc("tgmv"))))
     return (
-        ranked.where(f"link_rank <= {limit:d}")
+        touches.join(ranked.where(f"link_rank <= {limit:d}"), LINK)
+        .select(*REPORT_KEY, "session_id", "link_rank", "tgmv")
+        .distinct()
+        .groupBy(*LINK, "link_rank", "tgmv")
+        .agg(F.expr("count(*) AS sessions"))
         .join(sites, "site")
         .select(
             *(*LINK, "link_rank", "sessions", "tgmv"),

@@ -13,12 +13,14 @@ from linkledger.settings import PINNED, Settings
 def report_rollup(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The report's subtotals and total, for its narrowest and widest window."""
     windows = sorted({min(settings.windows), settings.horizon})
-    return links.report_rollup(Run.open(spark, data_dir, settings).credited, windows)
+    run = Run.open(spark, data_dir, settings)
+    return links.report_rollup(run.sides.touches, run.credits, windows)
 
 
 def top_links(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Each site's ten most valuable links."""
-    return links.top_links(Run.open(spark, data_dir, settings).report, settings.horizon)
+    run = Run.open(spark, data_dir, settings)
+    return links.top_links(run.sides.touches, run.credits, settings.horizon)
 
 
 def rolling_link_reach(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -52,15 +54,14 @@ def category_attribution(spark: SparkSession, data_dir: str, settings: Settings
 def deal_performance(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """A scorecard for every deal in the calendar."""
     run = Run.open(spark, data_dir, settings)
-    _, touches = run.sides
-    return sales.deal_performance(run.sources.table("deal_calendar"), touches, run.lines, run.single_credits)
+    calendar = run.sources.table("deal_calendar")
+    return sales.deal_performance(calendar, run.sides.touches, run.lines, run.single_credits)
 
 
 def touch_to_purchase_sessions(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Credited orders bought at once against those bought on a return visit."""
     run = Run.open(spark, data_dir, settings)
-    tracked, _ = run.sides
-    return sales.purchase_visits(run.single_credits, tracked)
+    return sales.purchase_visits(run.single_credits, run.sides.tracked)
 
 
 def buyer_cohorts(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

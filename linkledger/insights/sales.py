@@ -17,7 +17,7 @@ from linkledger.functions.numbers import ratio
 from linkledger.operators.joins import skew_join
 from linkledger.operators.ranking import keep_first
 from linkledger.operators.scratch import materialize
-from linkledger.plans.attribution import by_target
+from linkledger.plans.matching import by_target
 from linkledger.plans.orders import CATEGORY_LEVELS
 from linkledger.plans.touches import LINK
 

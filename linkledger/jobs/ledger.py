@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from linkledger.jobs.publish import describe, report_table
 from linkledger.operators.joins import skew_join, with_keys
 from linkledger.operators.scratch import concurrently, materialize
-from linkledger.plans.attribution import credit_winners, last_touch
+from linkledger.plans.attribution import earning, last_touch
+from linkledger.plans.matching import Matches
 from linkledger.plans.report import REPORT_KEY, attribution_report
 from linkledger.plans.touches import VISITOR
 from linkledger.settings import Settings
@@ -36,7 +37,7 @@ class Ledger:
         """Fill all tables from scratch. Both sides are read several times."""
 
         def attribute() -> None:
-            winners = materialize(last_touch(tracked, touches))
+            winners = materialize(last_touch(Matches(tracked, touches)))
             steps = [lambda: self.winners.overwrite(winners, settings=repr(self.settings))]
             if self.report:
                 rows = self._report_rows(touches, winners)
@@ -69,7 +70,7 @@ class Ledger:
         orders = materialize(exposed.select("order_id").union(tracked.keys).distinct())
         open_lines = materialize(with_keys(lines, orders))
         candidates = materialize(with_keys(touches.apply(self.touches.read()), open_lines.select(*VISITOR)))
-        return Patch(orders, materialize(last_touch(open_lines, candidates)))
+        return Patch(orders, materialize(last_touch(Matches(open_lines, candidates))))
 
     def _new_report_rows(self, winners: Patch, touches: Patch, changed: DataFrame) -> Patch:
         """The report rows that gain or lose a touch or a credit."""
@@ -83,4 +84,4 @@ class Ledger:
         return Patch(groups, materialize(rows))
 
     def _report_rows(self, touches: DataFrame, winners: DataFrame) -> DataFrame:
-        return attribution_report(credit_winners(touches, winners), self.settings.windows)
+        return attribution_report(touches, earning(winners), self.settings.windows)

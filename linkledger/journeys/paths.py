@@ -6,11 +6,14 @@ step, and a path is put together as a list only where it is the result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.clock import hour_start, to_micros
 from linkledger.functions.numbers import ratio
+from linkledger.operators.crowding import split_crowded
 from linkledger.operators.ranking import keep_top
 from linkledger.operators.scratch import materialize
 from linkledger.operators.timeline import preceding, totals_up_to
@@ -22,31 +25,24 @@ JOURNEY = [*VISITOR, "purchase_time"]
 
 def journey_touches(tracked: DataFrame, touches: DataFrame) -> DataFrame:
     """Every timed touch with ``purchase_time``, that of the visitor's first purchase at or after it."""
-    return totals_up_to(_backwards(touches), _purchases(tracked), VISITOR, {"purchase_time": "min"}).drop("position")
+    return _for_all_visitors(_assign, tracked, touches)
 
 
 def journey_steps(tracked: DataFrame, touches: DataFrame) -> DataFrame:
-    """The last touch of each run of one label in a journey, with ``next_label``, null at the journey's end."""
-    clicks = _backwards(touches).selectExpr("*", "struct(touch_time, event_label) AS next", "true AS is_touch")
-    timeline = clicks.unionByName(_purchases(tracked).selectExpr("*", "false AS is_touch"), True)
-    ahead = preceding(
-        timeline,
-        VISITOR,
-        {"purchase_time": "min", "next": "min"},
-        then_by=["is_touch", F.desc("event_label")],
-        keep="is_touch",
-    )
-    next_label = "IF(next.touch_time > purchase_time, NULL, next.event_label) AS next_label"
-    return ahead.selectExpr(*JOURNEY, "touch_time", "event_label", next_label).where("NOT next_label <=> event_label")
+    """The last touch of each run of one label in a journey, with ``next_label``, null at its end."""
+    return _for_all_visitors(_steps, tracked, touches)
 
 
 def visitor_journeys(tracked: DataFrame, touches: DataFrame) -> DataFrame:
     """One row per journey with its path of labels, numbered per visitor and site in time order."""
-    journeys = materialize(_paths(journey_touches(tracked, touches), JOURNEY))
-    counted = journeys.withColumns({"position": to_micros("start_time"), "earlier": F.expr("1L")})
-    return preceding(counted, VISITOR, {"earlier": "sum"}).selectExpr(
+
+    def numbered_journeys(purchases: DataFrame, clicks: DataFrame, crowded: bool) -> DataFrame:
+        journeys = _paths(_assign(purchases, clicks, crowded), JOURNEY)
+        return _numbered(journeys, VISITOR, ["start_time"], crowded)
+
+    return _for_all_visitors(numbered_journeys, tracked, touches).selectExpr(
         *VISITOR,
-        "CAST(coalesce(earlier, 0) + 1 AS INT) AS journey_number",
+        "CAST(number AS INT) AS journey_number",
         *("path", "touches", "start_time", "purchase_time"),
         "purchase_time IS NOT NULL AS converted",
     )
@@ -58,24 +54,25 @@ def top_journey_paths(tracked: DataFrame, touches: DataFrame, limit: int = 20) -
     Journeys are grouped by a 128-bit digest of their numbered steps, and only the paths that can make the
     list are spelled out, each from one of its journeys.
     """
-    steps = materialize(journey_steps(tracked, touches).drop("next_label"))
-    counted = steps.withColumns({"position": to_micros("touch_time"), "earlier": F.expr("1L")})
-    digests = (
-        preceding(counted, JOURNEY, {"earlier": "sum"}, then_by=["event_label"])
-        .groupBy(*JOURNEY)
-        .agg(*(F.expr(f"bit_xor(xxhash64({half}, earlier, event_label)) AS digest_{half}") for half in (0, 1)))
-    )
+
+    def numbered_steps(purchases: DataFrame, clicks: DataFrame, crowded: bool) -> DataFrame:
+        return _numbered(_steps(purchases, clicks, crowded), JOURNEY, ["touch_time", "event_label"], crowded)
+
+    steps = materialize(_for_all_visitors(numbered_steps, tracked, touches).drop("next_label"))
     groups = materialize(
-        digests.groupBy("site", "digest_0", "digest_1")
+        steps.groupBy(*JOURNEY)
+        .agg(*(F.expr(f"bit_xor(xxhash64({half}, number, event_label)) AS digest_{half}") for half in (0, 1)))
+        .groupBy("site", "digest_0", "digest_1")
         .agg(
             F.expr("count(*) AS journeys"),
             F.expr("count(purchase_time) AS conversions"),
             F.expr("max(struct(purchase_time, visitor_id)) AS example"),
         )
         .where("conversions > 0")
-        .selectExpr("site", "journeys", "conversions", "example.*", "struct(-conversions, journeys) AS standing")
+        .selectExpr("site", "journeys", "conversions", "example.*", "(-conversions, journeys) AS standing")
     )
-    cutoffs = keep_top(groups, ["site"], ["standing"], limit, "place").groupBy("site").agg(F.expr("max(standing) AS cutoff"))
+    leaders = keep_top(groups, ["site"], ["standing"], limit, "place")
+    cutoffs = leaders.groupBy("site").agg(F.expr("max(standing) AS cutoff"))
     contenders = groups.join(cutoffs, "site").where("standing <= cutoff")
     paths = _paths(steps.join(contenders, JOURNEY), [*JOURNEY, "journeys", "conversions", "standing"])
     return keep_top(paths, ["site"], ["standing", "path"], limit, "path_rank").select(
@@ -84,14 +81,46 @@ def top_journey_paths(tracked: DataFrame, touches: DataFrame, limit: int = 20) -
     )
 
 
-def _backwards(touches: DataFrame) -> DataFrame:
-    timed = touches.where("touch_time IS NOT NULL").select(*VISITOR, "touch_time", "event_label", "kind")
-    return timed.withColumn("position", -to_micros("touch_time"))
+def _for_all_visitors(
+    step: Callable[[DataFrame, DataFrame, bool], DataFrame], tracked: DataFrame, touches: DataFrame
+) -> DataFrame:
+    """Run ``step`` on the purchases and clicks of ordinary and of crowded visitors, with time reversed."""
+    purchases = tracked.selectExpr(*VISITOR, "track_time AS purchase_time").dropna()
+    clicks = touches.where("touch_time IS NOT NULL").select(*VISITOR, "touch_time", "event_label", "kind")
+    ordinary, crowded = split_crowded(
+        purchases.withColumn("position", -to_micros("purchase_time")),
+        clicks.withColumn("position", -to_micros("touch_time")),
+        VISITOR,
+    )
+    rows = step(*ordinary, False)
+    return rows.unionByName(step(*crowded, True)) if crowded else rows
+
+
+def _assign(purchases: DataFrame, clicks: DataFrame, crowded: bool) -> DataFrame:
+    return totals_up_to(clicks, purchases, VISITOR, {"purchase_time": "min"}, crowded=crowded).drop("position")
 
 
-def _purchases(tracked: DataFrame) -> DataFrame:
-    purchases = tracked.selectExpr(*VISITOR, "track_time AS purchase_time").dropna()
-    return purchases.withColumn("position", -to_micros("purchase_time"))
+def _steps(purchases: DataFrame, clicks: DataFrame, crowded: bool) -> DataFrame:
+    clicks = clicks.selectExpr("*", "struct(touch_time, event_label) AS next", "true AS is_click")
+    ahead = preceding(
+        clicks.unionByName(purchases.selectExpr("*", "false AS is_click"), allowMissingColumns=True),
+        VISITOR,
+        {"purchase_time": "min", "next": "min"},
+        then_by=["is_click", F.desc("event_label")],
+        keep="is_click",
+        crowded=crowded,
+    )
+    next_label = "IF(next.touch_time > purchase_time, NULL, next.event_label) AS next_label"
+    steps = ahead.selectExpr(*JOURNEY, "touch_time", "event_label", next_label)
+    return steps.where("next_label IS DISTINCT FROM event_label")
+
+
+def _numbered(rows: DataFrame, keys: list[str], order: list[str], crowded: bool) -> DataFrame:
+    """Add each row's ``number`` within its key, from 1. The first column of ``order`` is a time."""
+    rows = materialize(rows) if crowded else rows
+    ones = rows.withColumns({"position": to_micros(order[0]), "number": F.expr("1L")})
+    counted = preceding(ones, keys, {"number": "sum"}, then_by=order[1:], crowded=crowded)
+    return counted.withColumn("number", F.expr("coalesce(number, 0) + 1")).drop("position")
 
 
 def _paths(touches: DataFrame, keys: list[str]) -> DataFrame:

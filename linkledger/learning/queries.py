@@ -24,9 +24,8 @@ HELD_OUT = timedelta(weeks=1)
 def link_value_intervals(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Credited value per visitor for each site and kind of link, with its margin of error."""
     run = Run.open(spark, data_dir, settings)
-    _, touches = run.sides
     bots = bot_ids(run.sources.sessions, settings)
-    return intervals.value_intervals(intervals.visitor_values(touches, run.single_credits, bots))
+    return intervals.value_intervals(intervals.visitor_values(run.sides.touches, run.single_credits, bots))
 
 
 def learned_link_weights(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

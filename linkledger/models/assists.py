@@ -5,37 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkledger.functions.clock import to_micros
+from linkledger.functions.clock import to_micros, whole_hours
 from linkledger.functions.money import difference, total
 from linkledger.operators.joins import skew_join
 from linkledger.operators.scratch import materialize_all
 from linkledger.operators.timeline import totals_up_to
-from linkledger.plans.attribution import MATCH_KEY, latest_matches, order_targets, with_order_value
+from linkledger.plans.matching import Matches
 from linkledger.plans.touches import LINK
 from linkledger.settings import Settings
 
 
-def assisted_orders(tracked: DataFrame, touches: DataFrame, values: DataFrame, settings: Settings) -> DataFrame:
+def assisted_orders(matches: Matches, values: DataFrame, settings: Settings) -> DataFrame:
     """Per link, the orders of which it had the last touch, and the others of which it had any.
 
-    An order counts once per link, however often the link was touched. So touches are merged into periods
-    that do not overlap, and the orders in a period are the difference of two running totals.
+    An order counts once per link, however often the link was touched. So a crowded visitor's touches are
+    merged into periods that do not overlap, whose orders are the difference of two running totals.
     """
-    same_target = Window.partitionBy("order_id", "site", "kind", "target_id")
-    targets, periods = materialize_all(
-        with_order_value(order_targets(tracked), values).withColumn("visitors", F.count("*").over(same_target)),
-        _covered_periods(touches, settings.horizon_micros),
+    values = values.select("order_id", "value_usd")
+    closed = matches.latest().where(f"hours <= {settings.horizon}")
+    recent = matches.order_touches().where(whole_hours("touch_time", "track_time") <= settings.horizon)
+    reached = recent.select(*LINK, "order_id")
+    if matches.crowded:
+        # Tied tracking rows can give an order several visitors, whose running totals would each count it.
+        sharing = matches.tracked.groupBy("order_id").agg(F.expr("min(visitor_id) < max(visitor_id) AS shared"))
+        orders, periods = materialize_all(
+            matches.crowded_orders().join(sharing, "order_id").join(values, "order_id"),
+            _covered_periods(matches, settings.horizon_micros),
+        )
+        in_period = to_micros("track_time").between(F.col("start"), F.col("end"))
+        shared = orders.where("shared").join(periods, matches.keys).where(in_period)
+        reached = reached.union(shared.select(*LINK, "order_id"))
+    listed = reached.selectExpr("*", "false AS closes").union(closed.selectExpr(*LINK, "order_id", "true"))
+    counted = skew_join(listed.distinct(), values, ["order_id"]).selectExpr(
+        *LINK, "closes", "1L AS orders", "value_usd"
     )
-    last = latest_matches(targets, touches, MATCH_KEY).where(f"hours <= {settings.horizon}")
-    closed = _once_per_link(last.join(touches, [*MATCH_KEY, "touch_time"]))
-    # Tied tracking rows can give an order several visitors, whose running totals would each count it.
-    shared = targets.where("visitors > 1").join(periods, MATCH_KEY)
-    shared = shared.where(to_micros("track_time").between(F.col("start"), F.col("end")))
-    reached = _count_in_periods(targets.where("visitors = 1"), periods).union(_once_per_link(shared))
+    if matches.crowded:
+        counted = counted.unionByName(_count_in_periods(orders.where("NOT shared"), periods, matches.keys))
     return (
-        reached.selectExpr("*", "false AS closes")
-        .union(closed.selectExpr("*", "true AS closes"))
-        .groupBy(*LINK)
+        counted.groupBy(*LINK)
         .agg(
             F.expr("sum(IF(closes, orders, 0)) AS closed_orders"),
             F.expr("sum(IF(closes, -orders, orders)) AS assisted_orders"),
@@ -48,14 +55,15 @@ def assisted_orders(tracked: DataFrame, touches: DataFrame, values: DataFrame, s
     )
 
 
-def _covered_periods(touches: DataFrame, span: int) -> DataFrame:
+def _covered_periods(matches: Matches, span: int) -> DataFrame:
     """Per visitor and link, the times from ``start`` to ``end`` that lie less than ``span`` after a touch.
 
     The touches of one block as long as the span cover one unbroken period, so any visitor has only a few.
     """
-    visitor_link = [*MATCH_KEY, "event_label"]
+    visitor_link = [*matches.keys, "event_label"]
     blocks = (
-        touches.dropna(subset=[*MATCH_KEY, "touch_time"])
+        matches.crowded_touches()
+        .dropna(subset=[*matches.keys, "touch_time"])
         .withColumn("position", to_micros("touch_time"))
         .groupBy(*visitor_link, F.expr(f"position - pmod(position, {span})"))
         .agg(F.expr("min(position) AS start"), F.expr(f"max(position) + {span} AS expiry"))
@@ -64,15 +72,9 @@ def _covered_periods(touches: DataFrame, span: int) -> DataFrame:
     return blocks.select(*visitor_link, "start", (F.least("expiry", next_start) - 1).alias("end"))
 
 
-def _count_in_periods(targets: DataFrame, periods: DataFrame) -> DataFrame:
-    edges = periods.selectExpr(*MATCH_KEY, "event_label", "stack(2, true, end, false, start - 1) AS (adds, position)")
-    orders = targets.withColumns({"position": to_micros("track_time"), "orders": F.expr("1L")})
-    return (
-        totals_up_to(edges, orders, MATCH_KEY, {"orders": "sum", "value_usd": "sum"})
-        .where("orders IS NOT NULL")
-        .selectExpr(*LINK, "IF(adds, orders, -orders) AS orders", "IF(adds, value_usd, -value_usd) AS value_usd")
-    )
-
-
-def _once_per_link(matches: DataFrame) -> DataFrame:
-    return matches.select(*LINK, "order_id", "value_usd").distinct().selectExpr(*LINK, "1L AS orders", "value_usd")
+def _count_in_periods(orders: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
+    edges = periods.selectExpr(*keys, "event_label", "stack(2, true, end, false, start - 1) AS (adds, position)")
+    orders = orders.withColumns({"position": to_micros("track_time"), "orders": F.expr("1L")})
+    signed = [f"IF(adds, {name}, -{name}) AS {name}" for name in ("orders", "value_usd")]
+    running = totals_up_to(edges, orders, keys, {"orders": "sum", "value_usd": "sum"})
+    return running.where("orders IS NOT NULL").selectExpr(*LINK, "false AS closes", *signed)

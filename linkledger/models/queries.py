@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from linkledger.models import assists
-from linkledger.models.shares import MODELS, Model, link_credits
-from linkledger.plans.attribution import MATCH_KEY, order_targets
+from linkledger.models.rules import MODELS, Model
+from linkledger.models.shares import link_credits
+from linkledger.plans.matching import Matches
 from linkledger.plans.run import Run
-from linkledger.plans.touches import VISITOR
 from linkledger.settings import PINNED, Settings
 
 
@@ -43,16 +43,14 @@ def attribution_model_comparison(spark: SparkSession, data_dir: str, settings: S
 def any_link_last_touch(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Each link's orders and value if the visitor's last touch wins, whatever it pointed to."""
     run = Run.open(spark, data_dir, settings)
-    tracked, touches = run.sides
-    orders = tracked.select("order_id", "track_time", *VISITOR).distinct()
-    models = _orders_and_value(MODELS["last"])
-    return link_credits(orders, touches, run.values, models, VISITOR, settings.horizon_micros)
+    matches = Matches(*run.sides, any_target=True)
+    return link_credits(matches, run.values, _orders_and_value(MODELS["last"]), settings.horizon_micros)
 
 
 def assisted_orders(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The orders that each link closed, next to those that it touched without closing them."""
     run = Run.open(spark, data_dir, settings)
-    return assists.assisted_orders(*run.sides, run.values, settings)
+    return assists.assisted_orders(run.matches, run.values, settings)
 
 
 def _orders_and_value(model: Model) -> dict[str, Model]:
@@ -60,6 +58,4 @@ def _orders_and_value(model: Model) -> dict[str, Model]:
 
 
 def _by_target(run: Run, models: Mapping[str, Model]) -> DataFrame:
-    tracked, touches = run.sides
-    span = run.settings.horizon_micros
-    return link_credits(order_targets(tracked), touches, run.values, models, MATCH_KEY, span)
+    return link_credits(run.matches, run.values, models, run.settings.horizon_micros)

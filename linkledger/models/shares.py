@@ -1,134 +1,114 @@
-"""Sharing orders among their touches without pairing the two.
+"""Sharing orders among their touches, and summing up each link's shares.
 
-A shared visitor id has so many orders and touches that their pairs cannot be listed. Two passes along the
-timeline do without them. First each order looks back and sums up its touches, which fixes the rate that it
-pays to each. Then each touch looks ahead and sums up the rates of the orders that follow it.
+A crowded visitor's pairs of order and touch cannot be listed, so two passes along its timeline do without
+them. First each order looks back and sums up its touches, which fixes the rates that it pays. Then each
+touch looks ahead and sums up the rates of the orders that follow it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkledger.functions.clock import HOUR_MICROS, to_micros
+from linkledger.functions.clock import to_micros
+from linkledger.models.rules import HALF_LIFE, Model
 from linkledger.operators.joins import skew_join
 from linkledger.operators.scratch import materialize
 from linkledger.operators.timeline import totals_within
+from linkledger.plans.matching import Matches
 from linkledger.plans.touches import LINK
 
-HALF_LIFE = 24 * HOUR_MICROS
-
-
-@dataclass(frozen=True)
-class Model:
-    """The share of an order that goes to one touch: the sum of up to four rates.
-
-    Each rate is a SQL expression over the order's ``touches``, the numbers ``first_ties`` and ``last_ties``
-    of those at its earliest and latest time, and ``recency``, their total weight.
-
-    Attributes:
-        every: paid to all touches.
-        recent: paid to all touches by weight, which starts at 1 and halves with every ``HALF_LIFE``.
-        first, last: paid to the touches at the earliest and at the latest time.
-    """
-
-    every: str | None = None
-    recent: str | None = None
-    first: str | None = None
-    last: str | None = None
-
-    def of(self, amount: str) -> Model:
-        """The same model sharing out an amount of the order, such as ``value_usd``, instead of the order."""
-        return Model(**{part: f"({rate}) * {amount}" for part, rate in asdict(self).items() if rate})
-
-
-def u_shaped(middle_share: float) -> Model:
-    """The touches between first and last get ``middle_share``, if there are any; the ends halve the rest."""
-    between = "(touches - first_ties - last_ties)"
-    middle = f"IF({between} > 0, {middle_share}D, 0D)"
-    every = f"{middle} / greatest({between}, 1)"
-    end = f"(1 - {middle}) / 2"
-    return Model(every=every, first=f"{end} / first_ties - {every}", last=f"{end} / last_ties - {every}")
+# Touches are described in groups, by these columns. An end of a group is a time and its number of touches.
+_GROUP = {"count": "sum", "weight": "sum", "earliest": "min", "latest": "max"}
+_ENDS = ("struct(touch_time, count) AS earliest", "struct(touch_time, count) AS latest")
 
+_ORDER_FIGURES = {
+    "touches": "sum(count)",
+    "recency": "sum(weight)",
+    "first_time": "min(earliest.touch_time)",
+    "last_time": "max(latest.touch_time)",
+}
+_ORDER_TIES = {
+    "first_ties": "sum(IF(earliest.touch_time = first_time, earliest.count, 0))",
+    "last_ties": "sum(IF(latest.touch_time = last_time, latest.count, 0))",
+}
 
-MODELS = {
-    "last": Model(last="1 / last_ties"),
-    "first": Model(first="1 / first_ties"),
-    "linear": Model(every="1 / touches"),
-    "decay": Model(recent="1 / recency"),
-    "position": u_shaped(0.2),
+# How much of each of a model's rates a single touch is due.
+_DUE = {
+    "every": "1",
+    "recent": "weight",
+    "first": "int(touch_time = first_time)",
+    "last": "int(touch_time = last_time)",
 }
 
 
-def link_credits(
-    orders: DataFrame,
-    touches: DataFrame,
-    values: DataFrame,
-    models: Mapping[str, Model],
-    keys: Sequence[str],
-    span: int,
-) -> DataFrame:
+def link_credits(matches: Matches, values: DataFrame, models: Mapping[str, Model], span: int) -> DataFrame:
     """Per link that gets a share, one column for each of ``models`` with the sum of its shares.
 
     Args:
-        orders: distinct rows of ``order_id``, ``track_time`` and ``keys``.
         values: each order's ``value_usd``.
-        keys: what a touch must have in common with an order.
         span: a touch counts if it is less than this many microseconds older than the order.
     """
-    touches = touches.select(*keys, "event_label", "touch_time")
-    histories = _look_back(orders, touches, keys, span).join(values.select("order_id", "value_usd"), "order_id")
-    payments = []
-    if any(model.every or model.recent for model in models.values()):
-        histories = materialize(histories)
-        payments.append(_pay_all(histories, touches, models, keys, span))
-    if any(model.first or model.last for model in models.values()):
-        payments.append(_pay_ends(histories, touches, models, keys))
-    return reduce(DataFrame.union, payments).groupBy(*LINK).agg(*(F.sum(name).alias(name) for name in models))
-
-
-def _look_back(orders: DataFrame, touches: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
-    """The rows of ``orders`` that have touches, each with the figures of its whole order."""
-    moments = touches.groupBy(*keys, "touch_time").count().withColumn("position", to_micros("touch_time"))
-    moment = "struct(touch_time, count)"
-    found = totals_within(
-        orders.withColumn("position", to_micros("track_time")),
-        moments.selectExpr("*", "double(count) AS weight", f"{moment} AS earliest", f"{moment} AS latest"),
-        keys,
-        {"count": "sum", "weight": "sum", "earliest": "min", "latest": "max"},
-        span,
-        {"weight": HALF_LIFE},
+    groups = (
+        matches.order_touches()
+        .withColumns({"age": to_micros("track_time") - to_micros("touch_time"), "count": F.expr("1L")})
+        .where(f"age < {span}")
+        .selectExpr("*", f"pow(0.5, age / {HALF_LIFE}) AS weight", *_ENDS)
     )
+    if matches.crowded:
+        groups = groups.unionByName(_look_back(matches, span), allowMissingColumns=True)
     order = Window.partitionBy("order_id")
-    figures = {
-        "touches": "sum(count)",
-        "recency": "sum(weight)",
-        "first_time": "min(earliest.touch_time)",
-        "last_time": "max(latest.touch_time)",
-    }
-    ties = {
-        "first_ties": "sum(IF(earliest.touch_time = first_time, earliest.count, 0))",
-        "last_ties": "sum(IF(latest.touch_time = last_time, latest.count, 0))",
+    for figures in (_ORDER_FIGURES, _ORDER_TIES):
+        groups = groups.withColumns({name: F.expr(value).over(order) for name, value in figures.items()})
+    rated = groups.join(values.select("order_id", "value_usd"), "order_id").selectExpr(
+        *("order_id", "track_time", "value_usd", *matches.keys, *_ORDER_FIGURES, *_ORDER_TIES),
+        *("event_label", "touch_time", "weight"),
+    )
+    if matches.crowded:
+        rated = materialize(rated)
+    paid = _pay_listed(rated.where("event_label IS NOT NULL"), models)
+    if matches.crowded:
+        orders = rated.where("event_label IS NULL").drop("event_label", "touch_time", "weight").distinct()
+        if any(model.every or model.recent for model in models.values()):
+            paid = paid.union(_pay_all(orders, matches, models, span))
+        if any(model.first or model.last for model in models.values()):
+            paid = paid.union(_pay_ends(orders, matches, models))
+    return paid.groupBy(*LINK).agg(*(F.expr(f"sum({name}) AS {name}") for name in models))
+
+
+def _pay_listed(touches: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    parts = sorted({part for model in models.values() for part in model.rates})
+    shares = {
+        name: " + ".join(f"({rate}) * {_DUE[part]}" for part, rate in model.rates.items())
+        for name, model in models.items()
     }
-    for columns in (figures, ties):
-        found = found.withColumns({name: F.expr(value).over(order) for name, value in columns.items()})
-    return found.select(*orders.columns, *figures, *ties).distinct()
+    due = touches.where(" OR ".join(f"{_DUE[part]} > 0" for part in parts))
+    return due.selectExpr(*LINK, *(f"{share} AS {name}" for name, share in shares.items()))
+
+
+def _look_back(matches: Matches, span: int) -> DataFrame:
+    moments = matches.crowded_touches().groupBy(*matches.keys, "touch_time").count()
+    return totals_within(
+        matches.crowded_orders().withColumn("position", to_micros("track_time")),
+        moments.selectExpr("*", "double(count) AS weight", *_ENDS).withColumn("position", to_micros("touch_time")),
+        matches.keys,
+        _GROUP,
+        span,
+        {"weight": HALF_LIFE},
+    )
 
 
-def _pay_all(
-    histories: DataFrame, touches: DataFrame, models: Mapping[str, Model], keys: Sequence[str], span: int
-) -> DataFrame:
+def _pay_all(orders: DataFrame, matches: Matches, models: Mapping[str, Model], span: int) -> DataFrame:
     flat = {f"{name}_flat": model.every for name, model in models.items() if model.every}
     fading = {f"{name}_fading": model.recent for name, model in models.items() if model.recent}
     rates = {name: F.expr(rate) for name, rate in (flat | fading).items()}
+    touches = matches.crowded_touches().withColumn("position", -to_micros("touch_time"))
     earned = totals_within(
-        touches.withColumn("position", -to_micros("touch_time")),
-        histories.withColumns({"position": -to_micros("track_time"), **rates}),
-        keys,
+        touches.select(*matches.keys, "event_label", "position"),
+        orders.withColumns({"position": -to_micros("track_time"), **rates}),
+        matches.keys,
         dict.fromkeys(rates, "sum"),
         span,
         dict.fromkeys(fading, HALF_LIFE),
@@ -137,20 +117,20 @@ def _pay_all(
     return earned.selectExpr(*LINK, *(f"{' + '.join(['0D', *parts[name]])} AS {name}" for name in models))
 
 
-def _pay_ends(
-    histories: DataFrame, touches: DataFrame, models: Mapping[str, Model], keys: Sequence[str]
-) -> DataFrame:
+def _pay_ends(orders: DataFrame, matches: Matches, models: Mapping[str, Model]) -> DataFrame:
     rates_at = {
         "first_time": [model.first for model in models.values()],
         "last_time": [model.last for model in models.values()],
     }
     ends = [
-        ", ".join([time, *(rate or "0D" for rate in rates)]) for time, rates in rates_at.items() if any(rates)
+        ", ".join([time, *(f"double({rate or 0})" for rate in rates)])
+        for time, rates in rates_at.items()
+        if any(rates)
     ]
-    moment = [*keys, "touch_time"]
+    moment = [*matches.keys, "touch_time"]
     offered = (
-        histories.selectExpr(*keys, f"stack({len(ends)}, {', '.join(ends)}) AS (touch_time, {', '.join(models)})")
+        orders.selectExpr("*", f"stack({len(ends)}, {', '.join(ends)}) AS (touch_time, {', '.join(models)})")
         .groupBy(*moment)
-        .agg(*(F.sum(name).alias(name) for name in models))
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in models))
     )
-    return skew_join(touches, offered, moment).select(*LINK, *models)
+    return skew_join(matches.crowded_touches(), offered, moment).select(*LINK, *models)

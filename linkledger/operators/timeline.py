@@ -33,23 +33,27 @@ def preceding(
     *,
     then_by: Sequence[Column | str] = (),
     keep: str = "true",
+    crowded: bool = True,
 ) -> DataFrame:
     """Replace each measure column by its aggregate over the key's earlier rows, null if there are none.
 
     Args:
-        rows: with a non-null ``position``. Null is a key like any other. They are read twice.
+        rows: with a non-null ``position``. Null is a key like any other.
         measures: column name to ``sum``, ``min`` or ``max``.
         then_by: the order among rows of equal position.
         keep: a condition on the other columns, for the rows to return. All rows contribute.
+        crowded: false if all keys are known to be small, which saves the slices and reading ``rows`` twice.
     """
-    sliced = rows.selectExpr("*", f"position DIV {SLICE_MICROS} AS _slice")
-    slice_key = [*keys, "_slice"]
     before = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*slice_key).orderBy("position", *then_by).rowsBetween(*before)
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*before)
     aggregates = {name: F.expr(f"{how}({name})") for name, how in measures.items()}
-
+    sliced = rows.selectExpr("*", f"position DIV {SLICE_MICROS} AS _slice")
+    slice_key = [*keys, "_slice"] if crowded else keys
+    earlier_rows = Window.partitionBy(*slice_key).orderBy("position", *then_by).rowsBetween(*before)
     within = sliced.withColumns({name: value.over(earlier_rows) for name, value in aggregates.items()})
+    if not crowded:
+        return within.where(keep).drop("_slice")
+
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*before)
     summary = sliced.groupBy(*slice_key).agg(
         F.expr(f"bool_or({keep}) AS _wanted"), *(value.alias(name) for name, value in aggregates.items())
     )
@@ -61,11 +65,17 @@ def preceding(
         .select(*slice_key, *carries)
     )
     merged = {name: F.expr(_MERGE[how].format(name, f"_carried_{name}")) for name, how in measures.items()}
-    return null_safe_join(within.where(keep), carried, slice_key, "left").withColumns(merged).select(*rows.columns)
+    joined = null_safe_join(within.where(keep), carried, slice_key, "left")
+    return joined.withColumns(merged).selectExpr(*rows.columns)
 
 
 def totals_up_to(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], measures: Mapping[str, str]
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, str],
+    *,
+    crowded: bool = True,
 ) -> DataFrame:
     """Give each probe the measures of its key's events at or before its position.
 
@@ -76,7 +86,8 @@ def totals_up_to(
         .unionByName(events.selectExpr(*keys, "position", *measures, "false AS _probe"), True)
         .where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "position")))
     )
-    return preceding(timeline, keys, measures, then_by=["_probe"], keep="_probe").drop("_probe")
+    found = preceding(timeline, keys, measures, then_by=["_probe"], keep="_probe", crowded=crowded)
+    return found.drop("_probe")
 
 
 def as_of(

@@ -1,28 +1,18 @@
-"""Matching touches to orders, and finding the last one.
-
-A touch matches an order line if the same visitor made it on the same site, no later than the purchase, on
-a link to one of the line's deals or categories. Listing a line once per such target turns that into an
-equality, and an as-of join then finds the latest match without ever listing the earlier ones.
-
-``tracked`` and ``touches`` are read several times here, so hand them over materialised, as ``Run`` does.
-"""
+"""Last-touch attribution: which touch wins each order, and what it earns for that."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.functions.clock import HOUR_MICROS, to_micros, whole_hours
-from linkledger.functions.labels import has_target_kind
+from linkledger.functions.clock import to_micros, whole_hours
 from linkledger.operators.joins import skew_join
-from linkledger.operators.ranking import keep_first, keep_latest
-from linkledger.operators.timeline import as_of, totals_up_to
-from linkledger.plans.orders import CATEGORY_LEVELS
+from linkledger.operators.ranking import keep_first
+from linkledger.operators.scratch import materialize
+from linkledger.operators.timeline import totals_up_to
+from linkledger.plans.matching import Matches
 from linkledger.plans.touches import TOUCH_KEY
-
-MATCH_KEY = ["visitor_id", "site", "kind", "target_id"]
+from linkledger.settings import Settings
 
 LAST_TOUCH_COLUMNS = [
     *TOUCH_KEY,
@@ -39,100 +29,75 @@ _TIE_BREAK = [
 ]
 
 
-def by_target(lines: DataFrame) -> DataFrame:
-    """Each order line once per deal and category, with ``kind`` and ``target_id`` in place of ``deals``."""
-    categories = ", ".join(f"{level}_id" for level in CATEGORY_LEVELS)
-    kinds = ", ".join(f"'{level.upper()}'" for level in CATEGORY_LEVELS)
-    targets = f"concat(array({categories}), array_distinct(coalesce(deals, array())))"
-    kept = [name for name in lines.columns if name != "deals"]
-    return (
-        lines.selectExpr(*kept, f"posexplode({targets}) AS (place, target_id)")
-        .where("target_id IS NOT NULL")
-        .selectExpr(*kept, f"coalesce(get(array({kinds}), place), 'DEAL') AS kind", "target_id")
-    )
-
-
-def order_targets(tracked: DataFrame) -> DataFrame:
-    """The distinct keys under which each order can be matched. A touch has one key, so it counts once."""
-    return by_target(tracked).select("order_id", "track_time", *MATCH_KEY).distinct()
-
-
-def latest_matches(targets: DataFrame, touches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows of ``targets`` through which their order was last touched, with ``touch_time``."""
-    matched = as_of(targets, touches, keys, "track_time", "touch_time")
-    latest = keep_latest(matched, ["order_id"], "touch_time").distinct()
-    return latest.withColumn("hours", whole_hours("touch_time", "track_time"))
-
-
-def last_touch(tracked: DataFrame, touches: DataFrame) -> DataFrame:
+def last_touch(matches: Matches) -> DataFrame:
     """Each order's latest matching touch, of any age. Tied touches and tied tracking rows all stay."""
-    pairs = touches.join(_won_lines(tracked, touches), [*MATCH_KEY, "touch_time"])
-    return pairs.select(*LAST_TOUCH_COLUMNS)
+    return matches.latest().selectExpr(*LAST_TOUCH_COLUMNS)
 
 
-def credited_touches(tracked: DataFrame, touches: DataFrame) -> DataFrame:
-    """Every touch, once per order line that it won or else once with no order and no value.
+def earning(winners: DataFrame, horizon: int | None = None) -> DataFrame:
+    """The winners that get credit, at any age or within ``horizon`` hours.
 
     A touch without a platform can win an order, which is then lost to all others, but earns nothing.
     """
-    earning = touches.selectExpr("*", "platform IS NOT NULL AS earns")
-    won = _won_lines(tracked, touches).selectExpr("*", "true AS earns")
-    return _as_credits(earning.join(won, [*MATCH_KEY, "touch_time", "earns"], "left"))
+    placed = winners.where("platform IS NOT NULL")
+    return placed if horizon is None else placed.where(f"hours <= {horizon:d}")
 
 
-def credit_winners(touches: DataFrame, winners: DataFrame) -> DataFrame:
-    """The rows of ``credited_touches`` when those of ``last_touch`` are already known."""
-    return _as_credits(touches.join(winners.select(*TOUCH_KEY, *CREDIT_COLUMNS), TOUCH_KEY, "left"))
+def credited_touches(touches: DataFrame, winners: DataFrame) -> DataFrame:
+    """Every touch, once per order line that it earned or else once with no order and no value.
+
+    This is a union rather than an outer join, which could not split up the orders of one very lucky touch.
+    """
+    credits = materialize(earning(winners).selectExpr(*TOUCH_KEY, *CREDIT_COLUMNS))
+    others = skew_join(touches, credits.select(*TOUCH_KEY).distinct(), TOUCH_KEY, "left_anti")
+    return credits.unionByName(others.selectExpr(*TOUCH_KEY, "0 AS value_usd"), allowMissingColumns=True)
 
 
 def single_credit_orders(winners: DataFrame, values: DataFrame, horizon: int) -> DataFrame:
     """Each order that the report credits, with exactly one of its winning touches and its true value."""
-    earning = winners.where(f"platform IS NOT NULL AND hours <= {horizon}").drop("value_usd")
-    chosen = keep_first(earning, ["order_id"], [F.asc_nulls_last(name) for name in _TIE_BREAK])
-    return chosen.join(values.select("order_id", "value_usd"), "order_id").select(
+    chosen = keep_first(earning(winners, horizon), ["order_id"], [F.asc_nulls_last(name) for name in _TIE_BREAK])
+    # Every winner has a value. The join is an outer one so that Spark drops it when the value goes unused.
+    valued = chosen.drop("value_usd").join(values.select("order_id", "value_usd"), "order_id", "left")
+    return valued.selectExpr(
         "order_id",
         *TOUCH_KEY,
         *("kind", "target_id", "transaction_id", "track_session_id", "hours", "value_usd"),
     )
 
 
-def order_touch_matches(tracked: DataFrame, touches: DataFrame, horizon: int) -> DataFrame:
-    """Per tracked order, how many touches match it in all and within the horizon, and when.
-
-    The touches within the horizon are the running count at the purchase less that at the horizon's edge.
-    """
-    edge = (horizon + 1) * HOUR_MICROS
-    probes = (
-        order_targets(tracked)
-        .selectExpr("*", f"explode(array(0, {edge})) AS back")
-        .withColumn("position", to_micros("track_time") - F.col("back"))
-    )
-    events = touches.withColumn("position", to_micros("touch_time")).selectExpr(
-        "*", "1L AS seen", "touch_time AS earliest", "touch_time AS latest"
+def order_touch_matches(tracked: DataFrame, matches: Matches, settings: Settings) -> DataFrame:
+    """Per tracked order, how many touches match it in all and within the horizon, and when."""
+    recent = (whole_hours("touch_time", "track_time") <= settings.horizon).cast("int")
+    parts = (
+        matches.order_touches()
+        .withColumn("recent", recent)
+        .selectExpr("order_id", "1 AS seen", "recent", "touch_time AS earliest", "touch_time AS latest")
     )
-    counted = totals_up_to(probes, events, MATCH_KEY, {"seen": "sum", "earliest": "min", "latest": "max"})
+    if matches.crowded:
+        parts = parts.unionByName(_crowded_counts(matches, settings.horizon_micros))
     return (
-        counted.unionByName(tracked.select("order_id", "track_time"), allowMissingColumns=True)
-        .groupBy("order_id", "track_time")
+        parts.unionByName(tracked.select("order_id", "track_time"), allowMissingColumns=True)
+        .groupBy("order_id")
         .agg(
-            F.expr("coalesce(sum(seen) FILTER (WHERE back = 0), 0) AS touches"),
-            F.expr(f"coalesce(sum(IF(back = 0, seen, -seen)), 0) AS touches_{horizon}"),
+            F.expr("max(track_time) AS track_time"),
+            F.expr("coalesce(sum(seen), 0) AS touches"),
+            F.expr(f"coalesce(sum(recent), 0) AS touches_{settings.horizon}"),
             F.expr("min(earliest) AS first_touch_time"),
             F.expr("max(latest) AS last_touch_time"),
         )
     )
 
 
-def with_order_value(rows: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``value_usd``, the true value of each row's order."""
-    return skew_join(rows, values.select("order_id", "value_usd"), ["order_id"])
-
-
-def _won_lines(tracked: DataFrame, touches: DataFrame) -> DataFrame:
-    # All columns travel along: rows that differ in any of them, shown or not, are separate credits.
-    return latest_matches(by_target(tracked), touches.where(has_target_kind()), MATCH_KEY)
-
-
-def _as_credits(joined: DataFrame) -> DataFrame:
-    valued = joined.withColumn("value_usd", F.expr("IF(order_id IS NULL, 0, value_usd)"))
-    return valued.select(*TOUCH_KEY, *CREDIT_COLUMNS)
+def _crowded_counts(matches: Matches, span: int) -> DataFrame:
+    """The recent touches are the running count at the purchase less that ``span`` before it."""
+    probes = matches.crowded_orders().selectExpr("*", f"explode(array(0, {span})) AS back")
+    events = matches.crowded_touches().selectExpr("*", "1L AS seen", "touch_time AS earliest", "touch_time AS latest")
+    counted = totals_up_to(
+        probes.withColumn("position", to_micros("track_time") - F.col("back")),
+        events.withColumn("position", to_micros("touch_time")),
+        matches.keys,
+        {"seen": "sum", "earliest": "min", "latest": "max"},
+    )
+    return counted.selectExpr(
+        "order_id", "IF(back = 0, seen, 0) AS seen", "IF(back = 0, seen, -seen) AS recent", "earliest", "latest"
+    )

@@ -59,7 +59,8 @@ def landing_touches(spark: SparkSession, data_dir: str, settings: Settings = PIN
 
 def order_touch_matches(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """How many touches competed for each tracked order."""
-    return attribution.order_touch_matches(*Run.open(spark, data_dir, settings).sides, settings.horizon)
+    run = Run.open(spark, data_dir, settings)
+    return attribution.order_touch_matches(run.sides.tracked, run.matches, settings)
 
 
 def last_touch(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -69,7 +70,8 @@ def last_touch(spark: SparkSession, data_dir: str, settings: Settings = PINNED)
 
 def credited_touches(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The rows that the report sums up: all touches, with whatever they won."""
-    return Run.open(spark, data_dir, settings).credited
+    run = Run.open(spark, data_dir, settings)
+    return attribution.credited_touches(run.sides.touches, run.winners)
 
 
 def single_credit_orders(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

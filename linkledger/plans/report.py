@@ -1,4 +1,8 @@
-"""The report: what each link won, per platform, site and day, within each hour window."""
+"""The report: what each link won, per platform, site and day, within each hour window.
+
+Touches and credits are summed up apart and meet only as report rows, so the many touches that won nothing
+are never joined to anything.
+"""
 
 from __future__ import annotations
 
@@ -7,37 +11,62 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.operators.joins import null_safe_join
+
 REPORT_KEY = ["event_label", "platform", "site", "event_date"]
 
 # The distinct counts that the report has per window, and the column that each one counts.
 COUNTED = {"transactions": "transaction_id", "buyers": "buyer_id", "items": "item_key"}
 
+# On a credit without a value, tells its touch from the others of the same report row.
+UNPRICED_TOUCH = "IF(value_usd IS NULL, concat_ws(' ', touch_time, length(visitor_id), session_id), NULL)"
+
 
 def attribution_report(
-    credited: DataFrame, windows: Sequence[int], keys: Sequence[str] = REPORT_KEY
+    touches: DataFrame, credits: DataFrame, windows: Sequence[int], keys: Sequence[str] = REPORT_KEY
 ) -> DataFrame:
     """Sessions per group and, per window, distinct transactions, buyers and items and the value won.
 
-    Thirteen distinct counts in one aggregate would make Spark copy each row fourteen times. But the windows
-    are nested, so an id is inside one if its quickest credit is: the first aggregate keeps the fewest hours
-    per id, and the second only counts. The ids also spread a hot link over the cluster.
+    Args:
+        credits: the earning winners among ``touches``, of any age.
+    """
+    traffic = touches.groupBy(*keys).agg(
+        F.expr("count(DISTINCT session_id) AS total_events"), F.expr("count(*) AS touches")
+    )
+    return report_rows(traffic, _sales(credits, windows, keys), windows, keys)
+
+
+def report_rows(traffic: DataFrame, sales: DataFrame, windows: Sequence[int], keys: Sequence[str]) -> DataFrame:
+    """Put both halves together. A value is unknown only if all the row's touches won, and nothing priced."""
+    columns = ["total_events"]
+    for hours in windows:
+        columns += [f"coalesce(total_{name}_{hours}, 0) AS total_{name}_{hours}" for name in COUNTED]
+        columns += [f"coalesce(tgmv_{hours}, IF(unpriced_touches = touches, NULL, 0)) AS tgmv_{hours}"]
+    return null_safe_join(traffic, sales, keys, "left").selectExpr(*keys, *columns)
+
+
+def _sales(credits: DataFrame, windows: Sequence[int], keys: Sequence[str]) -> DataFrame:
+    """Per group, the measures of each window and the number of ``unpriced_touches``.
+
+    Spark would copy each row once per distinct count. But the windows are nested, so an id is inside one if
+    its quickest credit is: the first aggregate keeps the fewest hours per id, and the second only counts.
+    The ids also spread a hot link over the cluster.
     """
     inside = f"hours <= {max(windows)}"
     tightest = " ".join(f"WHEN hours <= {hours} THEN '{hours}'" for hours in sorted(windows))
-    facts = credited.selectExpr(
-        *keys,
-        "hours",
-        "value_usd",
-        "session_id AS events",
-        *(f"IF({inside}, CAST({column} AS STRING), NULL) AS {name}" for name, column in COUNTED.items()),
-        f"CASE {tightest} ELSE 'outside' END AS tgmv",
-    ).unpivot([*keys, "hours", "value_usd"], ["events", *COUNTED, "tgmv"], "measure", "id")
+    ids = {
+        **{name: f"IF({inside}, CAST({column} AS STRING), NULL)" for name, column in COUNTED.items()},
+        "unpriced": UNPRICED_TOUCH,
+        "tgmv": f"CASE {tightest} ELSE 'outside' END",
+    }
+    listed = ", ".join(f"'{measure}', {value}" for measure, value in ids.items())
     per_id = (
-        facts.where("id IS NOT NULL")
+        credits.selectExpr("*", f"stack({len(ids)}, {listed}) AS (measure, id)")
+        .where("id IS NOT NULL")
         .groupBy(*keys, "measure", "id")
         .agg(F.expr("min(hours) AS hours"), F.expr("sum(value_usd) FILTER (WHERE measure = 'tgmv') AS value"))
     )
-    measures = ["count_if(measure = 'events') AS total_events"]
+    measures = ["count_if(measure = 'unpriced') AS unpriced_touches"]
     for hours in windows:
         measures += [
             f"count_if(hours <= {hours} AND measure = '{name}') AS total_{name}_{hours}" for name in COUNTED

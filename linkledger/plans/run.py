@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.operators.scratch import concurrently, materialize
 from linkledger.plans import attribution, orders
+from linkledger.plans.matching import Matches
 from linkledger.plans.report import attribution_report
 from linkledger.plans.scope import day_in_run
 from linkledger.plans.touches import landing_touches
@@ -19,6 +21,11 @@ from linkledger.settings import Settings
 from linkledger.sources.readers import Sources
 
 
+class Sides(NamedTuple):
+    tracked: DataFrame
+    touches: DataFrame
+
+
 class Run:
     """Every stage of a run as a DataFrame, built on first use.
 
@@ -67,17 +74,22 @@ class Run:
         return materialize(self.touches)
 
     @cached_property
-    def sides(self) -> list[DataFrame]:
+    def sides(self) -> Sides:
         """``tracked`` and ``touches``, computed side by side into scratch tables."""
-        return concurrently(self.sources.spark, lambda: materialize(self.tracked), lambda: self.stored_touches)
+        steps = (lambda: materialize(self.tracked), lambda: self.stored_touches)
+        return Sides(*concurrently(self.sources.spark, *steps))
+
+    @cached_property
+    def matches(self) -> Matches:
+        return Matches(*self.sides)
 
     @cached_property
     def winners(self) -> DataFrame:
-        return attribution.last_touch(*self.sides)
+        return attribution.last_touch(self.matches)
 
     @cached_property
-    def credited(self) -> DataFrame:
-        return attribution.credited_touches(*self.sides)
+    def credits(self) -> DataFrame:
+        return attribution.earning(self.winners)
 
     @cached_property
     def single_credits(self) -> DataFrame:
@@ -85,7 +97,7 @@ class Run:
 
     @cached_property
     def report(self) -> DataFrame:
-        return attribution_report(self.credited, self.settings.windows)
+        return attribution_report(self.sides.touches, self.credits, self.settings.windows)
 
 
 def runs_on(sources: Sources, settings: Settings, run_dates: Sequence[date]) -> list[Run]:

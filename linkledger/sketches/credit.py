@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.clock import whole_millis
-from linkledger.plans.report import COUNTED, REPORT_KEY
+from linkledger.plans.report import COUNTED, REPORT_KEY, UNPRICED_TOUCH, report_rows
 from linkledger.sketches.audience import HLL_BITS
 
 LAG_PERCENTILES = (50, 90, 99)
@@ -17,18 +17,22 @@ LAG_PERCENTILES = (50, 90, 99)
 _QUANTILE_ACCURACY = 2000
 
 
-def approx_attribution_report(credited: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """The report with exact values and estimated distinct counts: one shuffle, of sketches instead of ids."""
+def approx_attribution_report(touches: DataFrame, credits: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """The report with exact values and estimated distinct counts, which shuffles sketches instead of ids."""
 
     def distinct(ids: str) -> str:
         return f"hll_sketch_estimate(hll_sketch_agg({ids}, {HLL_BITS}))"
 
-    measures = [f"{distinct('session_id')} AS total_events"]
+    traffic = touches.groupBy(*REPORT_KEY).agg(
+        F.expr(f"{distinct('session_id')} AS total_events"), F.expr("count(*) AS touches")
+    )
+    measures = [f"count(DISTINCT {UNPRICED_TOUCH}) AS unpriced_touches"]
     for hours in windows:
         for name, column in COUNTED.items():
             measures.append(f"{distinct(f'IF(hours <= {hours}, {column}, NULL)')} AS total_{name}_{hours}")
         measures.append(f"sum(IF(hours <= {hours}, value_usd, 0)) AS tgmv_{hours}")
-    return credited.groupBy(*REPORT_KEY).agg(*map(F.expr, measures))
+    sales = credits.groupBy(*REPORT_KEY).agg(*map(F.expr, measures))
+    return report_rows(traffic, sales, windows, REPORT_KEY)
 
 
 def lag_quantiles(winners: DataFrame) -> DataFrame:

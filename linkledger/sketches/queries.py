@@ -15,7 +15,8 @@ from linkledger.sources.readers import read_table
 
 def approx_attribution_report(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The daily report with its distinct counts estimated."""
-    return credit.approx_attribution_report(Run.open(spark, data_dir, settings).credited, settings.windows)
+    run = Run.open(spark, data_dir, settings)
+    return credit.approx_attribution_report(run.sides.touches, run.credits, settings.windows)
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
