@@ -6,8 +6,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkledger.audits import orders, traffic
+from linkledger.audits import blind_spots, orders, traffic
 from linkledger.operators.scratch import concurrently
+from linkledger.plans.attribution import single_credit_lines
+from linkledger.plans.report import attribution_report
 from linkledger.plans.run import Run, runs_on
 from linkledger.settings import PINNED, Settings
 from linkledger.sources.readers import Sources
@@ -41,6 +43,28 @@ def double_credit_audit(spark: SparkSession, data_dir: str, settings: Settings =
     return orders.double_credits(run.winners, run.values, settings.horizon)
 
 
+def deduplicated_report(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The daily report with each order credited to one touch at its true value, so that it adds up to sales."""
+    run = Run.open(spark, data_dir, settings)
+    credits = single_credit_lines(run.winners, run.values, settings.horizon)
+    return attribution_report(run.sides.touches, credits, settings.windows)
+
+
+def lookback_losses(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The credit lost on the run's first days, whose orders were won by touches before them."""
+    return blind_spots.lookback_losses(Run.open(spark, data_dir, settings))
+
+
+def unplaced_clicks(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The apps and devices that the platform rules do not know."""
+    return blind_spots.unplaced_clicks(Sources.in_folder(spark, data_dir).sessions, settings)
+
+
+def clock_shift_credits(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """Orders whose hours since the touch are off because daylight saving began or ended in between."""
+    return blind_spots.clock_shift_credits(Run.open(spark, data_dir, settings).winners, settings)
+
+
 def report_restatement(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Report rows that have changed since last week's run."""
     run_dates = [settings.run_date - timedelta(weeks=1), settings.run_date]

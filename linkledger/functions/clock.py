@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkledger.functions.text import quoted
+
 MINUTE_MICROS = 60_000_000
 HOUR_MICROS = 60 * MINUTE_MICROS
 
@@ -23,12 +25,17 @@ def site_time(start_seconds: str, offset_millis: str, site: str, zones: Mapping[
     and a zone taken from a column on every row.
     """
     millis = f"try_add(try_multiply({start_seconds}, 1000), {offset_millis})"
-    instant = F.expr(f"timestamp_millis(IF({millis} {_VALID_MILLIS}, {millis}, NULL))")
-    code = F.col(site)
-    shifted = F.coalesce(
-        *(F.when(code == name, F.from_utc_timestamp(instant, zone)) for name, zone in zones.items())
+    instant = f"timestamp_millis(IF({millis} {_VALID_MILLIS}, {millis}, NULL))"
+    branches = " ".join(
+        f"WHEN {quoted(name)} THEN from_utc_timestamp({instant}, {quoted(zone)})" for name, zone in zones.items()
     )
-    return from_micros(F.unix_micros(shifted))
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros(CASE {site} {branches} END), {_EPOCH})")
+
+
+def utc_time(time: str, site: str, zones: Mapping[str, str]) -> Column:
+    """A time on the site's wall clock in UTC. Of an hour that the clocks repeat, the first is taken."""
+    in_utc = {name: F.convert_timezone(F.lit(zone), F.lit("UTC"), time) for name, zone in zones.items()}
+    return F.coalesce(*(F.when(F.col(site) == name, shifted) for name, shifted in in_utc.items()))
 
 
 def to_micros(time: str) -> Column:
@@ -36,10 +43,6 @@ def to_micros(time: str) -> Column:
     return F.expr(f"CAST(CAST({time} - {_EPOCH} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)")
 
 
-def from_micros(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
-
-
 def whole_hours(start: str, end: str) -> Column:
     """Completed hours from ``start`` to a later ``end``: 24:59:59 is 24."""
     return F.expr(f"CAST({end} - {start} AS BIGINT) DIV 3600")

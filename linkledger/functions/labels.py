@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.functions.text import quoted
 from linkledger.settings import Settings
 
 # The kinds of target that an order can match: a deal, or a level of the category tree.
@@ -40,16 +38,16 @@ def integer_or_null(text: str) -> Column:
 
 
 def has_target_kind() -> Column:
-    return F.col("kind").isin(*TARGET_KINDS)
+    return F.expr(f"kind IN ({quoted(*TARGET_KINDS)})")
 
 
 def is_section_click(settings: Settings) -> Column:
     """Whether a hit is a click on a landing page of the run's shop section."""
-    on_landing_page = F.col("event_category").contains(settings.category_token)
-    return on_landing_page & F.col("event_action").contains(settings.action_token)
+    category, action = quoted(settings.category_token), quoted(settings.action_token)
+    return F.expr(f"contains(event_category, {category}) AND contains(event_action, {action})")
 
 
 def is_link_click(settings: Settings) -> Column:
     """Whether a hit is a section click whose label looks like a deal or category link."""
-    label = F.col("event_label")
-    return is_section_click(settings) & reduce(or_, map(label.contains, settings.label_tokens))
+    names_link = " OR ".join(f"contains(event_label, {quoted(token)})" for token in settings.label_tokens)
+    return is_section_click(settings) & F.expr(names_link)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkledger.functions.text import quoted
 from linkledger.settings import Settings
 
 
@@ -34,5 +35,5 @@ def platform_columns(app_name: str, dimensions: str, settings: Settings) -> list
 
 
 def _translate(value: Column, table: Mapping[str, str]) -> Column:
-    entries = F.create_map(*(F.lit(text) for entry in table.items() for text in entry))
-    return F.try_element_at(entries.cast("map<string, string>"), value)
+    entries = quoted(*(text for entry in table.items() for text in entry))
+    return F.try_element_at(F.expr(f"CAST(map({entries}) AS MAP<STRING, STRING>)"), value)

@@ -1,4 +1,4 @@
-"""Normalising the codes that tie the source tables together."""
+"""Text: the codes that tie the source tables together, and literals for SQL expressions."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(*texts: str) -> str:
+    """The texts as SQL string literals, separated by commas."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+
+
 def normal_code(code: str) -> Column:
     """Upper-cased and stripped of all Unicode white space; Spark's ``trim`` strips plain blanks only."""
     return F.expr(rf"upper(regexp_replace({code}, r'(?U)\A\s+|\s+\z', ''))")

@@ -43,7 +43,8 @@ def cross_device_last_touch(tracked: DataFrame, touches: DataFrame, clusters: Da
         return rows.join(clusters, "visitor_id", "left").withColumn("household", household).drop("cluster_id")
 
     lines = in_household(tracked).select("order_id", "track_time", "household", "site", *TARGET_COLUMNS)
-    winners = Matches(lines, in_household(touches), owner=["household", "site"]).latest()
+    matches = Matches(lines, in_household(touches), owner=["household", "site"])
+    winners = matches.latest().select("order_id", *TOUCH_KEY, "hours").distinct()
     bought_on = tracked.selectExpr("order_id", "visitor_id", "true AS bought_on").distinct()
     return skew_join(winners, bought_on, ["order_id", "visitor_id"], "left").selectExpr(
         "order_id", *TOUCH_KEY, "hours", "bought_on IS NULL AS other_device"

@@ -27,12 +27,20 @@ def describe(settings: Settings) -> str:
     )
 
 
-def publish_report(sources: Sources, target: str, settings: Settings | None = None) -> DataFrame:
-    """The daily job: create or replace the report table and return its rows. Runs for today by default."""
+def publish_report(
+    sources: Sources, target: str, settings: Settings | None = None, *, view: str | None = None
+) -> DataFrame:
+    """The daily job: create or replace the report table and return its rows. Runs for today by default.
+
+    Args:
+        view: a name in the catalog under which dashboards find the table.
+    """
     settings = settings or Settings()
     table = report_table(sources.spark, target)
     with scratch_scope():
         table.overwrite(Run(sources, settings).report, description=describe(settings))
+    if view:
+        table.expose(view)
     return table.read()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkledger.functions.clock import to_micros, whole_hours
@@ -23,10 +23,8 @@ LAST_TOUCH_COLUMNS = [
 CREDIT_COLUMNS = ["order_id", "transaction_id", "buyer_id", "item_key", "hours", "value_usd"]
 
 # Where an order may go to one touch only, ties are settled by these columns.
-_TIE_BREAK = [
-    *("event_label", "platform", "site", "event_date", "session_id", "visitor_id"),
-    *("transaction_id", "track_session_id"),
-]
+_TOUCH_TIE_BREAK = ["event_label", "platform", "site", "event_date", "session_id", "visitor_id"]
+_TIE_BREAK = [*_TOUCH_TIE_BREAK, "transaction_id", "track_session_id"]
 
 
 def last_touch(matches: Matches) -> DataFrame:
@@ -65,6 +63,18 @@ def single_credit_orders(winners: DataFrame, values: DataFrame, horizon: int) ->
     )
 
 
+def single_credit_lines(winners: DataFrame, values: DataFrame, horizon: int) -> DataFrame:
+    """The rows of each order's one chosen touch, the first with the order's true value and the others with 0."""
+    in_turn = Window.partitionBy("order_id").orderBy(*_TOUCH_TIE_BREAK)
+    chosen = (
+        earning(winners, horizon)
+        .withColumns({"place": F.rank().over(in_turn), "line": F.row_number().over(in_turn)})
+        .where("place = 1")
+    )
+    valued = chosen.drop("value_usd").join(values.select("order_id", "value_usd"), "order_id")
+    return valued.withColumn("value_usd", F.expr("IF(line = 1, value_usd, 0)")).select(*winners.columns)
+
+
 def order_touch_matches(tracked: DataFrame, matches: Matches, settings: Settings) -> DataFrame:
     """Per tracked order, how many touches match it in all and within the horizon, and when."""
     recent = (whole_hours("touch_time", "track_time") <= settings.horizon).cast("int")

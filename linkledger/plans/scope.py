@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkledger.functions.text import quoted
 from linkledger.settings import Settings
 
 
@@ -19,4 +20,4 @@ def time_in_run(time: str, settings: Settings) -> Column:
 
 def traffic_in_run(settings: Settings) -> Column:
     """Web traffic must name its site and unit exactly; only the order system's site codes are repaired."""
-    return (F.col("business_unit") == settings.business_unit) & F.col("site").isin(*settings.sites)
+    return F.expr(f"business_unit = {quoted(settings.business_unit)} AND site IN ({quoted(*settings.sites)})")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
+from typing import Any
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 # The country sites of the report and the time zone of each one's wall clock.
@@ -85,6 +86,12 @@ class Settings:
             except (ZoneInfoNotFoundError, ValueError) as error:
                 raise ValueError(f"site {site} has an unknown time zone: {zone}") from error
 
+    @classmethod
+    def from_dict(cls, values: Mapping[str, Any]) -> Settings:
+        """Settings as JSON holds them, with the date as text and lists for tuples."""
+        readers = {"run_date": date.fromisoformat, "windows": tuple, "label_tokens": tuple}
+        return cls(**{name: readers[name](value) if name in readers else value for name, value in values.items()})
+
     @property
     def first_day(self) -> date:
         return self.run_date - timedelta(days=self.lookback_days)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkledger.functions.text import quoted
 from linkledger.operators.joins import with_keys, without_keys
 from linkledger.sources.folders import Folder
 
@@ -106,8 +107,18 @@ class DayTable:
         reader = self.spark.read.schema(schema).option("basePath", self._root.path)
         return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders)).select(*schema.names)
 
-    def read_or_empty(self, like: DataFrame, days: Iterable[Day] | None = None) -> DataFrame:
-        return self.read(days) if self.exists else like.limit(0)
+    def expose(self, view: str) -> None:
+        """Point a catalog view, with the table's description, at its present rows, for readers that use SQL."""
+        columns = self.read([]).dtypes
+        query = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in columns)} WHERE false"
+        if self.folders:
+            day = f"coalesce(CAST({self.day_column} AS STRING), '{_NO_DAY}')"
+            query = f"""
+                SELECT {", ".join(name for name, _ in columns)} FROM parquet.`{self._root.path}`
+                WHERE concat('write=', write, '/{self.day_column}=', {day}) IN ({quoted(*self.folders)})
+            """
+        comment = quoted(str(self.properties.get("description", "")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({quoted(view)}) COMMENT {comment} AS {query}")
 
     def overwrite(self, rows: DataFrame, **properties: object) -> None:
         """Create the table or replace it whole."""

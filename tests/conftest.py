@@ -3,23 +3,66 @@ from pathlib import Path
 
 import pytest
 
+from linkledger.operators.crowding import MAX_ROWS_SETTING
 from linkledger.session import build_session
+from tests.rows import write_tables
+from tests.tangle import Tangle
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            # The tests run thousands of tiny stages, for which the optimising compiler is wasted effort.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn400m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # No result may depend on the session's zone, so it is one that no site has.
+            "spark.sql.session.timeZone": "Australia/Lord_Howe",
         }
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tangle():
+    return Tangle(seed=int(os.environ.get("TANGLE_SEED", "1"))).tables
+
+
+@pytest.fixture(scope="session")
+def tangle_dir(tangle, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("tangle"), **tangle)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def crowded(configure):
+    """Make the busiest visitors of the tangle count as crowded, and leave the others ordinary."""
+    configure({MAX_ROWS_SETTING: "35"})
