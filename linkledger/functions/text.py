@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark substitutes ${variables} even inside literals, unless the brace is escaped.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
+
 
 def quoted(*texts: str) -> str:
     """The texts as SQL string literals, separated by commas."""
-    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return ", ".join(f"'{text.translate(_ESCAPES)}'" for text in texts)
 
 
 def normal_code(code: str) -> Column:

@@ -13,7 +13,7 @@ from decimal import Decimal
 from tests.rows import hit, order, session, track
 
 VISITORS = ["0", "0", "0", "0", "1", "01", "a", "b", "é", ""]
-SITES = ["MLB"] * 9 + ["MLM"] * 4 + ["MLC", " mlb "]
+SITES = ["MLB"] * 9 + ["MLM"] * 4 + ["MLC", " mlb\xa0"]
 LABELS = [
     *("HOME_L1=1", "HOME_L1=1", "MENU_L1=+01", "HOME_L1=2", "HOME_L2=1", "HOME_L2= 2 ", "MENÚ_L2=3"),
     *("HOME_L3=1", "HOME_L3=2", "DEAL_ID=MLB1", "DEAL_ID=MLB2", "TOP_DEAL=MLM2", "HOME_L3=77"),

@@ -16,7 +16,7 @@ def test_labels_are_cut_at_their_first_equals_sign(spark):
         "HOME_L1=12": ("L1", "12", 12),
         "HOME_L2=+08": ("L2", "+08", 8),
         "HOME_L1= 8\t": ("L1", " 8\t", 8),
-        "HOME_L1=8 ": ("L1", "8 ", None),
+        "HOME_L1=8\xa0": ("L1", "8\xa0", None),
         "HOME_L3=1.5": ("L3", "1.5", None),
         "HOME_L3=0x1F": ("L3", "0x1F", None),
         "HOME_L3=-9223372036854775808": ("L3", "-9223372036854775808", -(2**63)),
@@ -86,7 +86,7 @@ def test_money_rounds_half_away_from_zero_and_keeps_its_cents(spark):
 
 
 def test_codes_lose_all_surrounding_white_space(spark):
-    codes = spark.createDataFrame([(" mla",), ("\tMLB ",), ("m x\n",), (None,)], "code STRING")
+    codes = spark.createDataFrame([(" mla",), ("\tMLB\xa0",), ("m x\n",), (None,)], "code STRING")
     assert [code for (code,) in codes.select(normal_code("code")).collect()] == ["MLA", "MLB", "M X", None]
 
 

@@ -32,7 +32,7 @@ def test_export_lines_load_only_if_they_fit_the_schema_exactly(spark):
         "blank": [None, "", " \t\r\n"],
         "malformed": [
             *("text", "null", "7", f"[{line()}]", line()[:-1], line() + "x", line() * 2, f"{line()},{line()}"),
-            *(line() + "]", line().replace('"', "'"), line(other=float("nan")), line()[:-1] + ",}", " "),
+            *(line() + "]", line().replace('"', "'"), line(other=float("nan")), line()[:-1] + ",}", "\xa0"),
             *(line(other="\t").replace("\\t", "\t"), line(other="\t").replace("\\t", "\\q")),
         ],
         "invalid": [
