@@ -1,24 +1,27 @@
 """Running totals, as-of joins and trailing windows along a key's timeline, without pairs or hot tasks.
 
 Joining every purchase to every earlier click of its visitor is quadratic, and a window per visitor puts a
-shared id's whole history into one task. Here a key's timeline is cut into slices of ten minutes. A window
-runs inside each slice, and what came before is carried in from a summary with one row per slice. The work
-is linear, and a hot key spreads over as many tasks as it has slices.
+shared id's whole history into one task. Here time is cut into slices that hold about equally many rows. A
+window runs inside each key's slice, and what came before is carried in from a summary with one row per
+slice. The work is linear, and a hot key spreads over all tasks even if its rows come in one burst.
 
 Times are given in a column ``position``, in microseconds. Negate it to look forward instead of back.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkledger.functions.clock import MINUTE_MICROS, to_micros
+from linkledger.functions.clock import to_micros
 from linkledger.operators.joins import null_safe_join
 
-SLICE_MICROS = 10 * MINUTE_MICROS
+_SLICES_PER_TASK = 4
+_MAX_SLICES = 8192
 
 _MAX_HALVINGS = 400
 
@@ -42,16 +45,16 @@ def preceding(
         measures: column name to ``sum``, ``min`` or ``max``.
         then_by: the order among rows of equal position.
         keep: a condition on the other columns, for the rows to return. All rows contribute.
-        crowded: false if all keys are known to be small, which saves the slices and reading ``rows`` twice.
+        crowded: false if all keys are known to be small, so that one plain window will do.
+            Otherwise ``rows`` is read three times.
     """
     before = (Window.unboundedPreceding, -1)
     aggregates = {name: F.expr(f"{how}({name})") for name, how in measures.items()}
-    sliced = rows.selectExpr("*", f"position DIV {SLICE_MICROS} AS _slice")
-    slice_key = [*keys, "_slice"] if crowded else keys
+    sliced, slice_key = (_with_slice(rows), [*keys, "_slice"]) if crowded else (rows, keys)
     earlier_rows = Window.partitionBy(*slice_key).orderBy("position", *then_by).rowsBetween(*before)
     within = sliced.withColumns({name: value.over(earlier_rows) for name, value in aggregates.items()})
     if not crowded:
-        return within.where(keep).drop("_slice")
+        return within.where(keep)
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*before)
     summary = sliced.groupBy(*slice_key).agg(
@@ -144,3 +147,13 @@ def totals_within(
     )
     kept = [name for name in probes.columns if name != "position"]
     return found.dropna(how="all", subset=[*measures]).withColumns(grown("-_offset")).select(*kept, *measures)
+
+
+def _with_slice(rows: DataFrame) -> DataFrame:
+    """Add ``_slice``, which grows with ``position``. Where exactly the cuts fall affects only the balance."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(_SLICES_PER_TASK * tasks, _MAX_SLICES)
+    shares = ", ".join(str(cut / slices) for cut in range(1, slices))
+    (cuts,) = rows.selectExpr(f"percentile_approx(position, array({shares}), {4 * slices})").first()
+    splits = sorted({-math.inf, *map(float, cuts or [0]), math.inf})
+    return Bucketizer(splits=splits, inputCol="position", outputCol="_slice").transform(rows).withMetadata("_slice", {})

@@ -147,12 +147,16 @@ class DayTable:
         days = distinct_days(keys, self.day_column) if self.day_column in keys.columns else None
         return with_keys(self.read(days), keys)
 
-    def merge(self, patch: Patch, **properties: object) -> None:
-        """Apply a patch, rewriting only the days on which it makes a difference."""
+    def merge(self, patch: Patch, days: Sequence[Day] | None = None, **properties: object) -> None:
+        """Apply a patch, rewriting only the days on which it makes a difference.
+
+        A caller that knows those ``days`` saves comparing the stored rows with the new ones.
+        """
         if not self.exists:
             self.overwrite(patch.rows, **properties)
             return
-        days = distinct_days(_difference(self.matching(patch.keys), patch.rows), self.day_column)
+        if days is None:
+            days = distinct_days(_difference(self.matching(patch.keys), patch.rows), self.day_column)
         if days:
             day = F.col(self.day_column)
             on_those_days = F.coalesce(day.isin([*filter(None, days)]), F.lit(False))

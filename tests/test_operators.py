@@ -6,20 +6,21 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from linkledger.functions.clock import HOUR_MICROS
 from linkledger.operators import crowding
 from linkledger.operators.components import connected_components
 from linkledger.operators.joins import with_keys, without_keys
 from linkledger.operators.ranking import keep_latest
 from linkledger.operators.scratch import materialize, scratch_scope
-from linkledger.operators.timeline import SLICE_MICROS, preceding, totals_within
+from linkledger.operators.timeline import preceding, totals_within
 from linkledger.operators.walks import walk_outcomes
 
 
 def timeline(count, seed, keys):
-    """Rows of id, key, position and amount, on and around the edges of slices on both sides of zero."""
+    """Rows of id, key, position and amount, with many ties, on and around whole hours on both sides of zero."""
     pick = random.Random(seed).choice
     return [
-        (number, pick(keys), pick(range(-6, 7)) * SLICE_MICROS + pick([-1, 0, 1, 99]), pick([None, -2, 1, 5]))
+        (number, pick(keys), pick(range(-6, 7)) * HOUR_MICROS + pick([-1, 0, 1, 99]), pick([None, -2, 1, 5]))
         for number in range(count)
     ]
 
@@ -41,7 +42,7 @@ def test_running_aggregates(spark, crowded):
 
 
 def test_trailing_totals_with_and_without_decay(spark):
-    span, half_life = 3 * SLICE_MICROS, SLICE_MICROS
+    span, half_life = 3 * HOUR_MICROS, HOUR_MICROS
     probes, events = (timeline(150, seed, ["hot"] * 5 + ["a", None]) for seed in (2, 3))
     found = totals_within(
         frame(spark, probes).drop("amount"),
