@@ -80,7 +80,8 @@ def rolling_link_reach(touches: DataFrame, settings: Settings) -> DataFrame:
     """
     visits = touches.select(*LINK, "visitor_id", "event_date").distinct()
     previous = F.lag("event_date").over(Window.partitionBy(*LINK, "visitor_id").orderBy("event_date"))
-    counted = visits.withColumn("absence", F.datediff("event_date", previous)).groupBy(*LINK, "event_date", "absence").count()
+    returns = visits.withColumn("absence", F.datediff("event_date", previous))
+    counted = returns.groupBy(*LINK, "event_date", "absence").count()
     days = (
         counted.selectExpr("*", "explode(sequence(0, 6)) AS age")
         .withColumn("event_date", F.expr("event_date + age"))

@@ -106,7 +106,7 @@ def deal_performance(calendar: DataFrame, touches: DataFrame, lines: DataFrame,
 def purchase_visits(credits: DataFrame, tracked: DataFrame) -> DataFrame:
     """Credited orders by checkout type and by whether they were bought in the touch's own session."""
     checkouts = tracked.groupBy("order_id").agg(F.expr("min(checkout_type) AS checkout_type"))
-    visit = "CASE WHEN track_session_id = session_id THEN 'same' WHEN track_session_id IS NULL THEN 'unknown' ELSE 'return' END"
+    visit = "IF(track_session_id IS NULL, 'unknown', IF(track_session_id = session_id, 'same', 'return'))"
     return (
         credits.join(checkouts, "order_id")
         .groupBy("site", "platform", F.expr(visit).alias("visit"), "checkout_type")

@@ -81,7 +81,8 @@ def merge_late_sessions(sessions: DataFrame, lines: DataFrame, root: str) -> Dat
 
 def parse_once(lines: DataFrame) -> DataFrame:
     """The parsed lines as a scratch table, since every filter on the lazy plan would parse them again."""
-    parsed = parse_session_lines(lines)
+    # Exports compress so well, and parse so slowly, that splitting them by file size leaves cores idle.
+    parsed = parse_session_lines(lines.repartition(lines.sparkSession.sparkContext.defaultParallelism))
     return materialize(parsed.withColumn("line_text", F.expr("IF(status = 'loaded', NULL, line_text)")))
 
 

@@ -13,7 +13,7 @@ from linkledger.plans.matching import Matches
 from linkledger.plans.report import REPORT_KEY, attribution_report
 from linkledger.plans.touches import VISITOR
 from linkledger.settings import Settings
-from linkledger.sources.day_table import DayTable, Patch, distinct_days
+from linkledger.sources.day_table import DayTable, Patch, Staged, distinct_days
 
 
 class Ledger:
@@ -55,12 +55,21 @@ class Ledger:
         the tables are committed from the report backwards: after a stop, each table that is still behind
         finds the rows that it needs, and the same call finishes the work.
         """
-        changed = materialize(self.touches.matching(touches.keys).unionByName(touches.rows))
-        winners = self._new_winners(tracked, touches, changed)
-        if self.report:
-            self.report.merge(self._new_report_rows(winners, touches, changed))
-        self.winners.merge(winners)
-        concurrently(self.spark, lambda: self.tracked.merge(tracked), lambda: self.touches.merge(touches))
+
+        def stage_results() -> list[tuple[DayTable, Staged]]:
+            changed = self.touches.matching(touches.keys).unionByName(touches.rows)
+            changed = materialize(changed.select(*REPORT_KEY, "visitor_id", "touch_time"))
+            winners = self._new_winners(tracked, touches, changed)
+            steps = [lambda: _stage(self.winners, winners)]
+            if self.report:
+                steps.insert(0, lambda: _stage(self.report, self._new_report_rows(winners, touches, changed)))
+            return concurrently(self.spark, *steps)
+
+        results, *sides = concurrently(
+            self.spark, stage_results, lambda: _stage(self.tracked, tracked), lambda: _stage(self.touches, touches)
+        )
+        for table, staged in (*results, *sides):
+            table.commit(staged)
 
     def _new_winners(self, tracked: Patch, touches: Patch, changed: DataFrame) -> Patch:
         """Winners of the patched orders, and of those bought after a touch that came or went."""
@@ -85,3 +94,7 @@ class Ledger:
 
     def _report_rows(self, touches: DataFrame, winners: DataFrame) -> DataFrame:
         return attribution_report(touches, earning(winners), self.settings.windows)
+
+
+def _stage(table: DayTable, patch: Patch) -> tuple[DayTable, Staged]:
+    return table, table.stage_merge(patch)

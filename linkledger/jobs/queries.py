@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from linkledger.jobs import landing, late_sessions, order_changes, publish, refresh, validation
-from linkledger.operators.scratch import new_folder, scratch_scope
+from linkledger.operators.scratch import concurrently, new_folder, scratch_scope
 from linkledger.plans.run import runs_on
 from linkledger.settings import PINNED, SITE_ZONES, Settings
 from linkledger.sources.readers import Sources
@@ -46,6 +46,7 @@ def report_history_upsert(spark: SparkSession, data_dir: str, settings: Settings
     target = new_folder(spark, "history")
     with scratch_scope():
         last_week, this_week = runs_on(_checked(spark, data_dir), settings, run_dates)
+        concurrently(spark, lambda: last_week.report, lambda: this_week.report)
         publish.extend_history(last_week, target)
         return publish.extend_history(this_week, target)
 

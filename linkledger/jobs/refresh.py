@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from linkledger.jobs.late_sessions import latest_exports, parse_once
 from linkledger.jobs.ledger import Ledger
 from linkledger.jobs.order_changes import deciding_changes
-from linkledger.operators.scratch import concurrently, materialize, scratch_scope
+from linkledger.operators.scratch import concurrently, materialize, materialize_all, scratch_scope
 from linkledger.plans.run import Run
 from linkledger.plans.touches import landing_touches, session_id
 from linkledger.settings import Settings
@@ -54,4 +54,4 @@ def _late_touches(lines: DataFrame, settings: Settings) -> Patch:
     sessions = latest_exports(parse_once(lines))
     keys = sessions.select("full_visitor_id", session_id(), "session_date")
     keys = keys.toDF("visitor_id", "session_id", "event_date")
-    return Patch(materialize(keys), materialize(landing_touches(sessions, settings)))
+    return Patch(*materialize_all(keys, landing_touches(sessions, settings)))

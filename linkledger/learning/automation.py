@@ -55,8 +55,12 @@ def automated_traffic_scores(activity: DataFrame, settings: Settings) -> DataFra
 
 def _profiles(activity: DataFrame) -> DataFrame:
     """``quiet_hours_share`` is that of sessions in the visitor's own quietest quarter of the day."""
+
+    def enough(count: str) -> str:
+        return f"IF({count} >= {_MIN_OBSERVATIONS}, {count}, NULL)"
+
     quarters = ", ".join(f"count_if(pmod(visit_start_time, 86400) DIV 21600 = {quarter})" for quarter in range(4))
-    pauses = f"IF(sum(pauses) >= {_MIN_OBSERVATIONS}, sum(pauses), NULL)"
+    pauses = enough("sum(pauses)")
     mean_pause = f"sum(seconds) / {pauses}"
     variance = f"abs(sum(squared_pauses) / {pauses} - pow({mean_pause}, 2))"
     return activity.groupBy(F.expr("full_visitor_id AS visitor_id")).agg(
@@ -66,8 +70,8 @@ def _profiles(activity: DataFrame) -> DataFrame:
         F.expr("count_if(purchased) AS purchase_sessions"),
         F.expr(f"round({mean_pause}, 6) AS mean_pause"),
         F.expr(f"round(sqrt({variance}) / greatest({mean_pause}, 0.001), 6) AS pause_variation"),
-        F.expr(f"IF(count(*) >= {_MIN_OBSERVATIONS}, least({quarters}) / count(*), NULL) AS quiet_hours_share"),
-        F.expr(f"IF(sum(hit_count) >= {_MIN_OBSERVATIONS}, sum(landing_clicks) / sum(hit_count), NULL) AS landing_share"),
+        F.expr(f"least({quarters}) / {enough('count(*)')} AS quiet_hours_share"),
+        F.expr(f"sum(landing_clicks) / {enough('sum(hit_count)')} AS landing_share"),
     )
 
 

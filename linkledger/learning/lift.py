@@ -2,8 +2,9 @@
 
 People who click landing links are keener shoppers to begin with, so last touch credits orders that would
 have been placed anyway. Here the visitors who touched a link are compared only with untouched ones of the
-same site, type of device, number of sessions, and activity in the week before the run. Differences that
-these do not capture remain in the estimate: it is no substitute for a holdout test.
+same site, type of device, numbers of sessions and hits, and activity in the week before the run. What these
+do not capture remains in the estimate, and what links achieve by keeping people browsing is left out of it.
+It is no substitute for a holdout test.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 from linkledger.audits.traffic import bot_ids
 from linkledger.plans.orders import clean_tracks
 from linkledger.plans.run import Run
-from linkledger.plans.touches import VISITOR, run_sessions
+from linkledger.plans.touches import VISITOR, hit_count, run_sessions
 
 BASELINE_DAYS = 7
 
-# Counts are matched by their order of magnitude: 0, 1, 2 to 3, 4 to 7 and so on.
-_MATCHED_COUNTS = ("sessions", "earlier_sessions", "earlier_purchases")
+# The counts that visitors are matched on, each with the factor within which they count as alike.
+_MATCHED_COUNTS = {"sessions": 1.6, "hits": 1.6, "earlier_sessions": 2.5, "earlier_purchases": 2.5}
 
 _STRATUM = ["site", "in_app", *_MATCHED_COUNTS]
 
@@ -40,12 +41,15 @@ def visitor_outcomes(run: Run) -> DataFrame:
         .groupBy(F.expr("full_visitor_id AS visitor_id"), "site", "visit_start_time")
         .agg(
             F.expr(f"int(max(session_date) >= DATE '{settings.first_day}') AS sessions"),
+            F.max(hit_count()).alias("hits"),
             F.expr("max(int(array_max(hits.app_info.app_name) IS NOT NULL)) AS app_sessions"),
         )
     )
     earlier_purchases = clean_tracks(run.sources.tracks, baseline).select(*VISITOR, "transaction_id").distinct()
     facts = [
-        visits.selectExpr(*VISITOR, "sessions", "app_sessions", "1 - sessions AS earlier_sessions"),
+        visits.selectExpr(
+            *VISITOR, "sessions", "sessions * hits AS hits", "app_sessions", "1 - sessions AS earlier_sessions"
+        ),
         earlier_purchases.selectExpr(*VISITOR, "1 AS earlier_purchases"),
         touches.selectExpr(*VISITOR, "1 AS touches"),
         tracked.select(*VISITOR, "order_id").distinct().selectExpr(*VISITOR, "1 AS orders"),
@@ -66,10 +70,10 @@ def incremental_lift(visitors: DataFrame) -> DataFrame:
     """Per site, the orders of exposed visitors beyond those of their matches, with a 95% interval.
 
     Exposed visitors without any match show as the gap between ``exposed_visitors`` and ``matched_visitors``.
-    All order figures are those of the matched ones. ``incremental_share`` is the part of their credited
-    orders that was caused, and ``unmatched_lift`` what a comparison without matching would have claimed.
+    All order figures are those of the matched ones. ``caused_credits`` and ``caused_share`` are the part of
+    their credited orders that the excess covers. ``unmatched_lift`` is what a plain comparison would claim.
     """
-    levels = {name: F.expr(f"IF({name} = 0, 0, length(bin({name})))") for name in _MATCHED_COUNTS}
+    levels = {name: F.expr(f"floor(log({factor}, {name}))") for name, factor in _MATCHED_COUNTS.items()}
     strata = (
         visitors.withColumns(levels)
         .groupBy(*_STRATUM)
@@ -103,7 +107,8 @@ def incremental_lift(visitors: DataFrame) -> DataFrame:
         "* EXCEPT (error, exposed_rate, control_rate)",
         f"incremental_orders - {_Z_95} * error AS incremental_low",
         f"incremental_orders + {_Z_95} * error AS incremental_high",
-        "try_divide(incremental_orders, credited_orders) AS incremental_share",
+        "least(greatest(incremental_orders, 0), credited_orders) AS caused_credits",
+        "try_divide(caused_credits, credited_orders) AS caused_share",
         "try_divide(incremental_orders, expected_orders) AS lift",
         "try_divide(exposed_rate, control_rate) - 1 AS unmatched_lift",
     )

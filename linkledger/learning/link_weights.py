@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -14,8 +15,6 @@ from linkledger.operators.scratch import materialize
 # The model has a weight per label, and MLlib sends all of it to every executor.
 MAX_LABELS = 5_000_000
 
-_COLUMNS = "event_label STRING, journeys BIGINT, conversions BIGINT, weight DOUBLE"
-
 
 def learned_link_weights(journey_touches: DataFrame, model_path: str) -> DataFrame:
     """Each label's weight in a ridge logistic regression, and the intercept under a null label.
@@ -30,23 +29,23 @@ def learned_link_weights(journey_touches: DataFrame, model_path: str) -> DataFra
         .groupBy("links", F.expr("double(purchase_time IS NOT NULL) AS label"))
         .agg(F.expr("count(*) AS journeys"))
     )
-    counts = (
+    counts = materialize(
         examples.selectExpr("*", "explode(array_append(links, CAST(NULL AS STRING))) AS event_label")
         .groupBy("event_label")
         .agg(F.expr("sum(journeys) AS journeys"), F.expr("sum(IF(label = 1, journeys, 0)) AS conversions"))
     )
-    counts = materialize(counts)
     if counts.count() > MAX_LABELS + 1:
         raise ValueError(f"the journeys hold more than {MAX_LABELS} labels, too many for one weight each")
-    terms = sorted(counts.collect(), key=lambda term: term.event_label or "")
-    if not terms or terms[0].conversions in (0, terms[0].journeys):
-        return spark.createDataFrame([], _COLUMNS)
+    terms = counts.orderBy(F.asc_nulls_first("event_label")).toArrow()
+    journeys, conversions = (sum(terms[name][:1].to_pylist()) for name in ("journeys", "conversions"))
+    if conversions in (0, journeys):
+        return counts.selectExpr("*", "0D AS weight").where("false")
 
-    labels = [term.event_label for term in terms[1:]]
+    labels = terms["event_label"][1:].to_pylist()
     encoder = CountVectorizerModel.from_vocabulary(labels, "links", "features", binary=True)
     model = LogisticRegression(
-        weightCol="journeys", regParam=1 / terms[0].journeys, standardization=False, tol=1e-10, maxIter=500
+        weightCol="journeys", regParam=1 / journeys, standardization=False, tol=1e-10, maxIter=500
     ).fit(encoder.transform(examples))
     PipelineModel([encoder, model]).save(model_path)
-    weights = [model.intercept, *model.coefficients.toArray().tolist()]
-    return spark.createDataFrame([(*term, weight) for term, weight in zip(terms, weights)], _COLUMNS)
+    weights = pa.array([model.intercept, *model.coefficients.toArray()])
+    return spark.createDataFrame(terms.append_column("weight", weights))

@@ -53,4 +53,5 @@ def predict(days: DataFrame, rates: DataFrame) -> DataFrame:
     sites = rates.where("event_label IS NULL").selectExpr("site", "late_rate AS site_rate")
     overall = rates.where("site IS NULL").selectExpr("max(late_rate)").scalar()
     predicted = F.col("early") + F.col("sessions") * F.coalesce("late_rate", "site_rate", overall)
-    return days.join(rates, LINK, "left").join(sites, "site", "left").select(*days.columns, predicted.alias("predicted"))
+    rated = days.join(rates, LINK, "left").join(sites, "site", "left")
+    return rated.select(*days.columns, predicted.alias("predicted"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.operators.joins import skew_join
 from linkledger.operators.ranking import keep_top
 from linkledger.operators.scratch import materialize
 
@@ -31,9 +32,8 @@ def recommend_targets(touches: DataFrame, kind: str = "L3", limit: int = 5) -> D
         clicks.union(offered.selectExpr("visitor_id", "explode(favourites)", "0L"))
         .groupBy("visitor_id", "target_id")
         .agg(F.expr("sum(clicks) AS clicks"))
-        .join(popularity, "target_id")
     )
     prior = PRIOR_CLICKS * F.col("fans") / clicks.selectExpr("count(*)").scalar()
-    scored = candidates.withColumn("score", F.col("clicks") + prior)
+    scored = skew_join(candidates, popularity, ["target_id"]).withColumn("score", F.col("clicks") + prior)
     best = keep_top(scored, ["visitor_id"], [F.desc("score"), "target_id"], limit, "link_rank")
     return best.select("visitor_id", "link_rank", "target_id")

@@ -119,13 +119,13 @@ def clean_tracks(tracks: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def tracked_lines(transactions: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Each order's distinct lines paired with its latest tracking rows. Rows tied in time all stay."""
-    return _with_revenue(_latest_pairs(transactions.distinct(), tracks))
+def tracked_lines(lines: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Pair the distinct rows of ``order_transactions`` with their order's latest tracking rows, ties kept."""
+    return _with_revenue(_latest_pairs(lines, tracks))
 
 
 def tracked_orders(transactions: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Like ``tracked_lines``, but repeated order lines stay repeated.
+    """Like ``tracked_lines``, for order lines that may repeat and then stay repeated.
 
     The repeats are joined on last, where they can be split over tasks; ranking them would gather them.
     """
@@ -141,4 +141,4 @@ def _latest_pairs(lines: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def _with_revenue(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("revenue", cents("revenue_micros * 0.000001")).select(*TRACKED_COLUMNS)
+    return pairs.withColumn("revenue", cents("revenue_micros * 0.000001")).selectExpr(*TRACKED_COLUMNS)

@@ -63,7 +63,7 @@ class Run:
 
     @cached_property
     def tracked(self) -> DataFrame:
-        return orders.tracked_lines(self.transactions, self.tracks)
+        return orders.tracked_lines(self.transactions.distinct(), self.tracks)
 
     @cached_property
     def touches(self) -> DataFrame:

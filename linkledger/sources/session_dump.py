@@ -7,6 +7,8 @@ leaving the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,26 +31,28 @@ def parse_session_lines(lines: DataFrame) -> DataFrame:
     the session's key, or with a field of the wrong type).
     """
     as_written = _text_as(_SESSION, T.VariantType())
+    as_text = _with_misfit_column(_text_as(_SESSION, T.StringType()))
+    suspect = F.when(F.col("line_text").rlike(_may_hold_non_text(_SESSION)), F.col("line_text"))
     parsed = lines.withColumns(
         {
             "well_formed": _is_one_object("line_text"),
-            "raw": F.from_json("line_text", _with_misfit_column(as_written), _STANDARD_JSON),
+            "fields": F.from_json("line_text", as_text, _STANDARD_JSON),
+            "raw": F.from_json(suspect, as_written, _STANDARD_JSON),
         }
     )
-    day = "CAST(raw.session_date AS STRING)"
-    fits = f"""
-        raw._misfit IS NULL AND {_text_is_text("raw", as_written)}
-        AND NOT is_variant_null(raw.full_visitor_id) AND raw.full_visitor_id IS NOT NULL
-        AND raw.visit_start_time IS NOT NULL
-        AND {day} RLIKE r'\\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\z' AND try_cast({day} AS DATE) IS NOT NULL
+    fits = rf"""
+        fields._misfit IS NULL AND {_text_is_text("raw", as_written)}
+        AND fields.full_visitor_id IS NOT NULL AND fields.visit_start_time IS NOT NULL
+        AND fields.session_date RLIKE r'\A(?!0000)\d\d\d\d-\d\d-\d\d\z'
+        AND try_cast(fields.session_date AS DATE) IS NOT NULL
     """
-    status = f"""
-        CASE WHEN line_text IS NULL OR line_text NOT RLIKE r'\\S' THEN 'blank'
+    status = rf"""
+        CASE WHEN line_text IS NULL OR line_text NOT RLIKE r'\S' THEN 'blank'
              WHEN well_formed IS NOT TRUE THEN 'malformed'
              WHEN {fits} THEN 'loaded'
              ELSE 'invalid' END
     """
-    session = f"IF(status = 'loaded', CAST(raw AS {_with_misfit_column(_SESSION).simpleString()}), NULL)"
+    session = f"IF(status = 'loaded', CAST(fields AS {_with_misfit_column(_SESSION).simpleString()}), NULL)"
     return parsed.withColumn("status", F.expr(status)).select(
         *lines.columns, "status", F.expr(session).dropFields("_misfit").alias("session")
     )
@@ -65,6 +69,24 @@ def _is_one_object(text: str) -> Column:
     return F.col(text).rlike(r"\A\s*\{") & (F.slice(ends, 2, 2) == F.array(checksum))
 
 
+def _may_hold_non_text(schema: T.StructType) -> str:
+    """A pattern for the few lines that need the slow check of their text fields.
+
+    In those, such a field's name is followed by neither a string nor null, or some name may be escaped.
+    """
+
+    def text_fields(name: str, kind: T.DataType) -> Iterator[str]:
+        if isinstance(kind, T.StructType):
+            for part in kind:
+                yield from text_fields(part.name, part.dataType)
+        elif isinstance(kind, T.ArrayType):
+            yield from text_fields(name, kind.elementType)
+        elif isinstance(kind, T.StringType):
+            yield name
+
+    return rf'"(?:{"|".join(text_fields("", schema))})"\s*:\s*[^\s"n]|\\u0{{2}}[5-7]'
+
+
 def _with_misfit_column(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema, T.StructField("_misfit", T.StringType())])
 

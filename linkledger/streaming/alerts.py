@@ -56,7 +56,7 @@ class UntrackedOrderStream(Follower):
     ) -> None:
         super().__init__(side_by_side(line=clean_orders(orders, settings), track=tracks), root)
         self.settings = settings
-        self.packs = clean_packs(packs, settings)
+        self.packs = materialize(clean_packs(packs, settings))
         self.confirmations = DayTable(self.spark, f"{root}/confirmations", "track_date")
         self.alerts = DayTable(self.spark, f"{root}/alerts", "order_date")
 

@@ -41,11 +41,11 @@ class TrackedOrderStream(Follower):
     def __init__(self, tracks: DataFrame, transactions: DataFrame, root: str, settings: Settings) -> None:
         super().__init__(tracks, root)
         self.settings = settings
-        self.transactions = materialize(transactions)
+        self.lines = materialize(transactions.distinct())
         self.table = DayTable(self.spark, f"{root}/tracked", "order_date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = tracked_lines(self.transactions, clean_tracks(batch, self.settings))
+        arrived = tracked_lines(self.lines, clean_tracks(batch, self.settings))
         self.table.merge(_latest_tracking(self.table, materialize(arrived)))
 
     def read(self) -> DataFrame:
@@ -62,7 +62,7 @@ class LastTouchStream(Follower):
     ) -> None:
         super().__init__(side_by_side(click=link_clicks(sessions, settings), track=tracks), root)
         self.settings = settings
-        self.transactions = materialize(transactions)
+        self.lines = materialize(transactions.distinct())
         self.ledger = Ledger(self.spark, root, settings, with_report=self.with_report)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -70,7 +70,7 @@ class LastTouchStream(Follower):
         tracks = clean_tracks(side(batch, "track"), self.settings)
         tracked, touches = concurrently(
             self.spark,
-            lambda: materialize(tracked_lines(self.transactions, tracks)),
+            lambda: materialize(tracked_lines(self.lines, tracks)),
             lambda: materialize(with_target(side(batch, "click").distinct())),
         )
         if self.ledger.exists:

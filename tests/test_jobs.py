@@ -133,7 +133,8 @@ def test_a_refresh_rewrites_only_the_changed_days_and_survives_a_stop(spark, tmp
         return report.selectExpr("event_date", "tgmv_24", "input_file_name() AS file").orderBy("event_date").collect()
 
     untouched, cancelled = run()
-    add_file(data_dir, "order_changes", [order(1, ord_status="cancelled", change_id=1, changed_at=NOON, is_deleted=False)])
+    cancellation = order(1, ord_status="cancelled", change_id=1, changed_at=NOON, is_deleted=False)
+    add_file(data_dir, "order_changes", [cancellation])
     with stop_before_commit(2), pytest.raises(Stopped):
         run()
     refreshed = run()

@@ -33,7 +33,8 @@ def frame(spark, rows):
 def test_running_aggregates(spark, crowded):
     rows = timeline(300, 1, ["hot"] * 5 + ["a", "b", None])
     measured = frame(spark, rows).selectExpr("*", "amount AS low", "amount AS high")
-    found = preceding(measured, ["key"], {"amount": "sum", "low": "min", "high": "max"}, then_by=["id"], crowded=crowded)
+    measures = {"amount": "sum", "low": "min", "high": "max"}
+    found = preceding(measured, ["key"], measures, then_by=["id"], crowded=crowded)
     expected = {}
     for number, key, position, _ in rows:
         earlier = [row[3] for row in rows if row[1] == key and (row[2], row[0]) < (position, number) and row[3]]

@@ -41,6 +41,7 @@ def test_export_lines_load_only_if_they_fit_the_schema_exactly(spark):
             *(line(session_date=value) for value in ("2018-02-30", "2018-11-5", "2018-11-05 ", 20181105, None)),
             *(line(site=1), line(site={}), line(hits="none"), line(hits=""), line(hits={}), line(hits=[1])),
             *(line(hits=[{"hit_time": "5"}]), line(hits=[{"hit_time": ""}]), line(hits=[{"app_info": []}])),
+            line(site=1).replace("site", "\\" + "u0073ite"),
             line(hits=[{"custom_dimensions": [{"dim_index": 1, "dim_value": False}]}]),
         ],
         "loaded": [
