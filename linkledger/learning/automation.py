@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 from linkledger.operators.scratch import materialize
 from linkledger.settings import Settings
 
-# Signals that compare a figure with its mean and spread over all visitors. More is more like a machine.
+# Signals that compare a figure with its mean and spread over all visitors, where more is more like a
+# machine. Each comes with the number of observations that it rests on.
 _FIGURES = {
-    "volume": "ln(sessions)",
-    "depth": "ln(1 + hit_count / sessions)",
-    "speed": "-ln(mean_pause + 0.01)",
-    "regularity": "-ln(pause_variation + 0.01)",
-    "sleeplessness": "quiet_hours_share",
-    "link_focus": "landing_share",
+    "volume": ("ln(sessions)", "sessions"),
+    "depth": ("ln(1 + hit_count / sessions)", "hit_count"),
+    "speed": ("-ln(mean_pause + 0.01)", "pauses"),
+    "regularity": ("-ln(pause_variation + 0.1)", "pauses"),
+    "sleeplessness": ("quiet_hours_share", "sessions"),
+    "link_focus": ("landing_share", "hit_count"),
 }
 
 # Signals that compare a number of sessions with what the usual rate of such sessions would give.
 _SHORTFALLS = {"no_carts": "cart_sessions", "no_purchases": "purchase_sessions"}
 
-# A figure is unknown with fewer observations than this.
+# A share or mean is unknown with fewer observations than this. With this many, a deviation counts half.
 _MIN_OBSERVATIONS = 8
 
 # A signal is evidence between these deviations, and this much evidence in all gives a score of one half.
@@ -68,6 +69,7 @@ def _profiles(activity: DataFrame) -> DataFrame:
         F.expr("sum(hit_count) AS hit_count"),
         F.expr("count_if(cart_events + checkouts > 0) AS cart_sessions"),
         F.expr("count_if(purchased) AS purchase_sessions"),
+        F.expr("sum(pauses) AS pauses"),
         F.expr(f"round({mean_pause}, 6) AS mean_pause"),
         F.expr(f"round(sqrt({variance}) / greatest({mean_pause}, 0.001), 6) AS pause_variation"),
         F.expr(f"least({quarters}) / {enough('count(*)')} AS quiet_hours_share"),
@@ -77,13 +79,14 @@ def _profiles(activity: DataFrame) -> DataFrame:
 
 def _deviations(profiles: DataFrame) -> dict[str, Column]:
     norms = profiles.selectExpr(
-        *(f"array(avg({figure}), stddev({figure})) AS {name}" for name, figure in _FIGURES.items()),
+        *(f"array(avg({figure}), stddev({figure})) AS {name}" for name, (figure, _) in _FIGURES.items()),
         *(f"avg({count} / sessions) AS {name}" for name, count in _SHORTFALLS.items()),
     ).first()
     deviations = {}
-    for name, figure in _FIGURES.items():
+    for name, (figure, observations) in _FIGURES.items():
         mean, spread = (F.lit(value or 0.0) for value in norms[name])
-        deviations[name] = F.try_divide(F.expr(figure) - mean, F.round(spread, 9))
+        trust = F.expr(f"{observations} / ({observations} + {_MIN_OBSERVATIONS})")
+        deviations[name] = trust * F.try_divide(F.expr(figure) - mean, F.round(spread, 9))
     for name, count in _SHORTFALLS.items():
         rate = norms[name] or 0.0
         expected = F.col("sessions") * rate

@@ -43,8 +43,10 @@ def learned_link_weights(journey_touches: DataFrame, model_path: str) -> DataFra
 
     labels = terms["event_label"][1:].to_pylist()
     encoder = CountVectorizerModel.from_vocabulary(labels, "links", "features", binary=True)
+    # The tolerance applies to the mean loss, in which a rare label weighs less the more journeys there are.
+    tolerance = 2e-4 / journeys**0.5
     model = LogisticRegression(
-        weightCol="journeys", regParam=1 / journeys, standardization=False, tol=1e-10, maxIter=500
+        weightCol="journeys", regParam=1 / journeys, standardization=False, tol=tolerance, maxIter=500
     ).fit(encoder.transform(examples))
     PipelineModel([encoder, model]).save(model_path)
     weights = pa.array([model.intercept, *model.coefficients.toArray()])

@@ -43,7 +43,7 @@ def split_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Spl
         .where(f"lefts + rights > {max_rows} OR double(lefts) * rights > {_PAIRS_PER_ROW * max_rows}")
         .select("_key")
     )
-    found = crowded.take(LISTED_KEYS + 1)
+    found = crowded.orderBy("_key").take(LISTED_KEYS + 1)
     if not found:
         return Split((left, right), None)
     if len(found) <= LISTED_KEYS:

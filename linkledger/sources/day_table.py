@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -30,6 +31,8 @@ from linkledger.sources.folders import Folder
 
 Day = date | None
 
+MAX_PIECES = 32
+
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -148,7 +151,12 @@ class DayTable:
         self.commit(self._stage_days(rows, days), **properties)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. A day that many appends have left in pieces is then rewritten in one."""
         self.commit(Staged(self._fitting_schema(rows), self._write(rows), []))
+        scattered = [name for name, pieces in Counter(map(_day_of, self.folders)).items() if pieces > MAX_PIECES]
+        if scattered:
+            days = [None if name == _NO_DAY else date.fromisoformat(name) for name in scattered]
+            self.overwrite_days(self.read(days), days)
 
     def merge(self, patch: Patch, days: Sequence[Day] | None = None, **properties: object) -> None:
         """Apply a patch, rewriting only the days on which it makes a difference.

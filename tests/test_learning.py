@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
+from linkledger.functions.labels import TARGET_KINDS
 from linkledger.journeys.paths import journey_touches
 from linkledger.learning import intervals, link_weights, maturity, propensity, queries, segments
 from linkledger.learning.activity import session_activity
@@ -143,6 +144,18 @@ def test_bootstrap_intervals_match_plain_resampling_and_repeat(spark):
         assert points[0] <= row.low_usd <= points[1] and points[2] <= row.high_usd <= points[3]
 
 
+def test_value_per_visitor_counts_those_without_credit_and_leaves_out_bots(spark, tangle_dir):
+    bots = {row["visitor_id"] for row in expected_rows("bot_visitors", tangle_dir)}
+    values = defaultdict(Counter)
+    for row in expected_rows("landing_touches", tangle_dir) + expected_rows("single_credit_orders", tangle_dir):
+        if row["kind"] in TARGET_KINDS and row["visitor_id"] not in bots:
+            values[row["site"], row["kind"]][row["visitor_id"]] += float(row.get("value_usd", 0))
+    assert bots
+    assert {row[:2]: row[2:4] for row in queries.link_value_intervals(spark, tangle_dir).collect()} == {
+        group: (len(visitors), pytest.approx(visitors.total() / len(visitors))) for group, visitors in values.items()
+    }
+
+
 def test_matching_recovers_a_planted_lift_that_a_plain_comparison_overstates(spark, tmp_path):
     # Visits, whether exposed, visitors and buyers. Exposure adds one buyer in ten, and the keen click more.
     population = [(1, False, 400, 40), (1, True, 100, 20), (4, False, 100, 50), (4, True, 400, 240), (9, True, 7, 7)]

@@ -1,13 +1,14 @@
 """The rules of the daily report, each on a few rows with a figure worked out by hand."""
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 
 from linkledger.audits.queries import clock_shift_credits, deduplicated_report, lookback_losses
 from linkledger.plans.run import Run
 from linkledger.settings import PINNED
-from tests.compare import rows_of
+from tests.compare import expected_rows, rows_of
 from tests.rows import NOON, hit, order, session, track, write_tables
 
 HOUR, SECOND = timedelta(hours=1), timedelta(seconds=1)
@@ -118,6 +119,17 @@ def test_an_order_that_the_clock_change_moved_to_a_wider_window_is_listed(spark,
     ]
 
 
+def test_clock_shifts_agree_with_pythons_time_zones(spark, tangle_dir):
+    expected = set()
+    for row in expected_rows("last_touch", tangle_dir):
+        zone = ZoneInfo(PINNED.sites[row["site"]])
+        touched, bought = (row[time].replace(tzinfo=zone).astimezone(UTC) for time in ("touch_time", "track_time"))
+        if (bought - touched) // HOUR != row["hours"]:
+            expected.add((row["order_id"], row["hours"], (bought - touched) // HOUR))
+    shifted = clock_shift_credits(spark, tangle_dir).select("order_id", "hours", "real_hours")
+    assert expected and set(shifted.collect()) == expected
+
+
 def test_only_a_kept_click_with_several_devices_fails_the_run(spark, tmp_path):
     doubled = {"devices": ("mobile", "tablet")}
     harmless = [hit("HOME_L1=1", action="MODA", **doubled), hit("HOME_L1=1", app="Shop iOS", **doubled)]

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 
 import pytest
 
@@ -62,6 +63,24 @@ def test_audience_overlap_lists_disjoint_targets_too(touches):
     assert pairs == {(1, 2): neighbours, (2, 3): neighbours, (1, 3): (pytest.approx(200_000, rel=0.05), 0)}
 
 
+def test_reach_and_overlap_are_exact_for_small_audiences(spark, tangle_dir):
+    weeks, audiences = defaultdict(list), defaultdict(set)
+    for row in expected_rows("landing_touches", tangle_dir):
+        monday = row["event_date"] - timedelta(days=row["event_date"].weekday())
+        for label in (row["event_label"], None):
+            weeks[row["site"], monday, label].append(row["visitor_id"])
+        if row["kind"] == "L2" and row["target_id"] is not None:
+            audiences[row["site"], row["target_id"]].add(row["visitor_id"])
+    assert {row[:3]: row[3:] for row in queries.approx_link_reach(spark, tangle_dir).collect()} == {
+        week: (len(visitors), len(set(visitors))) for week, visitors in weeks.items()
+    }
+    assert sorted(queries.approx_audience_overlap(spark, tangle_dir).collect()) == [
+        (*a, b[1], len(audiences[a] | audiences[b]), len(audiences[a] & audiences[b]))
+        for a, b in combinations(sorted(audiences), 2)
+        if a[0] == b[0]
+    ]
+
+
 def test_lag_quantiles_are_lags_of_the_right_rank(spark, tangle_dir):
     lags = defaultdict(dict)
     for row in expected_rows("last_touch", tangle_dir):

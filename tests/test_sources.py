@@ -94,6 +94,13 @@ def test_a_merge_moves_and_deletes_rows_and_changes_nothing_the_second_time(open
         assert (texts(table.read()), table.version, table.read([MONDAY]).inputFiles()) == ("abx", 2, monday)
 
 
+def test_a_day_in_too_many_pieces_is_rewritten_in_one(open_table, rows, monkeypatch):
+    monkeypatch.setattr("linkledger.sources.day_table.MAX_PIECES", 2)
+    for text in "xy":
+        open_table().append(rows((MONDAY, 9, text), (None, 9, text)))
+    assert (texts(open_table().read()), len(open_table().folders)) == ("abcdxxyy", 3)
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(open_table, rows):
     with stop_before_commit(), pytest.raises(Stopped):
         open_table().overwrite(rows((MONDAY, 9, "x")))
