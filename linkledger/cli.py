@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -30,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"bad settings: {error}")
     if args.run_date:
         settings = settings.on(args.run_date)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("linkledger").setLevel(logging.INFO)
     with scratch_scope():
         args.command(args, _sources(args, settings), settings)
 

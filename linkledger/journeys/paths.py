@@ -37,7 +37,7 @@ def visitor_journeys(tracked: DataFrame, touches: DataFrame) -> DataFrame:
     """One row per journey with its path of labels, numbered per visitor and site in time order."""
 
     def numbered_journeys(purchases: DataFrame, clicks: DataFrame, crowded: bool) -> DataFrame:
-        journeys = _paths(_assign(purchases, clicks, crowded), JOURNEY)
+        journeys = _paths(_assign(purchases, clicks, crowded), JOURNEY, crowded)
         return _numbered(journeys, VISITOR, ["start_time"], crowded)
 
     return _for_all_visitors(numbered_journeys, tracked, touches).selectExpr(
@@ -123,20 +123,22 @@ def _numbered(rows: DataFrame, keys: list[str], order: list[str], crowded: bool)
     return counted.withColumn("number", F.expr("coalesce(number, 0) + 1")).drop("position")
 
 
-def _paths(touches: DataFrame, keys: list[str]) -> DataFrame:
+def _paths(touches: DataFrame, keys: list[str], crowded: bool = True) -> DataFrame:
     """Per journey its ``path``, ``touches`` and ``start_time``.
 
-    Touches are sorted hour by hour, which leaves the task of a very long journey only pieces to join up.
+    Crowded visitors' touches are sorted hour by hour, which leaves a long journey's task only pieces to join.
     """
-    pieces = touches.groupBy(*keys, hour_start("touch_time")).agg(
+    piece = [*keys, hour_start("touch_time")] if crowded else keys
+    journeys = touches.groupBy(*piece).agg(
         F.expr("sort_array(collect_list((touch_time, event_label))).event_label AS labels"),
         F.expr("count(*) AS touches"),
         F.expr("min(touch_time) AS start_time"),
     )
-    journeys = pieces.groupBy(*keys).agg(
-        F.expr("flatten(sort_array(collect_list((start_time, labels))).labels) AS labels"),
-        F.expr("sum(touches) AS touches"),
-        F.expr("min(start_time) AS start_time"),
-    )
-    path = "filter(labels, (label, place) -> NOT label <=> get(labels, place - 1)) AS path"
+    if crowded:
+        journeys = journeys.groupBy(*keys).agg(
+            F.expr("flatten(sort_array(collect_list((start_time, labels))).labels) AS labels"),
+            F.expr("sum(touches) AS touches"),
+            F.expr("min(start_time) AS start_time"),
+        )
+    path = "filter(labels, (label, place) -> label IS DISTINCT FROM get(labels, place - 1)) AS path"
     return journeys.selectExpr(*keys, path, "touches", "start_time")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from linkledger.journeys.paths import JOURNEY
 from linkledger.operators.scratch import materialize
 
-# The model has a weight per label, and MLlib sends all of it to every executor.
-MAX_LABELS = 5_000_000
+# The model holds every label with its weight, and MLlib sends all of it to every executor.
+MAX_MODEL_BYTES = 256 * 2**20
+_BYTES_PER_WEIGHT = 100
 
 
 def learned_link_weights(journey_touches: DataFrame, model_path: str) -> DataFrame:
@@ -34,8 +35,9 @@ def learned_link_weights(journey_touches: DataFrame, model_path: str) -> DataFra
         .groupBy("event_label")
         .agg(F.expr("sum(journeys) AS journeys"), F.expr("sum(IF(label = 1, journeys, 0)) AS conversions"))
     )
-    if counts.count() > MAX_LABELS + 1:
-        raise ValueError(f"the journeys hold more than {MAX_LABELS} labels, too many for one weight each")
+    (size,) = counts.selectExpr(f"coalesce(sum(octet_length(event_label) + {_BYTES_PER_WEIGHT}), 0)").first()
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"a weight for every label would take {size} bytes, more than {MAX_MODEL_BYTES}")
     terms = counts.orderBy(F.asc_nulls_first("event_label")).toArrow()
     journeys, conversions = (sum(terms[name][:1].to_pylist()) for name in ("journeys", "conversions"))
     if conversions in (0, journeys):

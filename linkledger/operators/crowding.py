@@ -7,6 +7,7 @@ stay linear and spread out. Both ways are exact, so the limits affect speed only
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from linkledger.operators.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The session setting for the most rows that an ordinary key has on both sides together, and its default.
 MAX_ROWS_SETTING = "spark.linkledger.maxRowsPerKey"
 MAX_ROWS = 10_000
@@ -46,6 +49,7 @@ def split_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Spl
     found = crowded.orderBy("_key").take(LISTED_KEYS + 1)
     if not found:
         return Split((left, right), None)
+    logger.info("at least %d values of %s are crowded", len(found), ", ".join(keys))
     if len(found) <= LISTED_KEYS:
         listed = F.expr(f"{digest} IN ({', '.join(f'{key}L' for (key,) in found)})")
         return Split((left.where(~listed), right.where(~listed)), (left.where(listed), right.where(listed)))

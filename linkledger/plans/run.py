@@ -31,6 +31,7 @@ class Run:
 
     The stages up to ``tracked`` and ``touches`` are lazy plans. Those after them start from ``sides``,
     which computes both once, so that the session table is scanned once however much is asked of the run.
+    A run that is first used inside a ``scratch_scope`` must not be used after it.
     """
 
     def __init__(self, sources: Sources, settings: Settings) -> None:

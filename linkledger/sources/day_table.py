@@ -14,12 +14,14 @@ job at a time.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from linkledger.functions.text import quoted
 from linkledger.operators.joins import with_keys, without_keys
 from linkledger.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 Day = date | None
 
 MAX_PIECES = 32
@@ -124,12 +128,14 @@ class DayTable:
 
     def expose(self, view: str) -> None:
         """Point a catalog view, with the table's description, at its present rows, for readers that use SQL."""
-        query = _no_rows(self.schema)
-        if self.folders:
-            query = f"""
-                SELECT {", ".join(self.schema.names)} FROM parquet.`{self._root.path}`
-                WHERE concat('write=', write, '/{self.day_column}=', {self._day_name}) IN ({quoted(*self.folders)})
-            """
+        columns = ", ".join(self.schema.names)
+        writes = groupby(self.folders, lambda folder: folder.partition("/")[0])
+        parts = [
+            f"SELECT {columns} FROM parquet.`{self._root.uri}/{write}` "
+            f"WHERE {self._day_name} IN ({quoted(*map(_day_of, folders))})"
+            for write, folders in writes
+        ]
+        query = " UNION ALL ".join(parts) or _no_rows(self.schema)
         comment = quoted(str(self.properties.get("description", "")))
         self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({quoted(view)}) COMMENT {comment} AS {query}")
 
@@ -190,6 +196,7 @@ class DayTable:
                 state["version"] += 1
                 self._log.create_text(f"{state['version']:010}.json", json.dumps(state))
                 self._state, self._listed = state, {}
+                logger.info("%s: version %d, %d days written", self._root.path, self.version, len(staged.written))
 
     def _stage_days(self, rows: DataFrame, days: Iterable[Day]) -> Staged:
         schema, written = self._fitting_schema(rows), self._write(rows)

@@ -8,12 +8,19 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A folder on a Hadoop file system. It need not exist yet."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self.location = self._hadoop_path(self.path)
         self.filesystem = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in a form that means the same to every application."""
+        return self.filesystem.makeQualified(self.location).toString()
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, relative to it and sorted."""
         depth = pattern.count("/") + 1

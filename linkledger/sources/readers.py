@@ -6,7 +6,7 @@ partitioned.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +18,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_path(spark: SparkSession, path: str, table: str, *, check: bool = False) -> DataFrame:
-    """Read Parquet files with the table's declared schema, which keeps undeclared nested fields unread.
+def read_table(spark: SparkSession, data_dir: str, table: str, *, check: bool = False) -> DataFrame:
+    """Read a table with its declared schema, which keeps undeclared nested fields unread.
 
     Spark fills a column that the files lack with nulls. With ``check`` that is an error instead.
     """
+    path = table_path(data_dir, table)
     if check:
-        check_schema(table, spark.read.parquet(str(path)).schema)
-    return spark.read.schema(SCHEMAS[table]).parquet(str(path))
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str, *, check: bool = False) -> DataFrame:
-    return read_path(spark, table_path(data_dir, table), table, check=check)
+        check_schema(table, spark.read.parquet(path).schema)
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def stream_table(
@@ -53,20 +50,9 @@ class Sources:
         self.table = open_table
 
     @classmethod
-    def in_folder(
-        cls,
-        spark: SparkSession,
-        data_dir: str,
-        *,
-        paths: Mapping[str, str] | None = None,
-        check: bool = False,
-    ) -> Sources:
-        """The tables of a data folder, except those for which ``paths`` names another place."""
-
-        def open_table(table: str) -> DataFrame:
-            return read_path(spark, (paths or {}).get(table, table_path(data_dir, table)), table, check=check)
-
-        return cls(spark, open_table)
+    def in_folder(cls, spark: SparkSession, data_dir: str, *, check: bool = False) -> Sources:
+        """The tables of a data folder."""
+        return cls(spark, lambda table: read_table(spark, data_dir, table, check=check))
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str) -> Sources:

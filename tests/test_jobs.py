@@ -48,6 +48,11 @@ def test_the_command_line_writes_a_named_query(spark, tangle_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(target), "order_values", tangle_dir)
 
 
+def test_sources_can_be_catalog_tables(spark, sources, tangle_dir):
+    sources.orders.selectExpr("*", "1 AS extra").createOrReplaceGlobalTempView("shop_orders")
+    assert_matches_sql(Run(Sources.in_catalog(spark, "global_temp"), PINNED).lines, "clean_orders", tangle_dir)
+
+
 def test_a_restarted_backfill_does_only_the_missing_dates(spark, sources, tangle_dir, tmp_path):
     def run():
         return publish.backfill(sources, str(tmp_path), date(2018, 11, 14), date(2018, 11, 16))

@@ -126,6 +126,9 @@ def test_a_view_shows_the_present_rows_and_the_description(spark, open_table, ro
     table.expose("days")
     assert (texts(spark.table("days")), spark.catalog.getTable("days").description) == ("cdx", "It's")
     assert spark.table("days").dtypes == table.read().dtypes
+    table.overwrite(rows((MONDAY, 9, "x")).selectExpr("day", "text AS renamed"))
+    table.expose("days")
+    assert spark.table("days").first().renamed == "x"
     table.overwrite(rows())
     table.expose("days")
     assert (spark.table("days").count(), spark.table("days").dtypes) == (0, table.read().dtypes)
