@@ -30,7 +30,7 @@ def order_statuses(run: Run) -> DataFrame:
     Each stage names the orders that reached it, and one aggregate keeps the furthest.
     """
     dated = run.sources.orders.where(day_in_run("ord_created_dt", run.settings))
-    seen = skew_join(run.transactions, run.tracks.select(*_TRANSACTION).distinct(), _TRANSACTION, "left_semi")
+    seen = skew_join(run.bookings, run.tracks.select(*_TRANSACTION).distinct(), _TRANSACTION, "left_semi")
     outcome = f"CASE WHEN hours > {run.settings.horizon} THEN 4 WHEN platform IS NULL THEN 5 ELSE 6 END"
     reached = [
         dated.selectExpr("ord_order_id AS order_id", "0 AS stage"),
@@ -47,9 +47,9 @@ def order_statuses(run: Run) -> DataFrame:
     )
 
 
-def orphan_tracks(tracks: DataFrame, transactions: DataFrame) -> DataFrame:
+def orphan_tracks(tracks: DataFrame, bookings: DataFrame) -> DataFrame:
     """The tracking rows that fit no order line, with the first key that fails as ``reason``."""
-    booked = materialize(transactions.select(*TRACK_KEY).distinct())
+    booked = materialize(bookings.select(*TRACK_KEY).distinct())
     orphans = skew_join(tracks, booked, TRACK_KEY, "left_anti")
     for flag, key in (("known_transaction", _TRANSACTION), ("known_item", [*_TRANSACTION, "item_key"])):
         orphans = skew_join(orphans, booked.selectExpr(*key, f"true AS {flag}").distinct(), key, "left")
@@ -57,9 +57,9 @@ def orphan_tracks(tracks: DataFrame, transactions: DataFrame) -> DataFrame:
     return orphans.selectExpr(*tracks.columns, f"{reason} AS reason")
 
 
-def tracking_coverage(values: DataFrame, transactions: DataFrame, tracks: DataFrame) -> DataFrame:
+def tracking_coverage(values: DataFrame, bookings: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per site and day, the share of orders that tracking saw. A dip below the site's own is an outage."""
-    confirmed = skew_join(transactions, tracks.select(*TRACK_KEY).distinct(), TRACK_KEY, "left_semi")
+    confirmed = skew_join(bookings, tracks.select(*TRACK_KEY).distinct(), TRACK_KEY, "left_semi")
     days = (
         values.join(confirmed.selectExpr("order_id", "true AS seen").distinct(), "order_id", "left")
         .groupBy("site", "order_date")

@@ -23,13 +23,13 @@ def order_attribution_status(spark: SparkSession, data_dir: str, settings: Setti
 def orphan_tracks(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Tracked purchases without an order."""
     run = Run.open(spark, data_dir, settings)
-    return orders.orphan_tracks(run.tracks, run.transactions)
+    return orders.orphan_tracks(run.tracks, run.bookings)
 
 
 def tracking_coverage(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """How much of each site's daily order book web tracking saw."""
     run = Run.open(spark, data_dir, settings)
-    return orders.tracking_coverage(run.values, run.transactions, run.tracks)
+    return orders.tracking_coverage(run.values, run.bookings, run.tracks)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

@@ -73,4 +73,4 @@ def buyer_cohorts(spark: SparkSession, data_dir: str, settings: Settings = PINNE
 def basket_halo(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The uncredited orders in the carts that each link won."""
     run = Run.open(spark, data_dir, settings)
-    return sales.basket_halo(run.single_credits, run.transactions, run.values)
+    return sales.basket_halo(run.single_credits, run.bookings, run.values)

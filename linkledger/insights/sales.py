@@ -146,7 +146,7 @@ def buyer_cohorts(values: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
-def basket_halo(credits: DataFrame, transactions: DataFrame, values: DataFrame) -> DataFrame:
+def basket_halo(credits: DataFrame, bookings: DataFrame, values: DataFrame) -> DataFrame:
     """Per link, the baskets that it touched last, their credited orders and the others that rode along."""
     basket = ["site", "transaction_id"]
     credits = materialize(credits)
@@ -158,7 +158,7 @@ def basket_halo(credits: DataFrame, transactions: DataFrame, values: DataFrame)
     )
     uncredited = values.select("order_id", "value_usd").join(credits, "order_id", "left_anti")
     halo = (
-        skew_join(transactions.select("order_id", *basket).distinct(), uncredited, ["order_id"])
+        skew_join(bookings.select("order_id", *basket).distinct(), uncredited, ["order_id"])
         .groupBy(*basket)
         .agg(F.expr("count(*) AS halo_orders"), total("value_usd").alias("halo_usd"))
     )

@@ -98,6 +98,12 @@ def order_transactions(lines: DataFrame, packs: DataFrame) -> DataFrame:
     )
 
 
+def bookings(lines: DataFrame, packs: DataFrame) -> DataFrame:
+    """Just what tracking must see to confirm each order: its date and the ``TRACK_KEY`` of its distinct lines."""
+    narrow = lines.select("order_id", "order_date", "site", "pack_id", "item_id", "quantity").distinct()
+    return order_transactions(narrow, packs).select("order_id", "order_date", *TRACK_KEY)
+
+
 def clean_tracks(tracks: DataFrame, settings: Settings) -> DataFrame:
     """The distinct purchase confirmations that web tracking saw during the run."""
     return (
@@ -120,7 +126,7 @@ def clean_tracks(tracks: DataFrame, settings: Settings) -> DataFrame:
 
 
 def tracked_lines(lines: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Pair the distinct rows of ``order_transactions`` with their order's latest tracking rows, ties kept."""
+    """Pair the ``order_transactions`` of distinct lines with their order's latest tracking rows, ties kept."""
     return _with_revenue(_latest_pairs(lines, tracks))
 
 

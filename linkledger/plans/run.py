@@ -56,7 +56,15 @@ class Run:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return orders.order_transactions(self.lines, self.packs)
+        """The distinct lines with their tracking ids.
+
+        Copies go before the join, because they compress too well for adaptive execution to see them as skew.
+        """
+        return orders.order_transactions(self.lines.distinct(), self.packs)
+
+    @cached_property
+    def bookings(self) -> DataFrame:
+        return orders.bookings(self.lines, self.packs)
 
     @cached_property
     def tracks(self) -> DataFrame:
@@ -64,7 +72,7 @@ class Run:
 
     @cached_property
     def tracked(self) -> DataFrame:
-        return orders.tracked_lines(self.transactions.distinct(), self.tracks)
+        return orders.tracked_lines(self.transactions, self.tracks)
 
     @cached_property
     def touches(self) -> DataFrame:

@@ -2,5 +2,5 @@
 
 Rows may arrive in any order and arbitrarily late, so there is no watermark after which state could be
 dropped. What a job must remember therefore lives in day-partitioned tables rather than in the state store,
-unless it is bounded anyway, and a micro-batch rewrites only the days that it changes.
+unless it is one small row per key, and a micro-batch rewrites only the days that it changes.
 """

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.operators.scratch import concurrently, materialize
-from linkledger.plans.orders import TRACK_KEY, clean_orders, clean_packs, clean_tracks, order_transactions
+from linkledger.operators.scratch import materialize, materialize_all
+from linkledger.plans.orders import TRACK_KEY, bookings, clean_orders, clean_packs, clean_tracks
 from linkledger.settings import Settings
 from linkledger.sources.day_table import DayTable, Patch, distinct_days
 from linkledger.streaming.follower import Follower, side, side_by_side
@@ -17,31 +17,34 @@ from linkledger.streaming.follower import Follower, side, side_by_side
 class ReversalStream(Follower):
     """Keeps the credited orders that have since been cancelled or deleted, with the value to take back.
 
-    ``credits`` has one row per credited order. Only those orders enter the state store, which holds the
-    newest change of each, so the state cannot outgrow the run.
+    ``credits`` has one row per credited order. The state store holds the newest change of each order, which
+    is found before any join, so that an order with a flood of changes is thinned out in every task.
     """
 
     output_mode = "update"
 
     def __init__(self, changes: DataFrame, credits: DataFrame, root: str) -> None:
-        credit = ["site", "event_label", "event_date", "value_usd"]
+        self.credits = materialize(credits.select("order_id", "site", "event_label", "event_date", "value_usd"))
+        # Orders outside the range of the credited ids, such as those placed since, need no state.
+        lowest, highest = self.credits.selectExpr("coalesce(min(order_id), 0)", "coalesce(max(order_id), 0)").first()
         reason = """
             CASE WHEN is_deleted THEN 'deleted'
                  WHEN ord_status = 'cancelled' THEN 'cancelled'
                  WHEN ord_status IS NULL THEN 'no_status' END
         """
         verdicts = (
-            changes.selectExpr("ord_order_id AS order_id", "changed_at", "change_id", f"{reason} AS reason")
-            .join(materialize(credits.select("order_id", *credit)), "order_id")
-            .groupBy("order_id", *credit)
+            changes.where(f"ord_order_id BETWEEN {lowest} AND {highest}")
+            .selectExpr("ord_order_id AS order_id", "changed_at", "change_id", f"{reason} AS reason")
+            .groupBy("order_id")
             .agg(F.expr("max(struct(changed_at, change_id, reason)) AS newest"))
-            .select("order_id", "newest.reason", "newest.change_id", "newest.changed_at", *credit)
+            .select("order_id", "newest.reason", "newest.change_id", "newest.changed_at")
         )
         super().__init__(verdicts, root)
         self.table = DayTable(self.spark, f"{root}/reversals", "event_date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = materialize(batch)
+        # Stored first, because every state partition must be read even if the join needs none of its rows.
+        verdicts = materialize(materialize(batch).join(self.credits, "order_id"))
         self.table.merge(Patch(verdicts.select("order_id", "event_date"), verdicts.where("reason IS NOT NULL")))
 
     def read(self) -> DataFrame:
@@ -62,10 +65,8 @@ class UntrackedOrderStream(Follower):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         tracks = clean_tracks(side(batch, "track"), self.settings).select(*TRACK_KEY, "track_date")
-        lines = order_transactions(side(batch, "line"), self.packs).select("order_id", "order_date", *TRACK_KEY)
-        tracks, lines = concurrently(
-            self.spark, lambda: materialize(tracks.distinct()), lambda: materialize(lines.distinct())
-        )
+        lines = bookings(side(batch, "line"), self.packs)
+        tracks, lines = materialize_all(tracks.distinct(), lines.distinct())
         # Confirmations are kept because they may arrive before their order.
         self.confirmations.append(self.confirmations.missing(tracks, tracks.columns))
         order_days = distinct_days(lines, "order_date")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from linkledger.functions.labels import with_target
 from linkledger.jobs.ledger import Ledger
 from linkledger.operators.ranking import keep_latest
-from linkledger.operators.scratch import concurrently, materialize
+from linkledger.operators.scratch import materialize, materialize_all
 from linkledger.plans.orders import clean_tracks, tracked_lines
 from linkledger.plans.touches import TOUCH_KEY, link_clicks
 from linkledger.settings import Settings
@@ -31,7 +31,7 @@ class TouchStream(Follower):
 
 
 class TrackedOrderStream(Follower):
-    """Keeps each order's latest tracking rows. ``transactions`` are the order lines, at rest."""
+    """Keeps each order's latest tracking rows. ``transactions`` are the distinct order lines, at rest."""
 
     COLUMNS = (
         *("order_id", "site", "transaction_id", "item_key", "visitor_id"),
@@ -41,7 +41,7 @@ class TrackedOrderStream(Follower):
     def __init__(self, tracks: DataFrame, transactions: DataFrame, root: str, settings: Settings) -> None:
         super().__init__(tracks, root)
         self.settings = settings
-        self.lines = materialize(transactions.distinct())
+        self.lines = materialize(transactions)
         self.table = DayTable(self.spark, f"{root}/tracked", "order_date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,17 +62,14 @@ class LastTouchStream(Follower):
     ) -> None:
         super().__init__(side_by_side(click=link_clicks(sessions, settings), track=tracks), root)
         self.settings = settings
-        self.lines = materialize(transactions.distinct())
+        self.lines = materialize(transactions)
         self.ledger = Ledger(self.spark, root, settings, with_report=self.with_report)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         tracks = clean_tracks(side(batch, "track"), self.settings)
-        tracked, touches = concurrently(
-            self.spark,
-            lambda: materialize(tracked_lines(self.lines, tracks)),
-            lambda: materialize(with_target(side(batch, "click").distinct())),
-        )
+        clicks = side(batch, "click").distinct()
+        tracked, touches = materialize_all(tracked_lines(self.lines, tracks), with_target(clicks))
         if self.ledger.exists:
             new_touches = Patch(touches.select(*TOUCH_KEY), touches)
             self.ledger.correct(_latest_tracking(self.ledger.tracked, tracked), new_touches)

@@ -12,7 +12,8 @@ FIXED_ROWS = {"report_rollup": 1, "validate_sources": 11}
 # Those that fit a model, iterate or read back what they wrote.
 NAMES = [
     *(name for name in named_queries() if not has_sql(name)),
-    *("identity_clusters", "report_late_data_refresh", "merge_late_sessions", "stream_sessions", *FIXED_ROWS),
+    *("identity_clusters", "report_late_data_refresh", "merge_late_sessions", *FIXED_ROWS),
+    *("stream_sessions", "stream_credit_reversals", "stream_untracked_orders"),
 ]
 
 

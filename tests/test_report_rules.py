@@ -35,6 +35,7 @@ def data_dir(tmp_path_factory):
         ([order(10)], [track(10, "k", product_quantity=2)], [click("k", "MISCOUNTED")]),
         ([order(11)], [track(11, "l"), track(11, "m", NOON + HOUR)], [click("l", "RELOADED")]),
         ([order(12, deals=[5]), order(12, deals=[6])], [track(12, "n")], [click("n", "REDEALT")]),
+        ([order(15, ord_pack_id=1)], [track(15, "q")], [click("q", "REPACKED")]),
         (
             [order(13, day=first_morning.date())],
             [track(13, "o", first_morning)],
@@ -47,8 +48,10 @@ def data_dir(tmp_path_factory):
         ),
     ]
     orders, tracks, sessions = ([row for rows in table for row in rows] for table in zip(*cases))
+    pack = {"pck_pack_id": 1, "pck_pack_date_created_dttm": NOON}
+    packs = [pack | {"pck_pack_purchase_id": paid} for paid in (15, None)]
     folder = tmp_path_factory.mktemp("rules")
-    return write_tables(folder, shop_orders=orders, purchase_tracks=tracks, web_sessions=sessions)
+    return write_tables(folder, shop_orders=orders, cart_packs=packs, purchase_tracks=tracks, web_sessions=sessions)
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +89,10 @@ def test_exact_copies_and_lines_that_differ_only_in_deals_count_once(report):
     assert (report["COPIES"].total_events, report["COPIES"].tgmv_24, report["REDEALT"].tgmv_24) == (1, 10, 10)
 
 
+def test_a_pack_that_leads_to_the_same_transaction_twice_counts_once(report):
+    assert report["REPACKED"].tgmv_24 == 10
+
+
 def test_a_touch_without_a_platform_takes_the_order_and_earns_nothing(report):
     assert report["UNPLACED"].platform is None
     assert report["UNPLACED"].tgmv_168 == report["ROBBED"].tgmv_168 == 0
