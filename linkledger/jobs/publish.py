@@ -12,7 +12,7 @@ from linkledger.operators.scratch import concurrently, scratch_scope
 from linkledger.plans.run import Run, runs_on
 from linkledger.settings import Settings, days_between
 from linkledger.sources.day_table import DayTable
-from linkledger.sources.readers import Sources
+from linkledger.sources.readers import REPORT_SOURCES, Sources
 
 
 def report_table(spark: SparkSession, path: str) -> DayTable:
@@ -37,6 +37,8 @@ def publish_report(
     """
     settings = settings or Settings()
     table = report_table(sources.spark, target)
+    # All are opened first, so that one with a wrong schema stops the job before the others are scanned.
+    concurrently(sources.spark, *(partial(sources.table, name) for name in REPORT_SOURCES))
     with scratch_scope():
         table.overwrite(Run(sources, settings).report, description=describe(settings))
     if view:

@@ -7,12 +7,14 @@ partitioned.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkledger.sources.schemas import SCHEMAS, check_schema
 
+REPORT_SOURCES = ("web_sessions", "shop_orders", "cart_packs", "purchase_tracks")
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -47,7 +49,7 @@ class Sources:
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
         self.spark = spark
-        self.table = open_table
+        self.table = cache(open_table)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str, *, check: bool = False) -> Sources:
@@ -69,18 +71,18 @@ class Sources:
         """The same sources with some tables, given by name, swapped for other rows."""
         return Sources(self.spark, lambda table: tables[table] if table in tables else self.table(table))
 
-    @cached_property
+    @property
     def orders(self) -> DataFrame:
         return self.table("shop_orders")
 
-    @cached_property
+    @property
     def packs(self) -> DataFrame:
         return self.table("cart_packs")
 
-    @cached_property
+    @property
     def tracks(self) -> DataFrame:
         return self.table("purchase_tracks")
 
-    @cached_property
+    @property
     def sessions(self) -> DataFrame:
         return self.table("web_sessions")
