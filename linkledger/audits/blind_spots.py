@@ -1,4 +1,4 @@
-"""Credit that the report's own rules miss or misplace, to judge whether those rules need changing."""
+"""Credit that the report's own rules miss or misplace, to decide whether those rules need changing."""
 
 from __future__ import annotations
 

@@ -41,7 +41,7 @@ def credit_by_order_day(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def conversion_lag_curve(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
-    """Credited orders by hours since the touch, to judge where windows should end."""
+    """Credited orders by hours since the touch, to decide where windows should end."""
     return sales.conversion_lag_curve(Run.open(spark, data_dir, settings).single_credits, settings.horizon)
 
 

@@ -17,7 +17,7 @@ from linkledger.plans.run import Run
 from linkledger.settings import PINNED, Settings
 from linkledger.sources.readers import Sources
 
-# Models that are judged on unseen days leave out this much time before the run date.
+# Models that are evaluated on unseen days leave out this much time before the run date.
 HELD_OUT = timedelta(weeks=1)
 
 
