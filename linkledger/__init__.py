@@ -1,7 +1,14 @@
 """Landing-link attribution on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from linkledger.plans.run import Run
 from linkledger.settings import Settings
 from linkledger.sources.readers import Sources
 
 __all__ = ["Run", "Settings", "Sources"]
+
+# Functions that run inside tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,24 +1,29 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node joins the neighbour with the smallest hash. That shrinks the graph by a constant
-factor whatever its shape, so even one long chain takes only logarithmically many passes, and a hub costs
-no more than a partial aggregate.
+In each pass every node joins the neighbour with the smallest hash, until no edge is left. That shrinks the
+graph by a constant factor whatever its shape, so even one long chain takes only logarithmically many passes,
+and a hub costs no more than a partial aggregate. Before each pass, every task rewires its own edges into
+stars, much as a combiner would, so that what lies together contracts in a single step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.operators.joins import skew_join
 from linkledger.operators.scratch import materialize
 
-# Once no more edges than this are left, 16 MB, one task finishes sooner than further passes would.
-TASK_EDGES = 1_000_000
+# A task rewires this many Arrow batches at a time: half a million edges at Spark's default batch size.
+_BATCHES_AT_ONCE = 50
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has a neighbour, with its ``component``: the id of one of the component's nodes.
 
     Args:
@@ -26,7 +31,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     """
     passes: list[DataFrame] = []
     remaining = _simplified(edges.toDF("a", "b"))
-    while remaining.count() > task_edges:
+    while not passes or not remaining.isEmpty():
+        remaining = materialize(_local_stars(remaining, seed=len(passes)))
         leaders = materialize(
             remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
             .groupBy("node")
@@ -34,29 +40,42 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         )
         passes.append(leaders)
         for end in ("a", "b"):
-            moved = remaining.join(leaders.withColumnRenamed("node", end), end)
+            moved = skew_join(remaining, leaders.withColumnRenamed("node", end), [end])
             remaining = moved.drop(end).withColumnRenamed("leader", end)
         remaining = _simplified(remaining)
-    components = materialize(_finish(remaining))
+    components = passes.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(passes):
-        merged = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
-        components = materialize(merged.selectExpr("node", "coalesce(component, leader) AS component"))
-    return components
+        merged = skew_join(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left")
+        components = merged.selectExpr("node", "coalesce(component, leader) AS component")
+    return materialize(components) if passes else components
+
+
+def smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1``, the smallest node that the edges ``a[i], b[i]`` connect it to."""
+    root = np.arange(size)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(pairs: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(pairs[["a", "b"]].to_numpy(), return_inverse=True)
-        a, b = ends.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Edges with the same components, in which the nodes that one task connects point to their smallest hash."""
+
+    def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+            nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first])
+            nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends]
+            centres = nodes[smallest_reachable(len(nodes), *ends.reshape(2, -1))]
+            yield pa.record_batch({"a": nodes[nodes != centres], "b": centres[nodes != centres]})
 
-    return edges.groupBy().applyInPandas(label, "node BIGINT, component BIGINT")
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    return hashed.mapInArrow(rewire, "a BIGINT, b BIGINT")

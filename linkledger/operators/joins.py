@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.functions.naming import spare_name
+
+# A Bloom filter has at most 2 ** 20 words of 64 bits, whatever the number of keys, and sets 4 bits per key.
+_BLOOM_ADDRESS_BITS = 20
+_BLOOM_PROBES = 4
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over several tasks.
@@ -22,6 +29,43 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_digest")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left equi-join that leaves the rows of each hot key as spread out as they came.
+
+    Adaptive execution goes by compressed bytes, and so overlooks a key whose rows are copies. Here the keys
+    of ``rows`` are counted first, which reads them twice. A key is hot if it has more than one task's fair
+    share, so there are fewer hot keys than tasks. Their rows are salted with the number of their input
+    partition, which a retried task reproduces, and their ``lookup`` rows are repeated for every salt.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    digest = F.xxhash64(*keys)
+    largest = rows.select(digest.alias("key")).rollup("key").count().orderBy(F.desc("count")).take(tasks)
+    hot = digest.isin([key for key, count in largest if key is not None and count * tasks > largest[0]["count"]])
+    salt = spare_name("salt", rows, lookup)
+    dealt = rows.withColumn(salt, F.when(hot, F.spark_partition_id() % tasks).otherwise(0))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(hot, tasks - 1).otherwise(0))))
+    return dealt.join(repeated, [*keys, salt], how).drop(salt)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal a row of ``keys`` in its columns, and the rows that surely do not.
+
+    Nothing of ``rows`` is shuffled, so wide rows that cannot match can bypass an exact join. What is
+    broadcast is a Bloom filter of bounded size. Beyond some ten million keys it lets more and more rows
+    into the first part, which costs time but never a match. Nulls are equal.
+    """
+    types = dict(rows.dtypes)
+    digest = F.xxhash64(*(F.col(name).cast(types[name]) for name in keys.columns))
+    address = F.shiftrightunsigned(digest, 64 - _BLOOM_ADDRESS_BITS)
+    places = (F.shiftright(digest, 6 * probe).bitwiseAND(63).cast("int") for probe in range(_BLOOM_PROBES))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), ones)
+    word, bits = spare_name("word", rows), spare_name("bits", rows)
+    bloom = F.broadcast(keys.groupBy(address.alias(word)).agg(F.bit_or(mask).alias(bits)))
+    passes = (address == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The key columns of the result are those of ``left``."""
     renamed = {name: f"_key_{name}" for name in keys}
