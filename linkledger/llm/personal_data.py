@@ -98,7 +98,7 @@ def _formatted(text: str) -> Iterator[Mention]:
             value = match[0].lower()
             if kind not in (EMAIL, IPV4):
                 value = "".join(str(int(sign)) if sign.isdecimal() else sign for sign in value if sign.isalnum())
-            if is_valid(value):
+            if value and is_valid(value):
                 yield Mention(*match.span(), kind, value)
 
 

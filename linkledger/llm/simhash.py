@@ -89,9 +89,8 @@ def drop_near_duplicates(
     winners = copies.groupBy("component").agg(F.min(key).alias(key)).select(key)
     losers = copies.select(key).subtract(winners)
     suspects, alone = split_by_keys(keyed, copies.select(key))
-    single = keep_top(suspects, [key], [key], 1, place).drop(place)
-    survivors = single.join(losers.toDF(place), F.col(key) == F.col(place), "left_anti")
-    return alone.union(survivors).drop(key)
+    survivors = suspects.join(losers.toDF(place), F.col(key) == F.col(place), "left_anti")
+    return alone.union(keep_top(survivors, [key], [key], 1, place).drop(place)).drop(key)
 
 
 def close_links(
