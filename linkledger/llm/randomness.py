@@ -45,7 +45,8 @@ def infer_encoding(token: Column) -> Column:
 def battery(token: Column, alphabet: Column) -> Column:
     """A struct of p-values for a token of three or more characters. Small ones speak against randomness.
 
-    * ``symbols``: Pearson's chi-squared test that all symbols of the alphabet are equally frequent.
+    * ``symbols``: Pearson's chi-squared test that all symbols of the alphabet are equally frequent. It is
+      two-sided, because a counter or a spelled-out alphabet is more even than chance.
     * ``classes``: the same over classes of symbols, which has more power on short tokens.
     * ``runs``: the number of runs of symbols from the lower and the upper half of the alphabet.
     * ``serial``: the correlation between the values of neighbouring symbols.
@@ -91,7 +92,12 @@ def _symbol_uniformity(token: Column, alphabet: Column, n: Column, k: Column) ->
     # the statistic's exact variance and skewness instead.
     variance = 2 * (k - 1) * (n - 1) / n
     freedom = (k - 1) * n * (n - 1) / F.pow(n + k / 2 - 3, 2)
-    return _chi_squared_tail(freedom + (statistic - (k - 1)) * F.sqrt(2 * freedom / variance), freedom)
+
+    def beyond(value: Column) -> Column:
+        return _chi_squared_tail(freedom + (value - (k - 1)) * F.sqrt(2 * freedom / variance), freedom)
+
+    # The statistic moves in steps of 2 k / n, so each tail reaches half a step past it.
+    return let(statistic, lambda seen: 2 * F.least(beyond(seen - k / n), 1 - beyond(seen + k / n), F.lit(0.5)))
 
 
 def _class_uniformity(token: Column, alphabet: Column, n: Column, k: Column) -> Column:
