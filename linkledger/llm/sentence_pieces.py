@@ -90,7 +90,7 @@ def decode_ids(model: PieceModel, lists: pa.Array) -> pa.Array:
 
 def _decode_broken(model: PieceModel, ids: list[int]) -> str:
     stretches = (b"".join(some) for _, some in groupby((model.surfaces[piece] for piece in ids), bool))
-    return re.sub("[\udc80-\udcff]", "�", "".join(part.decode(errors="surrogateescape") for part in stretches))
+    return re.sub("[\udc80-\udcff]", "\ufffd", "".join(part.decode(errors="surrogateescape") for part in stretches))
 
 
 def _encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
