@@ -84,8 +84,9 @@ def _in_blocks(items: DataFrame, block_chars: int) -> DataFrame:
     shards = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // (16 * block_chars) + 1
     shard = F.pmod(F.xxhash64("digest"), F.lit(shards))
     before = F.sum(F.length("text")).over(Window.partitionBy("shard").orderBy("digest")) - F.length("text")
-    blocks = items.withColumn("shard", shard).withColumn("block", F.concat_ws("/", "shard", F.floor(before / block_chars)))
-    return materialize(blocks.withColumn("item", F.row_number().over(Window.partitionBy("block").orderBy("digest")) - 1))
+    block = F.concat_ws("/", "shard", F.floor(before / block_chars))
+    item = F.row_number().over(Window.partitionBy("block").orderBy("digest")) - 1
+    return materialize(items.withColumn("shard", shard).withColumn("block", block).withColumn("item", item))
 
 
 def _in_word(character: str) -> bool:

@@ -111,7 +111,8 @@ def clean_lines(
 
     counted = with_fields(docs, word_statistics(text_of()))
     cleaned = with_fields(counted, let(F.transform(F.split(text_of(), "\n"), judge), _remove_failures))
-    base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    words = F.col("n_words")
+    base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     return cleaned.withColumns({"base_failed": base_failed, "kept": ~base_failed & (F.col("lost_share") <= max_loss)})
 
 

@@ -160,5 +160,6 @@ def _cuts_in_long_blanks(model: PieceModel, codes: np.ndarray, opens: np.ndarray
         tiles = _merge_rounds(model, blank, np.arange(2 * margin) == 0)[:margin]
         if set(tiles) <= {tiles[0], -1}:
             width = len(model.surfaces[tiles[0]])
-            cuts += [start + np.arange(0, size - margin, width) for start, size in zip(spaces[firsts[long]], lengths[long])]
+            for start, length in zip(spaces[firsts[long]], lengths[long]):
+                cuts.append(np.arange(start, start + length - margin, width))
     return np.concatenate(cuts)

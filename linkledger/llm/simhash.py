@@ -107,7 +107,7 @@ def close_links(
         bucket_size: larger buckets are cut again. Like ``key_blocks``, it affects only the speed.
     """
     if max_distance < 0 or not 1 <= key_blocks <= 64 - max_distance or bucket_size < 2**max_distance:
-        raise ValueError("need max_distance >= 0, 1 <= key_blocks <= 64 - max_distance, bucket_size >= 2 ** max_distance")
+        raise ValueError("the blocks must fit into 64 bits, and a bucket must hold 2 ** max_distance fingerprints")
     n_blocks = max_distance + key_blocks
     blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
     masks = np.array([sum(chosen) for chosen in combinations(blocks, key_blocks)], np.uint64).view(np.int64)

@@ -143,5 +143,5 @@ def _regex(pattern: Column, match_case: Column) -> Column:
 
 def _rule_table(spark: SparkSession, rules: list[tuple]) -> DataFrame:
     rows = F.array(*(record(**dict(zip(_RULE, map(F.lit, rule)))) for rule in rules))
-    kind = "struct<rule: string, category: string, pattern: string, match_case: boolean, verdict: string, priority: int>"
-    return spark.range(1, numPartitions=1).select(F.inline(rows.cast(f"array<{kind}>")))
+    fields = "rule string, category string, pattern string, match_case boolean, verdict string, priority int"
+    return spark.range(1, numPartitions=1).select(F.inline(rows.cast(f"array<struct<{fields}>>")))

@@ -15,12 +15,14 @@ SYLLABLES = {
 
 def page(language=None, declared=None, words=20, seed=99):
     start = f'<html lang="{declared}">' if declared else "<html>"
-    return f"{start}<script>{prose(1, 99, SYLLABLES['en'])}</script><p>{prose(seed, words, SYLLABLES[language]) if language else ''}"
+    content = prose(seed, words, SYLLABLES[language]) if language else ""
+    return f"{start}<script>{prose(1, 99, SYLLABLES['en'])}</script><p>{content}"
 
 
 def pages(spark, rows):
     numbered = [(number, *row, "clash", "clash") for number, row in enumerate(rows)]
-    return spark.createDataFrame(numbered, "page_id LONG, url STRING, html STRING, lang STRING, host STRING").coalesce(2)
+    schema = "page_id LONG, url STRING, html STRING, lang STRING, host STRING"
+    return spark.createDataFrame(numbered, schema).coalesce(2)
 
 
 @pytest.fixture(scope="module")

@@ -29,11 +29,13 @@ NOTICES = {
 @pytest.mark.parametrize("text", NOTICES)
 def test_the_most_specific_statement_stands(text):
     (scan,) = Scanner(SIGNATURES).scan(pa.array([text])).to_pylist()
-    assert [found["label"] for found in scan["detections"] if found["label"] and not found["suppressed"]] == NOTICES[text]
+    standing = [found["label"] for found in scan["detections"] if found["label"] and not found["suppressed"]]
+    assert standing == NOTICES[text]
 
 
 def test_containment_beats_priority_and_priority_settles_other_overlaps():
-    inner, outer, same, overlapping, beyond = Match(0, 1, 2), Match(2, 0, 4), Match(3, 0, 4), Match(4, 3, 6), Match(5, 5, 7)
+    inner, outer, same = Match(0, 1, 2), Match(2, 0, 4), Match(3, 0, 4)
+    overlapping, beyond = Match(4, 3, 6), Match(5, 5, 7)
     assert standing_matches([beyond, same, overlapping, inner, outer]) == {outer, beyond}
 
 
@@ -53,9 +55,12 @@ def test_plain_names_equal_brute_force_on_odd_and_long_texts(spark, tmp_path):
     for row, text in zip(rows, texts, strict=True):
         words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").encode().lower().decode())
         phrases = {name.label: name.pattern.split() for name in PLAIN_NAMES}
-        places = [(n, label) for label, each in phrases.items() for n in range(len(words)) if words[n : n + len(each)] == each]
+        places = [
+            (n, label) for label, each in phrases.items() for n in range(len(words)) if words[n : n + len(each)] == each
+        ]
         starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert (row.n_words, row.n_base, row.base_labels) == (len(words), len(places), ",".join(labels))
+        assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
         assert set(labels) <= set(row.labels.split(",")) and 0 <= row.score <= 1 and (row.score > 0) == bool(row.labels)
 
 

@@ -70,5 +70,6 @@ def test_scores_are_sums_over_whole_texts_and_ignore_other_rows(spark, model):
 
 def test_a_model_trained_on_nothing_spells_everything(spark):
     untrained = train_masked_model(documents(spark, []), Training(rounds=1))
-    assert score_documents(documents(spark, ["ab"]), untrained).first().pseudo_log_likelihood == pytest.approx(-3 * np.log(256))
+    (row,) = score_documents(documents(spark, ["ab"]), untrained).collect()
+    assert row.pseudo_log_likelihood == pytest.approx(-3 * np.log(256))
     assert score_documents(documents(spark, []), untrained).collect() == []
