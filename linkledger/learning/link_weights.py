@@ -2,54 +2,71 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkledger.journeys.paths import JOURNEY
+from linkledger.learning.convergence import NotConverged
+from linkledger.operators.joins import skew_join
 from linkledger.operators.scratch import materialize
 
-# The model holds every label with its weight, and MLlib sends all of it to every executor.
-MAX_MODEL_BYTES = 256 * 2**20
-_BYTES_PER_WEIGHT = 100
+_INTERCEPT = -1
 
 
-def learned_link_weights(journey_touches: DataFrame, model_path: str) -> DataFrame:
+def learned_link_weights(journey_touches: DataFrame, model_path: str, max_iterations: int = 10_000) -> DataFrame:
     """Each label's weight in a ridge logistic regression, and the intercept under a null label.
 
     The penalty is half the sum of the squared weights against the summed loss, so rare links stay near 0.
-    The saved pipeline scores any column ``links`` of label lists.
+    Labels are numbered in Spark, and the fit sees only the numbers. Below ``model_path`` go the ``regression``
+    and the table ``labels`` with the number of each.
+
+    Raises:
+        NotConverged: if the fit uses up ``max_iterations``.
     """
     spark = journey_touches.sparkSession
+    held = materialize(journey_touches.select(*JOURNEY, "event_label").distinct())
+    labels = materialize(_numbered(held.select("event_label").distinct()))
     examples = materialize(
-        journey_touches.groupBy(*JOURNEY)
-        .agg(F.expr("sort_array(collect_set(event_label)) AS links"))
+        skew_join(held, labels, ["event_label"])
+        .groupBy(*JOURNEY)
+        .agg(F.expr("sort_array(collect_list(feature)) AS links"))
         .groupBy("links", F.expr("double(purchase_time IS NOT NULL) AS label"))
         .agg(F.expr("count(*) AS journeys"))
     )
-    counts = materialize(
-        examples.selectExpr("*", "explode(array_append(links, CAST(NULL AS STRING))) AS event_label")
-        .groupBy("event_label")
-        .agg(F.expr("sum(journeys) AS journeys"), F.expr("sum(IF(label = 1, journeys, 0)) AS conversions"))
-    )
-    (size,) = counts.selectExpr(f"coalesce(sum(octet_length(event_label) + {_BYTES_PER_WEIGHT}), 0)").first()
-    if size > MAX_MODEL_BYTES:
-        raise ValueError(f"a weight for every label would take {size} bytes, more than {MAX_MODEL_BYTES}")
-    terms = counts.orderBy(F.asc_nulls_first("event_label")).toArrow()
-    journeys, conversions = (sum(terms[name][:1].to_pylist()) for name in ("journeys", "conversions"))
-    if conversions in (0, journeys):
-        return counts.selectExpr("*", "0D AS weight").where("false")
-
-    labels = terms["event_label"][1:].to_pylist()
-    encoder = CountVectorizerModel.from_vocabulary(labels, "links", "features", binary=True)
-    # The tolerance applies to the mean loss, in which a rare label weighs less the more journeys there are.
-    tolerance = 2e-4 / journeys**0.5
-    model = LogisticRegression(
-        weightCol="journeys", regParam=1 / journeys, standardization=False, tol=tolerance, maxIter=500
-    ).fit(encoder.transform(examples))
-    PipelineModel([encoder, model]).save(model_path)
-    weights = pa.array([model.intercept, *model.coefficients.toArray()])
-    return spark.createDataFrame(terms.append_column("weight", weights))
+    totals = [F.expr("sum(journeys) AS journeys"), F.expr("sum(IF(label = 1, journeys, 0)) AS conversions")]
+    counts = examples.selectExpr("*", f"explode(array_append(links, {_INTERCEPT})) AS feature")
+    counts = counts.groupBy("feature").agg(*totals).join(labels, "feature", "left")
+    journeys, conversions, size = examples.agg(*totals, F.expr("max(array_max(links)) + 1")).first()
+    weights = np.empty(0)
+    if conversions not in (0, journeys):
+        # The tolerance applies to the mean loss, in which a rare label weighs less the more journeys there are.
+        options = {"regParam": 1 / journeys, "tol": 2e-4 / journeys**0.5, "maxIter": max_iterations}
+        regression = LogisticRegression(weightCol="journeys", standardization=False, **options)
+        model = regression.fit(examples.withColumn("features", _indicators("links", size)))
+        if model.summary.totalIterations >= max_iterations:
+            raise NotConverged("the link weights", max_iterations)
+        model.save(f"{model_path}/regression")
+        labels.write.parquet(f"{model_path}/labels")
+        weights = np.append(model.intercept, model.coefficients.toArray())
+    fitted = spark.createDataFrame(pa.table({"feature": np.arange(len(weights)) + _INTERCEPT, "weight": weights}))
+    return counts.join(fitted, "feature").select("event_label", "journeys", "conversions", "weight")
+
+
+def _numbered(labels: DataFrame) -> DataFrame:
+    """Give each label its own ``feature``. Hash shards take the numbers in turn, which leaves few unused."""
+    shards = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.pmod(F.hash("event_label"), F.lit(shards))
+    turn = F.row_number().over(Window.partitionBy(shard).orderBy("event_label")) - 1
+    return labels.withColumn("feature", turn * shards + shard)
+
+
+def _indicators(features: str, size: int) -> Column:
+    """A sparse vector of ones. No function builds one, but the JSON reader takes its stored form."""
+    stored = f"named_struct('type', 0, 'size', {size}, 'indices', {features}, 'values', transform({features}, x -> 1D))"
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.expr(f"to_json(named_struct('vector', {stored}))"), schema).vector

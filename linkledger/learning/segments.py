@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.labels import TARGET_KINDS, has_target_kind
+from linkledger.learning.convergence import NotConverged
 from linkledger.operators.scratch import materialize
 
 SHARES = [f"{kind.lower()}_share" for kind in TARGET_KINDS]
@@ -19,17 +20,19 @@ START_CENTRES = (
     [0.25, 0.25, 0.25, 0.25],
 )
 
-_MAX_ITERATIONS = 100
 
+def visitor_segments(touches: DataFrame, centres_path: str, max_iterations: int = 10_000) -> DataFrame:
+    """Each visitor's shares of the kinds of link and its k-means segment. The centres are saved.
 
-def visitor_segments(touches: DataFrame, centres_path: str) -> DataFrame:
-    """Each visitor's shares of the kinds of link and its k-means segment. The centres are saved."""
+    Raises:
+        NotConverged: if the centres still move after ``max_iterations``.
+    """
     visitors = materialize(
         touches.where(has_target_kind())
         .groupBy("visitor_id")
         .agg(*(F.expr(f"count_if(kind = '{kind}') / count(*) AS {name}") for kind, name in zip(TARGET_KINDS, SHARES)))
     )
-    centres = _fit_centres(materialize(visitors.groupBy(*SHARES).count()))
+    centres = _fit_centres(materialize(visitors.groupBy(*SHARES).count()), max_iterations)
     listed = touches.sparkSession.range(1).select(F.posexplode(F.lit(centres)).alias("segment", "centre"))
     listed.selectExpr("segment", *(f"centre[{place}] AS {name}" for place, name in enumerate(SHARES))).write.parquet(
         centres_path
@@ -50,7 +53,7 @@ def assign_segments(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     )
 
 
-def _fit_centres(points: DataFrame) -> list[list[float]]:
+def _fit_centres(points: DataFrame, max_iterations: int) -> list[list[float]]:
     """Lloyd's iteration over the distinct points, each weighted by its ``count`` of visitors.
 
     MLlib's k-means starts at random. Fixed starting centres keep each segment's meaning from run to run,
@@ -58,7 +61,7 @@ def _fit_centres(points: DataFrame) -> list[list[float]]:
     """
     means = ", ".join(f"double(sum(CAST({name} * count AS DECIMAL(28, 15)))) / sum(count)" for name in SHARES)
     centres = list(START_CENTRES)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         assigned = assign_segments(points, centres)
         used = dict(assigned.groupBy("segment").agg(F.expr(f"array({means})")).collect())
         moved = [used.get(segment, centre) for segment, centre in enumerate(centres)]
@@ -66,7 +69,7 @@ def _fit_centres(points: DataFrame) -> list[list[float]]:
             unused = [segment for segment in range(len(centres)) if segment not in used]
             outlier = unused and assigned.where("distance > 1e-24").orderBy(F.desc("distance"), *SHARES).first()
             if not outlier:
-                break
+                return centres
             moved[unused[0]] = [outlier[name] for name in SHARES]
         centres = moved
-    return centres
+    raise NotConverged("the segments", max_iterations)

@@ -16,7 +16,7 @@ from linkledger.functions.clock import to_micros
 from linkledger.models.rules import HALF_LIFE, Model
 from linkledger.operators.joins import skew_join
 from linkledger.operators.scratch import materialize
-from linkledger.operators.timeline import totals_within
+from linkledger.operators.timeline import check_decay, totals_within
 from linkledger.plans.matching import Matches
 from linkledger.plans.touches import LINK
 
@@ -51,6 +51,9 @@ def link_credits(matches: Matches, values: DataFrame, models: Mapping[str, Model
         values: each order's ``value_usd``.
         span: a touch counts if it is less than this many microseconds older than the order.
     """
+    fading = any(model.recent for model in models.values())
+    if fading:
+        check_decay(span, HALF_LIFE)
     groups = (
         matches.order_touches()
         .withColumns({"age": to_micros("track_time") - to_micros("touch_time"), "count": F.expr("1L")})
@@ -58,7 +61,7 @@ def link_credits(matches: Matches, values: DataFrame, models: Mapping[str, Model
         .selectExpr("*", f"pow(0.5, age / {HALF_LIFE}) AS weight", *_ENDS)
     )
     if matches.crowded:
-        groups = groups.unionByName(_look_back(matches, span), allowMissingColumns=True)
+        groups = groups.unionByName(_look_back(matches, span, fading), allowMissingColumns=True)
     order = Window.partitionBy("order_id")
     for figures in (_ORDER_FIGURES, _ORDER_TIES):
         groups = groups.withColumns({name: F.expr(value).over(order) for name, value in figures.items()})
@@ -88,7 +91,7 @@ def _pay_listed(touches: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return due.selectExpr(*LINK, *(f"{share} AS {name}" for name, share in shares.items()))
 
 
-def _look_back(matches: Matches, span: int) -> DataFrame:
+def _look_back(matches: Matches, span: int, fading: bool) -> DataFrame:
     moments = matches.crowded_touches().groupBy(*matches.keys, "touch_time").count()
     return totals_within(
         matches.crowded_orders().withColumn("position", to_micros("track_time")),
@@ -96,7 +99,7 @@ def _look_back(matches: Matches, span: int) -> DataFrame:
         matches.keys,
         _GROUP,
         span,
-        {"weight": HALF_LIFE},
+        {"weight": HALF_LIFE} if fading else None,
     )
 
 

@@ -124,8 +124,8 @@ def totals_within(
     sums named in ``half_lives``, an event counts half for each such distance from the probe.
     """
     half_lives = half_lives or {}
-    if any(span > _MAX_HALVINGS * half_life for half_life in half_lives.values()):
-        raise ValueError(f"a span of more than {_MAX_HALVINGS} half-lives overflows floating point")
+    for half_life in half_lives.values():
+        check_decay(span, half_life)
 
     def in_both_parts(rows: DataFrame, tail_block: str, tail_position: str) -> DataFrame:
         offset = f"pmod(position, {span})"
@@ -149,6 +149,12 @@ def totals_within(
     return found.dropna(how="all", subset=[*measures]).withColumns(grown("-_offset")).select(*kept, *measures)
 
 
+def check_decay(span: int, half_life: int) -> None:
+    """Refuse a decay that floating point cannot follow over the whole span."""
+    if span > _MAX_HALVINGS * half_life:
+        raise ValueError(f"a span of more than {_MAX_HALVINGS} half-lives overflows floating point")
+
+
 def _with_slice(rows: DataFrame) -> DataFrame:
     """Add ``_slice``, which grows with ``position``. Where exactly the cuts fall affects only the balance."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,13 +6,13 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
 from linkledger.functions.labels import TARGET_KINDS
 from linkledger.journeys.paths import journey_touches
 from linkledger.learning import intervals, link_weights, maturity, propensity, queries, segments
 from linkledger.learning.activity import session_activity
+from linkledger.learning.convergence import NotConverged
 from linkledger.learning.recommendations import recommend_targets
 from linkledger.plans.run import Run
 from linkledger.settings import PINNED
@@ -46,7 +46,15 @@ def test_link_weights_are_those_of_newtons_method(spark, data_root, tmp_path):
     assert {row[0]: row[1:] for row in learned.collect()} == {
         label: pytest.approx(figures, abs=0.005) for label, figures in zip(labels, expected)
     }
-    assert PipelineModel.load(path).stages[-1].intercept == pytest.approx(weights[0], abs=0.005)
+    assert LogisticRegressionModel.load(f"{path}/regression").intercept == pytest.approx(weights[0], abs=0.005)
+
+
+def test_no_fit_returns_before_it_has_converged(spark, tangle_dir, tmp_path):
+    tracked, touches = Run.open(spark, tangle_dir, PINNED).sides
+    with pytest.raises(NotConverged):
+        link_weights.learned_link_weights(journey_touches(tracked, touches), str(tmp_path / "fit"), max_iterations=2)
+    with pytest.raises(NotConverged):
+        segments.visitor_segments(touches, str(tmp_path / "centres"), max_iterations=1)
 
 
 def test_purchase_scores_rank_and_add_up_without_seeing_the_scored_purchases(spark, sample, tmp_path):
