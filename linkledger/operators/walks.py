@@ -1,22 +1,29 @@
 """Where random walks go, solved exactly instead of simulated.
 
-The expected visits of a walk are the sum of all powers of its matrix of step chances. That sum is built by
-block elimination: the states are hashed into blocks, the matrix falls into tiles, and each pass lets the
-walks go through one more block any number of times. A task holds four tiles at most, whatever the size of
-the chain, and a chain that fits one block takes one pass.
+The expected visits of a walk are the inverse of one minus its matrix of step chances. Only a sparse selection of
+that inverse is needed and computed: for every step from a to b, the visits to a of a walk that starts at b.
+
+Most states of a large chain are rare and have few neighbours. Level by level, such states are taken out, and the
+walks through them become direct steps between their neighbours. The well-connected core that remains is inverted
+in dense tiles. Then the states are put back in reverse order (Takahashi, Fagan and Chen, 1973).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.operators.dense_walks import visits_back
+from linkledger.operators.joins import skew_join
 from linkledger.operators.scratch import materialize
 
 BLOCK_STATES = 1024
 
+# A state is rare if taking it out makes at most this many steps: its steps in times its steps out.
+MAX_FILL = 256
+
+_STEP = ["chain", "state", "next_state"]
+
 
 def walk_outcomes(steps: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Per ``chain`` and ``state``, a walk's expected ``returns`` to it and its ``goal_chance`` from there.
@@ -24,59 +31,78 @@ def walk_outcomes(steps: DataFrame, block_states: int = BLOCK_STATES) -> DataFra
     Args:
         steps: the ``chance`` of each step of a ``chain`` from ``state`` to ``next_state``, where null is
             the goal. What a state's chances lack to 1 ends the walk. Every walk must end. Read repeatedly.
+        block_states: the side of a dense tile. A level must take out a quarter as many states to pay off.
     """
-    places = materialize(_places(steps, block_states))
-    blocks, last_slot = places.selectExpr("coalesce(max(blocks), 1)", "coalesce(max(slot), 0)").first()
-    targets = places.selectExpr("chain", "state AS next_state", "block AS next_block", "slot AS next_slot")
-    # The goal takes slot 0 of block 0, which no state has.
-    tile_rows = (
-        steps.join(places, ["chain", "state"])
-        .join(targets, ["chain", "next_state"], "left")
-        .fillna(0, ["next_block", "next_slot"])
-        .groupBy("chain", "blocks", "block", "next_block", "slot")
-        .agg(F.expr("collect_list((next_slot, chance)) AS cells"))
-        .selectExpr("* EXCEPT (cells)", "cells.next_slot AS next_slots", "cells.chance AS visits")
-    )
-    for pivot in range(blocks):
-        tile_rows = _walk_through(materialize(tile_rows) if pivot else tile_rows, pivot, last_slot + 1)
-    outcomes = tile_rows.groupBy("chain", "block", "slot").agg(
-        F.expr("sum(IF(next_block = block, visits[slot], 0)) AS returns"),
-        F.expr("sum(IF(next_block = 0, visits[0], 0)) AS goal_chance"),
+    steps, levels = materialize(_with_questions(steps)), []
+    while (rare := materialize(_rare_states(steps, len(levels)))).count() * 4 >= block_states:
+        levels.append(materialize(_detours(steps, rare)))
+        for end in ("state", "next_state"):
+            steps = skew_join(steps, rare.toDF("chain", end), ["chain", end], "left_anti")
+        direct = levels[-1].selectExpr(*_STEP, "entering * stays * leaving AS chance")
+        steps = materialize(steps.unionByName(direct).groupBy(*_STEP).agg(F.expr("sum(chance) AS chance")))
+    known = visits_back(steps, block_states)
+    for detours in reversed(levels):
+        known = materialize(known)
+        known = known.unionByName(_put_back(detours, known))
+    return (
+        known.where("next_state.name IS NOT NULL AND (state = next_state OR state.name IS NULL)")
+        .groupBy("chain", F.expr("next_state.name AS start"))
+        .agg(
+            F.expr("greatest(sum(IF(state = next_state, visits, 0)) - 1, 0) AS returns"),
+            F.expr("sum(IF(state.name IS NULL, visits, 0)) AS goal_chance"),
+        )
+        .withColumnRenamed("start", "state")
     )
-    named = places.join(outcomes, ["chain", "block", "slot"], "left")
-    return named.select("chain", "state", "returns", "goal_chance").fillna(0.0)
 
 
-def _places(steps: DataFrame, block_states: int) -> DataFrame:
-    """Each state's ``block`` and its ``slot`` there, from 1, with the number of ``blocks`` of its chain."""
-    states = steps.selectExpr("chain", "explode(array(state, next_state)) AS state").dropna().distinct()
-    sizes = states.groupBy("chain").agg(F.expr(f"CAST(ceil(count(*) / {block_states}) AS INT) AS blocks"))
-    blocked = states.join(sizes, "chain").withColumn("block", F.expr("pmod(hash(state), blocks)"))
-    return blocked.withColumn("slot", F.row_number().over(Window.partitionBy("chain", "block").orderBy("state")))
+def _with_questions(steps: DataFrame) -> DataFrame:
+    """Make the goal a state, and give every state steps of chance 0 to itself, to the goal and from the goal.
 
+    These ask for its visits to itself and to the goal. States become structs, in which the goal's null can join.
+    """
+    states = steps.selectExpr("chain", "explode(array(state, next_state)) AS name").dropna().distinct()
+    questions = states.selectExpr("chain", "stack(3, name, name, name, NULL, NULL, name) AS (state, next_state)", "0D")
+    wrapped = [F.expr(f"named_struct('name', {end}) AS {end}") for end in ("state", "next_state")]
+    asked = steps.select(*_STEP, "chance").union(questions).select("chain", *wrapped, "chance")
+    return asked.groupBy(*_STEP).agg(F.expr("sum(chance) AS chance"))
+
+
+def _rare_states(steps: DataFrame, seed: int) -> DataFrame:
+    """Rare states of which no two are neighbours: those that are cheaper to take out than all rare neighbours."""
+    moves = steps.where("state != next_state")
+    ends = moves.selectExpr("chain", "stack(2, state, next_state, 1, next_state, state, 0) AS (state, other, leaves)")
+    rare = (
+        ends.where("state.name IS NOT NULL")
+        .groupBy("chain", "state")
+        .agg(F.expr("sum(leaves) * sum(1 - leaves) AS fill"))
+        .where(f"fill <= {MAX_FILL}")
+        .selectExpr("chain", "state", f"struct(fill, xxhash64({seed}, state) AS lot, state) AS turn")
+    )
+    rivals = skew_join(ends, rare, ["chain", "state"]).join(rare.toDF("chain", "other", "rival"), ["chain", "other"])
+    return rare.join(rivals.where("rival < turn"), ["chain", "state"], "left_anti").select("chain", "state")
 
-def _walk_through(tile_rows: DataFrame, pivot: int, side: int) -> DataFrame:
-    """Add the walks through block ``pivot`` to each tile. Dense tile rows have null ``next_slots``."""
 
-    def extend(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        chain, blocks, block, next_block = key
+def _detours(steps: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each way from a ``state`` into a rare one, ``via``, where a walk ``stays`` some visits, to a ``next_state``."""
+    via = ["chain", "via"]
 
-        def tile(start: int, end: int) -> np.ndarray:
-            cells = np.zeros((side, side))
-            for row in rows[(rows["block"] == start) & (rows["next_block"] == end)].itertuples():
-                cells[row.slot, slice(None) if row.next_slots is None else row.next_slots] = row.visits
-            return cells
+    def at_rare(condition: str, *columns: str) -> DataFrame:
+        return skew_join(steps.where(condition).selectExpr("chain", *columns), rare.toDF(*via), via, "left_semi")
 
-        onwards = np.linalg.solve(np.eye(side) - tile(pivot, pivot), tile(pivot, next_block))
-        visits = tile(block, next_block) + tile(block, pivot) @ onwards
-        slots = np.flatnonzero(visits.any(axis=1))
-        return pd.DataFrame({"slot": slots, "visits": pd.Series(list(visits[slots]), dtype=object)}).assign(
-            chain=chain, blocks=blocks, block=block, next_block=next_block, next_slots=None
-        )
+    return (
+        at_rare("state != next_state", "next_state AS via", "state", "chance AS entering")
+        .join(at_rare("state = next_state", "state AS via", "1 / (1 - chance) AS stays"), via)
+        .join(at_rare("state != next_state", "state AS via", "next_state", "chance AS leaving"), via)
+    )
 
-    def needed_by(block: str) -> str:
-        return f"explode(IF({block} = {pivot}, sequence(0, blocks - 1), array({block}))) AS for_{block}"
 
-    routed = tile_rows.selectExpr("*", needed_by("block")).selectExpr("*", needed_by("next_block"))
-    tiles = routed.groupBy("chain", "blocks", "for_block", "for_next_block")
-    return tiles.applyInPandas(extend, tile_rows.schema.toNullable())
+def _put_back(detours: DataFrame, known: DataFrame) -> DataFrame:
+    """The visits for the steps of the states that were taken out, from those for the direct steps."""
+    own_stay = "IF(state.name IS NULL AND next_state.name IS NULL, stays, 0)"
+    terms = f"""
+        stack(3, state, via, stays * leaving * visits,
+                 via, next_state, visits * entering * stays,
+                 via, via, stays * leaving * visits * entering * stays + {own_stay}) AS (state, next_state, visits)
+    """
+    listed = skew_join(detours, known, _STEP).selectExpr("chain", terms)
+    return listed.groupBy(*_STEP).agg(F.expr("sum(visits) AS visits"))
