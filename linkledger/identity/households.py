@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.operators.components import connected_components
-from linkledger.operators.joins import skew_join
-from linkledger.operators.scratch import materialize
+from linkledger.operators.joins import salted_join, skew_join
+from linkledger.operators.scratch import concurrently, materialize
 from linkledger.plans.matching import TARGET_COLUMNS, Matches
 from linkledger.plans.touches import TOUCH_KEY
 
@@ -35,15 +35,20 @@ def identity_clusters(tracked: DataFrame, shared_id_buyers: int) -> DataFrame:
 
 
 def cross_device_last_touch(tracked: DataFrame, touches: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Each order's latest matching touches on any device of the purchasing visitor's cluster."""
+    """Each order's latest matching touches on any device of the purchasing visitor's cluster.
+
+    Both sides are read several times.
+    """
     clusters = materialize(clusters.select("visitor_id", "cluster_id"))
 
     def in_household(rows: DataFrame) -> DataFrame:
         household = F.expr("coalesce(concat('cluster ', cluster_id), concat('visitor ', visitor_id))")
-        return rows.join(clusters, "visitor_id", "left").withColumn("household", household).drop("cluster_id")
+        placed = salted_join(rows, clusters, ["visitor_id"], "left")
+        return materialize(placed.withColumn("household", household).drop("cluster_id"))
 
-    lines = in_household(tracked).select("order_id", "track_time", "household", "site", *TARGET_COLUMNS)
-    matches = Matches(lines, in_household(touches), owner=["household", "site"])
+    narrow = tracked.select("order_id", "track_time", "visitor_id", "site", *TARGET_COLUMNS)
+    lines, clicks = concurrently(tracked.sparkSession, lambda: in_household(narrow), lambda: in_household(touches))
+    matches = Matches(lines.drop("visitor_id"), clicks, owner=["household", "site"])
     winners = matches.latest().select("order_id", *TOUCH_KEY, "hours").distinct()
     bought_on = tracked.selectExpr("order_id", "visitor_id", "true AS bought_on").distinct()
     return skew_join(winners, bought_on, ["order_id", "visitor_id"], "left").selectExpr(

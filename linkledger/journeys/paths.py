@@ -37,7 +37,7 @@ def visitor_journeys(tracked: DataFrame, touches: DataFrame) -> DataFrame:
     """One row per journey with its path of labels, numbered per visitor and site in time order."""
 
     def numbered_journeys(purchases: DataFrame, clicks: DataFrame, crowded: bool) -> DataFrame:
-        journeys = _paths(_assign(purchases, clicks, crowded), JOURNEY, crowded)
+        journeys = _paths((_marked if crowded else _assign)(purchases, clicks, crowded), JOURNEY, crowded)
         return _numbered(journeys, VISITOR, ["start_time"], crowded)
 
     return _for_all_visitors(numbered_journeys, tracked, touches).selectExpr(
@@ -74,7 +74,8 @@ def top_journey_paths(tracked: DataFrame, touches: DataFrame, limit: int = 20) -
     leaders = keep_top(groups, ["site"], ["standing"], limit, "place")
     cutoffs = leaders.groupBy("site").agg(F.expr("max(standing) AS cutoff"))
     contenders = groups.join(cutoffs, "site").where("standing <= cutoff")
-    paths = _paths(steps.join(contenders, JOURNEY), [*JOURNEY, "journeys", "conversions", "standing"])
+    chosen = steps.join(contenders, JOURNEY).withColumn("ends_run", F.lit(True))
+    paths = _paths(chosen, [*JOURNEY, "journeys", "conversions", "standing"])
     return keep_top(paths, ["site"], ["standing", "path"], limit, "path_rank").select(
         *("site", "path_rank", "path", "journeys", "conversions"),
         ratio("conversions", "journeys").alias("conversion_rate"),
@@ -101,6 +102,11 @@ def _assign(purchases: DataFrame, clicks: DataFrame, crowded: bool) -> DataFrame
 
 
 def _steps(purchases: DataFrame, clicks: DataFrame, crowded: bool) -> DataFrame:
+    return _marked(purchases, clicks, crowded).where("ends_run").drop("ends_run")
+
+
+def _marked(purchases: DataFrame, clicks: DataFrame, crowded: bool) -> DataFrame:
+    """Every click with its journey, the ``next_label`` in it, and whether it ``ends_run`` of its own label."""
     clicks = clicks.selectExpr("*", "struct(touch_time, event_label) AS next", "true AS is_click")
     ahead = preceding(
         clicks.unionByName(purchases.selectExpr("*", "false AS is_click"), allowMissingColumns=True),
@@ -112,7 +118,7 @@ def _steps(purchases: DataFrame, clicks: DataFrame, crowded: bool) -> DataFrame:
     )
     next_label = "IF(next.touch_time > purchase_time, NULL, next.event_label) AS next_label"
     steps = ahead.selectExpr(*JOURNEY, "touch_time", "event_label", next_label)
-    return steps.where("next_label IS DISTINCT FROM event_label")
+    return steps.withColumn("ends_run", F.expr("next_label IS DISTINCT FROM event_label"))
 
 
 def _numbered(rows: DataFrame, keys: list[str], order: list[str], crowded: bool) -> DataFrame:
@@ -126,11 +132,13 @@ def _numbered(rows: DataFrame, keys: list[str], order: list[str], crowded: bool)
 def _paths(touches: DataFrame, keys: list[str], crowded: bool = True) -> DataFrame:
     """Per journey its ``path``, ``touches`` and ``start_time``.
 
-    Crowded visitors' touches are sorted hour by hour, which leaves a long journey's task only pieces to join.
+    Of a crowded visitor's touches, only those marked by ``ends_run`` are gathered, and the others just counted.
+    They are sorted hour by hour, which leaves a long journey's task only the pieces of its path to join.
     """
     piece = [*keys, hour_start("touch_time")] if crowded else keys
+    gathered = f"collect_list((touch_time, event_label)) FILTER (WHERE {'ends_run' if crowded else 'true'})"
     journeys = touches.groupBy(*piece).agg(
-        F.expr("sort_array(collect_list((touch_time, event_label))).event_label AS labels"),
+        F.expr(f"sort_array({gathered}).event_label AS labels"),
         F.expr("count(*) AS touches"),
         F.expr("min(touch_time) AS start_time"),
     )

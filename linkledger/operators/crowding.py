@@ -11,7 +11,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.operators.scratch import materialize
@@ -34,9 +34,13 @@ class Split(NamedTuple):
     crowded: tuple[DataFrame, DataFrame] | None
 
 
+def max_rows_per_key(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_ROWS_SETTING, str(MAX_ROWS)))
+
+
 def split_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Split:
     """Count both sides per key, and split them alike. ``crowded`` is None if no key is."""
-    max_rows = int(left.sparkSession.conf.get(MAX_ROWS_SETTING, str(MAX_ROWS)))
+    max_rows = max_rows_per_key(left.sparkSession)
     digest = f"xxhash64({', '.join(keys)})"
     crowded = (
         left.selectExpr(f"{digest} AS _key", "true AS on_left")

@@ -30,7 +30,7 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join that leaves the rows of each hot key as spread out as they came.
+    """An inner, left, semi or anti equi-join that leaves the rows of each hot key as spread out as they came.
 
     Adaptive execution goes by compressed bytes, and so overlooks a key whose rows are copies. Here the keys
     of ``rows`` are counted first, which reads them twice. A key is hot if it has more than one task's fair

@@ -16,7 +16,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkledger.sources.folders import Folder
 
-_scope: ContextVar[list[Callable[[], Any]] | None] = ContextVar("scratch_scope", default=None)
+_owners: ContextVar[tuple[Scratch, ...]] = ContextVar("scratch_owners", default=())
+
+
+class Scratch:
+    """The scratch tables that were made for one purpose."""
+
+    def __init__(self) -> None:
+        self.folders: list[Folder] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Take charge of the tables that ``materialize`` makes inside."""
+        token = _owners.set((*_owners.get(), self))
+        try:
+            yield
+        finally:
+            _owners.reset(token)
+
+    def release(self) -> None:
+        """Remove those tables."""
+        while self.folders:
+            folder = self.folders.pop()
+            folder.filesystem.delete(folder.location, True)
+            folder.filesystem.cancelDeleteOnExit(folder.location)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,11 +63,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     scratch = Folder(spark, new_folder(spark, "scratch"))
     rows.write.mode("errorifexists").parquet(scratch.path)
-    cleanups = _scope.get()
-    if cleanups is None:
-        scratch.filesystem.deleteOnExit(scratch.location)
-    else:
-        cleanups.append(lambda: scratch.filesystem.delete(scratch.location, True))
+    scratch.filesystem.deleteOnExit(scratch.location)
+    for owner in _owners.get():
+        owner.folders.append(scratch)
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
@@ -56,14 +77,12 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the scratch tables that ``materialize`` made inside."""
-    cleanups: list[Callable[[], Any]] = []
-    token = _scope.set(cleanups)
+    scratch = Scratch()
     try:
-        yield
+        with scratch.collecting():
+            yield
     finally:
-        _scope.reset(token)
-        for cleanup in cleanups:
-            cleanup()
+        scratch.release()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 4) -> list[Any]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.money import cents, total
 from linkledger.functions.text import normal_code
+from linkledger.operators.copies import count_copies, expand_copies
 from linkledger.operators.joins import skew_join
 from linkledger.operators.ranking import keep_latest
 from linkledger.plans.scope import day_in_run, time_in_run, traffic_in_run
@@ -130,14 +131,15 @@ def tracked_lines(lines: DataFrame, tracks: DataFrame) -> DataFrame:
     return _with_revenue(_latest_pairs(lines, tracks))
 
 
-def tracked_orders(transactions: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Like ``tracked_lines``, for order lines that may repeat and then stay repeated.
+def repeated_transactions(lines: DataFrame, packs: DataFrame) -> DataFrame:
+    """The ``order_transactions`` of lines that may repeat and then stay repeated."""
+    return expand_copies(order_transactions(count_copies(lines), packs), "order_id")
 
-    The repeats are joined on last, where they can be split over tasks; ranking them would gather them.
-    """
-    line_key = ["order_id", *TRACK_KEY]
-    latest = _latest_pairs(transactions.select(*line_key).distinct(), tracks)
-    return _with_revenue(transactions.join(latest, line_key))
+
+def tracked_orders(lines: DataFrame, packs: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Like ``tracked_lines``, for order lines that may repeat and then stay repeated."""
+    pairs = _latest_pairs(order_transactions(count_copies(lines), packs), tracks)
+    return _with_revenue(expand_copies(pairs, "order_id"))
 
 
 def _latest_pairs(lines: DataFrame, tracks: DataFrame) -> DataFrame:

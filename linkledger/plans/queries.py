@@ -29,7 +29,7 @@ def pack_purchases(spark: SparkSession, data_dir: str, settings: Settings = PINN
 def order_transactions(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Order lines with the transaction and item ids that web tracking uses."""
     run = Run.open(spark, data_dir, settings)
-    return orders.order_transactions(run.lines, run.packs)
+    return orders.repeated_transactions(run.lines, run.packs)
 
 
 def clean_tracks(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -40,7 +40,7 @@ def clean_tracks(spark: SparkSession, data_dir: str, settings: Settings = PINNED
 def tracked_orders(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Order lines with the visitor and time of their order's latest confirmation."""
     run = Run.open(spark, data_dir, settings)
-    return orders.tracked_orders(orders.order_transactions(run.lines, run.packs), run.tracks)
+    return orders.tracked_orders(run.lines, run.packs, run.tracks)
 
 
 def flatten_hits(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import cached_property
-from typing import NamedTuple
+from functools import cached_property, wraps
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkledger.operators.scratch import concurrently, materialize
+from linkledger.operators.scratch import Scratch, concurrently, materialize
 from linkledger.plans import attribution, orders
 from linkledger.plans.matching import Matches
 from linkledger.plans.report import attribution_report
@@ -26,35 +26,60 @@ class Sides(NamedTuple):
     touches: DataFrame
 
 
+def stage[T](build: Callable[[Run], T]) -> cached_property[T]:
+    """A part of a run that is built on first use, and whose scratch tables the run owns."""
+
+    @wraps(build)
+    def owned(run: Run) -> T:
+        with run.scratch.collecting():
+            return build(run)
+
+    return cached_property(owned)
+
+
 class Run:
     """Every stage of a run as a DataFrame, built on first use.
 
     The stages up to ``tracked`` and ``touches`` are lazy plans. Those after them start from ``sides``,
     which computes both once, so that the session table is scanned once however much is asked of the run.
-    A run that is first used inside a ``scratch_scope`` must not be used after it.
+    Those copies are removed by ``close``, at the end of a ``with`` block, or at the end of the ``scratch_scope``
+    in which they were made. DataFrames taken from the run must not be used after that.
     """
 
     def __init__(self, sources: Sources, settings: Settings) -> None:
         self.sources = sources
         self.settings = settings
+        self.scratch = Scratch()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Free the run's scratch tables. Stages that are asked for again are built anew."""
+        self.scratch.release()
+        for name in [name for name in vars(self) if isinstance(getattr(type(self), name, None), cached_property)]:
+            delattr(self, name)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, settings: Settings) -> Run:
+    def open(cls, spark: SparkSession, data_dir: str, settings: Settings) -> Self:
         return cls(Sources.in_folder(spark, data_dir), settings)
 
-    @cached_property
+    @stage
     def lines(self) -> DataFrame:
         return orders.clean_orders(self.sources.orders, self.settings)
 
-    @cached_property
+    @stage
     def values(self) -> DataFrame:
         return orders.order_values(self.lines)
 
-    @cached_property
+    @stage
     def packs(self) -> DataFrame:
         return orders.clean_packs(self.sources.packs, self.settings)
 
-    @cached_property
+    @stage
     def transactions(self) -> DataFrame:
         """The distinct lines with their tracking ids.
 
@@ -62,49 +87,49 @@ class Run:
         """
         return orders.order_transactions(self.lines.distinct(), self.packs)
 
-    @cached_property
+    @stage
     def bookings(self) -> DataFrame:
         return orders.bookings(self.lines, self.packs)
 
-    @cached_property
+    @stage
     def tracks(self) -> DataFrame:
         return orders.clean_tracks(self.sources.tracks, self.settings)
 
-    @cached_property
+    @stage
     def tracked(self) -> DataFrame:
         return orders.tracked_lines(self.transactions, self.tracks)
 
-    @cached_property
+    @stage
     def touches(self) -> DataFrame:
         return landing_touches(self.sources.sessions, self.settings)
 
-    @cached_property
+    @stage
     def stored_touches(self) -> DataFrame:
         return materialize(self.touches)
 
-    @cached_property
+    @stage
     def sides(self) -> Sides:
         """``tracked`` and ``touches``, computed side by side into scratch tables."""
         steps = (lambda: materialize(self.tracked), lambda: self.stored_touches)
         return Sides(*concurrently(self.sources.spark, *steps))
 
-    @cached_property
+    @stage
     def matches(self) -> Matches:
         return Matches(*self.sides)
 
-    @cached_property
+    @stage
     def winners(self) -> DataFrame:
         return attribution.last_touch(self.matches)
 
-    @cached_property
+    @stage
     def credits(self) -> DataFrame:
         return attribution.earning(self.winners)
 
-    @cached_property
+    @stage
     def single_credits(self) -> DataFrame:
         return attribution.single_credit_orders(self.winners, self.values, self.settings.horizon)
 
-    @cached_property
+    @stage
     def report(self) -> DataFrame:
         return attribution_report(self.sides.touches, self.credits, self.settings.windows)
 

@@ -35,8 +35,11 @@ def run_sessions(sessions: DataFrame, settings: Settings) -> DataFrame:
     return sessions.where(day_in_run("session_date", settings) & traffic_in_run(settings))
 
 
-def flatten_hits(sessions: DataFrame, settings: Settings) -> DataFrame:
-    """One row per hit, with its session, its time on the site's wall clock and its platform."""
+def flatten_hits(sessions: DataFrame, settings: Settings, *more: Column | str) -> DataFrame:
+    """One row per hit, with its session, its time on the site's wall clock and its platform.
+
+    ``more`` are further columns over those of the session and the struct ``hit``.
+    """
     hits = sessions.withColumn("session_id", session_id()).selectExpr("*", "posexplode(hits) AS (place, hit)")
     return hits.select(
         F.expr("full_visitor_id AS visitor_id"),
@@ -50,18 +53,28 @@ def flatten_hits(sessions: DataFrame, settings: Settings) -> DataFrame:
         "hit.event_info.event_action",
         "hit.event_info.event_label",
         *platform_columns("hit.app_info.app_name", "hit.custom_dimensions", settings),
+        *more,
     )
 
 
+def link_hits(sessions: DataFrame, settings: Settings, *more: Column | str) -> DataFrame:
+    """The rows of ``flatten_hits`` that are the run's clicks on landing links."""
+    return flatten_hits(run_sessions(sessions, settings), settings, *more).where(is_link_click(settings))
+
+
 def link_clicks(sessions: DataFrame, settings: Settings) -> DataFrame:
-    """The run's clicks on landing links, repeats kept. Works on streams too.
+    """The ``TOUCH_KEY`` of the run's clicks on landing links, repeats kept. Works on streams too."""
+    return as_clicks(link_hits(sessions, settings))
+
+
+def as_clicks(hits: DataFrame, *more: str) -> DataFrame:
+    """The ``TOUCH_KEY`` of ``link_hits``, and ``more`` of their columns.
 
     A click that names several devices fails the job: guessing would move credit between platforms.
     """
-    clicks = flatten_hits(run_sessions(sessions, settings), settings).where(is_link_click(settings))
     complaint = "concat('a landing click of session ', session_id, ' names several devices')"
-    checked = clicks.withColumn("platform", F.expr(f"IF(ambiguous, raise_error({complaint}), platform)"))
-    return checked.withColumnRenamed("local_time", "touch_time").select(*TOUCH_KEY)
+    checked = hits.withColumn("platform", F.expr(f"IF(ambiguous, raise_error({complaint}), platform)"))
+    return checked.withColumnRenamed("local_time", "touch_time").select(*TOUCH_KEY, *more)
 
 
 def landing_touches(sessions: DataFrame, settings: Settings) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.clock import whole_millis
+from linkledger.operators.joins import null_safe_join
+from linkledger.operators.scratch import materialize
 from linkledger.plans.report import COUNTED, REPORT_KEY, UNPRICED_TOUCH, report_rows
 from linkledger.sketches.audience import HLL_BITS
 
@@ -23,16 +25,20 @@ def approx_attribution_report(touches: DataFrame, credits: DataFrame, windows: S
     def distinct(ids: str) -> str:
         return f"hll_sketch_estimate(hll_sketch_agg({ids}, {HLL_BITS}))"
 
+    credits = materialize(credits)
     traffic = touches.groupBy(*REPORT_KEY).agg(
         F.expr(f"{distinct('session_id')} AS total_events"), F.expr("count(*) AS touches")
     )
-    measures = [f"count(DISTINCT {UNPRICED_TOUCH}) AS unpriced_touches"]
+    measures = []
     for hours in windows:
         for name, column in COUNTED.items():
             measures.append(f"{distinct(f'IF(hours <= {hours}, {column}, NULL)')} AS total_{name}_{hours}")
         measures.append(f"sum(IF(hours <= {hours}, value_usd, 0)) AS tgmv_{hours}")
     sales = credits.groupBy(*REPORT_KEY).agg(*map(F.expr, measures))
-    return report_rows(traffic, sales, windows, REPORT_KEY)
+    # The one exact distinct count is made apart, or it would put every sketch through a second shuffle.
+    unpriced = credits.where("value_usd IS NULL").groupBy(*REPORT_KEY)
+    unpriced = unpriced.agg(F.expr(f"count(DISTINCT {UNPRICED_TOUCH}) AS unpriced_touches"))
+    return report_rows(traffic, null_safe_join(sales, unpriced, REPORT_KEY, "left"), windows, REPORT_KEY)
 
 
 def lag_quantiles(winners: DataFrame) -> DataFrame:

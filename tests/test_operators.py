@@ -4,16 +4,20 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkledger.functions.clock import HOUR_MICROS
-from linkledger.operators import crowding
+from linkledger.operators import crowding, walks
 from linkledger.operators.components import connected_components
-from linkledger.operators.joins import with_keys, without_keys
+from linkledger.operators.joins import salted_join, split_by_keys, with_keys, without_keys
 from linkledger.operators.ranking import keep_latest
 from linkledger.operators.scratch import materialize, scratch_scope
 from linkledger.operators.timeline import preceding, totals_within
 from linkledger.operators.walks import walk_outcomes
+from linkledger.plans.run import Run
+from linkledger.settings import PINNED
+from tests.plans import NO_BROADCASTS, largest_share
 
 
 def timeline(count, seed, keys):
@@ -103,6 +107,54 @@ def test_walk_outcomes_equal_the_inverse_of_the_whole_matrix(spark, block_states
     assert {row[:2]: row[2:] for row in walk_outcomes(given, block_states).collect()} == expected
 
 
+def test_a_chain_of_twenty_thousand_mostly_rare_states_leaves_a_small_dense_core(spark, monkeypatch):
+    size, hubs, generator, cores = 20_000, 30, np.random.default_rng(6), []
+    targets = generator.integers([hubs, hubs, size], size=(size, 3))
+    rare, onward = np.arange(size), np.arange(0, size, 4)
+    start = np.concatenate([targets[:, 0], rare, onward])
+    end = np.concatenate([rare, targets[:, 1], targets[onward, 2]])
+    chance, goal = 0.7 / np.bincount(start)[start], generator.random(size) * 0.2
+    columns = {"state": [*start, *rare], "next_state": [*end, *[None] * size], "chance": [*chance, *goal]}
+
+    def solve(visits):
+        total = visits
+        for _ in range(100):
+            total = visits + np.bincount(start, chance * total[end])
+        return total
+
+    def watched(steps, block_states, visits_back=walks.visits_back):
+        cores.append(steps.select("state").distinct().count())
+        return visits_back(steps, block_states)
+
+    monkeypatch.setattr(walks, "visits_back", watched)
+    steps = materialize(spark.createDataFrame(pa.table(columns)).selectExpr("0 AS chain", "*"))
+    outcomes = walk_outcomes(steps).toPandas().set_index("state").sort_index()
+    assert cores[0] < 1000 and outcomes["goal_chance"].to_numpy() == pytest.approx(solve(goal), abs=1e-10)
+    for state in (0, 100, 101, targets[100, 2]):
+        assert outcomes["returns"][state] == pytest.approx(solve(rare == state)[state] - 1, abs=1e-12)
+
+
+def test_a_salted_join_spreads_the_copies_of_a_hot_key(spark, configure):
+    configure(NO_BROADCASTS)
+    rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(rows, spark.range(10).selectExpr("id AS key", "id + 1 AS value"), ["key"], "left")
+    assert joined.selectExpr("count(*)", "sum(value)").first() == (30_000, 10_033) and largest_share(joined) < 0.25
+
+
+def test_a_split_by_keys_loses_no_match_and_lets_few_others_through(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 5) AS key")
+    suspects, others = split_by_keys(rows, rows.limit(1000).selectExpr("int(key) AS key"))
+    assert suspects.count() + others.count() == 20_000 and suspects.count() < 1010
+    assert others.where("key < 1000 OR key IS NULL").isEmpty()
+
+
+def test_closing_a_run_frees_its_scratch_tables(spark, tangle_dir):
+    with Run.open(spark, tangle_dir, PINNED) as run:
+        file = Path(run.stored_touches.inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists() and not run.stored_touches.isEmpty()
+
+
 def test_the_latest_rows_keep_ties_and_null_is_earliest(spark):
     rows = [("a", 2), ("a", 2), ("a", 1), ("a", None), ("b", None), ("b", None)]
     latest = keep_latest(spark.createDataFrame(rows, "key STRING, time INT"), ["key"], "time")
