@@ -8,16 +8,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.functions.clock import utc_time, whole_hours
-from linkledger.functions.labels import is_link_click
+from linkledger.functions.clock import utc_instant, utc_readings, whole_hours
 from linkledger.functions.money import total
-from linkledger.functions.platforms import dimension_value, platform_columns
+from linkledger.functions.platforms import dimension_value
+from linkledger.operators.joins import null_safe_join, skew_join
 from linkledger.operators.scratch import materialize_all
 from linkledger.plans.attribution import earning, last_touch
 from linkledger.plans.matching import Matches
 from linkledger.plans.run import Run
-from linkledger.plans.touches import landing_touches, run_sessions
-from linkledger.settings import Settings
+from linkledger.plans.scope import day_in_run
+from linkledger.plans.touches import TOUCH_KEY, as_clicks, landing_touches, link_hits
 
 
 def lookback_losses(run: Run) -> DataFrame:
@@ -29,9 +29,13 @@ def lookback_losses(run: Run) -> DataFrame:
     # One more day each for the rest of the horizon and for a session that began before midnight.
     extra_days = timedelta(hours=settings.horizon).days + 2
     longer = replace(settings, lookback_days=settings.lookback_days + extra_days)
-    matches = Matches(*materialize_all(run.tracked, landing_touches(run.sources.sessions, longer)))
-    lost = F.expr(f"max(event_date) < DATE '{settings.first_day}' AS lost")
-    creditable = earning(last_touch(matches), settings.horizon).groupBy("order_id").agg(lost)
+    tracked, touches = materialize_all(run.tracked, landing_touches(run.sources.sessions, longer))
+
+    def credited(seen: DataFrame) -> DataFrame:
+        return earning(last_touch(Matches(tracked, seen)), settings.horizon).select("order_id").distinct()
+
+    in_the_run = credited(touches.where(day_in_run("event_date", settings))).withColumn("lost", F.lit(False))
+    creditable = credited(touches).join(in_the_run, "order_id", "left").fillna({"lost": True})
     return (
         run.values.join(creditable, "order_id")
         .groupBy("site", "order_date")
@@ -43,36 +47,58 @@ def lookback_losses(run: Run) -> DataFrame:
     )
 
 
-def unplaced_clicks(sessions: DataFrame, settings: Settings) -> DataFrame:
-    """The app names and devices whose link clicks get no platform, and so take orders without earning them."""
-    hits = run_sessions(sessions, settings).selectExpr("site", "full_visitor_id", "inline(hits)")
-    described = hits.select(
-        *("site", "full_visitor_id", "event_info.*", "app_info.app_name"),
-        dimension_value("custom_dimensions", settings.device_dimension).alias("device"),
-        *platform_columns("app_info.app_name", "custom_dimensions", settings),
+def unplaced_clicks(run: Run) -> DataFrame:
+    """The app names and devices whose link clicks get no platform, and so take orders without earning them.
+
+    Clicks are counted as distinct touches. An order is taken if such a touch wins it within the horizon and no
+    tied touch earns it. It counts, at its true value, once for each app name and device that took it.
+    """
+    settings, origin = run.settings, ["site", "app_name", "device"]
+    device = dimension_value("hit.custom_dimensions", settings.device_dimension).alias("device")
+    hits = link_hits(run.sources.sessions, settings, "hit.app_info.app_name", device).where("platform IS NULL")
+    touches, winners = materialize_all(
+        as_clicks(hits, "app_name", "device").distinct(), run.winners.where(F.col("hours") <= settings.horizon)
     )
+    unearned = winners.join(earning(winners), "order_id", "left_anti")
+    taken = skew_join(unearned, touches, [name for name in TOUCH_KEY if name != "platform"])
+    valued = taken.select(*origin, "order_id").distinct().join(run.values.select("order_id", "value_usd"), "order_id")
     return (
-        described.where(is_link_click(settings) & F.col("platform").isNull())
-        .groupBy("site", "app_name", "device")
-        .agg(F.expr("count(*) AS clicks"), F.expr("count(DISTINCT full_visitor_id) AS visitors"))
+        touches.unionByName(valued, allowMissingColumns=True)
+        .groupBy(*origin)
+        .agg(
+            F.expr("count(visitor_id) AS clicks"),
+            F.expr("count(DISTINCT visitor_id) AS visitors"),
+            F.expr("count(order_id) AS orders_taken"),
+            total("value_usd").alias("usd_taken"),
+        )
     )
 
 
-def clock_shift_credits(winners: DataFrame, settings: Settings) -> DataFrame:
-    """The orders whose lag spans a change of the clocks, with their window by wall clock and by real time."""
+def clock_shift_credits(run: Run) -> DataFrame:
+    """The orders whose lag spans a change of the clocks, with their window by wall clock and by real time.
+
+    A touch's true instant comes from its session. Tracking has only the wall clock, so a purchase in a repeated
+    hour is ``ambiguous`` if both of its readings follow the touch. It is then listed by the one that spans a change.
+    """
+    settings = run.settings
 
     def window(hours: str) -> str:
         return f"CASE {' '.join(f'WHEN {hours} <= {limit} THEN {limit}' for limit in sorted(settings.windows))} END"
 
-    in_utc = {f"{time}_utc": utc_time(time, "site", settings.sites) for time in ("touch_time", "track_time")}
+    hits = link_hits(run.sources.sessions, settings, utc_instant("visit_start_time", "hit.hit_time").alias("touched"))
+    instants = as_clicks(hits, "touched").groupBy(*TOUCH_KEY).agg(F.expr("max(touched) AS touched"))
+    readings = F.filter(utc_readings("track_time", "site", settings.sites), lambda bought: bought >= F.col("touched"))
     return (
-        winners.withColumns(in_utc)
-        .withColumn("real_hours", whole_hours("touch_time_utc", "track_time_utc"))
+        null_safe_join(run.winners, instants, TOUCH_KEY)
+        .withColumn("readings", readings)
+        .selectExpr("*", "explode(readings) AS bought")
+        .withColumn("real_hours", whole_hours("touched", "bought"))
         .where("real_hours != hours")
         .selectExpr(
             *("order_id", "site", "touch_time", "track_time", "hours", "real_hours"),
             f"{window('hours')} AS reported_window",
             f"{window('real_hours')} AS real_window",
+            "size(readings) > 1 AS ambiguous",
         )
         .distinct()
     )

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkledger.audits import blind_spots, orders, traffic
+from linkledger.audits import blind_spots, orders, recovery, traffic
 from linkledger.operators.scratch import concurrently
 from linkledger.plans.attribution import single_credit_lines
 from linkledger.plans.report import attribution_report
@@ -26,6 +26,11 @@ def orphan_tracks(spark: SparkSession, data_dir: str, settings: Settings = PINNE
     return orders.orphan_tracks(run.tracks, run.bookings)
 
 
+def recover_untracked_orders(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """Untracked orders whose visitor and time leftover tracking rows tell beyond doubt."""
+    return recovery.recover_untracked_orders(Run.open(spark, data_dir, settings))
+
+
 def tracking_coverage(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """How much of each site's daily order book web tracking saw."""
     run = Run.open(spark, data_dir, settings)
@@ -56,13 +61,13 @@ def lookback_losses(spark: SparkSession, data_dir: str, settings: Settings = PIN
 
 
 def unplaced_clicks(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
-    """The apps and devices that the platform rules do not know."""
-    return blind_spots.unplaced_clicks(Sources.in_folder(spark, data_dir).sessions, settings)
+    """The apps and devices that the platform rules do not know, and the orders that they take."""
+    return blind_spots.unplaced_clicks(Run.open(spark, data_dir, settings))
 
 
 def clock_shift_credits(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Orders whose hours since the touch are off because daylight saving began or ended in between."""
-    return blind_spots.clock_shift_credits(Run.open(spark, data_dir, settings).winners, settings)
+    return blind_spots.clock_shift_credits(Run.open(spark, data_dir, settings))
 
 
 def report_restatement(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -81,7 +86,7 @@ def bot_visitors(spark: SparkSession, data_dir: str, settings: Settings = PINNED
 
 def report_without_bots(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The daily report with those visitor ids taken out before attribution."""
-    return Run(traffic.without_bots(Sources.in_folder(spark, data_dir), settings), settings).report
+    return traffic.RunWithoutBots.open(spark, data_dir, settings).report
 
 
 def dead_links(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

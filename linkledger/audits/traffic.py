@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.functions.labels import has_target_kind
+from linkledger.functions.labels import has_target_kind, with_target
+from linkledger.operators.joins import salted_join
 from linkledger.operators.scratch import materialize
 from linkledger.plans.matching import by_target
-from linkledger.plans.orders import flatten_orders
-from linkledger.plans.touches import LINK, hit_count
+from linkledger.plans.orders import clean_tracks, flatten_orders
+from linkledger.plans.run import Run, stage
+from linkledger.plans.touches import LINK, TOUCH_KEY, as_clicks, hit_count, link_hits
 from linkledger.settings import Settings
 from linkledger.sources.readers import Sources
 
@@ -29,16 +32,32 @@ def bot_ids(sessions: DataFrame, settings: Settings) -> DataFrame:
     return starts.where(f"sessions > {settings.bot_sessions}").select("visitor_id")
 
 
-def without_bots(sources: Sources, settings: Settings) -> Sources:
-    """The sources less all sessions and tracking rows of bots.
+class RunWithoutBots(Run):
+    """A run in which bots neither click nor buy. Their clicks are dropped once they are narrow rows."""
 
-    The ids are stored first, so that the planner sees their size and need not shuffle sessions to drop a few.
-    """
-    bots = materialize(bot_ids(sources.sessions, settings)).toDF("full_visitor_id")
-    return sources.replacing(
-        web_sessions=sources.sessions.join(bots, "full_visitor_id", "left_anti"),
-        purchase_tracks=sources.tracks.join(bots, "full_visitor_id", "left_anti"),
-    )
+    def __init__(self, sources: Sources, settings: Settings) -> None:
+        super().__init__(sources, settings)
+        self._finding_bots = threading.Lock()
+
+    def without_bots(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other visitors. Bots are the hot keys here, so their rows are salted."""
+        with self._finding_bots:
+            bots = self._bots
+        return salted_join(materialize(rows), bots, ["visitor_id"], "left_anti")
+
+    @stage
+    def tracks(self) -> DataFrame:
+        return self.without_bots(clean_tracks(self.sources.tracks, self.settings))
+
+    @stage
+    def touches(self) -> DataFrame:
+        needed = [name for name in TOUCH_KEY if name != "touch_time"]
+        hits = link_hits(self.sources.sessions, self.settings).select(*needed, "local_time", "ambiguous")
+        return with_target(as_clicks(self.without_bots(hits.distinct())))
+
+    @stage
+    def _bots(self) -> DataFrame:
+        return materialize(bot_ids(self.sources.sessions, self.settings))
 
 
 def bot_profiles(sessions: DataFrame, tracks: DataFrame, settings: Settings) -> DataFrame:

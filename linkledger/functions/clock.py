@@ -24,18 +24,28 @@ def site_time(start_seconds: str, offset_millis: str, site: str, zones: Mapping[
     Null for a site without a zone. There is a branch per site because Spark resolves a literal zone once,
     and a zone taken from a column on every row.
     """
-    millis = f"try_add(try_multiply({start_seconds}, 1000), {offset_millis})"
-    instant = f"timestamp_millis(IF({millis} {_VALID_MILLIS}, {millis}, NULL))"
+    instant = _instant(start_seconds, offset_millis)
     branches = " ".join(
         f"WHEN {quoted(name)} THEN from_utc_timestamp({instant}, {quoted(zone)})" for name, zone in zones.items()
     )
     return F.expr(f"timestampadd(MICROSECOND, unix_micros(CASE {site} {branches} END), {_EPOCH})")
 
 
-def utc_time(time: str, site: str, zones: Mapping[str, str]) -> Column:
-    """A time on the site's wall clock in UTC. Of an hour that the clocks repeat, the first is taken."""
-    in_utc = {name: F.convert_timezone(F.lit(zone), F.lit("UTC"), time) for name, zone in zones.items()}
-    return F.coalesce(*(F.when(F.col(site) == name, shifted) for name, shifted in in_utc.items()))
+def utc_instant(start_seconds: str, offset_millis: str) -> Column:
+    """The same moment as ``site_time``, in UTC."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({_instant(start_seconds, offset_millis)}), {_EPOCH})")
+
+
+def utc_readings(time: str, site: str, zones: Mapping[str, str]) -> Column:
+    """The moments in UTC at which the site's wall clock shows a time: two in an hour that the clocks repeat."""
+    utc, day, clock = F.lit("UTC"), F.expr("INTERVAL 24 HOURS"), F.col(time)
+
+    def readings(zone: Column) -> Column:
+        first, last = F.convert_timezone(zone, utc, clock), F.convert_timezone(zone, utc, clock + day) - day
+        shows_it_too = F.convert_timezone(utc, zone, last) == clock
+        return F.array_distinct(F.array(first, F.when(shows_it_too, last).otherwise(first)))
+
+    return F.coalesce(*(F.when(F.col(site) == name, readings(F.lit(zone))) for name, zone in zones.items()))
 
 
 def to_micros(time: str) -> Column:
@@ -59,3 +69,8 @@ def hour_start(time: str) -> Column:
 def week_start(day: str) -> Column:
     """The Monday on or before ``day``."""
     return F.expr(f"date_sub({day}, weekday({day}))")
+
+
+def _instant(start_seconds: str, offset_millis: str) -> str:
+    millis = f"try_add(try_multiply({start_seconds}, 1000), {offset_millis})"
+    return f"timestamp_millis(IF({millis} {_VALID_MILLIS}, {millis}, NULL))"

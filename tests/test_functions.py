@@ -3,7 +3,7 @@
 from datetime import datetime, timezone
 from decimal import Decimal
 
-from linkledger.functions.clock import site_time, to_micros, utc_time
+from linkledger.functions.clock import site_time, to_micros, utc_readings
 from linkledger.functions.labels import with_target
 from linkledger.functions.money import cents, difference
 from linkledger.functions.platforms import platform_columns
@@ -60,8 +60,8 @@ def test_site_time_follows_daylight_saving_and_survives_broken_clocks(spark):
 
 def test_wall_clock_times_convert_without_the_session_zone(spark):
     row = spark.sql("SELECT 'MLB' AS site, TIMESTAMP_NTZ '2018-11-04 01:00:00.000001' AS time")
-    converted = row.select(utc_time("time", "site", SITE_ZONES), to_micros("time")).first()
-    assert tuple(converted) == (datetime(2018, 11, 4, 3, 0, 0, 1), 1_541_293_200_000_001)
+    converted = row.select(utc_readings("time", "site", SITE_ZONES), to_micros("time")).first()
+    assert tuple(converted) == ([datetime(2018, 11, 4, 3, 0, 0, 1)], 1_541_293_200_000_001)
 
 
 def test_the_app_decides_the_platform_before_the_device(spark):

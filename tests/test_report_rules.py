@@ -5,7 +5,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from linkledger.audits.queries import clock_shift_credits, deduplicated_report, lookback_losses
+from linkledger.audits.queries import clock_shift_credits, deduplicated_report, lookback_losses, unplaced_clicks
 from linkledger.plans.run import Run
 from linkledger.settings import PINNED
 from tests.compare import expected_rows, rows_of
@@ -122,21 +122,63 @@ def test_an_order_that_the_clock_change_moved_to_a_wider_window_is_listed(spark,
     assert values(report["SHIFTED"]) == [0, 10, 10, 10]
     shifted = clock_shift_credits(spark, data_dir).drop("site", "touch_time", "track_time")
     assert rows_of(shifted) == [
-        {"order_id": 14, "hours": 25, "real_hours": 24, "reported_window": 48, "real_window": 24}
+        {"order_id": 14, "hours": 25, "real_hours": 24, "reported_window": 48, "real_window": 24, "ambiguous": False}
     ]
 
 
-def test_clock_shifts_agree_with_pythons_time_zones(spark, tangle_dir):
-    expected = set()
+def test_clock_shifts_agree_with_pythons_time_zones(spark, tangle, tangle_dir):
+    instants, expected = {}, set()
+    for visit in tangle["web_sessions"]:
+        for millis in {each["hit_time"] for each in visit["hits"] or [] if each} - {None}:
+            instant = datetime.fromtimestamp(visit["visit_start_time"], UTC) + timedelta(milliseconds=millis)
+            instants.setdefault(f"{visit['full_visitor_id']}{visit['visit_start_time']}", set()).add(instant)
     for row in expected_rows("last_touch", tangle_dir):
         zone = ZoneInfo(PINNED.sites[row["site"]])
-        touched, bought = (row[time].replace(tzinfo=zone).astimezone(UTC) for time in ("touch_time", "track_time"))
-        if (bought - touched) // HOUR != row["hours"]:
-            expected.add((row["order_id"], row["hours"], (bought - touched) // HOUR))
+        on_the_wall = {each.astimezone(zone).replace(tzinfo=None): each for each in instants[row["session_id"]]}
+        for fold in (0, 1):
+            bought = row["track_time"].replace(tzinfo=zone, fold=fold).astimezone(UTC)
+            real_hours = (bought - on_the_wall[row["touch_time"]]) // HOUR
+            if bought.astimezone(zone).fold == fold and 0 <= real_hours != row["hours"]:
+                expected.add((row["order_id"], row["hours"], real_hours))
     shifted = clock_shift_credits(spark, tangle_dir).select("order_id", "hours", "real_hours")
     assert expected and set(shifted.collect()) == expected
 
 
+def test_a_touch_in_a_repeated_hour_is_timed_by_its_session_and_a_purchase_there_is_ambiguous(spark, tmp_path):
+    twice, next_night = datetime(2018, 10, 28, 1, 30), datetime(2018, 10, 29, 2)
+    lags = {1: (twice.replace(fold=1), next_night), 2: (twice, next_night), 3: (twice - 24 * HOUR, twice)}
+    lags[4] = (twice.replace(fold=1), twice + SECOND)
+    folder = write_tables(
+        tmp_path,
+        shop_orders=[order(number, site="MLM") for number in lags],
+        purchase_tracks=[track(number, str(number), bought, site="MLM") for number, (_, bought) in lags.items()],
+        web_sessions=[click(str(number), "HOME", touched, site="MLM") for number, (touched, _) in lags.items()],
+    )
+    shifted = clock_shift_credits(spark, folder).select("order_id", "hours", "real_hours", "ambiguous")
+    assert sorted(shifted.collect()) == [(2, 24, 25, False), (3, 24, 25, True)]
+
+
+def test_an_order_that_the_run_credits_to_another_touch_is_not_lost(spark, tmp_path):
+    midnight, minute = datetime(2018, 10, 22), timedelta(minutes=1)
+    folder = write_tables(
+        tmp_path,
+        shop_orders=[order(1, day=midnight.date())],
+        purchase_tracks=[track(1, "a", midnight + HOUR)],
+        web_sessions=[
+            session("a", midnight - 10 * minute, hit("A_L1=1", 1_800_000)),
+            click("a", "B", midnight + 10 * minute),
+        ],
+    )
+    assert lookback_losses(spark, folder).collect() == [("MLA", midnight.date(), 1, 0, 0)]
+
+
+def test_an_unplaced_touch_counts_once_with_the_order_that_it_takes(spark, tmp_path):
+    twice_fired = session("a", NOON, *[hit("HOME_L1=1", devices=["watch"])] * 2)
+    tables = {"shop_orders": [order(1)], "purchase_tracks": [track(1, "a")], "web_sessions": [twice_fired] * 2}
+    folder = write_tables(tmp_path, **tables)
+    assert unplaced_clicks(spark, folder).collect() == [("MLA", None, "watch", 1, 1, 1, 10)]
+
+
 def test_only_a_kept_click_with_several_devices_fails_the_run(spark, tmp_path):
     doubled = {"devices": ("mobile", "tablet")}
     harmless = [hit("HOME_L1=1", action="MODA", **doubled), hit("HOME_L1=1", app="Shop iOS", **doubled)]
