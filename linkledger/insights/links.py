@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.money import or_zero, total
 from linkledger.functions.numbers import ratio
-from linkledger.operators.joins import skew_join
+from linkledger.operators.joins import skew_join, split_by_keys
 from linkledger.operators.scratch import materialize
 from linkledger.plans.report import REPORT_KEY, attribution_report
-from linkledger.plans.touches import LINK
+from linkledger.plans.touches import LINK, flatten_hits, session_id
 from linkledger.settings import Settings
 
 # The levels of the rollup and the columns that each one groups by.
@@ -97,16 +97,15 @@ def rolling_link_reach(touches: DataFrame, settings: Settings) -> DataFrame:
     return days.withColumn("total_visitors", F.sum("newcomers").over(so_far)).drop("newcomers")
 
 
-def landing_funnel(touches: DataFrame, hits: DataFrame, tracks: DataFrame) -> DataFrame:
+def landing_funnel(touches: DataFrame, sessions: DataFrame, tracks: DataFrame, settings: Settings) -> DataFrame:
     """Per link, the sessions that went on to view a product, fill a cart, check out and buy, in that order.
 
     The funnel is walked backwards, once per session instead of once per link. For each outcome this gives
     a deadline: the last moment from which the session still reached it. A link's funnel got that far if
-    it started before the deadline.
+    it started before the deadline. ``touches`` is read several times.
     """
     session = ["site", "session_id"]
-    steps = hits.where(F.col("event_category").isin(*FUNNEL_STEPS.values())).where("local_time IS NOT NULL")
-    steps = materialize(steps.select(*session, "event_category", "local_time"))
+    steps = materialize(funnel_steps(touches, sessions, settings))
     deadlines = (
         tracks.withColumnRenamed("track_session_id", "session_id")
         .groupBy(*session)
@@ -127,3 +126,20 @@ def landing_funnel(touches: DataFrame, hits: DataFrame, tracks: DataFrame) -> Da
         .groupBy(*LINK)
         .agg(F.expr("count(*) AS sessions"), *(F.expr(f"count_if(started < {name}) AS {name}") for name in outcomes))
     )
+
+
+def funnel_steps(touches: DataFrame, sessions: DataFrame, settings: Settings) -> DataFrame:
+    """The product, cart and checkout hits of the touched sessions, and of the few others that a Bloom filter passes.
+
+    A session's rows may carry any date, so the scan is pruned by site and start time instead. A start time with
+    another number of digits can spell the same session id, and so always passes.
+    """
+    start = "CAST(substr(session_id, length(visitor_id) + 1) AS BIGINT)"
+    first, last = touches.selectExpr(f"coalesce(min({start}), 0)", f"coalesce(max({start}), 0)").first()
+    shorter, longer = 10 ** (len(str(last)) - 1), min(10 ** len(str(max(first, 0))), 2**63 - 1)
+    started = F.col("visit_start_time")
+    in_reach = started.between(first, last) | (started < shorter) | (started >= longer)
+    near = sessions.where(F.col("site").isin(*settings.sites) & in_reach).withColumn("session_id", session_id())
+    hits = flatten_hits(split_by_keys(near, touches.select("site", "session_id"))[0], settings)
+    steps = hits.where(F.col("event_category").isin(*FUNNEL_STEPS.values())).where("local_time IS NOT NULL")
+    return steps.select("site", "session_id", "event_category", "local_time")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkledger.insights import links, sales
+from linkledger.audits.traffic import RunWithoutBots
+from linkledger.insights import carts, links, sales
 from linkledger.plans.run import Run
-from linkledger.plans.touches import flatten_hits
+from linkledger.plans.touches import flatten_hits, run_sessions
 from linkledger.settings import PINNED, Settings
 
 
@@ -31,7 +32,7 @@ def rolling_link_reach(spark: SparkSession, data_dir: str, settings: Settings =
 def landing_funnel(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Where each link's sessions drop off on the way to a purchase."""
     run = Run.open(spark, data_dir, settings)
-    return links.landing_funnel(run.touches, flatten_hits(run.sources.sessions, settings), run.tracks)
+    return links.landing_funnel(run.stored_touches, run.sources.sessions, run.tracks, settings)
 
 
 def credit_by_order_day(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -74,3 +75,15 @@ def basket_halo(spark: SparkSession, data_dir: str, settings: Settings = PINNED)
     """The uncredited orders in the carts that each link won."""
     run = Run.open(spark, data_dir, settings)
     return sales.basket_halo(run.single_credits, run.bookings, run.values)
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The retargeting list: items that people put in the cart and did not buy, with the link that brought them."""
+    run = RunWithoutBots.open(spark, data_dir, settings)
+    adds = carts.latest_adds(flatten_hits(run_sessions(run.sources.sessions, settings), settings))
+    return carts.abandoned_carts(run.without_bots(adds), run.tracks, run.touches, settings.horizon)
+
+
+def bought_together_rules(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The level-3 categories that are bought in one purchase, as rules with their confidence and lift."""
+    return carts.bought_together_rules(Run.open(spark, data_dir, settings).transactions)
