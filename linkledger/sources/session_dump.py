@@ -32,16 +32,15 @@ def parse_session_lines(lines: DataFrame) -> DataFrame:
     """
     as_written = _text_as(_SESSION, T.VariantType())
     as_text = _with_misfit_column(_text_as(_SESSION, T.StringType()))
-    suspect = F.when(F.col("line_text").rlike(_may_hold_non_text(_SESSION)), F.col("line_text"))
-    parsed = lines.withColumns(
+    parsed = lines.withColumn("suspect", F.col("line_text").rlike(_may_hold_non_text(_SESSION))).withColumns(
         {
             "well_formed": _is_one_object("line_text"),
             "fields": F.from_json("line_text", as_text, _STANDARD_JSON),
-            "raw": F.from_json(suspect, as_written, _STANDARD_JSON),
+            "raw": F.from_json(F.expr("IF(suspect, line_text, '{}')"), _with_misfit_column(as_written), _STANDARD_JSON),
         }
     )
     fits = rf"""
-        fields._misfit IS NULL AND {_text_is_text("raw", as_written)}
+        fields._misfit IS NULL AND raw IS NOT NULL AND raw._misfit IS NULL AND {_text_is_text("raw", as_written)}
         AND fields.full_visitor_id IS NOT NULL AND fields.visit_start_time IS NOT NULL
         AND fields.session_date RLIKE r'\A(?!0000)\d\d\d\d-\d\d-\d\d\z'
         AND try_cast(fields.session_date AS DATE) IS NOT NULL
