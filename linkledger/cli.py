@@ -7,16 +7,19 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
-from linkledger.jobs import landing, late_sessions, order_changes, publish, refresh, validation
+from linkledger.jobs import landing, late_sessions, order_changes, order_history, publish, refresh, validation
 from linkledger.named import named_queries
 from linkledger.operators.scratch import scratch_scope
 from linkledger.plans.run import Run
 from linkledger.session import build_session
 from linkledger.settings import Settings
+from linkledger.sources.partitioned_table import PartitionedTable
 from linkledger.sources.readers import Sources
+from linkledger.sources.retention import GRACE, expire_versions
+from linkledger.sources.stored_settings import stored_settings
 from linkledger.streaming.wiring import Streams
 
 STREAMS = [name for name in vars(Streams) if not name.startswith("_")]
@@ -25,38 +28,60 @@ STREAMS = [name for name in vars(Streams) if not name.startswith("_")]
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("linkledger").setLevel(logging.INFO)
+    if "source" not in args:
+        args.command(args, PartitionedTable.open(build_session(), args.target))
+        return
     try:
-        settings = Settings.from_dict(json.loads(args.settings.read_text()) if args.settings else {})
+        changes = json.loads(args.settings.read_text()) if args.settings else {}
+        if args.run_date:
+            changes["run_date"] = args.run_date.isoformat()
+        resumed = stored_settings(build_session(), args.target) if args.command in (_stream, _refresh) else None
+        settings = Settings.from_dict(changes, resumed)
     except (OSError, TypeError, ValueError) as error:
         parser.error(f"bad settings: {error}")
-    if args.run_date:
-        settings = settings.on(args.run_date)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("linkledger").setLevel(logging.INFO)
     with scratch_scope():
         args.command(args, _sources(args, settings), settings)
 
 
 def _report(args: Namespace, sources: Sources, settings: Settings) -> None:
     """Replace the attribution report."""
-    rows = publish.publish_report(sources, args.target, settings, view=args.view)
+    rows = publish.publish_report(sources, args.target, settings, name=args.table_name)
     print(f"{rows.count()} rows: {publish.describe(settings)}")
 
 
 def _history(args: Namespace, sources: Sources, settings: Settings) -> None:
     """Replace the run's days in a report table that keeps all earlier days."""
-    publish.extend_history(Run(sources, settings), args.target)
+    publish.extend_history(Run(sources, settings), args.target, name=args.table_name)
 
 
 def _backfill(args: Namespace, sources: Sources, settings: Settings) -> None:
     """Store a snapshot of the report for each run date that lacks one."""
-    publish.backfill(sources, args.target, args.first_run, settings.run_date, settings)
+    publish.backfill(sources, args.target, args.first_run, settings.run_date, settings, name=args.table_name)
 
 
 def _refresh(args: Namespace, sources: Sources, settings: Settings) -> None:
-    """Correct a report with late sessions and order changes."""
+    """Correct a report with late sessions and order changes. It keeps the settings of its first run."""
     changes, lines = sources.table("order_changes"), sources.table("session_dump")
-    refresh.refresh_report(sources, changes, lines, args.target, settings)
+    refresh.refresh_report(sources, changes, lines, args.target, settings, name=args.table_name)
+
+
+def _order_history(args: Namespace, sources: Sources, settings: Settings) -> None:
+    """Take the change log into a table of every order's states over time."""
+    changes = sources.table("order_changes")
+    order_history.extend_order_history(sources.orders, changes, args.target, name=args.table_name)
+
+
+def _name(args: Namespace, table: PartitionedTable) -> None:
+    """Give any table that a job has written a catalog name, which its later runs keep current."""
+    table.keep_name(args.table_name)
+
+
+def _expired(args: Namespace, table: PartitionedTable) -> None:
+    """List the folders of a table that no reader or writer needs any more, one per line, for deletion."""
+    for path in expire_versions(table, timedelta(hours=args.grace_hours)).left_by_earlier_runs:
+        print(path)
 
 
 def _land(args: Namespace, sources: Sources, settings: Settings) -> None:
@@ -85,9 +110,9 @@ def _apply_changes(args: Namespace, sources: Sources, settings: Settings) -> Non
 
 
 def _stream(args: Namespace, sources: Sources, settings: Settings) -> None:
-    """Follow the files of a data folder and keep a table current."""
+    """Follow the files of a data folder and keep a table current. It resumes with the settings of its first run."""
     streams = Streams(sources.spark, args.source, args.target, settings, args.files_per_batch)
-    getattr(streams, args.name)().start(args.every).awaitTermination()
+    getattr(streams, args.name)().start(args.every, name=args.table_name).awaitTermination()
 
 
 def _query(args: Namespace, sources: Sources, settings: Settings) -> None:
@@ -122,11 +147,13 @@ def _parser() -> ArgumentParser:
         command.add_argument("--target", required=run is not _query, help="the folder to write to")
         command.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
         command.add_argument("--settings", type=Path, help="a JSON file of settings to change")
+        if run in (_report, _history, _backfill, _refresh, _order_history, _stream):
+            command.add_argument("--name", dest="table_name", help="a catalog name for the table")
         if other_layouts:
             command.add_argument("--layout", choices=["folder", *other_layouts], help="what --source names")
         return command
 
-    add("report", _report, "catalog", "landed").add_argument("--view", help="a catalog name for the table")
+    add("report", _report, "catalog", "landed")
     add("history", _history, "catalog", "landed")
     backfill = add("backfill", _backfill, "catalog", "landed")
     backfill.add_argument("--first-run", type=date.fromisoformat, required=True, help="up to --run-date")
@@ -137,10 +164,20 @@ def _parser() -> ArgumentParser:
     add("load-dump", _load_dump, "catalog")
     add("merge-sessions", _merge_sessions, "catalog")
     add("apply-changes", _apply_changes, "catalog")
+    add("order-history", _order_history, "catalog")
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; default: stop after the files at hand")
     stream.add_argument("--files-per-batch", type=int)
     names = sorted(named_queries())
     add("query", _query).add_argument("name", choices=names, metavar="name", help=", ".join(names))
+
+    def add_upkeep(name: str, run: Callable[..., None]) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(command=run)
+        command.add_argument("--target", required=True, help="the folder of the table")
+        return command
+
+    add_upkeep("name", _name).add_argument("--name", dest="table_name", required=True)
+    add_upkeep("expired", _expired).add_argument("--grace-hours", type=float, default=GRACE / timedelta(hours=1))
     return parser

@@ -45,7 +45,7 @@ def land_sources(sources: Sources, root: str, days: Sequence[date] | None = None
         table.overwrite_days(rows, days or ())
         elements = f"array_size({_LISTS[source]})" if source in _LISTS else "0"
         return table.read().selectExpr(
-            f"'{source}' AS source", f"{table.day_column} AS partition_date", f"{elements} AS elements"
+            f"'{source}' AS source", f"{table.column} AS partition_date", f"{elements} AS elements"
         )
 
     # All are opened first, so that one with a wrong schema stops the job before anything is written.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from linkledger.operators.ranking import keep_first
 from linkledger.operators.scratch import concurrently, materialize, scratch_scope
 from linkledger.plans.touches import hit_count
-from linkledger.sources.day_table import DayTable, Patch, distinct_days
+from linkledger.sources.day_table import DayTable, distinct_days
+from linkledger.sources.partitioned_table import Patch
 from linkledger.sources.session_dump import parse_session_lines
 
 SESSION_KEY = ["full_visitor_id", "visit_start_time", "session_date"]
@@ -75,7 +76,7 @@ def merge_late_sessions(sessions: DataFrame, lines: DataFrame, root: str) -> Dat
             .where("stored_line IS NULL OR line_id > stored_line")
             .selectExpr(*sessions.columns, "line_id", "IF(in_source, 'replaced', 'inserted') AS origin")
         )
-        table.merge(Patch(newer.select(*SESSION_KEY), newer), distinct_days(newer, "session_date"))
+        table.merge(Patch(newer.select(*SESSION_KEY), newer, wide=True), distinct_days(newer, "session_date"))
     return table.read().select(*_overview(), "origin")
 
 

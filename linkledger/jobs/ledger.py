@@ -1,7 +1,13 @@
-"""A report kept together with the rows behind it, so that it can be corrected instead of rebuilt."""
+"""A report kept together with the rows behind it, so that it can be corrected instead of rebuilt.
+
+Every lookup that a correction makes has a table that is partitioned for it. So a correction reads the buckets of
+the visitors and orders that it names and the days of their touches, and nothing else.
+"""
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,88 +19,133 @@ from linkledger.plans.matching import Matches
 from linkledger.plans.report import REPORT_KEY, attribution_report
 from linkledger.plans.touches import VISITOR
 from linkledger.settings import Settings
-from linkledger.sources.day_table import DayTable, Patch, Staged, distinct_days
+from linkledger.sources.bucket_table import BucketTable
+from linkledger.sources.day_table import DayTable, distinct_days
+from linkledger.sources.partitioned_table import PartitionedTable, Patch, Staged
+from linkledger.sources.stored_settings import hold_to_settings
+
+_PURCHASE = [*VISITOR, "track_time", "order_id"]
 
 
 class Ledger:
-    """The tables ``touches``, ``tracked``, ``winners`` and, unless left out, ``report`` of one run."""
+    """The tables of one run.
+
+    Attributes:
+        touches: by visitor.
+        tracked: the tracked order lines, by order.
+        purchases: by visitor, the orders that were ever tracked on it. One that no longer is does no harm.
+        winners: by the day of the touch.
+        report, daily_touches: by day, unless the report is left out.
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings, *, with_report: bool = True) -> None:
+        hold_to_settings(spark, root, settings)
         self.spark = spark
         self.settings = settings
-        self.touches = DayTable(spark, f"{root}/touches", "event_date")
-        self.tracked = DayTable(spark, f"{root}/tracked", "order_date")
+        self.touches = BucketTable(spark, f"{root}/touches", ["visitor_id"])
+        self.tracked = BucketTable(spark, f"{root}/tracked", ["order_id"])
+        self.purchases = BucketTable(spark, f"{root}/purchases", ["visitor_id"])
         self.winners = DayTable(spark, f"{root}/winners", "event_date")
+        self.daily_touches = DayTable(spark, f"{root}/daily_touches", "event_date") if with_report else None
         self.report = report_table(spark, f"{root}/report") if with_report else None
-        if self.exists and self.winners.properties["settings"] != repr(settings):
-            raise ValueError(f"{root} was built with other settings: {self.winners.properties['settings']}")
+
+    @property
+    def tables(self) -> list[PartitionedTable]:
+        """From the result back to the inputs."""
+        tables = (self.report, self.winners, self.daily_touches, self.purchases, self.touches, self.tracked)
+        return [table for table in tables if table]
 
     @property
     def exists(self) -> bool:
-        return all(table.exists for table in (self.touches, self.tracked, self.winners, self.report) if table)
+        return all(table.exists for table in self.tables)
 
     def build(self, tracked: DataFrame, touches: DataFrame) -> None:
         """Fill all tables from scratch. Both sides are read several times."""
 
         def attribute() -> None:
             winners = materialize(last_touch(Matches(tracked, touches)))
-            steps = [lambda: self.winners.overwrite(winners, settings=repr(self.settings))]
+            steps = [lambda: self.winners.overwrite(winners)]
             if self.report:
                 rows = self._report_rows(touches, winners)
                 steps.append(lambda: self.report.overwrite(rows, description=describe(self.settings)))
             concurrently(self.spark, *steps)
 
-        concurrently(
-            self.spark, attribute, lambda: self.tracked.overwrite(tracked), lambda: self.touches.overwrite(touches)
-        )
+        contents = {self.tracked: tracked, self.purchases: _purchases(tracked), self.touches: touches}
+        if self.daily_touches:
+            contents[self.daily_touches] = touches
+        writes = [partial(table.overwrite, rows) for table, rows in contents.items()]
+        concurrently(self.spark, attribute, *writes, at_once=len(writes) + 1)
 
     def correct(self, tracked: Patch, touches: Patch) -> None:
         """Patch both sides, and attribute again only the orders and report rows that this can affect.
 
-        ``tracked`` is keyed by ``order_id``. What is affected shows in the rows about to be replaced, so
-        the tables are committed from the report backwards: after a stop, each table that is still behind
-        finds the rows that it needs, and the same call finishes the work.
+        ``tracked`` is keyed by ``order_id``, and the keys of ``touches`` have ``visitor_id`` and ``event_date``.
+        What is affected shows in the rows about to be replaced, so the tables are committed from the report
+        backwards: after a stop, each table that is still behind finds the rows that it needs, and the same call
+        finishes the work.
         """
+        staged: dict[PartitionedTable, Staged] = {}
+
+        def stage(table: PartitionedTable, patch: Patch) -> None:
+            staged[table] = table.stage_merge(patch)
 
-        def stage_results() -> list[tuple[DayTable, Staged]]:
-            changed = self.touches.matching(touches.keys).unionByName(touches.rows)
-            changed = materialize(changed.select(*REPORT_KEY, "visitor_id", "touch_time"))
+        def stage_results() -> None:
+            changed = materialize(self.touches.matching(touches.keys).unionByName(touches.rows))
             winners = self._new_winners(tracked, touches, changed)
-            steps = [lambda: _stage(self.winners, winners)]
+            steps = [partial(stage, self.winners, winners)] if winners else []
             if self.report:
-                steps.insert(0, lambda: _stage(self.report, self._new_report_rows(winners, touches, changed)))
-            return concurrently(self.spark, *steps)
+                steps.append(lambda: stage(self.report, self._new_report_rows(winners, touches, changed)))
+            concurrently(self.spark, *steps)
 
-        results, *sides = concurrently(
-            self.spark, stage_results, lambda: _stage(self.tracked, tracked), lambda: _stage(self.touches, touches)
-        )
-        for table, staged in (*results, *sides):
-            table.commit(staged)
+        def stage_touches() -> None:
+            for table in filter(None, (self.touches, self.daily_touches)):
+                stage(table, touches)
+
+        def stage_orders() -> None:
+            if not tracked.keys.isEmpty():
+                stage(self.tracked, tracked)
+                stage(self.purchases, Patch(_purchases(tracked.rows), _purchases(tracked.rows)))
+
+        concurrently(self.spark, stage_results, stage_touches, stage_orders)
+        for table in self.tables:
+            if table in staged:
+                table.commit(staged[table])
 
-    def _new_winners(self, tracked: Patch, touches: Patch, changed: DataFrame) -> Patch:
-        """Winners of the patched orders, and of those bought after a touch that came or went."""
-        lines = tracked.apply(self.tracked.read())
+    def _new_winners(self, tracked: Patch, touches: Patch, changed: DataFrame) -> Patch | None:
+        """Winners of the patched orders, and of those bought after a touch that came or went, if there are any."""
         earliest = changed.groupBy(*VISITOR).agg(F.expr("min(touch_time) AS touch_time"))
-        exposed = skew_join(lines, earliest, VISITOR).where("touch_time <= track_time")
+        bought = self.purchases.read(self.purchases.partitions_of(changed))
+        exposed = skew_join(bought, earliest, VISITOR).where("touch_time <= track_time")
         orders = materialize(exposed.select("order_id").union(tracked.keys).distinct())
-        open_lines = materialize(with_keys(lines, orders))
-        candidates = materialize(with_keys(touches.apply(self.touches.read()), open_lines.select(*VISITOR)))
-        return Patch(orders, materialize(last_touch(Matches(open_lines, candidates))))
+        buckets = self.tracked.partitions_of(orders)
+        if not buckets:
+            return None
+        old_lines = materialize(with_keys(self.tracked.read(buckets), orders))
+        old_touches = materialize(self.touches.matching(_united([old_lines, tracked.rows], VISITOR)))
+        # An order's stored winner is a touch of one of its visitors, so only their days can hold it.
+        new, days = concurrently(
+            self.spark,
+            lambda: materialize(last_touch(Matches(tracked.apply(old_lines), touches.apply(old_touches)))),
+            lambda: distinct_days(_united([old_touches, touches.rows], ["event_date"]), "event_date"),
+        )
+        old = with_keys(self.winners.read(days), orders)
+        return Patch(materialize(_united([old, new], ["order_id", *REPORT_KEY]).distinct()), new)
 
-    def _new_report_rows(self, winners: Patch, touches: Patch, changed: DataFrame) -> Patch:
+    def _new_report_rows(self, winners: Patch | None, touches: Patch, changed: DataFrame) -> Patch:
         """The report rows that gain or lose a touch or a credit."""
-        moved = self.winners.matching(winners.keys).unionByName(winners.rows)
-        groups = materialize(changed.select(*REPORT_KEY).union(moved.select(*REPORT_KEY)).distinct())
+        groups = _united([changed, winners.keys] if winners else [changed], REPORT_KEY)
         days = distinct_days(groups, "event_date")
-        rows = self._report_rows(
-            with_keys(touches.apply(self.touches.read(days)), groups),
-            with_keys(winners.apply(self.winners.read(days)), groups),
-        )
-        return Patch(groups, materialize(rows))
+        won = winners.apply(self.winners.read(days)) if winners else self.winners.read(days)
+        touched = touches.apply(self.daily_touches.read(days))
+        return Patch(groups, materialize(self._report_rows(with_keys(touched, groups), with_keys(won, groups))))
 
     def _report_rows(self, touches: DataFrame, winners: DataFrame) -> DataFrame:
         return attribution_report(touches, earning(winners), self.settings.windows)
 
 
-def _stage(table: DayTable, patch: Patch) -> tuple[DayTable, Staged]:
-    return table, table.stage_merge(patch)
+def _purchases(tracked: DataFrame) -> DataFrame:
+    return tracked.select(*_PURCHASE).dropna().distinct()
+
+
+def _united(frames: list[DataFrame], columns: list[str]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select(*columns) for rows in frames))

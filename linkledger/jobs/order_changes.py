@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linkledger.operators.ranking import keep_first
 from linkledger.operators.scratch import materialize, scratch_scope
-from linkledger.sources.day_table import DayTable, Patch
+from linkledger.sources.day_table import DayTable
+from linkledger.sources.partitioned_table import Patch
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:

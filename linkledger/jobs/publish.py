@@ -28,27 +28,27 @@ def describe(settings: Settings) -> str:
 
 
 def publish_report(
-    sources: Sources, target: str, settings: Settings | None = None, *, view: str | None = None
+    sources: Sources, target: str, settings: Settings | None = None, *, name: str | None = None
 ) -> DataFrame:
     """The daily job: create or replace the report table and return its rows. Runs for today by default.
 
     Args:
-        view: a name in the catalog under which dashboards find the table.
+        name: a name in the catalog under which dashboards find the table. Later runs keep it current unasked.
     """
     settings = settings or Settings()
     table = report_table(sources.spark, target)
+    table.keep_name(name)
     # All are opened first, so that one with a wrong schema stops the job before the others are scanned.
     concurrently(sources.spark, *(partial(sources.table, name) for name in REPORT_SOURCES))
     with scratch_scope():
         table.overwrite(Run(sources, settings).report, description=describe(settings))
-    if view:
-        table.expose(view)
     return table.read()
 
 
-def extend_history(run: Run, target: str) -> DataFrame:
+def extend_history(run: Run, target: str, *, name: str | None = None) -> DataFrame:
     """Replace the days that the run covers in a table that keeps all earlier days, and return its rows."""
     table = report_table(run.sources.spark, target)
+    table.keep_name(name)
     rows = run.report.withColumn("run_date", F.lit(run.settings.run_date))
     table.overwrite_days(rows, run.settings.days, description="The latest report of every event date")
     return table.read()
@@ -62,6 +62,7 @@ def backfill(
     settings: Settings | None = None,
     *,
     runs_at_once: int = 3,
+    name: str | None = None,
 ) -> DataFrame:
     """Keep one snapshot of the report per run date, and return those of the given range.
 
@@ -71,6 +72,7 @@ def backfill(
     if last_run < first_run:
         raise ValueError(f"the last run date {last_run} lies before the first, {first_run}")
     table = DayTable(sources.spark, target, "run_date", cluster_by=["event_date", "site", "platform"])
+    table.keep_name(name)
     run_dates = days_between(first_run, last_run)
     pending = [day for day in run_dates if table.properties.get(str(day)) != "complete"]
 
@@ -78,7 +80,7 @@ def backfill(
         day = run.settings.run_date
         with scratch_scope():
             rows = run.report.select(F.lit(day).alias("run_date"), "*")
-            table.overwrite_days(rows, [day], **{str(day): "complete"})
+            table.overwrite_days(rows, [day], description="The report of each run date", **{str(day): "complete"})
 
     with scratch_scope():
         runs = runs_on(sources, settings or Settings(), pending)

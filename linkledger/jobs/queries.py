@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkledger.jobs import landing, late_sessions, order_changes, publish, refresh, validation
-from linkledger.operators.scratch import concurrently, new_folder, scratch_scope
+from linkledger.functions.money import total
+from linkledger.jobs import landing, late_sessions, order_changes, order_history, publish, refresh, validation
+from linkledger.operators.scratch import concurrently, materialize, new_folder, scratch_scope
 from linkledger.plans.run import runs_on
 from linkledger.settings import PINNED, SITE_ZONES, Settings
 from linkledger.sources.readers import Sources
+from linkledger.sources.retention import expire_versions
 
 HOME_SECTION = replace(
     PINNED,
@@ -33,6 +38,46 @@ def configured_report(spark: SparkSession, data_dir: str, settings: Settings = H
     return daily_attribution_report(spark, data_dir, settings)
 
 
+def publish_named_report(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """What a reader finds under a catalog name after last week's run has published there, and after this one."""
+    sources, target = _checked(spark, data_dir), new_folder(spark, "report")
+    name = f"attribution_{uuid.uuid4().hex}"
+
+    def read_after(run_date: date, given_name: str | None) -> DataFrame:
+        columns = publish.publish_report(sources, target, settings.on(run_date), name=given_name).columns
+        return materialize(spark.table(name).select(F.lit(run_date).alias("run_date"), *columns))
+
+    return read_after(settings.run_date - timedelta(weeks=1), name).union(read_after(settings.run_date, None))
+
+
+def expire_report_versions(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """What a grace of two days leaves tomorrow of the reports published a week ago, four days ago and today."""
+    run_dates = [settings.run_date - timedelta(days=back) for back in (7, 4, 0)]
+    table, published = publish.report_table(spark, new_folder(spark, "report")), []
+    with scratch_scope():
+        runs = runs_on(_checked(spark, data_dir), settings, run_dates)
+        concurrently(spark, *(partial(getattr, run, "report") for run in runs))
+        for run in runs:
+            table.overwrite(run.report, at=_start_of(run.settings.run_date), description=publish.describe(run.settings))
+            published.append((table.folders, table.read().count()))
+    grace, now = timedelta(days=2), _start_of(settings.run_date + timedelta(days=1))
+    expire_versions(table, grace, now)
+
+    def summary(run_date: date, replaced_on: date | None, version: tuple[list[str], int]) -> DataFrame:
+        folders, rows = version
+        status = "live" if not replaced_on else "expired" if _start_of(replaced_on) < now - grace else "kept"
+        return table.read_folders([folder for folder in folders if table.data.has(folder)]).agg(
+            F.lit(run_date).alias("run_date"),
+            F.lit(replaced_on).cast("date").alias("replaced_on"),
+            F.lit(status).alias("status"),
+            F.lit(rows).cast("long").alias("published_rows"),
+            F.count("*").alias("stored_rows"),
+            total(f"tgmv_{settings.horizon}").alias("stored_tgmv"),
+        )
+
+    return reduce(DataFrame.union, map(summary, run_dates, [*run_dates[1:], None], published))
+
+
 def report_backfill(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Snapshots of the report for the run date and the two dates before it."""
     first_run = settings.run_date - timedelta(days=2)
@@ -94,5 +139,21 @@ def apply_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order, with the times between which it was valid."""
+    sources = _checked(spark, data_dir)
+    changes = sources.table("order_changes")
+    return order_history.extend_order_history(sources.orders, changes, new_folder(spark, "order-history")).selectExpr(
+        *("ord_order_id", "change_id", "valid_from", "valid_to", "ord_created_dt", "ord_status", "ord_tgmv_flg"),
+        "ord_item.id AS item_id",
+        "ord_item.qty AS quantity",
+        "ord_item.unit_price",
+    )
+
+
+def _start_of(day: date) -> datetime:
+    return datetime.combine(day, time(), UTC)
+
+
 def _checked(spark: SparkSession, data_dir: str) -> Sources:
     return Sources.in_folder(spark, data_dir, check=True)

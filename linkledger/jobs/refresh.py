@@ -3,55 +3,71 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from linkledger.jobs.late_sessions import latest_exports, parse_once
+from linkledger.jobs.late_sessions import SESSION_KEY, latest_exports, parse_once
 from linkledger.jobs.ledger import Ledger
 from linkledger.jobs.order_changes import deciding_changes
-from linkledger.operators.scratch import concurrently, materialize, materialize_all, scratch_scope
+from linkledger.operators.scratch import concurrently, materialize, scratch_scope
 from linkledger.plans.run import Run
 from linkledger.plans.touches import landing_touches, session_id
 from linkledger.settings import Settings
-from linkledger.sources.day_table import Patch
+from linkledger.sources.bucket_table import BucketTable
+from linkledger.sources.partitioned_table import Patch
 from linkledger.sources.readers import Sources
 
 
 def refresh_report(
-    sources: Sources, changes: DataFrame, lines: DataFrame, root: str, settings: Settings
+    sources: Sources, changes: DataFrame, lines: DataFrame, root: str, settings: Settings, *, name: str | None = None
 ) -> DataFrame:
     """Correct the report in the ledger at ``root``, and return its rows.
 
     The first call publishes the report from ``sources`` as they are. After that the session and order
-    tables are not read again, and only days with a changed row are rewritten.
+    tables are not read again, and only days with a changed row are rewritten. The newest change of each order
+    and export of each session are remembered, so both may come in any pieces, in any order and repeatedly.
 
     Args:
-        changes: the order change log since the sources were taken.
-        lines: the JSON session export since then.
+        changes: rows of the order change log since the sources were taken.
+        lines: lines of the JSON session export since then.
+        name: a catalog name for the report.
     """
-    ledger = Ledger(sources.spark, root, settings)
+    spark = sources.spark
+    ledger = Ledger(spark, root, settings)
+    ledger.report.keep_name(name)
+    applied_changes = BucketTable(spark, f"{root}/applied_changes", ["ord_order_id"])
+    applied_lines = BucketTable(spark, f"{root}/applied_lines", SESSION_KEY)
 
     def publish() -> None:
         if not ledger.exists:
             ledger.build(*Run(sources, settings).sides)
 
+    def changed_orders() -> tuple[DataFrame, Patch]:
+        news = _newer(deciding_changes(changes), applied_changes, ["changed_at", "change_id"])
+        tracked = Run(sources.replacing(shop_orders=news.where("NOT is_deleted")), settings).tracked
+        return news, Patch(news.selectExpr("ord_order_id AS order_id"), materialize(tracked))
+
+    def late_touches() -> tuple[DataFrame, Patch]:
+        news = _newer(latest_exports(parse_once(lines)), applied_lines, ["line_id"])
+        keys = news.select("full_visitor_id", session_id(), "session_date")
+        touches = materialize(landing_touches(news, settings))
+        return news, Patch(keys.toDF("visitor_id", "session_id", "event_date"), touches)
+
     with scratch_scope():
-        _, tracked, touches = concurrently(
-            sources.spark,
-            publish,
-            lambda: _changed_orders(sources, changes, settings),
-            lambda: _late_touches(lines, settings),
-        )
+        _, (new_changes, tracked), (new_lines, touches) = concurrently(spark, publish, changed_orders, late_touches)
         ledger.correct(tracked, touches)
+        _remember(new_changes, applied_changes)
+        _remember(new_lines, applied_lines)
     return ledger.report.read()
 
 
-def _changed_orders(sources: Sources, changes: DataFrame, settings: Settings) -> Patch:
-    current = deciding_changes(changes).where("NOT is_deleted")
-    tracked = Run(sources.replacing(shop_orders=current), settings).tracked
-    return Patch(changes.selectExpr("ord_order_id AS order_id"), materialize(tracked))
+def _newer(arrived: DataFrame, applied: BucketTable, recency: list[str]) -> DataFrame:
+    """The rows whose ``stamp``, made of the ``recency`` columns, beats the one applied under their key."""
+    arrived, key = arrived.withColumn("stamp", F.struct(*recency)), applied.cluster_by
+    if applied.exists:
+        known = applied.matching(arrived.select(*key)).withColumnRenamed("stamp", "known")
+        arrived = arrived.join(known, key, "left").where("known IS NULL OR stamp > known").select(*arrived.columns)
+    return materialize(arrived)
 
 
-def _late_touches(lines: DataFrame, settings: Settings) -> Patch:
-    sessions = latest_exports(parse_once(lines))
-    keys = sessions.select("full_visitor_id", session_id(), "session_date")
-    keys = keys.toDF("visitor_id", "session_id", "event_date")
-    return Patch(*materialize_all(keys, landing_touches(sessions, settings)))
+def _remember(news: DataFrame, applied: BucketTable) -> None:
+    applied.merge(Patch(news.select(*applied.cluster_by), news.select(*applied.cluster_by, "stamp")))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.functions.platforms import dimension_is_doubled
+from linkledger.operators.joins import salted_join, split_by_keys
 from linkledger.operators.scratch import concurrently, materialize, scratch_scope
 from linkledger.settings import Settings
 from linkledger.sources.day_table import DayTable
@@ -43,21 +44,21 @@ def validate_sources(sources: Sources, root: str, settings: Settings) -> DataFra
 
 
 def _check_orders(orders: DataFrame, sources: Sources, settings: Settings) -> Checked:
-    known_packs = sources.packs.select("pck_pack_id").distinct()
+    known_packs = sources.packs.selectExpr("pck_pack_id AS pack_key", "true AS known_pack").distinct()
     # Orders without a pack are shuffled by their own id, or they would all meet under null.
-    same_pack = F.expr("coalesce(ord_pack_id, ord_order_id) = pck_pack_id")
-    looked_up = _flag_repeats(orders, orders, ["ord_order_id"]).join(materialize(known_packs), same_pack, "left")
+    keyed = orders.withColumn("pack_key", F.coalesce("ord_pack_id", "ord_order_id"))
+    looked_up = salted_join(flag_repeats(keyed, orders, ["ord_order_id"]), known_packs, ["pack_key"], "left")
     return looked_up, {
         "odd_site": _odd_site("sit_site_id"),
         "no_value": F.col("ord_tgmv_flg") & _any_null("ord_item.qty", "ord_item.unit_price", "cc_usd_ratio"),
         "repeated_id": F.col("repeated"),
-        "unknown_pack": F.expr("ord_pack_id IS NOT NULL AND pck_pack_id IS NULL"),
+        "unknown_pack": F.expr("ord_pack_id IS NOT NULL AND known_pack IS NULL"),
     }
 
 
 def _check_packs(packs: DataFrame, sources: Sources, settings: Settings) -> Checked:
     purchases = packs.select("pck_pack_id", "pck_pack_purchase_id").dropna().distinct()
-    return _flag_repeats(packs, purchases, ["pck_pack_id"]), {"several_purchases": F.col("repeated")}
+    return flag_repeats(packs, purchases, ["pck_pack_id"]), {"several_purchases": F.col("repeated")}
 
 
 def _check_tracks(tracks: DataFrame, sources: Sources, settings: Settings) -> Checked:
@@ -71,7 +72,7 @@ def _check_sessions(sessions: DataFrame, sources: Sources, settings: Settings) -
     def names_several_devices(hit: Column) -> Column:
         return dimension_is_doubled(hit["custom_dimensions"], settings.device_dimension)
 
-    return _flag_repeats(sessions, sessions, ["full_visitor_id", "visit_start_time"]), {
+    return flag_repeats(sessions, sessions, ["full_visitor_id", "visit_start_time"]), {
         "odd_site": _odd_site("site"),
         "no_hits": F.expr("hits IS NULL OR array_size(hits) = 0"),
         "double_dimension": F.exists("hits", names_several_devices),
@@ -87,13 +88,15 @@ _CHECKS: dict[str, Callable[[DataFrame, Sources, Settings], Checked]] = {
 }
 
 
-def _flag_repeats(rows: DataFrame, counted: DataFrame, key: list[str]) -> DataFrame:
-    """Mark the rows whose key occurs more than once in ``counted``.
+def flag_repeats(rows: DataFrame, counted: DataFrame, key: list[str]) -> DataFrame:
+    """Mark the rows whose key occurs more than once in ``counted`` as ``repeated``.
 
-    The repeated keys are stored first, so that the wide rows are not shuffled when the keys prove few.
+    Only rows that pass a Bloom filter of the repeated keys go to the exact join, where copies are salted.
     """
-    repeats = counted.groupBy(*key).count().where("count > 1").selectExpr(*key, "true AS repeated")
-    return rows.join(materialize(repeats), key, "left")
+    repeats = materialize(counted.groupBy(*key).count().where("count > 1").select(*key))
+    suspects, others = split_by_keys(rows, repeats)
+    flagged = salted_join(suspects, repeats.withColumn("repeated", F.lit(True)), key, "left")
+    return others.unionByName(flagged, allowMissingColumns=True)
 
 
 def _odd_site(site: str) -> Column:

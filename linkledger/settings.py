@@ -87,10 +87,11 @@ class Settings:
                 raise ValueError(f"site {site} has an unknown time zone: {zone}") from error
 
     @classmethod
-    def from_dict(cls, values: Mapping[str, Any]) -> Settings:
-        """Settings as JSON holds them, with the date as text and lists for tuples."""
+    def from_dict(cls, values: Mapping[str, Any], base: Settings | None = None) -> Settings:
+        """Changes to ``base`` or to the defaults as JSON holds them, with the date as text and lists for tuples."""
         readers = {"run_date": date.fromisoformat, "windows": tuple, "label_tokens": tuple}
-        return cls(**{name: readers[name](value) if name in readers else value for name, value in values.items()})
+        changes = {name: readers[name](value) if name in readers else value for name, value in values.items()}
+        return replace(base or cls(), **changes)
 
     @property
     def first_day(self) -> date:

@@ -1,238 +1,26 @@
-"""Parquet tables partitioned by day, changed in a single step or not at all.
-
-Spark's own overwrite deletes first and writes afterwards, so a stopped job would lose the table, and a
-merge could not read the days that it replaces. Here each write goes to a new folder, and a small commit
-file then says which day folders make up the table::
-
-    write=3f2a.../event_date=2018-11-01/part-....parquet
-    _commits/0000000001.json
-
-Nothing is ever deleted: ``unused_folders`` lists what a retention job may remove. A table takes one writing
-job at a time.
-"""
+"""Tables partitioned by day."""
 
 from __future__ import annotations
 
-import json
-import logging
-import threading
-import uuid
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 from datetime import date
-from itertools import groupby
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from linkledger.functions.text import quoted
-from linkledger.operators.joins import with_keys, without_keys
-from linkledger.sources.folders import Folder
-
-logger = logging.getLogger(__name__)
+from linkledger.sources.partitioned_table import PartitionedTable
 
 Day = date | None
 
-MAX_PIECES = 32
-
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Patch:
-    """A change to a table: the rows that equal a row of ``keys`` in its columns make way for ``rows``.
-
-    Keys without rows are deletions. If all of ``rows`` fall under the keys, applying a patch twice is the
-    same as applying it once. Both are read several times.
-    """
-
-    keys: DataFrame
-    rows: DataFrame
-
-    def apply(self, stored: DataFrame) -> DataFrame:
-        return without_keys(stored, self.keys).unionByName(self.rows)
-
-
-@dataclass(frozen=True)
-class Staged:
-    """Day folders that are written but not yet part of their table, and those that they will replace."""
-
-    schema: StructType
-    written: list[str]
-    replaced: list[str]
-
 
 def distinct_days(rows: DataFrame, day_column: str) -> list[Day]:
     """The days that occur in a column: few, however many rows there are."""
     return [day for (day,) in rows.select(day_column).distinct().collect()]
 
 
-class DayTable:
-    """The table at ``path`` as of the time of opening, plus the changes made through this object."""
-
-    def __init__(self, spark: SparkSession, path: str, day_column: str, *, cluster_by: Sequence[str] = ()) -> None:
-        self.spark = spark
-        self.day_column = day_column
-        self.cluster_by = list(cluster_by)
-        self._day_name = f"coalesce(CAST({day_column} AS STRING), '{_NO_DAY}')"
-        self._root = Folder(spark, path)
-        self._log = Folder(spark, f"{self._root.path}/_commits")
-        self._lock = threading.Lock()
-        self._listed: dict[tuple[str, ...], DataFrame] = {}
-        commits = self._log.find("*.json")
-        empty = {"version": 0, "folders": [], "properties": {}}
-        self._state = json.loads(self._log.read_text(commits[-1])) if commits else empty
-
-    @property
-    def version(self) -> int:
-        return self._state["version"]
-
-    @property
-    def exists(self) -> bool:
-        return self.version > 0
-
-    @property
-    def properties(self) -> Mapping[str, object]:
-        """Whatever writers have stored along with their rows, such as a description."""
-        return self._state["properties"]
-
-    @property
-    def folders(self) -> list[str]:
-        return self._state["folders"]
-
-    @property
-    def schema(self) -> StructType:
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been written to {self._root.path}")
-        return StructType.fromJson(self._state["schema"])
-
-    def unused_folders(self) -> list[str]:
-        """Day folders that were replaced, or left by a stopped job. Ask while no job is writing."""
-        unused = set(self._root.find(f"write=*/{self.day_column}=*")) - set(self.folders)
-        return [f"{self._root.path}/{folder}" for folder in sorted(unused)]
-
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The rows of the given days or of all. Later changes to the table do not show in the result."""
-        schema = self.schema
-        folders = tuple(self.folders if days is None else self._folders_of(_day_names(days)))
-        if not folders:
-            return self.spark.sql(_no_rows(schema))
-        rows = self._listed.get(folders)
-        if rows is None:
-            reader = self.spark.read.schema(schema).option("basePath", self._root.path)
-            rows = reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders))
-            self._listed[folders] = rows
-        return rows.selectExpr(*schema.names)
+class DayTable(PartitionedTable):
+    """A table whose partition ``column`` is a date, which may be null."""
 
-    def expose(self, view: str) -> None:
-        """Point a catalog view, with the table's description, at its present rows, for readers that use SQL."""
-        columns = ", ".join(self.schema.names)
-        writes = groupby(self.folders, lambda folder: folder.partition("/")[0])
-        parts = [
-            f"SELECT {columns} FROM parquet.`{self._root.uri}/{write}` "
-            f"WHERE {self._day_name} IN ({quoted(*map(_day_of, folders))})"
-            for write, folders in writes
-        ]
-        query = " UNION ALL ".join(parts) or _no_rows(self.schema)
-        comment = quoted(str(self.properties.get("description", "")))
-        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({quoted(view)}) COMMENT {comment} AS {query}")
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows under these keys. If the keys name their days, only those days are read."""
-        days = distinct_days(keys, self.day_column) if self.day_column in keys.columns else None
-        return with_keys(self.read(days), keys)
-
-    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key the table does not hold yet."""
-        return without_keys(rows, self.matching(rows.select(*key)).select(*key)) if self.exists else rows
-
-    def overwrite(self, rows: DataFrame, **properties: object) -> None:
-        """Create the table or replace it whole."""
-        self.commit(Staged(rows.schema, self._write(rows), self.folders), **properties)
-
-    def overwrite_days(self, rows: DataFrame, days: Iterable[Day] = (), **properties: object) -> None:
+    def overwrite_days(self, rows: DataFrame, days: Iterable[Day] = (), **properties: Any) -> None:
         """Replace the days that ``rows`` fall on, and empty the other ones of ``days``."""
-        self.commit(self._stage_days(rows, days), **properties)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A day that many appends have left in pieces is then rewritten in one."""
-        self.commit(Staged(self._fitting_schema(rows), self._write(rows), []))
-        scattered = [name for name, pieces in Counter(map(_day_of, self.folders)).items() if pieces > MAX_PIECES]
-        if scattered:
-            days = [None if name == _NO_DAY else date.fromisoformat(name) for name in scattered]
-            self.overwrite_days(self.read(days), days)
-
-    def merge(self, patch: Patch, days: Sequence[Day] | None = None, **properties: object) -> None:
-        """Apply a patch, rewriting only the days on which it makes a difference.
-
-        A caller that knows those ``days`` saves comparing the stored rows with the new ones.
-        """
-        self.commit(self.stage_merge(patch, days), **properties)
-
-    def stage_merge(self, patch: Patch, days: Sequence[Day] | None = None) -> Staged:
-        """All of ``merge`` but the commit, for tables that are written side by side but committed in order."""
-        if not self.exists:
-            return self._stage_days(patch.rows, ())
-        if days is None:
-            days = distinct_days(_difference(self.matching(patch.keys), patch.rows), self.day_column)
-        if not days:
-            return Staged(self.schema, [], [])
-        added = patch.rows.where(f"{self._day_name} IN ({quoted(*_day_names(days))})")
-        return self._stage_days(Patch(patch.keys, added).apply(self.read(days)), days)
-
-    def commit(self, staged: Staged, **properties: object) -> None:
-        with self._lock:
-            state = {
-                "version": self.version,
-                "schema": staged.schema.jsonValue(),
-                "partitioned_by": self.day_column,
-                "clustered_by": self.cluster_by,
-                "properties": {**self.properties, **properties},
-                "folders": sorted((set(self.folders) - set(staged.replaced)) | set(staged.written)),
-            }
-            if state != self._state:
-                state["version"] += 1
-                self._log.create_text(f"{state['version']:010}.json", json.dumps(state))
-                self._state, self._listed = state, {}
-                logger.info("%s: version %d, %d days written", self._root.path, self.version, len(staged.written))
-
-    def _stage_days(self, rows: DataFrame, days: Iterable[Day]) -> Staged:
-        schema, written = self._fitting_schema(rows), self._write(rows)
-        return Staged(schema, written, self._folders_of(_day_names(days) | set(map(_day_of, written))))
-
-    def _folders_of(self, day_names: set[str]) -> list[str]:
-        return [folder for folder in self.folders if _day_of(folder) in day_names]
-
-    def _fitting_schema(self, rows: DataFrame) -> StructType:
-        schema = self.schema if self.exists else rows.schema
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
-            raise ValueError(f"{self._root.path} holds {schema.simpleString()}, not these columns")
-        return schema
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
-        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        arranged = rows.hint("rebalance", self.day_column).sortWithinPartitions(self.day_column, *self.cluster_by)
-        arranged.write.partitionBy(self.day_column).parquet(f"{self._root.path}/{name}")
-        return self._root.find(f"{name}/{self.day_column}=*")
-
-
-def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that do not occur equally often on both sides."""
-    signed = old.selectExpr("*", "-1 AS _sign").unionByName(new.selectExpr("*", "1 AS _sign"))
-    return signed.groupBy(*old.columns).agg(F.expr("sum(_sign) AS _balance")).where("_balance != 0")
-
-
-def _no_rows(schema: StructType) -> str:
-    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return f"SELECT {columns} WHERE false"
-
-
-def _day_names(days: Iterable[Day]) -> set[str]:
-    return {_NO_DAY if day is None else day.isoformat() for day in days}
-
-
-def _day_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+        self._overwrite_partitions(rows, days, properties)

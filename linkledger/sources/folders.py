@@ -30,6 +30,18 @@ class Folder:
     def has(self, name: str) -> bool:
         return self.filesystem.exists(self._child(name))
 
+    def is_file(self, name: str) -> bool:
+        return self.has(name) and self.filesystem.getFileStatus(self._child(name)).isFile()
+
+    def make(self, name: str) -> str:
+        """Make sure of a subfolder, and return its name."""
+        self.filesystem.mkdirs(self._child(name))
+        return name
+
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that this run has made."""
+        self.filesystem.delete(self._child(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self.filesystem.open(self._child(name))
         try:

@@ -11,6 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkledger.sources.folders import Folder
 from linkledger.sources.schemas import SCHEMAS, check_schema
 
 REPORT_SOURCES = ("web_sessions", "shop_orders", "cart_packs", "purchase_tracks")
@@ -40,8 +41,10 @@ def stream_table(
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the plain path of a single file, but accepts a glob that matches it.
-    return reader.parquet(table_path(data_dir, "{" + table + "}"))
+    # A file stream refuses the plain path of a single file, but accepts a glob that matches it. A folder needs
+    # its plain path, or its partition columns go unseen.
+    single = Folder(spark, data_dir).is_file(f"{table}.parquet")
+    return reader.parquet(table_path(data_dir, "{" + table + "}" if single else table)).select(*SCHEMAS[table].names)
 
 
 class Sources:

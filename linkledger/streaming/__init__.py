@@ -1,6 +1,6 @@
 """Streaming jobs that keep tables current.
 
 Rows may arrive in any order and arbitrarily late, so there is no watermark after which state could be
-dropped. What a job must remember therefore lives in day-partitioned tables rather than in the state store,
-unless it is one small row per key, and a micro-batch rewrites only the days that it changes.
+dropped. What a job must remember therefore lives in tables that are partitioned by day or by key, rather
+than in the state store, and a micro-batch reads and rewrites only the partitions that it concerns.
 """

@@ -2,53 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.operators.scratch import materialize, materialize_all
+from linkledger.operators.ranking import keep_first
+from linkledger.operators.scratch import concurrently, materialize, materialize_all
 from linkledger.plans.orders import TRACK_KEY, bookings, clean_orders, clean_packs, clean_tracks
 from linkledger.settings import Settings
-from linkledger.sources.day_table import DayTable, Patch, distinct_days
-from linkledger.streaming.follower import Follower, side, side_by_side
+from linkledger.sources.bucket_table import BucketTable
+from linkledger.sources.day_table import DayTable, distinct_days
+from linkledger.sources.partitioned_table import Patch
+from linkledger.streaming.follower import Follower, Lookup, side, side_by_side
 
 
 class ReversalStream(Follower):
     """Keeps the credited orders that have since been cancelled or deleted, with the value to take back.
 
-    ``credits`` has one row per credited order. The state store holds the newest change of each order, which
-    is found before any join, so that an order with a flood of changes is thinned out in every task.
+    ``credits`` gives one row per credited order. Only those orders' newest changes are remembered. A batch is
+    thinned out to one change per order before any join, so a flood of changes to one order does no harm.
     """
 
-    output_mode = "update"
-
-    def __init__(self, changes: DataFrame, credits: DataFrame, root: str) -> None:
-        self.credits = materialize(credits.select("order_id", "site", "event_label", "event_date", "value_usd"))
-        # Orders outside the range of the credited ids, such as those placed since, need no state.
-        lowest, highest = self.credits.selectExpr("coalesce(min(order_id), 0)", "coalesce(max(order_id), 0)").first()
+    def __init__(self, changes: DataFrame, credits: Callable[[], DataFrame], root: str, settings: Settings) -> None:
         reason = """
             CASE WHEN is_deleted THEN 'deleted'
                  WHEN ord_status = 'cancelled' THEN 'cancelled'
                  WHEN ord_status IS NULL THEN 'no_status' END
         """
-        verdicts = (
-            changes.where(f"ord_order_id BETWEEN {lowest} AND {highest}")
-            .selectExpr("ord_order_id AS order_id", "changed_at", "change_id", f"{reason} AS reason")
-            .groupBy("order_id")
-            .agg(F.expr("max(struct(changed_at, change_id, reason)) AS newest"))
-            .select("order_id", "newest.reason", "newest.change_id", "newest.changed_at")
+        verdicts = changes.selectExpr("ord_order_id AS order_id", f"{reason} AS reason", "change_id", "changed_at")
+        super().__init__(verdicts, root, settings)
+        self.credits = Lookup(
+            BucketTable(self.spark, f"{root}/credits", ["order_id"]),
+            lambda: credits().select("order_id", "site", "event_label", "event_date", "value_usd"),
         )
-        super().__init__(verdicts, root)
-        self.table = DayTable(self.spark, f"{root}/reversals", "event_date")
+        self.verdicts = BucketTable(self.spark, f"{root}/verdicts", ["order_id"])
+        self.result = DayTable(self.spark, f"{root}/reversals", "event_date")
+        self.state = [self.verdicts]
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored first, because every state partition must be read even if the join needs none of its rows.
-        verdicts = materialize(materialize(batch).join(self.credits, "order_id"))
-        self.table.merge(Patch(verdicts.select("order_id", "event_date"), verdicts.where("reason IS NOT NULL")))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        def newest(rows: DataFrame) -> DataFrame:
+            return materialize(keep_first(rows, ["order_id"], [F.desc("changed_at"), F.desc("change_id")]))
+
+        arrived, _ = concurrently(self.spark, lambda: newest(batch), self.credits.fill)
+        contenders = arrived.join(self.credits.near(arrived), "order_id")
+        if self.verdicts.exists:
+            contenders = contenders.unionByName(self.verdicts.matching(arrived.select("order_id")))
+        verdicts = newest(contenders)
+        reversals = verdicts.where("reason IS NOT NULL")
+        concurrently(
+            self.spark,
+            lambda: self.result.merge(Patch(verdicts.select("order_id", "event_date"), reversals)),
+            lambda: self.verdicts.merge(Patch(verdicts.select("order_id"), verdicts)),
+        )
 
 
 class UntrackedOrderStream(Follower):
@@ -57,11 +64,11 @@ class UntrackedOrderStream(Follower):
     def __init__(
         self, orders: DataFrame, tracks: DataFrame, packs: DataFrame, root: str, settings: Settings
     ) -> None:
-        super().__init__(side_by_side(line=clean_orders(orders, settings), track=tracks), root)
-        self.settings = settings
+        super().__init__(side_by_side(line=clean_orders(orders, settings), track=tracks), root, settings)
         self.packs = materialize(clean_packs(packs, settings))
         self.confirmations = DayTable(self.spark, f"{root}/confirmations", "track_date")
-        self.alerts = DayTable(self.spark, f"{root}/alerts", "order_date")
+        self.result = DayTable(self.spark, f"{root}/alerts", "order_date")
+        self.state = [self.confirmations]
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         tracks = clean_tracks(side(batch, "track"), self.settings).select(*TRACK_KEY, "track_date")
@@ -72,13 +79,10 @@ class UntrackedOrderStream(Follower):
         order_days = distinct_days(lines, "order_date")
         in_time = self.confirmations.read([*order_days, *(day + timedelta(days=1) for day in order_days)])
         decided = lines
-        if self.alerts.exists:
-            waiting = self.alerts.read(distinct_days(_confirmed_keys(tracks), "order_date"))
+        if self.result.exists:
+            waiting = self.result.read(distinct_days(_confirmed_keys(tracks), "order_date"))
             decided = lines.unionByName(_join_confirmations(waiting, tracks, "left_semi"))
-        self.alerts.merge(Patch(decided, materialize(_join_confirmations(lines, in_time, "left_anti"))))
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()
+        self.result.merge(Patch(decided, materialize(_join_confirmations(lines, in_time, "left_anti"))))
 
 
 def _confirmed_keys(tracks: DataFrame) -> DataFrame:

@@ -2,54 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from linkledger.functions.labels import with_target
 from linkledger.jobs.ledger import Ledger
 from linkledger.operators.ranking import keep_latest
-from linkledger.operators.scratch import materialize, materialize_all
+from linkledger.operators.scratch import concurrently, materialize
 from linkledger.plans.orders import clean_tracks, tracked_lines
 from linkledger.plans.touches import TOUCH_KEY, link_clicks
 from linkledger.settings import Settings
-from linkledger.sources.day_table import DayTable, Patch
-from linkledger.streaming.follower import Follower, side, side_by_side
+from linkledger.sources.bucket_table import BucketTable
+from linkledger.sources.day_table import DayTable
+from linkledger.sources.partitioned_table import Patch
+from linkledger.streaming.follower import Follower, Lookup, side, side_by_side
 
 
 class TouchStream(Follower):
     """Appends each landing touch once, however often and however late its session arrives."""
 
     def __init__(self, sessions: DataFrame, root: str, settings: Settings) -> None:
-        super().__init__(link_clicks(sessions, settings), root)
-        self.table = DayTable(self.spark, f"{root}/touches", "event_date")
+        super().__init__(link_clicks(sessions, settings), root, settings)
+        self.result = DayTable(self.spark, f"{root}/touches", "event_date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         clicks = materialize(batch.distinct())
-        self.table.append(with_target(self.table.missing(clicks, TOUCH_KEY)))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        self.result.append(with_target(self.result.missing(clicks, TOUCH_KEY)))
 
 
 class TrackedOrderStream(Follower):
-    """Keeps each order's latest tracking rows. ``transactions`` are the distinct order lines, at rest."""
+    """Keeps each order's latest tracking rows. ``transactions`` gives the distinct order lines, at rest."""
 
     COLUMNS = (
         *("order_id", "site", "transaction_id", "item_key", "visitor_id"),
         *("track_session_id", "track_time", "checkout_type", "revenue", "value_usd"),
     )
 
-    def __init__(self, tracks: DataFrame, transactions: DataFrame, root: str, settings: Settings) -> None:
-        super().__init__(tracks, root)
-        self.settings = settings
-        self.lines = materialize(transactions)
-        self.table = DayTable(self.spark, f"{root}/tracked", "order_date")
+    def __init__(self, tracks: DataFrame, transactions: Callable[[], DataFrame], root: str, settings: Settings) -> None:
+        super().__init__(tracks, root, settings)
+        self.lines = Lookup(BucketTable(self.spark, f"{root}/lines", ["transaction_id"]), transactions)
+        self.result = BucketTable(self.spark, f"{root}/tracked", ["order_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = tracked_lines(self.lines, clean_tracks(batch, self.settings))
-        self.table.merge(_latest_tracking(self.table, materialize(arrived)))
+        tracks, _ = concurrently(self.spark, lambda: materialize(clean_tracks(batch, self.settings)), self.lines.fill)
+        arrived = tracked_lines(self.lines.near(tracks), tracks)
+        self.result.merge(_latest_tracking(self.result, materialize(arrived)))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*self.COLUMNS).distinct()
+        return self.result.read().select(*self.COLUMNS).distinct()
 
 
 class LastTouchStream(Follower):
@@ -58,18 +59,26 @@ class LastTouchStream(Follower):
     with_report = False
 
     def __init__(
-        self, sessions: DataFrame, tracks: DataFrame, transactions: DataFrame, root: str, settings: Settings
+        self,
+        sessions: DataFrame,
+        tracks: DataFrame,
+        transactions: Callable[[], DataFrame],
+        root: str,
+        settings: Settings,
     ) -> None:
-        super().__init__(side_by_side(click=link_clicks(sessions, settings), track=tracks), root)
-        self.settings = settings
-        self.lines = materialize(transactions)
+        super().__init__(side_by_side(click=link_clicks(sessions, settings), track=tracks), root, settings)
+        self.lines = Lookup(BucketTable(self.spark, f"{root}/lines", ["transaction_id"]), transactions)
         self.ledger = Ledger(self.spark, root, settings, with_report=self.with_report)
+        self.result, *self.state = self.ledger.tables
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        tracks = clean_tracks(side(batch, "track"), self.settings)
-        clicks = side(batch, "click").distinct()
-        tracked, touches = materialize_all(tracked_lines(self.lines, tracks), with_target(clicks))
+        arrived, _ = concurrently(self.spark, lambda: materialize(batch), self.lines.fill)
+        tracks, clicks = side(arrived, "track"), side(arrived, "click")
+        tracked, touches = concurrently(
+            self.spark,
+            lambda: materialize(tracked_lines(self.lines.near(tracks), clean_tracks(tracks, self.settings))),
+            lambda: materialize(with_target(clicks.distinct())),
+        )
         if self.ledger.exists:
             new_touches = Patch(touches.select(*TOUCH_KEY), touches)
             self.ledger.correct(_latest_tracking(self.ledger.tracked, tracked), new_touches)
@@ -77,7 +86,7 @@ class LastTouchStream(Follower):
             self.ledger.build(tracked, touches)
 
     def read(self) -> DataFrame:
-        return self.ledger.winners.read().select("order_id", *TOUCH_KEY, "track_time", "hours").distinct()
+        return self.result.read().select("order_id", *TOUCH_KEY, "track_time", "hours").distinct()
 
 
 class ReportStream(LastTouchStream):
@@ -86,13 +95,13 @@ class ReportStream(LastTouchStream):
     with_report = True
 
     def read(self) -> DataFrame:
-        return self.ledger.report.read()
+        return self.result.read()
 
 
-def _latest_tracking(table: DayTable, arrived: DataFrame) -> Patch:
+def _latest_tracking(table: BucketTable, arrived: DataFrame) -> Patch:
     """Let newly tracked lines compete with the stored ones of the same orders."""
     orders = arrived.select("order_id")
-    if not table.exists:
+    if not table.exists or arrived.isEmpty():
         return Patch(orders, arrived)
     contenders = table.matching(orders).unionByName(arrived).distinct()
     return Patch(orders, materialize(keep_latest(contenders, ["order_id"], "track_time")))

@@ -3,46 +3,72 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkledger.operators.scratch import scratch_scope
+from linkledger.settings import Settings
+from linkledger.sources.bucket_table import BucketTable
+from linkledger.sources.partitioned_table import PartitionedTable
+from linkledger.sources.retention import GRACE, expire_versions
+from linkledger.sources.stored_settings import hold_to_settings
 
 
 class Follower(ABC):
-    """Follows a stream and maintains tables below ``root``, where it also keeps its checkpoint.
+    """Follows a stream and maintains tables below ``root``, where it also keeps its checkpoint and settings.
 
-    A new follower on the same ``root`` resumes where the last one stopped.
+    A new follower on the same ``root`` resumes where the last one stopped, and must have the same settings.
+
+    Attributes:
+        result: the table that readers want.
+        state: the other tables that batches change.
+        covers_one_run: false if the job takes in all days, and so may resume under any run date.
     """
 
-    output_mode = "append"
+    result: PartitionedTable
+    state: Sequence[PartitionedTable] = ()
+    covers_one_run = True
 
-    def __init__(self, stream: DataFrame, root: str) -> None:
+    def __init__(self, stream: DataFrame, root: str, settings: Settings) -> None:
+        hold_to_settings(stream.sparkSession, root, settings, any_run_date=not self.covers_one_run)
         self.spark = stream.sparkSession
         self.stream = stream
         self.root = root
+        self.settings = settings
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a micro-batch. Spark repeats one that was stopped, so doing it twice must do no harm."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
+        return self.result.read()
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for new rows ``every`` interval, such as ``5 minutes``, or else stop after those at hand."""
+    def start(self, every: str | None = None, *, name: str | None = None, grace: timedelta = GRACE) -> StreamingQuery:
+        """Look for new rows ``every`` interval, such as ``5 minutes``, or else stop after those at hand.
+
+        Args:
+            name: a catalog name for the result table.
+            grace: how long the files that this job wrote and has since replaced are kept for running readers.
+        """
+        self.result.keep_name(name)
+        first_expiry = datetime.now(UTC) + grace
 
         def absorb_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 self.absorb(batch, batch_id)
+            if datetime.now(UTC) > first_expiry:
+                for table in (self.result, *self.state):
+                    expire_versions(table, grace)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            self.stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(absorb_and_tidy)
             .start()
@@ -54,6 +80,22 @@ class Follower(ABC):
         return self.read()
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """Rows at rest that a stream joins. Its first batch stores them in buckets, and later ones read only theirs."""
+
+    table: BucketTable
+    compute: Callable[[], DataFrame]
+
+    def fill(self) -> None:
+        if not self.table.exists:
+            self.table.overwrite(self.compute())
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The rows in the buckets of ``keys``."""
+        return self.table.read(self.table.partitions_of(keys))
+
+
 def side_by_side(**streams: DataFrame) -> DataFrame:
     """Two streams as one with a struct column for each, so that one checkpoint covers both."""
     first, second = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())

@@ -12,7 +12,8 @@ from linkledger.operators.scratch import materialize
 from linkledger.plans.scope import traffic_in_run
 from linkledger.plans.touches import LINK
 from linkledger.settings import Settings
-from linkledger.sources.day_table import DayTable, Patch, distinct_days
+from linkledger.sources.day_table import DayTable, distinct_days
+from linkledger.sources.partitioned_table import Patch
 from linkledger.streaming.follower import Follower
 
 # A longer pause than this ends a session.
@@ -24,6 +25,8 @@ _PAUSE = f"INTERVAL {PAUSE_MINUTES} MINUTES"
 class LinkHourlyStream(Follower):
     """Keeps clicks and exact distinct visitors per link and UTC hour. Late hits count in their own hour."""
 
+    covers_one_run = False
+
     def __init__(self, hits: DataFrame, root: str, settings: Settings) -> None:
         clicks = hits.where(F.col("hit_at").isNotNull() & traffic_in_run(settings) & is_link_click(settings))
         narrow = clicks.select(
@@ -34,9 +37,10 @@ class LinkHourlyStream(Follower):
             F.expr("CAST(hit_at AS DATE) AS hit_date"),
             F.expr("received_at > hit_at + INTERVAL 1 HOUR AS late"),
         )
-        super().__init__(narrow, root)
+        super().__init__(narrow, root, settings)
         self.clicks = DayTable(self.spark, f"{root}/clicks", "hit_date", cluster_by=["hour_start"])
-        self.hours = DayTable(self.spark, f"{root}/hours", "hit_date", cluster_by=["hour_start"])
+        self.result = DayTable(self.spark, f"{root}/hours", "hit_date", cluster_by=["hour_start"])
+        self.state = [self.clicks]
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch.distinct())
@@ -51,15 +55,17 @@ class LinkHourlyStream(Follower):
                 F.expr("count_if(late) AS late_hits"),
             )
         )
-        self.hours.merge(Patch(hours, materialize(counts)))
+        self.result.merge(Patch(hours, materialize(counts)))
 
     def read(self) -> DataFrame:
-        return self.hours.read().drop("hit_date")
+        return self.result.read().drop("hit_date")
 
 
 class SessionStream(Follower):
     """Keeps each visitor's sessions, open ones included. A late hit can extend a session or join two."""
 
+    covers_one_run = False
+
     def __init__(self, hits: DataFrame, root: str, settings: Settings) -> None:
         narrow = hits.where("full_visitor_id IS NOT NULL AND hit_at IS NOT NULL").select(
             "hit_id",
@@ -68,32 +74,33 @@ class SessionStream(Follower):
             F.expr("full_visitor_id AS visitor_id"),
             is_section_click(settings).alias("landing"),
         )
-        super().__init__(narrow, root)
+        super().__init__(narrow, root, settings)
         self.seen = DayTable(self.spark, f"{root}/seen_hits", "received_date")
-        self.sessions = DayTable(self.spark, f"{root}/sessions", "open_until")
+        self.result = DayTable(self.spark, f"{root}/sessions", "open_until")
+        self.state = [self.seen]
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         hit_key = ["received_date", "hit_id"]
         new_hits = materialize(self.seen.missing(batch.distinct(), hit_key))
         # Hits are added to counts, which must not happen twice: the sessions record the last batch that
         # they took in, and the hits are marked as seen only afterwards.
-        if self.sessions.properties.get("batch_id") != batch_id:
-            self.sessions.merge(self._extended_sessions(_stretches(new_hits)), batch_id=batch_id)
+        if self.result.properties.get("batch_id") != batch_id:
+            self.result.merge(self._extended_sessions(_stretches(new_hits)), batch_id=batch_id)
         self.seen.append(new_hits.select(*hit_key))
 
     def _extended_sessions(self, stretches: DataFrame) -> Patch:
         """The stored sessions that new stretches of hits can reach, and what they become."""
         reached = _join_stretches(stretches).limit(0)
-        if self.sessions.exists:
+        if self.result.exists:
             days = distinct_days(stretches.selectExpr("CAST(start_at AS DATE) AS day"), "day")
-            recent = self.sessions.read().where(F.col("open_until") >= min(days, default=None))
+            recent = self.result.read().where(F.col("open_until") >= min(days, default=None))
             earliest = stretches.groupBy("visitor_id").agg(F.expr("min(start_at) AS earliest"))
             reached = skew_join(recent, earliest, ["visitor_id"]).where(f"end_at + {_PAUSE} >= earliest")
         joined = _join_stretches(reached.select(*stretches.columns).union(stretches))
         return Patch(reached.select("visitor_id", "start_at", "open_until"), materialize(joined))
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop("open_until")
+        return self.result.read().drop("open_until")
 
 
 def _stretches(hits: DataFrame) -> DataFrame:

@@ -7,43 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from linkledger.plans.run import Run
 from linkledger.settings import Settings
 from linkledger.sources.readers import stream_table
+from linkledger.sources.stored_settings import stored_settings
 from linkledger.streaming.alerts import ReversalStream, UntrackedOrderStream
 from linkledger.streaming.attribution import LastTouchStream, ReportStream, TouchStream, TrackedOrderStream
 from linkledger.streaming.hits import LinkHourlyStream, SessionStream
 
 
 class Streams:
-    """Each public method sets up one job that follows ``data_dir``. Give every job a ``root`` of its own."""
+    """Each public method sets up one job that follows ``data_dir``. Give every job a ``root`` of its own.
+
+    Without ``settings``, a job resumes with those that it was started with, or starts with the defaults.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         data_dir: str,
         root: str,
-        settings: Settings,
+        settings: Settings | None = None,
         files_per_batch: int | None = None,
     ) -> None:
         self._spark = spark
         self._data_dir = data_dir
         self._root = root
-        self._settings = settings
+        self._settings = settings or stored_settings(spark, root) or Settings()
         self._files_per_batch = files_per_batch
-        self._at_rest = Run.open(spark, data_dir, settings)
+        self._at_rest = Run.open(spark, data_dir, self._settings)
 
     def touches(self) -> TouchStream:
         return TouchStream(self._follow("web_sessions"), self._root, self._settings)
 
     def tracked_orders(self) -> TrackedOrderStream:
         tracks = self._follow("purchase_tracks")
-        return TrackedOrderStream(tracks, self._at_rest.transactions, self._root, self._settings)
+        return TrackedOrderStream(tracks, lambda: self._at_rest.transactions, self._root, self._settings)
 
     def last_touch(self) -> LastTouchStream:
         sessions, tracks = self._follow("web_sessions"), self._follow("purchase_tracks")
-        return LastTouchStream(sessions, tracks, self._at_rest.transactions, self._root, self._settings)
+        return LastTouchStream(sessions, tracks, lambda: self._at_rest.transactions, self._root, self._settings)
 
     def report(self) -> ReportStream:
         sessions, tracks = self._follow("web_sessions"), self._follow("purchase_tracks")
-        return ReportStream(sessions, tracks, self._at_rest.transactions, self._root, self._settings)
+        return ReportStream(sessions, tracks, lambda: self._at_rest.transactions, self._root, self._settings)
 
     def link_hourly(self) -> LinkHourlyStream:
         return LinkHourlyStream(self._follow("hit_feed"), self._root, self._settings)
@@ -52,7 +56,8 @@ class Streams:
         return SessionStream(self._follow("hit_feed"), self._root, self._settings)
 
     def reversals(self) -> ReversalStream:
-        return ReversalStream(self._follow("order_changes"), self._at_rest.single_credits, self._root)
+        changes = self._follow("order_changes")
+        return ReversalStream(changes, lambda: self._at_rest.single_credits, self._root, self._settings)
 
     def untracked_orders(self) -> UntrackedOrderStream:
         orders, tracks = self._follow("shop_orders"), self._follow("purchase_tracks")

@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name a folder of sample tables"))
 
 
 @pytest.fixture(scope="session")

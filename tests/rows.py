@@ -91,3 +91,9 @@ def write_tables(data_dir, **tables):
     for table in SCHEMAS:
         add_file(data_dir, table, tables.get(table, []))
     return str(data_dir)
+
+
+def add_partitioned_files(data_dir, table, rows, column):
+    """Add rows to a table whose folder is partitioned by one column."""
+    arrived = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
+    pq.write_to_dataset(arrived, Path(data_dir, f"{table}.parquet"), partition_cols=[column])

@@ -6,8 +6,9 @@ from datetime import date, timedelta
 import pytest
 
 from linkledger import cli
-from linkledger.jobs import landing, late_sessions, order_changes, publish, refresh, validation
+from linkledger.jobs import landing, late_sessions, order_changes, order_history, publish, refresh, validation
 from linkledger.jobs.ledger import Ledger
+from linkledger.operators.crowding import MAX_ROWS_SETTING
 from linkledger.plans.run import Run
 from linkledger.settings import PINNED
 from linkledger.sources.day_table import DayTable
@@ -24,12 +25,12 @@ def sources(spark, tangle_dir):
 
 def test_a_stopped_daily_job_leaves_the_published_report(spark, sources, tangle_dir, tmp_path):
     target = str(tmp_path)
-    cli.main(["report", "--source", tangle_dir, "--target", target, "--run-date", "2018-11-16", "--view", "daily"])
+    cli.main(["report", "--source", tangle_dir, "--target", target, "--run-date", "2018-11-16", "--name", "daily"])
     with stop_before_commit(), pytest.raises(Stopped):
         publish.publish_report(sources, target, PINNED.on(date(2018, 11, 1)))
     table = publish.report_table(spark, target)
     assert_matches_sql(table.read(), "daily_attribution_report", tangle_dir)
-    assert_matches_sql(spark.table("daily"), "daily_attribution_report", tangle_dir)
+    assert_matches_sql(spark.table("daily").select(*table.schema.names), "daily_attribution_report", tangle_dir)
     assert "2018-10-22 to 2018-11-15" in table.properties["description"]
     assert all("/event_date=2018-" in path for path in table.read().inputFiles())
 
@@ -147,3 +148,25 @@ def test_a_refresh_rewrites_only_the_changed_days_and_survives_a_stop(spark, tmp
     assert run() == refreshed
     with pytest.raises(ValueError, match="other settings"):
         Ledger(spark, root, PINNED.on(date(2018, 11, 17)))
+
+
+def test_a_refresh_fed_in_pieces_and_out_of_order_equals_one_fed_everything(sources, tangle_dir, tmp_path):
+    changes, lines = sources.table("order_changes"), sources.table("session_dump")
+    for day, exports in ((18, "line_id >= 30"), (17, "line_id < 30")):
+        some_changes = changes.where(f"day(changed_at) = {day}")
+        rows = refresh.refresh_report(sources, some_changes, lines.where(exports), str(tmp_path), PINNED)
+    assert_matches_sql(rows, "report_late_data_refresh", tangle_dir)
+
+
+def test_late_changes_take_their_place_in_the_order_history(sources, tangle_dir, tmp_path, configure):
+    def deliver(condition):
+        changes = sources.table("order_changes").where(condition)
+        return order_history.extend_order_history(sources.orders, changes, str(tmp_path))
+
+    deliver("day(changed_at) = 18 OR change_id < 20")
+    configure({MAX_ROWS_SETTING: "1"})
+    with stop_before_commit(), pytest.raises(Stopped):
+        deliver("day(changed_at) = 17")
+    expected = expected_rows("order_state_history", tangle_dir)
+    item = ["ord_item.id AS item_id", "ord_item.qty AS quantity", "ord_item.unit_price"]
+    assert_same_rows(rows_of(deliver("day(changed_at) = 17").selectExpr("*", *item).select(*expected[0])), expected)

@@ -1,13 +1,23 @@
 """What the plans must keep doing to stay cheap on large tables."""
 
 import re
+from dataclasses import replace
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from linkledger.audits.traffic import RunWithoutBots
+from linkledger.insights.links import funnel_steps
+from linkledger.jobs.validation import flag_repeats
+from linkledger.models import queries as models
 from linkledger.operators.timeline import preceding
+from linkledger.plans import queries as plans
 from linkledger.plans.run import Run
 from linkledger.settings import PINNED
+from linkledger.sources.partitioned_table import Patch
+from tests.compare import assert_same_rows, rows_of
+from tests.plans import NO_BROADCASTS, largest_share, shuffled_rows
 from tests.rows import NOON, hit, order, session, track, write_tables
 
 
@@ -48,3 +58,48 @@ def test_a_visitor_with_a_hundred_million_pairs_is_attributed_without_listing_th
     run = Run.open(spark, folder, PINNED)
     assert run.matches.pairs.isEmpty()
     assert run.winners.selectExpr("count(*)", "count_if(touch_time = track_time)").first() == (10_000, 10_000)
+
+
+def test_only_sessions_that_can_match_take_their_hits_through_a_join(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    folder = write_tables(tmp_path, web_sessions=[session(str(max(number, 2)), NOON, hit()) for number in range(500)])
+    sessions, key = Run.open(spark, folder, PINNED).sources.sessions, ["full_visitor_id", "visit_start_time"]
+    late = sessions.where("full_visitor_id = '7'")
+    assert shuffled_rows(flag_repeats(sessions, sessions, key), "hits") == 3
+    assert shuffled_rows(Patch(late.select(*key), late, wide=True).apply(sessions), "hits") == 1
+
+
+def test_bots_are_dropped_from_narrow_clicks_and_before_their_devices_are_checked(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    doubled = hit("HOME_L1=1", devices=("mobile", "tablet"))
+    visits = [session("bot", NOON + timedelta(seconds=number), doubled) for number in range(51)]
+    folder = write_tables(tmp_path, web_sessions=[*visits, session("a", NOON, hit("DEAL"))])
+    run = RunWithoutBots.open(spark, folder, PINNED)
+    assert [row.visitor_id for row in run.touches.collect()] == ["a"] and shuffled_rows(run.touches, "hits") == 0
+
+
+def test_the_funnel_prunes_its_scan_and_keeps_the_hits_of_touched_sessions_only(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    touched, view = session("a", NOON, hit("DEAL")), hit(category="PRODUCT")
+    same_id = session("a1", NOON, view, visit_start_time=touched["visit_start_time"] % 10**9)
+    run = Run.open(spark, write_tables(tmp_path, web_sessions=[touched, same_id, session("b", NOON, view)]), PINNED)
+    steps = funnel_steps(run.stored_touches, run.sources.sessions, PINNED)
+    assert steps.count() == 1
+    assert re.search(r"PushedFilters: .*In\(site.*OrEqual\(visit_start_time", plan_of(steps, capsys))
+
+
+@pytest.mark.parametrize("query", [plans.order_transactions, plans.tracked_orders])
+def test_copies_that_make_a_third_of_the_orders_spread_over_the_tasks(spark, tmp_path, configure, crowded, query):
+    configure(NO_BROADCASTS)
+    tracks = [track(number, "a") for number in range(2000)]
+    folder = write_tables(tmp_path, shop_orders=[*map(order, range(2000)), *[order(0)] * 1000], purchase_tracks=tracks)
+    assert query(spark, folder).count() == 3000 and largest_share(query(spark, folder)) < 0.2
+
+
+def test_what_a_long_horizon_allows_does_not_depend_on_crowding(spark, tangle_dir, request):
+    settings = replace(PINNED, windows=(24 * 500,))
+    with pytest.raises(ValueError, match="half-lives"):
+        models.time_decay_attribution(spark, tangle_dir, settings)
+    ordinary = rows_of(models.linear_attribution(spark, tangle_dir, settings))
+    request.getfixturevalue("crowded")
+    assert_same_rows(rows_of(models.linear_attribution(spark, tangle_dir, settings)), ordinary)

@@ -1,13 +1,18 @@
 """Schemas, the JSON export and day tables."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from linkledger.sources.day_table import DayTable, Patch
+from linkledger.sources.bucket_table import BUCKETS_SETTING, BucketTable
+from linkledger.sources.day_table import DayTable
+from linkledger.sources.partitioned_table import Patch
 from linkledger.sources.readers import read_table
+from linkledger.sources.retention import expire_versions
 from linkledger.sources.schemas import SchemaError
 from linkledger.sources.session_dump import parse_session_lines
 from tests.faults import Stopped, stop_before_commit
@@ -42,6 +47,8 @@ def test_export_lines_load_only_if_they_fit_the_schema_exactly(spark):
             *(line(site=1), line(site={}), line(hits="none"), line(hits=""), line(hits={}), line(hits=[1])),
             *(line(hits=[{"hit_time": "5"}]), line(hits=[{"hit_time": ""}]), line(hits=[{"app_info": []}])),
             line(site=1).replace("site", "\\" + "u0073ite"),
+            line(site={"a": 1, "b": 2}).replace('"b"', '"a"'),
+            line(hits=[{"app_info": {"app_name": {"a": 1, "b": 2}}}]).replace('"b"', '"a"'),
             line(hits=[{"custom_dimensions": [{"dim_index": 1, "dim_value": False}]}]),
         ],
         "loaded": [
@@ -95,7 +102,7 @@ def test_a_merge_moves_and_deletes_rows_and_changes_nothing_the_second_time(open
 
 
 def test_a_day_in_too_many_pieces_is_rewritten_in_one(open_table, rows, monkeypatch):
-    monkeypatch.setattr("linkledger.sources.day_table.MAX_PIECES", 2)
+    monkeypatch.setattr("linkledger.sources.partitioned_table.MAX_PIECES", 2)
     for text in "xy":
         open_table().append(rows((MONDAY, 9, text), (None, 9, text)))
     assert (texts(open_table().read()), len(open_table().folders)) == ("abcdxxyy", 3)
@@ -104,7 +111,12 @@ def test_a_day_in_too_many_pieces_is_rewritten_in_one(open_table, rows, monkeypa
 def test_a_stopped_write_leaves_the_table_as_it_was(open_table, rows):
     with stop_before_commit(), pytest.raises(Stopped):
         open_table().overwrite(rows((MONDAY, 9, "x")))
-    assert (texts(open_table().read()), len(open_table().unused_folders())) == ("abcd", 1)
+    table, much_later = open_table(), datetime.now(UTC) + timedelta(days=99)
+    assert (texts(table.read()), expire_versions(table, now=much_later)) == ("abcd", ([], []))
+    table.append(rows((MONDAY, 9, "y")))
+    assert expire_versions(table) == ([], [])
+    removed, (leftover,) = expire_versions(table, now=much_later)
+    assert removed == [] and Path(leftover).exists()
 
 
 def test_of_two_writers_the_second_fails(open_table, rows):
@@ -120,15 +132,50 @@ def test_rows_with_other_columns_are_refused(open_table, rows):
         open_table().append(rows().drop("text"))
 
 
-def test_a_view_shows_the_present_rows_and_the_description(spark, open_table, rows):
-    table = open_table()
-    table.overwrite_days(rows((MONDAY, 9, "x")))
-    table.expose("days")
-    assert (texts(spark.table("days")), spark.catalog.getTable("days").description) == ("cdx", "It's")
-    assert spark.table("days").dtypes == table.read().dtypes
-    table.overwrite(rows((MONDAY, 9, "x")).selectExpr("day", "text AS renamed"))
-    table.expose("days")
+def test_a_name_shows_the_present_rows_after_every_later_commit(spark, open_table, rows):
+    def by_name():
+        return spark.newSession().table("days").select(*open_table().schema.names)
+
+    open_table().keep_name("days")
+    assert (texts(spark.table("days")), spark.catalog.getTable("days").description) == ("abcd", "It's")
+    assert [column.name for column in spark.catalog.listColumns("days") if column.isPartition] == ["day"]
+    open_table().overwrite_days(rows((MONDAY, 9, "x")), description="New")
+    assert (texts(spark.table("days")), spark.catalog.getTable("days").description) == ("cdx", "New")
+    assert sorted(by_name().collect(), key=repr) == sorted(open_table().read().collect(), key=repr)
+    open_table().overwrite(rows((MONDAY, 9, "x")).selectExpr("day", "text AS renamed"))
     assert spark.table("days").first().renamed == "x"
-    table.overwrite(rows())
-    table.expose("days")
-    assert (spark.table("days").count(), spark.table("days").dtypes) == (0, table.read().dtypes)
+    open_table().overwrite(rows())
+    assert (by_name().count(), by_name().dtypes) == (0, open_table().read().dtypes)
+
+
+def test_the_name_of_another_table_is_not_taken_over(spark, open_table):
+    spark.sql("CREATE VIEW someone_elses AS SELECT 1 AS one")
+    with pytest.raises(ValueError, match="another table"):
+        open_table().keep_name("someone_elses")
+
+
+def test_a_plain_read_of_the_location_never_returns_replaced_rows(spark, open_table, rows):
+    open_table().overwrite(rows((MONDAY, 9, "x")))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(open_table().path)
+
+
+def test_expiry_spares_live_rows_recent_versions_running_writes_and_other_runs_folders(open_table, rows):
+    table, start, day = open_table(), datetime.now(UTC), timedelta(days=1)
+    table.overwrite(rows((MONDAY, 1, "e"), (TUESDAY, 2, "f")), at=start + day)
+    running = table.stage_merge(Patch(rows().select("key"), rows((None, 3, "g"))))
+    table.overwrite_days(rows((MONDAY, 1, "h")), at=start + 5 * day)
+    removed, (first_write,) = expire_versions(table, 2 * day, start + 7 * day)
+    assert removed == []
+    (monday,), _ = expire_versions(table, 2 * day, start + 8 * day)
+    assert monday.endswith(f"day={MONDAY}") and not Path(monday).exists() and Path(first_write).exists()
+    assert expire_versions(table, 2 * day, start + 999 * day) == ([], [first_write])
+    table.commit(running)
+    assert texts(open_table().read()) == "fgh"
+
+
+def test_a_bucket_table_reads_only_the_buckets_of_its_keys_and_keeps_their_number(spark, tmp_path, configure):
+    BucketTable(spark, str(tmp_path), ["id"]).overwrite(spark.range(100))
+    configure({BUCKETS_SETTING: "3"})
+    found = BucketTable(spark, str(tmp_path), ["id"]).matching(spark.range(7, 8))
+    assert (found.collect(), len(found.inputFiles())) == ([(7,)], 1)

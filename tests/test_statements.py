@@ -11,7 +11,13 @@ from tests.compare import assert_matches_sql, expected_rows
 QUERIES = {name: query for name, query in named_queries().items() if has_sql(name)}
 
 # The streams are compared with their statements in their own tests, over several batches.
-BATCH_QUERIES = [name for name in QUERIES if not name.startswith("stream_")]
+# The tangle has no cart additions, so abandoned carts are compared on the sample tables.
+BATCH_QUERIES = [name for name in QUERIES if not name.startswith("stream_") and name != "abandoned_carts"]
+
+ON_SAMPLE_TABLES = [
+    *("flatten_hits", "label_targets", "tracked_orders", "daily_attribution_report"),
+    *("abandoned_carts", "bought_together_rules", "recover_untracked_orders"),
+]
 
 WITH_CROWDED_PLAN = [
     *("order_touch_matches", "last_touch", "cross_device_last_touch", "assisted_orders"),
@@ -36,7 +42,7 @@ def test_the_tangle_has_orders_with_both_an_ordinary_and_a_crowded_visitor(spark
     assert matches.pairs.select("order_id").intersect(matches.crowded_orders().select("order_id")).count()
 
 
-@pytest.mark.parametrize("name", ["flatten_hits", "label_targets", "tracked_orders", "daily_attribution_report"])
+@pytest.mark.parametrize("name", ON_SAMPLE_TABLES)
 def test_on_sample_tables(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")
     assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)

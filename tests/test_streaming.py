@@ -1,15 +1,18 @@
 """The streams, fed in several batches and stopped in the middle of one."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkledger import cli
 from linkledger.settings import PINNED
+from linkledger.sources.partitioned_table import PartitionedTable
 from linkledger.streaming.wiring import Streams
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, expected_rows
 from tests.faults import stop_after_commit
-from tests.rows import add_file, write_tables
+from tests.rows import NOON, add_file, add_partitioned_files, hit, order, session, track, write_tables
 
 # Each stream's statement, and the tables that it follows.
 STREAMS = {
@@ -23,25 +26,85 @@ STREAMS = {
     "untracked_orders": ("stream_untracked_orders", ["shop_orders", "purchase_tracks"]),
 }
 
+PARTITION_COLUMNS = {
+    "web_sessions": "session_date",
+    "purchase_tracks": "track_date",
+    "shop_orders": "ord_created_dt",
+    "order_changes": "ord_created_dt",
+    "hit_feed": "business_unit",
+}
+
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_that_is_stopped_and_restarted_ends_with_the_batch_result(spark, tangle, tmp_path, name):
+def test_a_stream_that_is_stopped_and_restarted_ends_with_the_batch_result(spark, tangle, tangle_dir, tmp_path, name):
     statement, followed = STREAMS[name]
-    data_dir = write_tables(tmp_path / "in", **tangle | {table: tangle[table][::3] for table in followed})
+    data_dir = str(tmp_path / "in")
+    for table in tangle.keys() - followed:
+        add_file(data_dir, table, tangle[table])
 
     def restart():
         return getattr(Streams(spark, data_dir, str(tmp_path / "out"), PINNED), name)().catch_up()
 
     def deliver(third):
         for table in followed:
-            add_file(data_dir, table, tangle[table][third::3])
+            add_partitioned_files(data_dir, table, tangle[table][third::3], PARTITION_COLUMNS[table])
 
+    deliver(0)
     restart()
     deliver(1)
     with stop_after_commit(), pytest.raises(StreamingQueryException, match="stopped on purpose"):
         restart()
     deliver(2)
-    assert_matches_sql(restart(), statement, data_dir)
+    assert_matches_sql(restart(), statement, tangle_dir)
+
+
+def test_a_stream_resumes_with_its_stored_settings_and_refuses_others(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", web_sessions=[session("a", NOON, hit("DEAL"))])
+    command = ["stream", "touches", "--source", data_dir, "--target", str(tmp_path / "out")]
+    cli.main([*command, "--run-date", "2018-11-16", "--name", "live_touches"])
+    add_file(data_dir, "web_sessions", [session("b", NOON, hit("DEAL"))])
+    with pytest.raises(ValueError, match="run_date 2018-11-16, not 2018-11-17"):
+        cli.main([*command, "--run-date", "2018-11-17"])
+    cli.main(command)
+    assert spark.table("live_touches").count() == 2
+    for run_date in (PINNED.run_date, date(2018, 11, 17)):
+        Streams(spark, data_dir, str(tmp_path / "all_days"), PINNED.on(run_date)).sessions()
+
+
+def test_a_batch_of_one_session_reads_and_replaces_a_small_part_of_the_state(spark, tmp_path, monkeypatch):
+    times = {number: NOON - timedelta(days=number % 18) for number in range(200)}
+    data_dir = write_tables(
+        tmp_path / "in",
+        shop_orders=map(order, times),
+        purchase_tracks=[track(number, str(number), time) for number, time in times.items()],
+        web_sessions=[session(str(key), time - timedelta(hours=1), hit("OLD_L1=1")) for key, time in times.items()],
+    )
+    stream, read = Streams(spark, data_dir, str(tmp_path / "out"), PINNED).report(), set()
+
+    def stored():
+        return {folder for table in (stream.lines.table, *stream.ledger.tables) for folder in table.folders}
+
+    def watched(table, folders, read_folders=PartitionedTable.read_folders):
+        read.update(folders)
+        return read_folders(table, folders)
+
+    stream.catch_up()
+    before = stored()
+    add_file(data_dir, "web_sessions", [session("0", NOON, hit("NEW_L1=1"))])
+    monkeypatch.setattr(PartitionedTable, "read_folders", watched)
+    stream.start(grace=timedelta(0)).awaitTermination()
+    assert (len(before), len(read), len(before - stored())) == (118, 6, 2)
+    assert len(list(Path(stream.root).glob("*/_data/*/*=*"))) == len(stored())
+    values = stream.read().groupBy("event_label").sum("tgmv_24").collect()
+    assert dict(values) == {"OLD_L1=1": 1990, "NEW_L1=1": 10}
+
+
+def test_reversals_remember_credited_orders_only(spark, tangle, tangle_dir, tmp_path):
+    stream = Streams(spark, tangle_dir, str(tmp_path), PINNED).reversals()
+    stream.catch_up()
+    changed = {change["ord_order_id"] for change in tangle["order_changes"]}
+    credited = {row["order_id"] for row in expected_rows("single_credit_orders", tangle_dir)}
+    assert sorted(row.order_id for row in stream.verdicts.read().collect()) == sorted(changed & credited)
 
 
 def test_a_late_hit_joins_two_sessions_across_midnight(spark, tmp_path):
