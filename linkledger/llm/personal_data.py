@@ -1,4 +1,4 @@
-"""Detecting personal data: email and IPv4 addresses, bank, card, social security and phone numbers, and names."""
+"""Detecting names, credentials, email and IPv4 addresses, and bank, card, social security and phone numbers."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from linkledger.llm.batches import in_batches
 from linkledger.llm.personal_names import FAMILY, FAMILY_ENDINGS, GENDER_OF, TITLES
 
-EMAIL, IBAN, CARD, SSN, IPV4, PHONE = "email", "iban", "card", "ssn", "ipv4", "phone"
+EMAIL, CREDENTIAL, IBAN, CARD, SSN, IPV4, PHONE = "email", "credential", "iban", "card", "ssn", "ipv4", "phone"
 
 _MENTIONS = pa.list_(
     pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("value", pa.string())])
@@ -47,10 +47,17 @@ def _number(pattern: str) -> regex.Pattern:
 # A phone number starts after its country code, which identifies nobody and so stays.
 _COUNTRY_CODE = r"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?"
 
+_CREDENTIAL_NAME = "(?i:password|passwd|secret|token|api_?key)"
+
 # In order of precedence: the kind, its pattern, and a test of its value. Any 16 digits pass for a card, since
 # a mistyped number gives away nearly as much as a valid one.
 _FORMATS: tuple[tuple[str, regex.Pattern, Callable[[str], bool]], ...] = (
     (EMAIL, regex.compile(r"(?<![\w%+-])\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}"), bool),
+    (
+        CREDENTIAL,
+        regex.compile(rf"""{_CREDENTIAL_NAME}["']? *+[:=] *+["']?\K[A-Za-z0-9+/_-]{{8,}}|AKIA\K[A-Z0-9]{{12,}}"""),
+        lambda value: not (value.isalpha() and value[1:].islower()) and any(map(str.isalnum, value)),
+    ),
     (
         IBAN,
         _number(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2}|[A-Z0-9]{1,3})?"),
@@ -70,7 +77,9 @@ _FORMATS: tuple[tuple[str, regex.Pattern, Callable[[str], bool]], ...] = (
 _CAPITALISED = regex.compile(r"(?<!\w)\p{Lu}(?:['’](?=\p{Lu}))?[\p{L}\p{M}]{1,40}(?:-\p{Lu}\p{L}{1,40})?(?!\w)")
 _AFTER_TITLE = regex.compile(rf"(?<=(?<!\w)({'|'.join(TITLES)})\.? )")
 _STEM = re.compile(rf"(?i)(.{{3,}}?)(?:{'|'.join(FAMILY_ENDINGS)})|.+")
-_ANY_CLUE = "|".join([r"[\p{Nd}@]", *TITLES, *(form(name) for name in GENDER_OF for form in (str.title, str.upper))])
+_ANY_CLUE = "|".join(
+    [r"[\p{Nd}@]", "AKIA", _CREDENTIAL_NAME, *TITLES, *map(str.title, GENDER_OF), *map(str.upper, GENDER_OF)]
+)
 
 
 def mentions(text: Column) -> Column:
@@ -95,8 +104,8 @@ def find_mentions(text: str) -> list[Mention]:
 def _formatted(text: str) -> Iterator[Mention]:
     for kind, pattern, is_valid in _FORMATS:
         for match in pattern.finditer(text):
-            value = match[0].lower()
-            if kind not in (EMAIL, IPV4):
+            value = match[0] if kind == CREDENTIAL else match[0].lower()
+            if kind in (IBAN, PHONE, CARD, SSN):
                 value = "".join(str(int(sign)) if sign.isdecimal() else sign for sign in value if sign.isalnum())
             if value and is_valid(value):
                 yield Mention(*match.span(), kind, value)

@@ -6,9 +6,9 @@ import hmac
 import unicodedata
 from collections.abc import Callable, Sequence
 from itertools import count
-from string import ascii_lowercase, digits
+from string import ascii_lowercase, ascii_uppercase, digits
 
-from linkledger.llm.personal_data import CARD, EMAIL, IBAN, IPV4, iban_remainder, luhn_sum
+from linkledger.llm.personal_data import CARD, CREDENTIAL, EMAIL, IBAN, IPV4, iban_remainder, luhn_sum
 from linkledger.llm.personal_names import GIVEN_NAMES, NAME_KINDS, SCRIPTS, script_of
 
 # After this many collisions the format gives way by one character or syllable, so that even a format whose
@@ -17,6 +17,9 @@ ATTEMPTS_PER_WIDTH = 6
 
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
 
+# A credential's characters stay within the first of these that has them, so that hexadecimal stays hexadecimal.
+_CHARACTER_CLASSES = (digits, "abcdef", "ABCDEF", ascii_lowercase, ascii_uppercase)
+
 Chooser = Callable[[Sequence], object]
 
 
@@ -37,6 +40,9 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind == EMAIL:
         rest, _, top_level = value.rpartition(".")
         return f"{_lookalike(choose, rest[0] * extra + rest)}.{top_level}"
+    if kind == CREDENTIAL:
+        classes = (next((each for each in _CHARACTER_CLASSES if old in each), old) for old in value + "0" * extra)
+        return "".join(map(choose, classes))
     if kind == IPV4:
         return _address(choose, value, extra)
     symbols = "".join(choose(digits if symbol in digits else ascii_lowercase) for symbol in value + "0" * extra)
@@ -52,7 +58,7 @@ def render(kind: str, written: str, surrogate: str) -> str:
     """The surrogate with the case, the separators and the digits' script of the mention ``written``."""
     if kind in NAME_KINDS:
         return surrogate.upper() if written.isupper() else surrogate.title()
-    if kind == IPV4:
+    if kind in (CREDENTIAL, IPV4):
         return surrogate
     if kind == EMAIL:
         aligned = written.rjust(len(surrogate), written[0])
