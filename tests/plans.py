@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
-def shuffled_rows(frame, column):
-    """Run the plan, which must not be adaptive, and count the rows that carried ``column`` through a shuffle."""
+def shuffled(frame, column, metric="shuffleRecordsWritten"):
+    """Run the plan, which must not be adaptive, and add up a metric of the shuffles that carried ``column``."""
     frame.collect()
     nodes, total = [frame._jdf.queryExecution().executedPlan()], 0
     while nodes:
         node = nodes.pop()
         nodes += [node.children().apply(place) for place in range(node.children().size())]
         if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
-            total += node.metrics().apply("shuffleRecordsWritten").value()
+            total += node.metrics().apply(metric).value()
     return total
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkledger.audits.traffic import RunWithoutBots
 from linkledger.insights.links import funnel_steps
 from linkledger.jobs.validation import flag_repeats
+from linkledger.journeys.paths import visitor_journeys
 from linkledger.models import queries as models
 from linkledger.operators.timeline import preceding
 from linkledger.plans import queries as plans
@@ -17,7 +18,7 @@ from linkledger.plans.run import Run
 from linkledger.settings import PINNED
 from linkledger.sources.partitioned_table import Patch
 from tests.compare import assert_same_rows, rows_of
-from tests.plans import NO_BROADCASTS, largest_share, shuffled_rows
+from tests.plans import NO_BROADCASTS, largest_share, shuffled
 from tests.rows import NOON, hit, order, session, track, write_tables
 
 
@@ -65,8 +66,8 @@ def test_only_sessions_that_can_match_take_their_hits_through_a_join(spark, tmp_
     folder = write_tables(tmp_path, web_sessions=[session(str(max(number, 2)), NOON, hit()) for number in range(500)])
     sessions, key = Run.open(spark, folder, PINNED).sources.sessions, ["full_visitor_id", "visit_start_time"]
     late = sessions.where("full_visitor_id = '7'")
-    assert shuffled_rows(flag_repeats(sessions, sessions, key), "hits") == 3
-    assert shuffled_rows(Patch(late.select(*key), late, wide=True).apply(sessions), "hits") == 1
+    assert shuffled(flag_repeats(sessions, sessions, key), "hits") == 3
+    assert shuffled(Patch(late.select(*key), late, wide=True).apply(sessions), "hits") == 1
 
 
 def test_bots_are_dropped_from_narrow_clicks_and_before_their_devices_are_checked(spark, tmp_path, configure):
@@ -75,7 +76,7 @@ def test_bots_are_dropped_from_narrow_clicks_and_before_their_devices_are_checke
     visits = [session("bot", NOON + timedelta(seconds=number), doubled) for number in range(51)]
     folder = write_tables(tmp_path, web_sessions=[*visits, session("a", NOON, hit("DEAL"))])
     run = RunWithoutBots.open(spark, folder, PINNED)
-    assert [row.visitor_id for row in run.touches.collect()] == ["a"] and shuffled_rows(run.touches, "hits") == 0
+    assert [row.visitor_id for row in run.touches.collect()] == ["a"] and shuffled(run.touches, "hits") == 0
 
 
 def test_the_funnel_prunes_its_scan_and_keeps_the_hits_of_touched_sessions_only(spark, tmp_path, configure, capsys):
@@ -96,6 +97,18 @@ def test_copies_that_make_a_third_of_the_orders_spread_over_the_tasks(spark, tmp
     assert query(spark, folder).count() == 3000 and largest_share(query(spark, folder)) < 0.2
 
 
+def test_a_crawlers_runs_are_merged_before_its_journey_is_gathered(spark, configure, monkeypatch):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr("linkledger.journeys.paths.materialize", lambda rows: rows)
+    touches = spark.range(60_000).selectExpr(
+        *("'crawler' AS visitor_id", "'MLA' AS site", "'DEAL' AS kind", "string(id DIV 20000) AS event_label"),
+        "timestampadd(MILLISECOND, id, TIMESTAMP_NTZ '2018-11-10') AS touch_time",
+    )
+    journeys = visitor_journeys(touches.withColumnRenamed("touch_time", "track_time").limit(0), touches)
+    assert journeys.select("path", "touches").collect() == [(["0", "1", "2"], 60_000)]
+    assert 0 < shuffled(journeys, "buf", "dataSize") < 10_000
+
+
 def test_what_a_long_horizon_allows_does_not_depend_on_crowding(spark, tangle_dir, request):
     settings = replace(PINNED, windows=(24 * 500,))
     with pytest.raises(ValueError, match="half-lives"):
