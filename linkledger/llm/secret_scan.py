@@ -23,7 +23,7 @@ from linkledger.llm.randomness import battery, combined_p_value, infer_encoding
 
 
 class Shape(NamedTuple):
-    """A known form of secret. ``group`` is the secret itself, and must end where the match does."""
+    """A known form of secret: 16 or more token characters, or a ``group`` that ends an assignment."""
 
     pattern: str
     group: int
@@ -32,7 +32,7 @@ class Shape(NamedTuple):
 
 SHAPES = {
     "assign": Shape(r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    "access": Shape("AKIA[A-Z0-9]+", 0, 16),
+    "access": Shape("AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": Shape("[0-9a-f]{32,}", 0, 32),
 }
 RANDOM = "random"
@@ -48,6 +48,9 @@ _CANDIDATES = tuple(
     for run, needs in (("[A-Za-z0-9_-]", ""), ("[A-Za-z0-9+/]", "(?=[A-Za-z0-9]*+[+/])"))
 )
 
+# Every token and every shape but an assignment lies in such a run, so the other patterns need not read the rest.
+_LONG_RUN = r"(?<![\w+/-])[\w+/-]{16,}"
+
 # P-values are rounded up to one of these levels, so a family's histogram has a bounded size.
 _LEVELS_PER_HALVING = 16
 _LEVELS = 1024
@@ -86,13 +89,14 @@ def dismissal_levels(docs: DataFrame, false_discovery_rate: float) -> dict[str,
     Each distinct token is one hypothesis, so copies of a document do not move a threshold. There are at most
     32 families per encoding.
     """
-    tokens = F.concat(*(F.regexp_extract_all(text_of(), F.lit(pattern), 0) for pattern in _CANDIDATES))
+    tokens = let(_long_runs(text_of()), lambda runs: F.concat(*(_found(runs, each) for each in _CANDIDATES)))
     distinct = docs.select(F.explode(tokens).alias("token")).distinct()
     tested = with_fields(distinct, _test(F.col("token"))).where("family IS NOT NULL")
     family = Window.partitionBy("family")
     share = F.sum("count").over(family.orderBy(F.desc("level"))) / F.sum("count").over(family)
     histogram = tested.groupBy("family", _level(F.col("p_value")).alias("level")).count().withColumn("share", share)
-    discoveries = histogram.where(F.pow(0.5, F.col("level") / _LEVELS_PER_HALVING) <= false_discovery_rate * F.col("share"))
+    p_value = F.pow(0.5, F.col("level") / _LEVELS_PER_HALVING)
+    discoveries = histogram.where(p_value <= false_discovery_rate * F.col("share"))
     return dict(discoveries.groupBy("family").agg(F.min("level")).collect())
 
 
@@ -115,17 +119,25 @@ def _test(token: Column) -> Column:
     return let(infer_encoding(token), test)
 
 
-def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """For each match, the ``token`` in the group and the ``end`` of the match."""
+def _found(text: Column, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)
+
+
+def _long_runs(text: Column) -> Column:
+    return F.array_join(_found(text, _LONG_RUN), " ")
+
+
+def _matches(text: Column, excerpt: Column, pattern: str, group: int = 0) -> Column:
+    """For each match, the ``token`` in the group and its ``end``. All matches must also be in ``excerpt``."""
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         ends = running_totals(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
-        tokens = F.regexp_extract_all(text, F.lit(pattern), group) if group else found
+        tokens = _found(text, pattern, group) if group else found
         located = F.zip_with(tokens, ends, lambda token, end: record(token=token, end=end))
         return F.when(F.size(found) > 0, located).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    return let(_found(excerpt, pattern), locate)
 
 
 def _secrets(text: Column, thresholds: Mapping[str, int]) -> Column:
@@ -136,9 +148,11 @@ def _secrets(text: Column, thresholds: Mapping[str, int]) -> Column:
     def find(kind: str, match: Column, test: Column) -> Column:
         return record(start=match.end - F.length(match.token), kind=F.lit(kinds.index(kind)), end=match.end, test=test)
 
-    def of_shape(kind: str, shape: Shape) -> Column:
-        matches = F.filter(_matches(text, shape.pattern, shape.group), lambda m: F.length(m.token) >= shape.min_length)
-        return F.transform(matches, lambda match: find(kind, match, untested))
+    def of_shape(kind: str, shape: Shape, runs: Column) -> Column:
+        excerpt = F.when(text.contains("=") | text.contains(":"), text).otherwise("") if shape.group else runs
+        matches = _matches(text, excerpt, shape.pattern, shape.group)
+        long_enough = F.filter(matches, lambda match: F.length(match.token) >= shape.min_length)
+        return F.transform(long_enough, lambda match: find(kind, match, untested))
 
     def looks_random(found: Column) -> Column:
         structured = _level(found.test.p_value) >= F.try_element_at(levels, found.test.family)
@@ -156,10 +170,12 @@ def _secrets(text: Column, thresholds: Mapping[str, int]) -> Column:
         kind, test = F.lit(kinds)[found.kind], found.test
         return record(kind=kind, start=found.start, end=found.end, encoding=test.encoding, p_value=test.p_value)
 
-    candidates = F.concat(*(_matches(text, pattern) for pattern in _CANDIDATES))
-    random = F.filter(F.transform(candidates, lambda match: find(RANDOM, match, _test(match.token))), looks_random)
-    ordered = F.sort_array(F.concat(*(of_shape(kind, shape) for kind, shape in SHAPES.items()), random))
-    return F.transform(let(ordered, without_echoes), present)
+    def in_order(runs: Column) -> Column:
+        candidates = F.concat(*(_matches(text, runs, pattern) for pattern in _CANDIDATES))
+        random = F.filter(F.transform(candidates, lambda match: find(RANDOM, match, _test(match.token))), looks_random)
+        return F.sort_array(F.concat(*(of_shape(kind, shape, runs) for kind, shape in SHAPES.items()), random))
+
+    return F.transform(let(let(_long_runs(text), in_order), without_echoes), present)
 
 
 def _cover(text: Column, spans: Column, mask: str) -> Column:
