@@ -88,7 +88,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     url = text_of("url")
     addresses = materialize(pages.select(address_of(url).alias("address")).distinct())
     own_tokens = F.array_append(_tokens(F.col("address"), "[A-Za-z0-9]+"), _EVERY_URL)
-    tokens = addresses.select("address", F.explode(own_tokens).alias("token"))
+    # Exploding a plain column stays inside generated code, where the address is not copied for every token.
+    tokens = addresses.withColumn("token", own_tokens).withColumn("token", F.explode_outer("token"))
     index = materialize(index_rules(rules, tokens))
     candidates = salted_join(split_by_keys(tokens, index.select("token"))[0], index, ["token"])
     decisions = (
