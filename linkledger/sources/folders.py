@@ -27,6 +27,11 @@ class Folder:
         found = self.filesystem.globStatus(self._child(pattern)) or []
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def last(self, pattern: str) -> str | None:
+        """The name that sorts last among those in this folder that match a glob."""
+        found = self.filesystem.globStatus(self._child(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def has(self, name: str) -> bool:
         return self.filesystem.exists(self._child(name))
 

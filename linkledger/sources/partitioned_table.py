@@ -71,8 +71,11 @@ class Staged:
 def commits(spark: SparkSession, path: str) -> Iterator[dict[str, Any]]:
     """The states of the table at ``path``, from the newest back."""
     log = Folder(spark, f"{str(path).rstrip('/')}/_commits")
-    for name in reversed(log.find("*.json")):
-        yield json.loads(log.read_text(name))
+    name = log.last("*.json")
+    while name and log.has(name):
+        state = json.loads(log.read_text(name))
+        yield state
+        name = _commit_file(state["version"] - 1)
 
 
 def write_of(folder: str) -> str:
@@ -218,7 +221,7 @@ class PartitionedTable:
                 state["committed_at"] = (at or datetime.now(UTC)).astimezone(UTC).isoformat()
                 state["running_writes"] = sorted(self._uncommitted)
                 log = Folder(self.spark, f"{self.path}/_commits")
-                log.create_text(f"{state['version']:010}.json", json.dumps(state))
+                log.create_text(_commit_file(state["version"]), json.dumps(state))
                 self._state, self._listed = state, {}
                 logger.info("%s: version %d, %d partitions written", self.path, self.version, len(staged.written))
             self.refresh_name()
@@ -267,6 +270,10 @@ class PartitionedTable:
         return written
 
 
+def _commit_file(version: int) -> str:
+    return f"{version:010}.json"
+
+
 def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that do not occur equally often on both sides."""
     signed = old.selectExpr("*", "-1 AS _sign").unionByName(new.selectExpr("*", "1 AS _sign"))

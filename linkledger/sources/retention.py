@@ -34,6 +34,7 @@ def expire_versions(table: PartitionedTable, grace: timedelta = GRACE, now: date
     for folder in expired:
         if write_of(folder) in table.own_writes:
             table.data.remove(folder)
+            table.own_writes.discard(folder)
             result.removed.append(f"{table.data.path}/{folder}")
         else:
             result.left_by_earlier_runs.append(f"{table.data.path}/{folder}")

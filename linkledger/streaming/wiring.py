@@ -32,22 +32,21 @@ class Streams:
         self._root = root
         self._settings = settings or stored_settings(spark, root) or Settings()
         self._files_per_batch = files_per_batch
-        self._at_rest = Run.open(spark, data_dir, self._settings)
 
     def touches(self) -> TouchStream:
         return TouchStream(self._follow("web_sessions"), self._root, self._settings)
 
     def tracked_orders(self) -> TrackedOrderStream:
         tracks = self._follow("purchase_tracks")
-        return TrackedOrderStream(tracks, lambda: self._at_rest.transactions, self._root, self._settings)
+        return TrackedOrderStream(tracks, lambda: self._at_rest().transactions, self._root, self._settings)
 
     def last_touch(self) -> LastTouchStream:
         sessions, tracks = self._follow("web_sessions"), self._follow("purchase_tracks")
-        return LastTouchStream(sessions, tracks, lambda: self._at_rest.transactions, self._root, self._settings)
+        return LastTouchStream(sessions, tracks, lambda: self._at_rest().transactions, self._root, self._settings)
 
     def report(self) -> ReportStream:
         sessions, tracks = self._follow("web_sessions"), self._follow("purchase_tracks")
-        return ReportStream(sessions, tracks, lambda: self._at_rest.transactions, self._root, self._settings)
+        return ReportStream(sessions, tracks, lambda: self._at_rest().transactions, self._root, self._settings)
 
     def link_hourly(self) -> LinkHourlyStream:
         return LinkHourlyStream(self._follow("hit_feed"), self._root, self._settings)
@@ -57,11 +56,14 @@ class Streams:
 
     def reversals(self) -> ReversalStream:
         changes = self._follow("order_changes")
-        return ReversalStream(changes, lambda: self._at_rest.single_credits, self._root, self._settings)
+        return ReversalStream(changes, lambda: self._at_rest().single_credits, self._root, self._settings)
 
     def untracked_orders(self) -> UntrackedOrderStream:
         orders, tracks = self._follow("shop_orders"), self._follow("purchase_tracks")
-        return UntrackedOrderStream(orders, tracks, self._at_rest.sources.packs, self._root, self._settings)
+        return UntrackedOrderStream(orders, tracks, self._at_rest().sources.packs, self._root, self._settings)
+
+    def _at_rest(self) -> Run:
+        return Run.open(self._spark, self._data_dir, self._settings)
 
     def _follow(self, table: str) -> DataFrame:
         return stream_table(self._spark, self._data_dir, table, self._files_per_batch)

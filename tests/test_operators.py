@@ -80,14 +80,16 @@ def test_keys_are_crowded_by_their_rows_or_by_their_pairs(spark, configure, monk
     assert counts[1] == [{"pairs": 250}, {"rows": 501, "pairs": 250}]
 
 
-@pytest.mark.parametrize("partitions", [1, 16])
-def test_components_of_a_long_chain_a_hub_and_odd_edges(spark, partitions):
+@pytest.mark.parametrize("batch_size", ["1", "10000"])
+def test_components_of_a_long_chain_a_hub_and_odd_edges(spark, configure, batch_size):
+    # With the smallest batches a task rewires only a few edges at a time, so the graph takes several passes.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
     ids = random.Random(4).sample(range(2**62, 2**62 + 1000), 500)
     chain, star, pair, alone = ids[:300], ids[300:497], ids[497:499], ids[499]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1], (alone, alone)]
     components = {}
-    scattered = spark.createDataFrame(edges, "a LONG, b LONG").repartition(partitions)
-    for node, component in connected_components(scattered).collect():
+    shuffled = spark.createDataFrame(random.Random(4).sample(edges, len(edges)), "a LONG, b LONG")
+    for node, component in connected_components(shuffled).collect():
         components.setdefault(component, []).append(node)
     assert sorted(map(sorted, components.values())) == sorted(map(sorted, [chain, star, pair]))
 
