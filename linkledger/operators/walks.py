@@ -31,10 +31,13 @@ def walk_outcomes(steps: DataFrame, block_states: int = BLOCK_STATES) -> DataFra
     Args:
         steps: the ``chance`` of each step of a ``chain`` from ``state`` to ``next_state``, where null is
             the goal. What a state's chances lack to 1 ends the walk. Every walk must end. Read repeatedly.
-        block_states: the side of a dense tile. A level must take out a quarter as many states to pay off.
+        block_states: the side of a dense tile. A level pays off if it takes a quarter as many states out of a chain.
     """
     steps, levels = materialize(_with_questions(steps)), []
-    while (rare := materialize(_rare_states(steps, len(levels)))).count() * 4 >= block_states:
+    while True:
+        rare = materialize(_rare_states(steps, len(levels)))
+        if rare.groupBy("chain").count().where(F.col("count") * 4 >= block_states).isEmpty():
+            break
         levels.append(materialize(_detours(steps, rare)))
         for end in ("state", "next_state"):
             steps = skew_join(steps, rare.toDF("chain", end), ["chain", end], "left_anti")
