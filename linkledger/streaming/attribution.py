@@ -74,11 +74,13 @@ class LastTouchStream(Follower):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived, _ = concurrently(self.spark, lambda: materialize(batch), self.lines.fill)
         tracks, clicks = side(arrived, "track"), side(arrived, "click")
-        tracked, touches = concurrently(
-            self.spark,
-            lambda: materialize(tracked_lines(self.lines.near(tracks), clean_tracks(tracks, self.settings))),
-            lambda: materialize(with_target(clicks.distinct())),
-        )
+
+        def order_side() -> DataFrame:
+            if self.ledger.exists and tracks.isEmpty():
+                return self.ledger.tracked.read([])
+            return materialize(tracked_lines(self.lines.near(tracks), clean_tracks(tracks, self.settings)))
+
+        tracked, touches = concurrently(self.spark, order_side, lambda: materialize(with_target(clicks.distinct())))
         if self.ledger.exists:
             new_touches = Patch(touches.select(*TOUCH_KEY), touches)
             self.ledger.correct(_latest_tracking(self.ledger.tracked, tracked), new_touches)
