@@ -3,9 +3,10 @@
 Every token is hidden in turn and predicted from its neighbours on both sides by a ``WindowNetwork``. The sum of
 these conditional log-probabilities says how much a document reads like the corpus that the network was trained on.
 
-Training covers all documents. Spark counts the vocabulary. Then, in each round, every task trains a copy of the
-network on its own documents, and a grouped aggregation averages the copies. What reaches the submitting process is
-the vocabulary and one set of weights, whose sizes the parameters fix. Texts are never shuffled.
+Training covers all documents, and never shuffles them. Spark counts every token. The network tells the most frequent
+ones apart and predicts the others as one class, within which ``RareTokens`` goes by their counts. In each round, every
+task trains a copy of the network on its own documents, and a grouped aggregation averages the copies. What reaches the
+submitting process is the network's vocabulary and one set of weights, whose sizes the parameters fix.
 """
 
 from __future__ import annotations
@@ -21,9 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.functions.naming import spare_name
 from linkledger.llm.batches import SLICE_SIZE, cut_bytes, flat_bytes, in_batches, owners, slices
-from linkledger.llm.columns import text_of, with_fields
+from linkledger.llm.columns import record, text_of, with_fields
+from linkledger.llm.rare_tokens import TALLY, RareTokens, tally
 from linkledger.llm.window_network import WindowNetwork
+from linkledger.operators.joins import salted_join
+from linkledger.operators.scratch import materialize
 
 # A longer token is always spelled out, which bounds the size of the vocabulary in bytes.
 MAX_TOKEN_BYTES = 64
@@ -32,7 +37,7 @@ _UNKNOWN = 0
 _WEIGHT_BLOCKS = 256
 _TOKENS_AT_ONCE = 1024
 _BLOCKS = "block INT, examples BIGINT, weights BINARY"
-_SCORE = pa.struct([("n_tokens", pa.int64()), ("n_unknown", pa.int64()), ("pseudo_log_likelihood", pa.float64())])
+_SCORE = pa.struct([("n_tokens", pa.int64()), ("n_unknown", pa.int64()), ("spelled", pa.float64()), ("tally", TALLY)])
 
 # The role of each byte of UTF-8. The lead bytes of general punctuation, symbols, East Asian scripts and emoji
 # begin characters that are tokens by themselves, as ASCII punctuation is.
@@ -49,7 +54,7 @@ class Training:
     """How to train.
 
     Attributes:
-        vocabulary_size: the most frequent tokens get an id. The others share one, and are then spelled out.
+        vocabulary_size: the most frequent tokens get an id. The others share one, and then go by their counts.
         mask_rate: the share of every document's tokens that one epoch hides and learns to predict.
         rounds: how often per epoch the tasks' copies are averaged. Each round takes its share of the documents.
     """
@@ -65,22 +70,40 @@ class Training:
 
 
 @dataclass(frozen=True, eq=False)
-class MaskedModel:
-    """``vocabulary`` has the tokens by id. The first is empty, and stands for all that are not listed."""
+class Predictor:
+    """What tasks hold of a model. ``vocabulary`` has the tokens by id; the first is empty and stands for all others."""
 
     vocabulary: list[bytes]
     network: WindowNetwork
     weights: np.ndarray
 
     def token_log_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all tokens of a batch: the row, the id and the log-probability given the neighbours."""
+        """For all tokens of a batch: the row, the id and the log-probability given the neighbours.
+
+        A token outside the vocabulary is spelled out.
+        """
+        return self._predict(*tokenize(texts))
+
+    def score(self, texts: pa.Array) -> pa.Array:
+        """Per text: its counts, the sum of ``token_log_probabilities``, and a tally of the tokens that were spelled."""
         tokens, offsets = tokenize(texts)
+        rows, ids, logs = self._predict(tokens, offsets)
+        countable = (ids == _UNKNOWN) & (pc.binary_length(tokens).to_numpy() <= MAX_TOKEN_BYTES)
+        fields = [
+            np.diff(offsets),
+            np.bincount(rows[ids == _UNKNOWN], minlength=len(texts)),
+            np.bincount(rows, logs, len(texts)).astype(np.float64),
+            tally(tokens.filter(countable), rows[countable], len(texts)),
+        ]
+        return pa.StructArray.from_arrays(fields, fields=list(_SCORE))
+
+    def _predict(self, tokens: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, rows = self.ids_of(tokens), owners(offsets)
         contexts, logs = self.contexts(ids, rows, np.arange(len(ids))), np.zeros(len(ids))
         for start in range(0, len(ids), _TOKENS_AT_ONCE):
             part = slice(start, start + _TOKENS_AT_ONCE)
             logs[part] = self.network.log_probabilities(self.weights, contexts[part], ids[part])
-        logs[ids == _UNKNOWN] += self._spelling(tokens.filter(ids == _UNKNOWN))
+        logs[ids == _UNKNOWN] += self.spelling(tokens.filter(ids == _UNKNOWN))
         return rows, ids, logs
 
     def ids_of(self, tokens: pa.Array) -> np.ndarray:
@@ -94,7 +117,7 @@ class MaskedModel:
         padded[places] = ids
         return np.column_stack([padded.take(places[hidden] + step) for step in range(-reach, reach + 1) if step])
 
-    def _spelling(self, tokens: pa.Array) -> np.ndarray:
+    def spelling(self, tokens: pa.Array) -> np.ndarray:
         """The log-probability of each token's bytes and of its end, by their frequencies in the vocabulary."""
         counts = np.bincount(np.frombuffer(b" ".join(self.vocabulary), np.uint8), minlength=256) + 1
         logs = np.log(counts / counts.sum())
@@ -102,43 +125,57 @@ class MaskedModel:
         return np.add.reduceat(logs[data], offsets[:-1]) + logs[ord(" ")]
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    predictor: Predictor
+    rare_tokens: RareTokens
+
+
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Learn the vocabulary and the network from every ``text``.
+    """Learn the token counts and the network from every ``text``.
 
     Tokens that tie in frequency are taken in the order of their bytes. Repeated rows count as often as they occur.
     Without any text the model knows no token and spells out all. The weights depend on the partitioning.
     """
     texts = docs.select(text_of().alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token BINARY, n BIGINT").groupBy("token").agg(F.sum("n").alias("n"))
+    counted = materialize(counted)
     frequent = counted.orderBy(F.desc("n"), "token").take(training.vocabulary_size) or [(b"", 0)]
     counts = np.array([count for _, count in frequent])
     counts[_UNKNOWN] -= counts[1:].sum()
     network = WindowNetwork(len(counts), training.reach)
     weights = network.initial_weights(counts, training.seed)
-    model = MaskedModel([bytes(token) for token, _ in frequent], network, weights)
-    for number in range(training.epochs * training.rounds):
-        share = docs.where(F.pmod(F.xxhash64("text"), F.lit(training.rounds)) == number % training.rounds)
-        copies = share.select(text_of().alias("text")).mapInArrow(partial(_train, model, training, number), _BLOCKS)
-        blocks = sorted(copies.repartition("block").mapInArrow(_average, _BLOCKS).collect())
-        if blocks:
-            model = replace(model, weights=np.frombuffer(b"".join(block.weights for block in blocks), np.float32))
-    return model
+    predictor = Predictor([bytes(token) for token, _ in frequent], network, weights)
+    last_token, least = frequent[-1]
+    rare = counted.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("token") > F.lit(last_token))))
+    rare_tokens = RareTokens.from_counts(rare, int(counts[_UNKNOWN]), predictor.spelling)
+    return MaskedModel(_trained(predictor, docs, training), rare_tokens)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, ``n_unknown``, ``pseudo_log_likelihood`` in nats, and ``mean_log_probability`` per token.
 
-    Null and blank texts have no tokens, a sum of 0 and a null mean. A text's score does not depend on other rows.
+    ``n_unknown`` counts the tokens outside the network's vocabulary. Null and blank texts have no tokens, a sum of 0
+    and a null mean. A text's score does not depend on other rows, and copies get the same. Scores are joined back by
+    a digest of the text, so only the columns that are used afterwards are shuffled.
     """
-
-    def score(texts: pa.Array) -> pa.Array:
-        rows, ids, logs = model.token_log_probabilities(texts)
-        counts = [np.bincount(some, minlength=len(texts)) for some in (rows, rows[ids == _UNKNOWN])]
-        totals = np.bincount(rows, logs, len(texts)).astype(np.float64)
-        return pa.StructArray.from_arrays([*counts, totals], fields=list(_SCORE))
-
-    scored = with_fields(docs, in_batches(score, text_of(), _SCORE))
-    return scored.withColumn("mean_log_probability", F.try_divide("pseudo_log_likelihood", "n_tokens"))
+    key, score = spare_name("digest", docs), spare_name("score", docs)
+    digest = F.unhex(F.sha2(text_of(), 256))
+    predicted = docs.select(digest.alias("digest"), in_batches(model.predictor.score, text_of(), _SCORE).alias("found"))
+    predicted = materialize(predicted.select("digest", "found.*", F.monotonically_increasing_id().alias("row")))
+    total = F.col("spelled") + F.col("n_unknown") * model.rare_tokens.log_novelty + F.zeroifnull("gain")
+    result = record(
+        n_tokens=F.col("n_tokens"),
+        n_unknown=F.col("n_unknown"),
+        pseudo_log_likelihood=total,
+        mean_log_probability=F.try_divide(total, "n_tokens"),
+    )
+    scores = (
+        predicted.join(model.rare_tokens.total_gains(predicted), "row", "left")
+        .groupBy(F.col("digest").alias(key))
+        .agg(F.min(result).alias(score))
+    )
+    return with_fields(salted_join(docs.withColumn(key, digest), scores, [key]), F.col(score)).drop(key, score)
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -165,8 +202,18 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": [b""], "n": [len(tokens)]})
 
 
+def _trained(model: Predictor, docs: DataFrame, training: Training) -> Predictor:
+    for number in range(training.epochs * training.rounds):
+        share = docs.where(F.pmod(F.xxhash64("text"), F.lit(training.rounds)) == number % training.rounds)
+        copies = share.select(text_of().alias("text")).mapInArrow(partial(_train, model, training, number), _BLOCKS)
+        blocks = sorted(copies.repartition("block").mapInArrow(_average, _BLOCKS).collect())
+        if blocks:
+            model = replace(model, weights=np.frombuffer(b"".join(block.weights for block in blocks), np.float32))
+    return model
+
+
 def _train(
-    model: MaskedModel, training: Training, round_number: int, batches: Iterator[pa.RecordBatch]
+    model: Predictor, training: Training, round_number: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Adagrad over one partition. A retried task hides the same tokens."""
     random = np.random.default_rng([training.seed, round_number, TaskContext.get().partitionId()])

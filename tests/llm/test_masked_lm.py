@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from linkledger.llm.masked_lm import Training, score_documents, tokenize, train_masked_model
 from linkledger.llm.window_network import WindowNetwork
-from tests.llm.corpus import ODD_TEXTS, documents, in_order
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 
 def sentences(seed, count):
@@ -46,7 +47,7 @@ def test_tokens_are_words_and_single_signs():
 
 
 def test_a_token_is_predicted_from_either_side_and_never_from_itself(model):
-    _, _, logs = model.token_log_probabilities(pa.array(["a1 b1 c1.", "a2 b1 c1.", "a1 b1 c2."]))
+    _, _, logs = model.predictor.token_log_probabilities(pa.array(["a1 b1 c1.", "a2 b1 c1.", "a1 b1 c2."]))
     right, wrong_start, wrong_end = np.exp(logs).reshape(3, 4)
     assert min(right[0], right[2]) > 0.5 and max(wrong_start[0], wrong_end[2]) < 0.05
 
@@ -63,11 +64,39 @@ def test_scores_are_sums_over_whole_texts_and_ignore_other_rows(spark, model):
     texts = [*ODD_TEXTS, sentences(1, 120_000), "y" * 100_000, "a1 b1", "a1 b1"]
     rows = in_order(score_documents(documents(spark, texts, n_tokens="old", _found="mine"), model))
     for row, text in zip(rows, texts, strict=True):
-        _, _, logs = model.token_log_probabilities(pa.array([text or ""]))
+        _, _, logs = model.predictor.token_log_probabilities(pa.array([text or ""]))
         assert (row.n_tokens, row.pseudo_log_likelihood) == (len(logs), pytest.approx(logs.sum(), rel=1e-4))
         assert (row.mean_log_probability is None) == (row.n_tokens == 0) and row["_found"] == "mine"
 
 
+def test_tokens_outside_the_vocabulary_go_by_their_counts_in_the_whole_corpus(spark):
+    corpus = [*(prose(seed, 200) for seed in range(20)), *["wxyz"] * 3, "zyxw", *["q" * 70] * 2, *ODD_TEXTS]
+    trained = train_masked_model(documents(spark, corpus), Training(vocabulary_size=30, rounds=1))
+    predictor = trained.predictor
+
+    def rare_in(text):
+        tokens = tokenize(pa.array([text or ""]))[0].to_pylist()
+        return [token for token in tokens if token not in predictor.vocabulary]
+
+    counts = Counter(token for text in corpus for token in rare_in(text))
+    repeats = Counter({token: count - 1 for token, count in counts.items() if len(token) <= 64})
+    firsts = counts.total() - repeats.total()
+
+    def expected(text):
+        total = predictor.token_log_probabilities(pa.array([text or ""]))[2].sum()
+        for token in rare_in(text):
+            (spelled,) = predictor.spelling(pa.array([token]))
+            total += np.log((repeats[token] + (firsts + 1) * np.exp(spelled)) / (counts.total() + 1)) - spelled
+        return total
+
+    texts = ["wxyz", "zyxw", "xwzy", prose(99, 500), *corpus]
+    scores = [row.pseudo_log_likelihood for row in in_order(score_documents(documents(spark, texts), trained))]
+    assert scores == pytest.approx([expected(text) for text in texts], rel=1e-5)
+    seen_often, seen_once, unseen, held_out = scores[:4]
+    assert seen_often > seen_once + 5 and seen_once == pytest.approx(unseen)
+    assert held_out > predictor.token_log_probabilities(pa.array([texts[3]]))[2].sum() + 500
+
+
 def test_a_model_trained_on_nothing_spells_everything(spark):
     untrained = train_masked_model(documents(spark, []), Training(rounds=1))
     (row,) = score_documents(documents(spark, ["ab"]), untrained).collect()
