@@ -1,9 +1,15 @@
-"""Detecting names, credentials, email and IPv4 addresses, and bank, card, social security and phone numbers."""
+"""Detecting personal data.
+
+That is names, dates of birth and credentials; street, email, IP and hardware addresses; and bank, card, social
+security and phone numbers.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from datetime import date
+from ipaddress import IPv6Address
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,6 +21,15 @@ from linkledger.llm.batches import in_batches
 from linkledger.llm.personal_names import FAMILY, FAMILY_ENDINGS, GENDER_OF, TITLES
 
 EMAIL, CREDENTIAL, IBAN, CARD, SSN, IPV4, PHONE = "email", "credential", "iban", "card", "ssn", "ipv4", "phone"
+IPV6, MAC, STREET, BIRTH_DATE = "ipv6", "mac", "street", "birth_date"
+
+# The words that mark a street in English, German, French and Spanish, and the particles that follow them.
+_STREET_EN = "Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd|Blvd"
+_STREET_DE = "straße|strasse|gasse|allee|platz|weg"
+_STREET_FR = "rue|avenue|boulevard|chemin|impasse|quai"
+_STREET_ES = "Calle|Avenida|Plaza|Paseo"
+_PARTICLES = "de|du|des|del|la|las|los"
+STREET_WORDS = regex.compile(rf"(?i)((?:\b(?:{_STREET_EN}|{_STREET_FR}|{_STREET_ES}|{_PARTICLES})|{_STREET_DE})\b)")
 
 _MENTIONS = pa.list_(
     pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("value", pa.string())])
@@ -40,6 +55,28 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97
 
 
+def value_of(kind: str, written: str) -> str | None:
+    """What all ways of writing an entity have in common, or None for an impossible address or date."""
+    if kind in (IBAN, PHONE, CARD, SSN, MAC):
+        return "".join(str(int(sign)) if sign.isdecimal() else sign for sign in written.lower() if sign.isalnum())
+    try:
+        if kind == IPV6:
+            return ":".join(f"{int(group, 16):x}" for group in IPv6Address(written).exploded.split(":"))
+        if kind == BIRTH_DATE:
+            return date(**dict(zip(date_order(written), map(int, re.findall(r"\d+", written))))).isoformat()
+    except ValueError:
+        return None
+    return written if kind == CREDENTIAL else written.lower()
+
+
+def date_order(written: str) -> tuple[str, str, str]:
+    """The meaning of a date's three numbers. With slashes the month comes first, where it can."""
+    first = re.match(r"\d+", written)[0]
+    if len(first) == 4:
+        return "year", "month", "day"
+    return ("month", "day", "year") if "/" in written and int(first) <= 12 else ("day", "month", "year")
+
+
 def _number(pattern: str) -> regex.Pattern:
     return regex.compile(rf"(?<![A-Za-z\d]|\d[.-])(?:{pattern})(?![A-Za-z\d]|[.-]\d)")
 
@@ -48,6 +85,19 @@ def _number(pattern: str) -> regex.Pattern:
 _COUNTRY_CODE = r"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?"
 
 _CREDENTIAL_NAME = "(?i:password|passwd|secret|token|api_?key)"
+_BIRTH_CUE = r"(?i:\b(?:born(?: on)?|date of birth|dob|geboren am|geburtsdatum|née? le|nacid[oa] el)):? "
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./-])[0-9]{1,2}\1[0-9]{4}"
+_HEX = "[0-9A-Fa-f]"
+_HOUSE = "[1-9][0-9]{0,4}[a-z]?"
+_PROPER = r"\p{Lu}\p{Ll}{1,30}"
+
+# In English a year passes for a house number only after "at", so that "in 2008 Wall Street" is left alone.
+_STREETS = (
+    rf"(?:(?<=\bat )|(?!(?:19|20)\d\d )){_HOUSE}(?: {_PROPER}){{1,3}} (?:{_STREET_EN})",
+    rf"{_PROPER}(?:{_STREET_DE}) {_HOUSE}",
+    rf"{_HOUSE},? (?:{_STREET_FR})(?: (?:{_PARTICLES})){{0,2}}(?: {_PROPER}){{1,3}}",
+    rf"(?:{_STREET_ES})(?: (?:{_PARTICLES})){{0,2}}(?: {_PROPER}){{1,3}},? {_HOUSE}",
+)
 
 # In order of precedence: the kind, its pattern, and a test of its value. Any 16 digits pass for a card, since
 # a mistyped number gives away nearly as much as a valid one.
@@ -63,6 +113,13 @@ _FORMATS: tuple[tuple[str, regex.Pattern, Callable[[str], bool]], ...] = (
         _number(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2}|[A-Z0-9]{1,3})?"),
         lambda value: iban_remainder(value) == 1,
     ),
+    (MAC, regex.compile(rf"(?<!\w|\b{_HEX}{{2}}[:-]){_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}}(?![:-]?\w)"), bool),
+    (
+        IPV6,
+        regex.compile(rf"(?<![\w:]){_HEX}{{4}}(?:::?{_HEX}{{1,4}}){{2,7}}(?![:.]?\w)"),
+        lambda value: any(map(str.isdigit, value[:4])),
+    ),
+    (BIRTH_DATE, _number(rf"{_BIRTH_CUE}\K(?:{_DATE})"), bool),
     (IPV4, _number(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), lambda value: max(map(int, value.split("."))) < 256),
     (PHONE, _number(r"(?:\+?1[ .-]?)?\K(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"), bool),
     (PHONE, _number(rf"{_COUNTRY_CODE}\K\(?\d(?:\)?[ .-]?\d){{6,11}}"), bool),
@@ -72,13 +129,15 @@ _FORMATS: tuple[tuple[str, regex.Pattern, Callable[[str], bool]], ...] = (
         lambda value: len(value) == 16 or luhn_sum(value) == 0,
     ),
     (SSN, _number(r"\d{3}-\d{2}-\d{4}"), bool),
+    (STREET, regex.compile(rf"(?<!\w)(?=[\p{{Lu}}1-9])(?:{'|'.join(_STREETS)})(?!\w)"), bool),
 )
 
 _CAPITALISED = regex.compile(r"(?<!\w)\p{Lu}(?:['’](?=\p{Lu}))?[\p{L}\p{M}]{1,40}(?:-\p{Lu}\p{L}{1,40})?(?!\w)")
 _AFTER_TITLE = regex.compile(rf"(?<=(?<!\w)({'|'.join(TITLES)})\.? )")
 _STEM = re.compile(rf"(?i)(.{{3,}}?)(?:{'|'.join(FAMILY_ENDINGS)})|.+")
 _ANY_CLUE = "|".join(
-    [r"[\p{Nd}@]", "AKIA", _CREDENTIAL_NAME, *TITLES, *map(str.title, GENDER_OF), *map(str.upper, GENDER_OF)]
+    [r"[\p{Nd}@]", f"[:-]{_HEX}{{2}}[:-]", "AKIA", _CREDENTIAL_NAME, *TITLES]
+    + [*map(str.title, GENDER_OF), *map(str.upper, GENDER_OF)]
 )
 
 
@@ -104,10 +163,7 @@ def find_mentions(text: str) -> list[Mention]:
 def _formatted(text: str) -> Iterator[Mention]:
     for kind, pattern, is_valid in _FORMATS:
         for match in pattern.finditer(text):
-            value = match[0] if kind == CREDENTIAL else match[0].lower()
-            if kind in (IBAN, PHONE, CARD, SSN):
-                value = "".join(str(int(sign)) if sign.isdecimal() else sign for sign in value if sign.isalnum())
-            if value and is_valid(value):
+            if (value := value_of(kind, match[0])) and is_valid(value):
                 yield Mention(*match.span(), kind, value)
 
 

@@ -2,19 +2,38 @@
 
 from __future__ import annotations
 
+import calendar
 import hmac
+import re
 import unicodedata
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from itertools import count
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from linkledger.llm.personal_data import CARD, CREDENTIAL, EMAIL, IBAN, IPV4, iban_remainder, luhn_sum
+from linkledger.llm.personal_data import (
+    BIRTH_DATE,
+    CARD,
+    CREDENTIAL,
+    EMAIL,
+    IBAN,
+    IPV4,
+    IPV6,
+    MAC,
+    STREET,
+    STREET_WORDS,
+    date_order,
+    iban_remainder,
+    luhn_sum,
+    value_of,
+)
 from linkledger.llm.personal_names import GIVEN_NAMES, NAME_KINDS, SCRIPTS, script_of
 
 # After this many collisions the format gives way by one character or syllable, so that even a format whose
 # values are all in use ends in a free surrogate.
 ATTEMPTS_PER_WIDTH = 6
 
+_HEX_DIGITS = digits + "abcdef"
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
 
 # A credential's characters stay within the first of these that has them, so that hexadecimal stays hexadecimal.
@@ -34,9 +53,17 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind in NAME_KINDS:
         listed = GIVEN_NAMES.get((script_of(value), kind), [])
         if attempt == 0 and value in listed:
-            circle = sorted(listed, key=lambda name: _signed(key, name))
-            return circle[circle.index(value) - 1]
+            return _traded(key, listed, value)
         return _invented_name(choose, kind, value, extra)
+    if kind == BIRTH_DATE:
+        first = date(int(value[:4]), 1, 1)
+        return _traded(key, [str(first + timedelta(day)) for day in range(365 + calendar.isleap(first.year))], value)
+    if kind == STREET:
+        return _street(choose, value, extra)
+    if kind == MAC:
+        return "".join(choose(_HEX_DIGITS) for _ in value)
+    if kind == IPV6:
+        return _long_address(choose, value, extra)
     if kind == EMAIL:
         rest, _, top_level = value.rpartition(".")
         return f"{_lookalike(choose, rest[0] * extra + rest)}.{top_level}"
@@ -60,6 +87,16 @@ def render(kind: str, written: str, surrogate: str) -> str:
         return surrogate.upper() if written.isupper() else surrogate.title()
     if kind in (CREDENTIAL, IPV4):
         return surrogate
+    if kind == BIRTH_DATE:
+        numbers = (getattr(date.fromisoformat(surrogate), part) for part in date_order(written))
+        width = min(map(len, re.findall("[0-9]+", written)))
+        return re.sub("[0-9]+", lambda old: str(next(numbers)).zfill(4 if len(old[0]) == 4 else width), written)
+    if kind == STREET:
+        words = zip(written.split(" "), surrogate.split(" "))
+        return " ".join(new.capitalize() if old[0].isupper() else new for old, new in words)
+    if kind in (MAC, IPV6):
+        lower = _grouped_like(kind, written, surrogate)
+        return lower.upper() if written.isupper() else lower
     if kind == EMAIL:
         aligned = written.rjust(len(surrogate), written[0])
         return "".join(new.upper() if old.isupper() else new for old, new in zip(aligned, surrogate))
@@ -77,6 +114,12 @@ def _signed(key: bytes, *parts: object) -> bytes:
     return hmac.digest(key, "\0".join(map(str, parts)).encode(), "sha256")
 
 
+def _traded(key: bytes, values: Sequence[str], value: str) -> str:
+    """The neighbour of ``value`` when all stand in a circle in keyed order. No two values have the same."""
+    circle = sorted(values, key=lambda each: _signed(key, each))
+    return circle[circle.index(value) - 1]
+
+
 def _invented_name(choose: Chooser, kind: str, value: str, extra: int) -> str:
     script = SCRIPTS[script_of(value) or "LATIN"]
 
@@ -104,6 +147,38 @@ def _lookalike(choose: Chooser, text: str) -> str:
     return "".join(map(like, text))
 
 
+def _street(choose: Chooser, value: str, extra: int) -> str:
+    """Another name and house number around the same words for a street."""
+    parts = STREET_WORDS.split(value)
+    parts[::2] = [_lookalike(choose, part) for part in parts[::2]]
+    leading = "".join(choose(digits[1:]) for _ in range(1 + extra))
+    return re.sub("[0-9]", leading, "".join(parts), count=1)
+
+
+def _long_address(choose: Chooser, value: str, extra: int) -> str:
+    """The first group, which names no network, then groups of the same widths. Zeros stay while the format holds."""
+
+    def like(group: str) -> str:
+        if group == "0" and not extra:
+            return group
+        width = 4 if extra else len(group)
+        return f"{choose(range(16 ** (width - 1), 16**width)):x}"
+
+    first, *others = value.split(":")
+    return ":".join([first, *map(like, others)])
+
+
+def _grouped_like(kind: str, written: str, surrogate: str) -> str:
+    """Hexadecimal digits with the separators, leading zeros and omitted groups of ``written``."""
+    if kind == MAC:
+        symbols = iter(surrogate)
+        return re.sub(r"\w", lambda _: next(symbols), written)
+    if value_of(kind, written).split(":").count("0") != surrogate.split(":").count("0"):
+        return surrogate
+    groups = (group for group in surrogate.split(":") if group != "0")
+    return re.sub(r"\w+", lambda old: next(groups).zfill(len(old[0])) if int(old[0], 16) else old[0], written)
+
+
 def _address(choose: Chooser, value: str, extra: int) -> str:
     """Octets of the same widths, then of any width, and at last an IPv6 address of the documentation range."""
     if extra > 3:

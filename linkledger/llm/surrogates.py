@@ -5,7 +5,7 @@ card number keeps its spacing and passes the Luhn test if it did. Over the whole
 
 * all mentions of an entity get one surrogate (coreference),
 * no two entities get the same one (distinctness), and
-* no surrogate is a real value found anywhere, except that listed given names trade places.
+* no surrogate is a real value found anywhere, except that listed given names trade places, as do the days of a year.
 
 Only the documents that have personal data are stored and shuffled. The others are scanned a second time instead.
 The scratch tables hold the real values, so the shared folder needs the same protection as the input.
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from linkledger.functions.naming import spare_name
 from linkledger.llm.columns import record, text_of, with_fields
-from linkledger.llm.personal_data import mentions
+from linkledger.llm.personal_data import BIRTH_DATE, mentions
 from linkledger.llm.personal_names import GENDER_OF
 from linkledger.llm.surrogate_values import propose, render
 from linkledger.operators.joins import salted_join
@@ -66,7 +66,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("the key must not be empty")
     pending = materialize(entities.select(*_ENTITY).distinct())
-    taken = pending.where(~F.col("value").isin(*GENDER_OF)).select(F.col("value").alias("surrogate"))
+    trades_places = F.col("value").isin(*GENDER_OF) | (F.col("kind") == BIRTH_DATE)
+    taken = pending.where(~trades_places).select(F.col("value").alias("surrogate"))
     assigned = []
     for attempt in count():
         free = pending.withColumn("surrogate", _proposal(key, attempt)).join(taken, "surrogate", "left_anti")
