@@ -37,7 +37,11 @@ DECLARATION_TRUST = 0.9
 # A text of this many letters casts half a vote, and an empty one none.
 HALF_VOTE_LETTERS = 20
 
-_NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w{1,10};"
+# Adverts and consent notices are written for the visitor, often in another language than the page. They are known by
+# the first word of an element's class or id.
+_INSERTED = r"""(?=[^<>]*?\s(?:class|id)\s*=\s*["']?(?:ads?|advert\w*|sponsor\w*|cookie\w*|consent)(?![a-z]))"""
+_FRAME = rf"<(script|style|nav|footer|aside|(?:div|section){_INSERTED})\b.*?(?:</\1\s*>|\z)"
+_NOT_CONTENT = rf"(?is)<!--.*?(?:-->|\z)|{_FRAME}|<[^<>]*+>|&#?\w{{1,10}};"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([\w-]*)""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([\w-]*)""",

@@ -54,6 +54,19 @@ def test_the_evidence_is_fused(spark, model):
     assert all(1 / 3 < row.confidence <= 1 for row in rows) and rows[-1][1:] == rows[-2][1:]
 
 
+def test_adverts_and_consent_notices_do_not_speak_for_a_page(spark, model):
+    frames = {
+        '<div class="ad">{}</div>': "de",
+        "<SECTION data-x=1 ID=cookie-banner>{}</section >": "de",
+        "<aside>{}</aside>": "de",
+        '<div class="address">{}</div>': "fr",
+        '<div class="story no-ads">{}</div>': "fr",
+    }
+    foreign = prose(1, 200, SYLLABLES["fr"])
+    rows = pages(spark, [(None, frame.format(foreign) + page("de")) for frame in frames])
+    assert [row.text_lang for row in in_order(identify_languages(rows, model), "page_id")] == list(frames.values())
+
+
 def test_a_tie_goes_to_the_first_code(spark, model):
     (row,) = identify_languages(pages(spark, [("http://a.com/", "")]), model).collect()
     assert (row.lang, row.confidence) == ("de", pytest.approx(1 / 3))
