@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkledger.audits.traffic import RunWithoutBots
+from linkledger.identity.households import cross_device_last_touch
 from linkledger.insights.links import funnel_steps
 from linkledger.jobs.validation import flag_repeats
 from linkledger.journeys.paths import visitor_journeys
 from linkledger.models import queries as models
+from linkledger.operators.scratch import materialize
 from linkledger.operators.timeline import preceding
 from linkledger.plans import queries as plans
 from linkledger.plans.run import Run
@@ -97,6 +99,28 @@ def test_copies_that_make_a_third_of_the_orders_spread_over_the_tasks(spark, tmp
     assert query(spark, folder).count() == 3000 and largest_share(query(spark, folder)) < 0.2
 
 
+def test_a_visitor_with_a_third_of_the_touches_is_placed_in_a_household_by_all_tasks(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure(NO_BROADCASTS)
+    visitors = [*["phone"] * 1000, *map(str, range(2000))]
+    visits = [session(name, NOON - timedelta(seconds=age), hit("HOME_L1=1")) for age, name in enumerate(visitors)]
+    tracks = [track(1, "laptop", NOON)]
+    folder = write_tables(tmp_path, web_sessions=visits, shop_orders=[order(1)], purchase_tracks=tracks)
+    run, shares = Run.open(spark, folder, PINNED), []
+
+    def measure_and_store(rows):
+        if "touch_time" in rows.columns:
+            shares.append(largest_share(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("linkledger.identity.households.materialize", measure_and_store)
+    clusters = spark.sql("SELECT explode(array('phone', 'laptop')) AS visitor_id, 7L AS cluster_id")
+    winners = cross_device_last_touch(materialize(run.tracked), materialize(run.touches), clusters)
+    assert winners.select("visitor_id", "other_device").collect() == [("phone", True)]
+    assert len(shares) == 1 and shares[0] < 0.25
+
+
 def test_a_crawlers_runs_are_merged_before_its_journey_is_gathered(spark, configure, monkeypatch):
     configure(NO_BROADCASTS)
     monkeypatch.setattr("linkledger.journeys.paths.materialize", lambda rows: rows)
