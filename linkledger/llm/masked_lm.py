@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from linkledger.functions.naming import spare_name
 from linkledger.llm.batches import SLICE_SIZE, cut_bytes, flat_bytes, in_batches, owners, slices
 from linkledger.llm.columns import record, text_of, with_fields
-from linkledger.llm.rare_tokens import TALLY, RareTokens, tally
+from linkledger.llm.rare_tokens import TALLY, RareTokens, look_up
 from linkledger.llm.window_network import WindowNetwork
 from linkledger.operators.joins import salted_join
 from linkledger.operators.scratch import materialize
@@ -37,7 +37,7 @@ _UNKNOWN = 0
 _WEIGHT_BLOCKS = 256
 _TOKENS_AT_ONCE = 1024
 _BLOCKS = "block INT, examples BIGINT, weights BINARY"
-_SCORE = pa.struct([("n_tokens", pa.int64()), ("n_unknown", pa.int64()), ("spelled", pa.float64()), ("tally", TALLY)])
+_SCORE = pa.struct([("n_tokens", pa.int64()), ("n_unknown", pa.int64()), ("partial", pa.float64()), ("tally", TALLY)])
 
 # The role of each byte of UTF-8. The lead bytes of general punctuation, symbols, East Asian scripts and emoji
 # begin characters that are tokens by themselves, as ASCII punctuation is.
@@ -57,6 +57,7 @@ class Training:
         vocabulary_size: the most frequent tokens get an id. The others share one, and then go by their counts.
         mask_rate: the share of every document's tokens that one epoch hides and learns to predict.
         rounds: how often per epoch the tasks' copies are averaged. Each round takes its share of the documents.
+        max_held_tokens: bounds the counts that tasks hold and need not join. It affects only the speed.
     """
 
     vocabulary_size: int = 8100
@@ -67,6 +68,7 @@ class Training:
     batch_size: int = 1024
     learning_rate: float = 0.1
     seed: int = 0
+    max_held_tokens: int = 1 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,16 +86,17 @@ class Predictor:
         """
         return self._predict(*tokenize(texts))
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        """Per text: its counts, the sum of ``token_log_probabilities``, and a tally of the tokens that were spelled."""
+    def score(self, held: pa.Table, texts: pa.Array) -> pa.Array:
+        """Per text: its counts, its log-probabilities and ``held`` gains summed, and a tally of other rare tokens."""
         tokens, offsets = tokenize(texts)
         rows, ids, logs = self._predict(tokens, offsets)
         countable = (ids == _UNKNOWN) & (pc.binary_length(tokens).to_numpy() <= MAX_TOKEN_BYTES)
+        gains, tally = look_up(held, tokens.filter(countable), rows[countable], len(texts))
         fields = [
             np.diff(offsets),
             np.bincount(rows[ids == _UNKNOWN], minlength=len(texts)),
-            np.bincount(rows, logs, len(texts)).astype(np.float64),
-            tally(tokens.filter(countable), rows[countable], len(texts)),
+            np.bincount(rows, logs, len(texts)).astype(np.float64) + gains,
+            tally,
         ]
         return pa.StructArray.from_arrays(fields, fields=list(_SCORE))
 
@@ -148,7 +151,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     predictor = Predictor([bytes(token) for token, _ in frequent], network, weights)
     last_token, least = frequent[-1]
     rare = counted.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("token") > F.lit(last_token))))
-    rare_tokens = RareTokens.from_counts(rare, int(counts[_UNKNOWN]), predictor.spelling)
+    rare_tokens = RareTokens.from_counts(rare, int(counts[_UNKNOWN]), predictor.spelling, training.max_held_tokens)
     return MaskedModel(_trained(predictor, docs, training), rare_tokens)
 
 
@@ -161,9 +164,10 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """
     key, score = spare_name("digest", docs), spare_name("score", docs)
     digest = F.unhex(F.sha2(text_of(), 256))
-    predicted = docs.select(digest.alias("digest"), in_batches(model.predictor.score, text_of(), _SCORE).alias("found"))
+    found = in_batches(partial(model.predictor.score, model.rare_tokens.held), text_of(), _SCORE)
+    predicted = docs.select(digest.alias("digest"), found.alias("found"))
     predicted = materialize(predicted.select("digest", "found.*", F.monotonically_increasing_id().alias("row")))
-    total = F.col("spelled") + F.col("n_unknown") * model.rare_tokens.log_novelty + F.zeroifnull("gain")
+    total = F.col("partial") + F.col("n_unknown") * model.rare_tokens.log_novelty + F.zeroifnull("gain")
     result = record(
         n_tokens=F.col("n_tokens"),
         n_unknown=F.col("n_unknown"),

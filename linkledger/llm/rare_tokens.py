@@ -6,7 +6,8 @@ Of N occurrences of such tokens, T are a token's first. A token that was seen c
 
 which is absolute discounting (Ney, Essen and Kneser, 1994) by a whole count. So a rare but real word is likelier than
 its letters suggest, while gibberish that occurs once does not vouch for itself. The counts grow with the corpus, and
-so stay in a table that is joined.
+so stay in a table that is joined. Only the commonest tokens, which would be that join's hot keys, are held by every
+task instead. Both ways give the same score.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,33 +34,46 @@ class RareTokens:
 
     Attributes:
         log_novelty: is added for every token. It is the log-probability that a rare token is a new one.
-        gains: a further ``gain`` for each ``token`` that was seen more than once.
+        held, joined: between them, a further ``gain`` for each ``token`` that was seen more than once.
     """
 
     log_novelty: float
-    gains: DataFrame
+    held: pa.Table
+    joined: DataFrame
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, total: int, spelling: Callable[[pa.Array], np.ndarray]) -> RareTokens:
-        """From ``n`` per ``token``. What those leave of the ``total`` occurrences counts as tokens seen once."""
+    def from_counts(
+        cls, counts: DataFrame, total: int, spelling: Callable[[pa.Array], np.ndarray], max_held: int
+    ) -> RareTokens:
+        """From ``n`` per ``token``. What those leave of the ``total`` occurrences counts as tokens seen once.
+
+        A token is held if it makes up more than one in ``max_held`` occurrences, so fewer than that many are.
+        """
         repeated = counts.where("n > 1")
         firsts = total - (repeated.agg(F.sum(F.col("n") - 1)).first()[0] or 0)
         spelled = in_batches(lambda tokens: pa.array(spelling(tokens)), F.col("token"), pa.float64())
         log_odds = F.log((F.col("n") - 1) / (firsts + 1)) - F.col("spelled")
         gain = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
-        gains = repeated.withColumn("spelled", spelled).select("token", gain.alias("gain"))
-        return cls(math.log((firsts + 1) / (total + 1)), materialize(gains))
+        gains = materialize(repeated.withColumn("spelled", spelled).select("token", "n", gain.alias("gain")))
+        common = F.col("n") > total // max_held
+        held, joined = (gains.where(part).drop("n") for part in (common, ~common))
+        return cls(math.log((firsts + 1) / (total + 1)), held.toArrow().combine_chunks(), joined)
 
     def total_gains(self, tallies: DataFrame) -> DataFrame:
-        """The summed ``gain`` per ``row``, from its ``tally``. Rows without a counted token are left out.
-
-        A token enters the join once per row, and adaptive execution splits one that very many rows have.
-        """
-        used = tallies.select("row", F.inline("tally")).join(self.gains.hint("merge"), "token")
+        """The summed ``gain`` per ``row``, from its ``tally``. Rows without a joined token are left out."""
+        used = tallies.select("row", F.inline("tally")).join(self.joined.hint("merge"), "token")
         return used.groupBy("row").agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
 
 
-def tally(tokens: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
+def look_up(held: pa.Table, tokens: pa.Array, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, pa.Array]:
+    """Per row: the summed gain of its tokens that are ``held``, and a tally of the others."""
+    places = pc.index_in(tokens, held["token"].cast(tokens.type)).fill_null(-1).to_numpy()
+    found = places >= 0
+    gains = np.bincount(rows[found], held["gain"].to_numpy()[places[found]], n_rows)
+    return gains, _tally(tokens.filter(~found), rows[~found], n_rows)
+
+
+def _tally(tokens: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
     """Per row, each of its distinct tokens with the number of its occurrences."""
     coded = tokens.cast(pa.binary()).dictionary_encode()
     pairs, counts = np.unique(rows << 32 | coded.indices.to_numpy(), return_counts=True)

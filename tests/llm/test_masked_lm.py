@@ -71,7 +71,8 @@ def test_scores_are_sums_over_whole_texts_and_ignore_other_rows(spark, model):
 
 def test_tokens_outside_the_vocabulary_go_by_their_counts_in_the_whole_corpus(spark):
     corpus = [*(prose(seed, 200) for seed in range(20)), *["wxyz"] * 3, "zyxw", *["q" * 70] * 2, *ODD_TEXTS]
-    trained = train_masked_model(documents(spark, corpus), Training(vocabulary_size=30, rounds=1))
+    trained = train_masked_model(documents(spark, corpus), Training(vocabulary_size=30, rounds=1, max_held_tokens=500))
+    assert len(trained.rare_tokens.held) > 50 and trained.rare_tokens.joined.count() > 50
     predictor = trained.predictor
 
     def rare_in(text):
