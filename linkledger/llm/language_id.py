@@ -64,12 +64,12 @@ def identify_languages(pages: DataFrame, model: TextModel, strength: float = 4.0
     if strength <= 0:
         raise ValueError("strength must be positive")
     evidence = materialize(_evidence(pages, model))
-    by_declaration = dict(evidence.groupBy("declared").agg(_added("vote", model)).collect())
-    overall = sum(map(np.array, by_declaration.values()), np.ones(len(model.languages)))
+    by_declaration = materialize(evidence.groupBy("declared").agg(_added("vote", model).alias("votes")))
+    overall = 1 + _all_votes(by_declaration, model)
     overall = _vector(overall / overall.sum())
     hosts = _host_priors(evidence, model, overall, strength)
-    declarations = F.broadcast(_declaration_likelihoods(evidence, model, by_declaration, strength))
-    joined = salted_join(evidence, hosts, ["host"], "left").join(declarations, "declared", "left")
+    declarations = _declaration_likelihoods(by_declaration.where("declared IS NOT NULL"), model, strength)
+    joined = salted_join(salted_join(evidence, declarations, ["declared"], "left"), hosts, ["host"], "left")
     prior = F.coalesce(_smoothed(F.col("votes"), F.col("vote"), F.col("prior"), strength), overall)
     context = F.coalesce(F.zip_with(prior, "likelihoods", lambda a, b: a * b), prior)
     posterior = _softmax(F.zip_with("log_likelihoods", context, lambda text, rest: text + F.log(rest)))
@@ -123,14 +123,20 @@ def _host_priors(evidence: DataFrame, model: TextModel, overall: Column, strengt
     return inherit(hosts, inherit(domains, suffixes, "suffix"), "domain").select("host", "votes", "prior")
 
 
-def _declaration_likelihoods(evidence: DataFrame, model: TextModel, votes: dict, strength: float) -> DataFrame:
-    """Per ``declared`` language, the ``likelihoods`` that a page in each language declares it."""
-    size = len(model.languages)
-    assumed = DECLARATION_TRUST * np.eye(size) + (1 - DECLARATION_TRUST) / max(size, 1)
-    counts = np.array([votes.get(code, np.zeros(size)) for code in model.languages]).reshape(size, size)
-    counts = counts + strength * assumed
-    rows = zip(model.languages, (counts / counts.sum(axis=0)).tolist())
-    return evidence.sparkSession.createDataFrame(list(rows), "declared STRING, likelihoods ARRAY<DOUBLE>")
+def _declaration_likelihoods(tallies: DataFrame, model: TextModel, strength: float) -> DataFrame:
+    """From the ``votes`` per ``declared`` language, the ``likelihoods`` that a page in each language declares it."""
+    by_chance = (1 - DECLARATION_TRUST) / max(len(model.languages), 1)
+
+    def with_prior(votes: Column, code: Column) -> Column:
+        return votes + strength * (by_chance + DECLARATION_TRUST * (code == F.col("declared")).cast("double"))
+
+    counts, totals = F.zip_with("votes", _codes(model), with_prior), _vector(_all_votes(tallies, model) + strength)
+    return tallies.select("declared", F.zip_with(counts, totals, lambda a, b: a / b).alias("likelihoods"))
+
+
+def _all_votes(tallies: DataFrame, model: TextModel) -> np.ndarray:
+    """One sum of ``votes`` per language."""
+    return np.array([votes or 0.0 for votes in tallies.agg(_added("votes", model)).first()[0]])
 
 
 def _smoothed(votes: Column, own: Column, prior: Column, strength: float) -> Column:
@@ -166,6 +172,9 @@ def _softmax(logs: Column) -> Column:
     return _normalised(let(logs, relative))
 
 
+def _codes(model: TextModel) -> Column:
+    return F.lit(model.languages).cast("array<string>")
+
+
 def _best(scores: Column, model: TextModel) -> Column:
-    codes = F.lit(model.languages).cast("array<string>")
-    return F.get(codes, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+    return F.get(_codes(model), F.array_position(scores, F.array_max(scores)).cast("int") - 1)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from linkledger.llm.batches import fold, in_batches, owners, slices
 from linkledger.llm.columns import text_of
 
-# The model is a table of at most MAX_LANGUAGES by BUCKETS numbers, 32 MB, whatever it is trained on.
-MAX_LANGUAGES = 256
+# The model is a table of languages by buckets. It has at most MODEL_CELLS numbers, 32 MB, whatever it is trained on:
+# beyond 256 languages each gets fewer buckets, and all 18,252 possible codes would still have 256 each.
 BUCKETS = 1 << 15
+MODEL_CELLS = 1 << 23
 
 # The part of each language's distribution that is uniform. What no language has seen then favours none.
 _SMOOTHING = 0.01
@@ -44,7 +45,7 @@ class TextModel:
         return in_batches(self._evidence, text, _EVIDENCE)
 
     def _evidence(self, texts: pa.Array) -> pa.Array:
-        features, offsets = _features(texts)
+        features, offsets = _features(texts, self.log_probabilities.shape[1])
         rows, totals = owners(offsets), np.zeros((len(texts), len(self.languages)))
         for language, table in enumerate(self.log_probabilities):
             totals[:, language] = np.bincount(rows, table.take(features).sum(axis=0), len(texts))
@@ -60,30 +61,30 @@ def train_text_model(docs: DataFrame) -> TextModel:
     """
     labelled = docs.select(language_code(F.col("lang")).alias("lang"), text_of().alias("text")).dropna()
     languages = sorted(code for (code,) in labelled.select("lang").distinct().collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name {len(languages)} languages; a model holds at most {MAX_LANGUAGES}")
+    buckets = min(BUCKETS, MODEL_CELLS >> (len(languages) - 1).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), BUCKETS), np.int64)
+        counts = np.zeros((len(languages), buckets), np.int64)
         for batch in batches:
             for code in batch["lang"].unique().to_pylist():
                 for texts in slices(batch["text"].filter(pc.equal(batch["lang"], code))):
-                    counts[languages.index(code)] += np.bincount(_features(texts)[0].ravel(), minlength=BUCKETS)
+                    features, _ = _features(texts, buckets)
+                    counts[languages.index(code)] += np.bincount(features.ravel(), minlength=buckets)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     cells = labelled.mapInArrow(count, "cell BIGINT, n BIGINT").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros((len(languages), BUCKETS))
+    table = np.zeros((len(languages), buckets))
     table.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     seen = np.flatnonzero(table.sum(axis=1))
     shares = table[seen] / table[seen].sum(axis=1, keepdims=True)
-    smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING / BUCKETS
+    smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING / buckets
     return TextModel([languages[number] for number in seen], np.log(smoothed).astype(np.float32))
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Two rows of buckets, for each letter and for the trigram around it, and the texts' offsets in them."""
     codes, offsets, _ = fold(texts.to_pylist(), lambda character: unicodedata.category(character)[0] in "LM")
     letters = np.flatnonzero(codes != ord(" "))
     alone = codes * _MIXER
     around = ((alone ^ np.roll(codes, 1)) * _MIXER ^ np.roll(codes, -1)) * _MIXER
-    return np.stack([alone[letters], around[letters]]) // np.uint32(2**32 // BUCKETS), letters.searchsorted(offsets)
+    return np.stack([alone[letters], around[letters]]) // np.uint32(2**32 // buckets), letters.searchsorted(offsets)

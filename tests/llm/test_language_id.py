@@ -1,9 +1,11 @@
 """Each kind of evidence deciding where the others are silent. All pages and languages are made up for the tests."""
 
+from itertools import product
+
 import pytest
 
 from linkledger.llm.language_id import identify_languages
-from linkledger.llm.language_text import train_text_model
+from linkledger.llm.language_text import MODEL_CELLS, train_text_model
 from tests.llm.corpus import documents, in_order, prose
 
 SYLLABLES = {
@@ -72,6 +74,24 @@ def test_a_tie_goes_to_the_first_code(spark, model):
     assert (row.lang, row.confidence) == ("de", pytest.approx(1 / 3))
 
 
+def test_a_declaration_that_all_languages_make_comes_to_be_distrusted(spark, model):
+    def confidence(crowd):
+        rows = pages(spark, [(None, page(None, "en")), *((None, html) for html in crowd * 30)])
+        return in_order(identify_languages(rows, model), "page_id")[0].confidence
+
+    assert confidence([page(code, code) for code in SYLLABLES]) > 0.95
+    assert confidence([page(code, "en") for code in SYLLABLES]) < 0.45
+
+
+def test_hundreds_of_languages_share_a_model_of_the_same_size(spark):
+    codes = ["".join(letters) for letters in product("abcdefghijklmnopq", repeat=2)]
+    texts = [prose(1, 30, [chr(0x4E00 + 3 * number + step) for step in range(3)]) for number in range(len(codes))]
+    trained = train_text_model(spark.createDataFrame(zip(codes, texts), "lang STRING, text STRING").coalesce(2))
+    assert len(trained.languages) == 289 and trained.log_probabilities.size <= MODEL_CELLS
+    rows = in_order(identify_languages(pages(spark, [("http://a.com/", text) for text in texts]), trained), "page_id")
+    assert [row.lang for row in rows] == codes
+
+
 def test_empty_tables(spark, model):
     untrained = train_text_model(documents(spark, [], lang=None))
     assert identify_languages(pages(spark, [("http://a.de", "Hallo")]), untrained).first()[-2:] == (None, None)
