@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from linkledger.functions.naming import spare_name
 from linkledger.llm.batches import SLICE_SIZE, cut_bytes, flat_bytes, in_batches, owners, slices
 from linkledger.llm.columns import record, text_of, with_fields
-from linkledger.llm.rare_tokens import TALLY, RareTokens, look_up
+from linkledger.llm.rare_tokens import TALLY, HeldGains, RareTokens
 from linkledger.llm.window_network import WindowNetwork
 from linkledger.operators.joins import salted_join
 from linkledger.operators.scratch import materialize
@@ -35,7 +35,6 @@ MAX_TOKEN_BYTES = 64
 
 _UNKNOWN = 0
 _WEIGHT_BLOCKS = 256
-_TOKENS_AT_ONCE = 1024
 _BLOCKS = "block INT, examples BIGINT, weights BINARY"
 _SCORE = pa.struct([("n_tokens", pa.int64()), ("n_unknown", pa.int64()), ("partial", pa.float64()), ("tally", TALLY)])
 
@@ -86,12 +85,12 @@ class Predictor:
         """
         return self._predict(*tokenize(texts))
 
-    def score(self, held: pa.Table, texts: pa.Array) -> pa.Array:
+    def score(self, held: HeldGains, texts: pa.Array) -> pa.Array:
         """Per text: its counts, its log-probabilities and ``held`` gains summed, and a tally of other rare tokens."""
         tokens, offsets = tokenize(texts)
         rows, ids, logs = self._predict(tokens, offsets)
         countable = (ids == _UNKNOWN) & (pc.binary_length(tokens).to_numpy() <= MAX_TOKEN_BYTES)
-        gains, tally = look_up(held, tokens.filter(countable), rows[countable], len(texts))
+        gains, tally = held.look_up(tokens.filter(countable), rows[countable], len(texts))
         fields = [
             np.diff(offsets),
             np.bincount(rows[ids == _UNKNOWN], minlength=len(texts)),
@@ -102,10 +101,7 @@ class Predictor:
 
     def _predict(self, tokens: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, rows = self.ids_of(tokens), owners(offsets)
-        contexts, logs = self.contexts(ids, rows, np.arange(len(ids))), np.zeros(len(ids))
-        for start in range(0, len(ids), _TOKENS_AT_ONCE):
-            part = slice(start, start + _TOKENS_AT_ONCE)
-            logs[part] = self.network.log_probabilities(self.weights, contexts[part], ids[part])
+        logs = self.network.log_probabilities(self.weights, self.contexts(ids, rows, np.arange(len(ids))), ids)
         logs[ids == _UNKNOWN] += self.spelling(tokens.filter(ids == _UNKNOWN))
         return rows, ids, logs
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,29 @@ from linkledger.operators.scratch import materialize
 TALLY = pa.list_(pa.struct([("token", pa.binary()), ("n", pa.int64())]))
 
 
+class HeldGains:
+    """A ``gain`` per ``token``. It travels as a table, which each task indexes once."""
+
+    def __init__(self, table: pa.Table) -> None:
+        self._table = table.combine_chunks()
+
+    def __len__(self) -> int:
+        return len(self._table)
+
+    def look_up(self, tokens: pa.Array, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, pa.Array]:
+        """Per row: the summed gain of its tokens that are held, and a tally of the others."""
+        coded = tokens.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        gains = np.fromiter(map(self._index.get, distinct, repeat(np.nan)), np.float64)[coded.indices.to_numpy()]
+        missing = np.isnan(gains)
+        totals = np.bincount(rows[~missing], gains[~missing], n_rows)
+        return totals, _tally(tokens.filter(missing), rows[missing], n_rows)
+
+    @cached_property
+    def _index(self) -> dict[bytes, float]:
+        return dict(zip(self._table["token"].to_numpy(), self._table["gain"].to_numpy().tolist()))
+
+
 @dataclass(frozen=True)
 class RareTokens:
     """What the counts add to the log-probability of a token's spelling.
@@ -38,7 +63,7 @@ class RareTokens:
     """
 
     log_novelty: float
-    held: pa.Table
+    held: HeldGains
     joined: DataFrame
 
     @classmethod
@@ -57,7 +82,7 @@ class RareTokens:
         gains = materialize(repeated.withColumn("spelled", spelled).select("token", "n", gain.alias("gain")))
         common = F.col("n") > total // max_held
         held, joined = (gains.where(part).drop("n") for part in (common, ~common))
-        return cls(math.log((firsts + 1) / (total + 1)), held.toArrow().combine_chunks(), joined)
+        return cls(math.log((firsts + 1) / (total + 1)), HeldGains(held.toArrow()), joined)
 
     def total_gains(self, tallies: DataFrame) -> DataFrame:
         """The summed ``gain`` per ``row``, from its ``tally``. Rows without a joined token are left out."""
@@ -65,14 +90,6 @@ class RareTokens:
         return used.groupBy("row").agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
 
 
-def look_up(held: pa.Table, tokens: pa.Array, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, pa.Array]:
-    """Per row: the summed gain of its tokens that are ``held``, and a tally of the others."""
-    places = pc.index_in(tokens, held["token"].cast(tokens.type)).fill_null(-1).to_numpy()
-    found = places >= 0
-    gains = np.bincount(rows[found], held["gain"].to_numpy()[places[found]], n_rows)
-    return gains, _tally(tokens.filter(~found), rows[~found], n_rows)
-
-
 def _tally(tokens: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
     """Per row, each of its distinct tokens with the number of its occurrences."""
     coded = tokens.cast(pa.binary()).dictionary_encode()

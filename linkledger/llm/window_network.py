@@ -13,8 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Exponents are cut off here, just below what overflows in single precision.
-_MAX_EXPONENT = 80
+# Powers of two up to this exponent can be added up in single precision.
+_MAX_EXPONENT = 100
+_BITS_PER_NAT = math.log2(math.e)
+
+# So many tokens' activations fit into a processor's cache.
+_TOKENS_AT_ONCE = 1024
 
 
 class Layers(NamedTuple):
@@ -29,6 +33,11 @@ class Layers(NamedTuple):
     columns: np.ndarray
     cell_bias: np.ndarray
 
+    def in_bits(self) -> Layers:
+        """The same network with logits to the base 2, whose powers cost half as much as those of e."""
+        outputs = ("rows", "row_bias", "columns", "cell_bias")
+        return self._replace(**{name: getattr(self, name) * _BITS_PER_NAT for name in outputs})
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -57,15 +66,18 @@ class WindowNetwork:
 
     def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, given its row of ``2 * reach`` neighbours."""
-        _, _, _, row_odds, column_odds = self._forward(self._layers(weights), contexts, targets)
-        return -np.log(_sums(row_odds)) - np.log(_sums(column_odds))
+        layers, logs = self._layers(weights).in_bits(), np.empty(len(targets))
+        for start in range(0, len(targets), _TOKENS_AT_ONCE):
+            part = slice(start, start + _TOKENS_AT_ONCE)
+            *_, of_row, of_column = self._forward(layers, contexts[part], targets[part])
+            logs[part] = of_row.log_probabilities() + of_column.log_probabilities()
+        return logs
 
     def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of ``log_probabilities``."""
         layers = self._layers(weights)
-        inputs, first, second, row_odds, column_odds = self._forward(layers, contexts, targets)
-        column, row = np.divmod(targets, self.side)
-        row_error, column_error = _errors(row_odds, row), _errors(column_odds, column)
+        inputs, first, second, of_row, of_column = self._forward(layers.in_bits(), contexts, targets)
+        row, row_error, column_error = of_row.chosen, of_row.errors(), of_column.errors()
         second_error = column_error @ layers.columns.T * (1 - second * second)
         hidden_error = row_error @ layers.rows.T * (1 - first * first) + second_error
         input_error = (hidden_error @ layers.hidden.T).reshape(contexts.size, -1)
@@ -81,14 +93,16 @@ class WindowNetwork:
         )
         return np.concatenate(gradients, axis=None, dtype=weights.dtype)
 
-    def _forward(self, layers: Layers, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(
+        self, layers: Layers, contexts: np.ndarray, targets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Softmax, _Softmax]:
         column, row = np.divmod(targets, self.side)
         inputs = layers.embeddings.take(contexts, axis=0).reshape(len(targets), -1)
         activation = inputs @ layers.hidden + layers.hidden_bias
         first, second = np.tanh(activation), np.tanh(activation + layers.row_shift.take(row, axis=0))
-        row_odds = _odds(first @ layers.rows, layers.row_bias, row)
-        column_odds = _odds(second @ layers.columns, layers.cell_bias.take(row, axis=0), column)
-        return inputs, first, second, row_odds, column_odds
+        of_row = _Softmax(first @ layers.rows, layers.row_bias, row)
+        of_column = _Softmax(second @ layers.columns, layers.cell_bias.take(row, axis=0), column)
+        return inputs, first, second, of_row, of_column
 
     def _shapes(self) -> Layers:
         hidden, side = self.hidden_size, self.side
@@ -109,21 +123,26 @@ class WindowNetwork:
         return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
 
-def _odds(logits: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Turn logits in place into each choice's probability relative to that of the chosen one."""
-    logits += bias
-    logits -= logits[np.arange(len(chosen)), chosen][:, None]
-    return np.exp(np.minimum(logits, _MAX_EXPONENT, out=logits), out=logits)
-
+class _Softmax:
+    """One distribution per row of logits to the base 2, which are overwritten, and the choice made from each."""
 
-def _sums(odds: np.ndarray) -> np.ndarray:
-    return odds @ np.ones(odds.shape[1], odds.dtype)
+    def __init__(self, logits: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> None:
+        logits += bias
+        if max(logits.max(), -logits.min()) > _MAX_EXPONENT:
+            logits -= logits.max(axis=1, keepdims=True)
+        self.chosen = chosen
+        self._chosen_logits = logits[np.arange(len(chosen)), chosen]
+        self._odds = np.exp2(logits, out=logits)
+        self._totals = self._odds @ np.ones(logits.shape[1], logits.dtype)
 
+    def log_probabilities(self) -> np.ndarray:
+        return (self._chosen_logits - np.log2(self._totals)) / _BITS_PER_NAT
 
-def _errors(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    odds /= _sums(odds)[:, None]
-    odds[np.arange(len(chosen)), chosen] -= 1
-    return odds
+    def errors(self) -> np.ndarray:
+        """Each choice's probability, less 1 for the chosen one."""
+        errors = self._odds / self._totals[:, None]
+        errors[np.arange(len(errors)), self.chosen] -= 1
+        return errors
 
 
 def _added_by(keys: np.ndarray, values: np.ndarray, n_keys: int) -> np.ndarray:

@@ -38,6 +38,15 @@ def test_the_network_is_a_distribution_and_its_gradient_is_that_of_finite_differ
     assert network.gradient(weights, *examples) == pytest.approx(slopes, abs=1e-5)
 
 
+@pytest.mark.parametrize("scale", [1, 30, 1000])
+def test_the_network_stays_a_distribution_however_large_its_weights(scale):
+    network = WindowNetwork(1600, 1, 2, 3)
+    size = len(network.initial_weights(np.ones(1600), 0))
+    weights = np.random.default_rng(1).normal(0, scale, size).astype(np.float32)
+    logs = network.log_probabilities(weights, np.tile([3, 9], (1600, 1)), np.arange(1600))
+    assert np.isfinite(logs).all() and np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_tokens_are_words_and_single_signs():
     pick = random.Random(1)
     texts = ["".join(pick.choices("aB7é .,\n—漢😀", k=pick.randrange(12))) for _ in range(300)]
