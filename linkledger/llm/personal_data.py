@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Iterator
 from datetime import date
 from ipaddress import IPv6Address
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +19,16 @@ import regex
 from pyspark.sql import Column
 
 from linkledger.llm.batches import in_batches
-from linkledger.llm.personal_names import FAMILY, FAMILY_ENDINGS, GENDER_OF, TITLES
+from linkledger.llm.personal_names import (
+    FAMILY,
+    FAMILY_ENDINGS,
+    GENDER_OF,
+    INTRODUCTIONS,
+    NAME_PARTICLES,
+    ROLE_WORDS,
+    TITLES,
+    kind_of_given,
+)
 
 EMAIL, CREDENTIAL, IBAN, CARD, SSN, IPV4, PHONE = "email", "credential", "iban", "card", "ssn", "ipv4", "phone"
 IPV6, MAC, STREET, BIRTH_DATE = "ipv6", "mac", "street", "birth_date"
@@ -77,6 +87,12 @@ def date_order(written: str) -> tuple[str, str, str]:
     return ("month", "day", "year") if "/" in written and int(first) <= 12 else ("day", "month", "year")
 
 
+def _could_be_a_key(value: str) -> bool:
+    """Short values are none, nor are plain words, even if dots join them."""
+    letters = value.replace(".", "")
+    return len(value) >= 8 and any(map(str.isalnum, value)) and not (letters.isalpha() and letters[1:].islower())
+
+
 def _number(pattern: str) -> regex.Pattern:
     return regex.compile(rf"(?<![A-Za-z\d]|\d[.-])(?:{pattern})(?![A-Za-z\d]|[.-]\d)")
 
@@ -85,6 +101,8 @@ def _number(pattern: str) -> regex.Pattern:
 _COUNTRY_CODE = r"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?"
 
 _CREDENTIAL_NAME = "(?i:password|passwd|secret|token|api_?key)"
+_DOTTED_KEY = r"[A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9+/_-]++)*+"
+_PHONE_CUE = r"(?i:\b(?:t[eé]l|t[eé]l[eé]phone|phone|mobile|fax|call|telefon|teléfono))\.? ?:? "
 _BIRTH_CUE = r"(?i:\b(?:born(?: on)?|date of birth|dob|geboren am|geburtsdatum|née? le|nacid[oa] el)):? "
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./-])[0-9]{1,2}\1[0-9]{4}"
 _HEX = "[0-9A-Fa-f]"
@@ -105,8 +123,8 @@ _FORMATS: tuple[tuple[str, regex.Pattern, Callable[[str], bool]], ...] = (
     (EMAIL, regex.compile(r"(?<![\w%+-])\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}"), bool),
     (
         CREDENTIAL,
-        regex.compile(rf"""{_CREDENTIAL_NAME}["']? *+[:=] *+["']?\K[A-Za-z0-9+/_-]{{8,}}|AKIA\K[A-Z0-9]{{12,}}"""),
-        lambda value: not (value.isalpha() and value[1:].islower()) and any(map(str.isalnum, value)),
+        regex.compile(rf"""{_CREDENTIAL_NAME}["']? *+[:=] *+["']?\K{_DOTTED_KEY}|AKIA\K[A-Z0-9]{{12,}}"""),
+        _could_be_a_key,
     ),
     (
         IBAN,
@@ -123,6 +141,7 @@ _FORMATS: tuple[tuple[str, regex.Pattern, Callable[[str], bool]], ...] = (
     (IPV4, _number(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), lambda value: max(map(int, value.split("."))) < 256),
     (PHONE, _number(r"(?:\+?1[ .-]?)?\K(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"), bool),
     (PHONE, _number(rf"{_COUNTRY_CODE}\K\(?\d(?:\)?[ .-]?\d){{6,11}}"), bool),
+    (PHONE, _number(rf"(?=\(?0)(?<={_PHONE_CUE})\(?0(?:\)?[ ./-]?\d){{8,11}}"), bool),
     (
         CARD,
         _number(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}"),
@@ -133,10 +152,14 @@ _FORMATS: tuple[tuple[str, regex.Pattern, Callable[[str], bool]], ...] = (
 )
 
 _CAPITALISED = regex.compile(r"(?<!\w)\p{Lu}(?:['’](?=\p{Lu}))?[\p{L}\p{M}]{1,40}(?:-\p{Lu}\p{L}{1,40})?(?!\w)")
-_AFTER_TITLE = regex.compile(rf"(?<=(?<!\w)({'|'.join(TITLES)})\.? )")
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
+_AFTER_CUE = regex.compile(rf"(?<=(?<!\w)(?:(?P<title>{'|'.join(TITLES)})\.?|{_INTRODUCTION}) )")
+_WITHIN_NAME = regex.compile(rf" (?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(NAME_PARTICLES)}) ){{0,2}}")
+_MAILBOX = regex.compile(r"@(?<=(?<!\w)(\p{L}{2,40})[._](\p{L}{2,40})\d{0,4}@)")
+_WORDS_PER_NAME = 3
 _STEM = re.compile(rf"(?i)(.{{3,}}?)(?:{'|'.join(FAMILY_ENDINGS)})|.+")
 _ANY_CLUE = "|".join(
-    [r"[\p{Nd}@]", f"[:-]{_HEX}{{2}}[:-]", "AKIA", _CREDENTIAL_NAME, *TITLES]
+    [r"[\p{Nd}@]", f"[:-]{_HEX}{{2}}[:-]", "AKIA", _CREDENTIAL_NAME, _INTRODUCTION, *TITLES]
     + [*map(str.title, GENDER_OF), *map(str.upper, GENDER_OF)]
 )
 
@@ -168,21 +191,16 @@ def _formatted(text: str) -> Iterator[Mention]:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """A listed given name or a title introduces a person, whose names then count wherever the text has them.
+    """The names of the people that a text introduces, wherever it has them. Initials and particles are left.
 
     The mention of a family name leaves out a gendered ending, so that relatives keep one name.
     """
     words = [word for word in _CAPITALISED.finditer(text) if word[0] not in TITLES]
     given, families = {}, set()
-    for word, after in zip(words, [*words[1:], None]):
-        name, title = word[0].lower(), _AFTER_TITLE.match(text, word.start())
-        family = after[0] if after and text[word.end() : after.start()] == " " else None
-        if name in GENDER_OF or (title and family):
-            given.setdefault(name, GENDER_OF.get(name) or TITLES[title[1]])
-        else:
-            family = word[0] if title else None
-        if family:
-            families.add(_stem(family).lower())
+    for title, first, others in _people(text, words):
+        if first:
+            given.setdefault(first, kind_of_given(first, title))
+        families.update(_stem(other).lower() for other in others)
     for word in words:
         if word[0].lower() in given:
             yield Mention(*word.span(), given[word[0].lower()], word[0].lower())
@@ -190,5 +208,29 @@ def _names(text: str) -> Iterator[Mention]:
             yield Mention(word.start(), word.start() + len(stem), FAMILY, stem.lower())
 
 
+def _people(text: str, words: list[regex.Match]) -> Iterator[tuple[str | None, str | None, list[str]]]:
+    """The title, lower-cased given name and further names of each person among the capitalised ``words``.
+
+    A person shows by a listed given name, a title, a phrase of introduction, or a mailbox that spells the name.
+    """
+    spelled = {(first.lower(), last.lower()) for first, last in _MAILBOX.findall(text)}
+    mailboxes = set(filter(ROLE_WORDS.isdisjoint, spelled))
+    for place, word in enumerate(words):
+        name, cue = word[0].lower(), _AFTER_CUE.match(text, word.start())
+        title, others = cue and cue["title"], list(_further_names(text, words[place : place + _WORDS_PER_NAME]))
+        if title and not others and name not in GENDER_OF:
+            yield title, None, [word[0]]
+        elif cue or name in GENDER_OF or any((name, other.lower()) in mailboxes for other in others):
+            yield title, name, others
+
+
+def _further_names(text: str, words: list[regex.Match]) -> Iterator[str]:
+    """The words after the first, as long as nothing but a space, initials and particles parts them."""
+    for before, word in pairwise(words):
+        if not _WITHIN_NAME.fullmatch(text, before.end(), word.start()):
+            return
+        yield word[0]
+
+
 def _stem(family_name: str) -> str:
     return _STEM.fullmatch(family_name)[1] or family_name

@@ -34,6 +34,18 @@ TITLES = {
     **dict.fromkeys("Dr Prof Mx".split(), GIVEN),
 }
 
+# Phrases that a given name follows.
+INTRODUCTIONS = ("my name is", "ich heiße", "mein name ist", "je m'appelle", "me llamo", "меня зовут")
+
+# Small words that stand before a family name.
+NAME_PARTICLES = "van von der den de del della di da dos du la le bin ibn".split()
+
+# Words that make a mailbox such as customer.service that of a role, not of a person.
+ROLE_WORDS = frozenset("admin contact customer desk help info office press sales service support team".split())
+
+# Last letters that mostly show the gender of a given name.
+GIVEN_ENDINGS = {**dict.fromkeys("aаяαάηή", FEMALE), **dict.fromkeys("oйς", MALE)}
+
 # Endings of Slavic and Greek family names that show the bearer's gender.
 FAMILY_ENDINGS = "ская ский ова ева ина ов ев ин όπουλος οπούλου ίδης ίδου ος ου ης ας ová ska ski".split()
 
@@ -51,6 +63,12 @@ SCRIPTS = {
 }
 
 
+def kind_of_given(name: str, title: str | None) -> str:
+    """The gender of a lower-cased given name by the list, else by its title, else by its last letter."""
+    kind = GENDER_OF.get(name) or TITLES.get(title, GIVEN)
+    return GIVEN_ENDINGS.get(name[-1], GIVEN) if kind == GIVEN else kind
+
+
 def script_of(text: str) -> str | None:
     """Which of ``SCRIPTS`` the first character is in, if any."""
     name = unicodedata.name(text[0], "").partition(" ")[0]
