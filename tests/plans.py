@@ -4,6 +4,15 @@ from pyspark.sql import functions as F
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
+# Adaptive execution with its sizes scaled down, so that it treats test rows as it would large tables.
+SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 
 def shuffled(frame, column, metric="shuffleRecordsWritten"):
     """Run the plan, which must not be adaptive, and add up a metric of the shuffles that carried ``column``."""

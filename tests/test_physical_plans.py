@@ -16,11 +16,12 @@ from linkledger.models import queries as models
 from linkledger.operators.scratch import materialize
 from linkledger.operators.timeline import preceding
 from linkledger.plans import queries as plans
+from linkledger.plans.orders import order_transactions
 from linkledger.plans.run import Run
 from linkledger.settings import PINNED
 from linkledger.sources.partitioned_table import Patch
 from tests.compare import assert_same_rows, rows_of
-from tests.plans import NO_BROADCASTS, largest_share, shuffled
+from tests.plans import NO_BROADCASTS, SMALL_SKEW, largest_share, shuffled
 from tests.rows import NOON, hit, order, session, track, write_tables
 
 
@@ -99,6 +100,16 @@ def test_copies_that_make_a_third_of_the_orders_spread_over_the_tasks(spark, tmp
     assert query(spark, folder).count() == 3000 and largest_share(query(spark, folder)) < 0.2
 
 
+def test_a_pack_with_a_third_of_the_orders_is_joined_by_many_tasks(spark, configure):
+    configure(SMALL_SKEW)
+    lines = spark.range(90_000, numPartitions=8).selectExpr(
+        "id AS order_id", "'MLA' AS site", "id AS item_id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS pack_id"
+    )
+    packs = spark.range(1, 90_000, 3).selectExpr("id AS pack_id", "-id AS purchase_id").distinct()
+    tasks = order_transactions(lines, packs).select("*", F.spark_partition_id().alias("task")).toPandas()["task"]
+    assert len(tasks) == 90_000 and tasks.value_counts(normalize=True).max() < 0.1
+
+
 def test_a_visitor_with_a_third_of_the_touches_is_placed_in_a_household_by_all_tasks(
     spark, tmp_path, configure, monkeypatch
 ):
