@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkledger.llm.columns import record
 from linkledger.llm.decontamination import find_leaks
 from linkledger.llm.language_id import identify_languages
 from linkledger.llm.language_text import train_text_model
@@ -17,7 +18,7 @@ from linkledger.llm.license_signatures import PLAIN_NAMES, SIGNATURES
 from linkledger.llm.line_cleaning import clean_lines
 from linkledger.llm.masked_lm import score_documents, train_masked_model
 from linkledger.llm.piece_model import PieceModel
-from linkledger.llm.secret_scan import RANDOM, SHAPES, scan_secrets
+from linkledger.llm.secret_scan import KINDS, RANDOM, SHAPES, scan_secrets
 from linkledger.llm.sentence_pieces import encode_and_decode
 from linkledger.llm.simhash import near_duplicate_groups
 from linkledger.llm.surrogates import replace_personal_data
@@ -85,7 +86,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the secrets of each known shape counted and digested, and the spans of all secrets."""
+    """Per document: the secrets of each known shape counted and digested, and the spans of all secrets.
+
+    A span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -93,8 +97,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_secrets(read(spark, data_dir, "documents")).select(
         "doc_id",
         *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in SHAPES),
-        F.sha2(_listed(of_kind(*SHAPES)), 256).alias("base_sha256"),
-        _listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(_whole_matches(of_kind(*SHAPES))), 256).alias("base_sha256"),
+        _listed(_whole_matches(F.col("secrets"))).alias("spans"),
         _count(of_kind(RANDOM)).alias("n_random"),
     )
 
@@ -150,5 +154,15 @@ def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 
 
+def _whole_matches(secrets: Column) -> Column:
+    """The secrets as the spans of their matches, sorted by start and then in the order of ``KINDS``."""
+
+    def whole_match(secret: Column) -> Column:
+        rank = F.array_position(F.lit(KINDS), secret.kind)
+        return record(start=secret.match_start, rank=rank, end=secret.end, kind=secret.kind)
+
+    return F.sort_array(F.transform(secrets, whole_match))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

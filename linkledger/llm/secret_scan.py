@@ -36,6 +36,7 @@ SHAPES = {
     "hex": Shape("[0-9a-f]{32,}", 0, 32),
 }
 RANDOM = "random"
+KINDS = [*SHAPES, RANDOM]
 
 FALSE_DISCOVERY_RATE = 0.02
 MIN_LENGTH = 20
@@ -62,6 +63,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     The kinds are those of ``SHAPES``, each matched leftmost and without overlap, and ``RANDOM``, which also has
     its ``encoding`` and ``p_value``. Kinds may overlap, but a random token with just the span of a shape is left
     out. Finds are sorted by start, and ties in that order of kinds.
+
+    The ``start`` of an assignment is that of its value, the part to hide. Its ``match_start`` is that of its name.
+    For the other kinds the two are equal.
     """
     thresholds = dismissal_levels(docs, false_discovery_rate)
     return with_fields(docs, record(secrets=let(text_of(), lambda text: _secrets(text, thresholds))))
@@ -128,25 +132,26 @@ def _long_runs(text: Column) -> Column:
 
 
 def _matches(text: Column, excerpt: Column, pattern: str, group: int = 0) -> Column:
-    """For each match, the ``token`` in the group and its ``end``. All matches must also be in ``excerpt``."""
+    """Each match's ``start`` and ``end``, and the ``token`` in its group. All must also be in ``excerpt``."""
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         ends = running_totals(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
         tokens = _found(text, pattern, group) if group else found
-        located = F.zip_with(tokens, ends, lambda token, end: record(token=token, end=end))
+        spans = F.zip_with(found, ends, lambda match, end: record(start=end - F.length(match), end=end))
+        located = F.zip_with(tokens, spans, lambda token, span: record(token=token, start=span.start, end=span.end))
         return F.when(F.size(found) > 0, located).otherwise(F.array())
 
     return let(_found(excerpt, pattern), locate)
 
 
 def _secrets(text: Column, thresholds: Mapping[str, int]) -> Column:
-    kinds = [*SHAPES, RANDOM]
     levels = F.map_from_arrays(F.lit(list(thresholds)), F.lit(list(thresholds.values()))).cast("map<string, int>")
     untested = F.lit(None).cast("struct<encoding: string, family: string, p_value: double>")
 
     def find(kind: str, match: Column, test: Column) -> Column:
-        return record(start=match.end - F.length(match.token), kind=F.lit(kinds.index(kind)), end=match.end, test=test)
+        start = match.end - F.length(match.token)
+        return record(start=start, kind=F.lit(KINDS.index(kind)), end=match.end, test=test, match_start=match.start)
 
     def of_shape(kind: str, shape: Shape, runs: Column) -> Column:
         excerpt = F.when(text.contains("=") | text.contains(":"), text).otherwise("") if shape.group else runs
@@ -160,15 +165,21 @@ def _secrets(text: Column, thresholds: Mapping[str, int]) -> Column:
 
     def without_echoes(finds: Column) -> Column:
         def is_new(found: Column, place: Column) -> Column:
-            earlier = F.array(*(F.get(finds, place - back) for back in range(1, len(kinds) + 1)))
+            earlier = F.array(*(F.get(finds, place - back) for back in range(1, len(KINDS) + 1)))
             echo = F.exists(earlier, lambda other: other.start.eqNullSafe(found.start) & (other.end == found.end))
             return found.test.isNull() | ~echo
 
         return F.filter(finds, is_new)
 
     def present(found: Column) -> Column:
-        kind, test = F.lit(kinds)[found.kind], found.test
-        return record(kind=kind, start=found.start, end=found.end, encoding=test.encoding, p_value=test.p_value)
+        return record(
+            kind=F.lit(KINDS)[found.kind],
+            start=found.start,
+            end=found.end,
+            encoding=found.test.encoding,
+            p_value=found.test.p_value,
+            match_start=found.match_start,
+        )
 
     def in_order(runs: Column) -> Column:
         candidates = F.concat(*(_matches(text, runs, pattern) for pattern in _CANDIDATES))
