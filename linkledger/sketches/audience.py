@@ -16,7 +16,9 @@ HLL_BITS = 14
 # Theta sketches of at most 512 kB, with a standard error of 0.6%. Unlike those above, they can be intersected.
 _THETA_BITS = 15
 
-_PAIR_TASKS = 16
+# A site's targets are paired in blocks of about this many at most, so a task holds some 32 MB of sketches at once.
+_BLOCK_TARGETS = 64
+_MIN_BLOCKS = 4
 
 # Sketches skip empty text, which is a visitor id like any other.
 _VISITOR = "xxhash64(visitor_id)"
@@ -45,22 +47,28 @@ def reach_by_period(daily: DataFrame, name: str, period: Column) -> DataFrame:
 def audience_overlap(touches: DataFrame, kind: str = "L2") -> DataFrame:
     """For every two targets of this kind on a site, the visitors who touched either and both.
 
-    Only sketches are paired, one pair per row of the result, and a site's pairs spread over several tasks.
+    Only sketches are paired, one pair per row of the result. A site's targets are hashed into blocks, and every two
+    blocks meet under a join key of their own, so its pairs spread over several tasks.
     """
     audiences = materialize(
         touches.where((F.col("kind") == kind) & F.col("target_id").isNotNull())
         .groupBy("site", "target_id")
         .agg(F.expr(f"theta_sketch_agg({_VISITOR}, {_THETA_BITS}) AS audience"))
     )
-    left = audiences.selectExpr(
-        "site", "target_id AS target_a", "audience AS a", f"pmod(hash(target_id), {_PAIR_TASKS}) AS task"
+    sites = audiences.groupBy("site").agg(
+        F.expr(f"greatest(ceil(count(*) / {_BLOCK_TARGETS}), {_MIN_BLOCKS}) AS blocks")
     )
-    right = audiences.selectExpr(
-        "site", "target_id AS target_b", "audience AS b", f"explode(sequence(0, {_PAIR_TASKS - 1})) AS task"
+    placed = audiences.join(F.broadcast(sites), "site").withColumn("block", F.expr("pmod(hash(target_id), blocks)"))
+    left = placed.selectExpr(
+        "site", "target_id AS id_a", "audience AS a", "block AS low", "explode(sequence(block, blocks - 1)) AS high"
     )
-    pairs = left.join(right, ["site", "task"]).where("target_a < target_b")
+    right = placed.selectExpr(
+        "site", "target_id AS id_b", "audience AS b", "explode(sequence(0, block)) AS low", "block AS high"
+    )
+    # Spark sizes a side by its stored sketches, not by their copies, and would broadcast it without the hint.
+    pairs = left.join(right.hint("merge"), ["site", "low", "high"]).where("low < high OR id_a < id_b")
     return pairs.selectExpr(
-        *("site", "target_a", "target_b"),
+        *("site", "least(id_a, id_b) AS target_a", "greatest(id_a, id_b) AS target_b"),
         f"theta_sketch_estimate(theta_union(a, b, {_THETA_BITS})) AS either_visitors",
         "theta_sketch_estimate(theta_intersection(a, b)) AS shared_visitors",
     )

@@ -1,5 +1,6 @@
 """The estimates against exact figures, on enough rows to push the sketches beyond counting exactly."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
@@ -63,6 +64,20 @@ def test_audience_overlap_lists_disjoint_targets_too(touches):
     assert pairs == {(1, 2): neighbours, (2, 3): neighbours, (1, 3): (pytest.approx(200_000, rel=0.05), 0)}
 
 
+def test_audience_overlap_pairs_many_targets_once_and_broadcasts_no_sketch(spark, capsys):
+    targets = {"MLA": range(270), "MLB": range(3), "MLM": range(1)}
+    rows = [(site, "L2", each, str(each + step)) for site in targets for each in targets[site] for step in range(3)]
+    overlap = audience.audience_overlap(spark.createDataFrame(rows, ["site", "kind", "target_id", "visitor_id"]))
+    assert sorted(overlap.collect()) == [
+        (site, a, b, min(3 + b - a, 6), max(3 + a - b, 0))
+        for site in targets
+        for a, b in combinations(targets[site], 2)
+    ]
+    overlap.explain("formatted")
+    broadcast = re.findall(r"BroadcastExchange\nInput .*", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+)#", " ".join(broadcast))) == {"site", "blocks"}
+
+
 def test_reach_and_overlap_are_exact_for_small_audiences(spark, tangle_dir):
     weeks, audiences = defaultdict(list), defaultdict(set)
     for row in expected_rows("landing_touches", tangle_dir):
