Count and match touches once for overlapping runs

Symptom: expire_report_versions repeated nearly the same work on the touches for each of its three run dates.
Evidence: each run read the whole stored touch table seven times and shuffled it twice; on tables ten times sf0.1 the query read 18,437,122 rows in 51 scans and 120 stages, shuffled 653 MB and took 81 CPU seconds.
Fix: runs_on(jointly=True) counts the traffic, sets crowded visitors apart and joins the others once for all run dates; each run then picks its own winners from the stored pairs that its window sees.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1327 -> 1090 s, shuffle 6.48 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 2.43 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 256 -> 260 MB; at 6 GB of input CPU 4144 -> 3328 s, shuffle 39.81 -> 30.99 GB, spill 0.00 -> 0.00 GB, read 35.83 -> 14.21 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 1309 -> 989 s, shuffle 5.84 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 2.28 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +55,7 @@ def expire_report_versions(spark: SparkSession, data_dir: str, settings: Setting
     run_dates = [settings.run_date - timedelta(days=back) for back in (7, 4, 0)]
     table, published = publish.report_table(spark, new_folder(spark, "report")), []
     with scratch_scope():
-        runs = runs_on(_checked(spark, data_dir), settings, run_dates)
-        concurrently(spark, *(partial(getattr, run, "report") for run in runs))
-        for run in runs:
+        for run in runs_on(_checked(spark, data_dir), settings, run_dates, jointly=True):
             table.overwrite(run.report, at=_start_of(run.settings.run_date), description=publish.describe(run.settings))
             published.append((table.folders, table.read().count()))
     grace, now = timedelta(days=2), _start_of(settings.run_date + timedelta(days=1))

@@ -23,17 +23,29 @@ UNPRICED_TOUCH = "IF(value_usd IS NULL, concat_ws(' ', touch_time, length(visito
 
 
 def attribution_report(
-    touches: DataFrame, credits: DataFrame, windows: Sequence[int], keys: Sequence[str] = REPORT_KEY
+    touches: DataFrame,
+    credits: DataFrame,
+    windows: Sequence[int],
+    keys: Sequence[str] = REPORT_KEY,
+    *,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Sessions per group and, per window, distinct transactions, buyers and items and the value won.
 
     Args:
         credits: the earning winners among ``touches``, of any age.
+        traffic: the ``count_traffic`` of ``touches``, if it is already known.
     """
-    traffic = touches.groupBy(*keys).agg(
+    if traffic is None:
+        traffic = count_traffic(touches, keys)
+    return report_rows(traffic, _sales(credits, windows, keys), windows, keys)
+
+
+def count_traffic(touches: DataFrame, keys: Sequence[str] = REPORT_KEY) -> DataFrame:
+    """Sessions and touches per group."""
+    return touches.groupBy(*keys).agg(
         F.expr("count(DISTINCT session_id) AS total_events"), F.expr("count(*) AS touches")
     )
-    return report_rows(traffic, _sales(credits, windows, keys), windows, keys)
 
 
 def report_rows(traffic: DataFrame, sales: DataFrame, windows: Sequence[int], keys: Sequence[str]) -> DataFrame:

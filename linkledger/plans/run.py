@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from linkledger.operators.scratch import Scratch, concurrently, materialize
 from linkledger.plans import attribution, orders
 from linkledger.plans.matching import Matches
-from linkledger.plans.report import attribution_report
+from linkledger.plans.overlap import last_touch_by_run
+from linkledger.plans.report import attribution_report, count_traffic
 from linkledger.plans.scope import day_in_run
 from linkledger.plans.touches import landing_touches
 from linkledger.settings import Settings
@@ -134,8 +135,13 @@ class Run:
         return attribution_report(self.sides.touches, self.credits, self.settings.windows)
 
 
-def runs_on(sources: Sources, settings: Settings, run_dates: Sequence[date]) -> list[Run]:
-    """A run per date. Touches do not depend on the run date, so all share one scan of the sessions."""
+def runs_on(sources: Sources, settings: Settings, run_dates: Sequence[date], *, jointly: bool = False) -> list[Run]:
+    """A run per date. Touches do not depend on the run date, so all share one scan of the sessions.
+
+    Args:
+        jointly: also count and match the touches once for all runs, right away. This pays for a few runs whose
+            windows overlap and whose reports are all needed.
+    """
     runs = [Run(sources, settings.on(run_date)) for run_date in run_dates]
     days = sorted({day for run in runs for day in run.settings.days})
     if runs:
@@ -143,4 +149,17 @@ def runs_on(sources: Sources, settings: Settings, run_dates: Sequence[date]) ->
         touches = materialize(landing_touches(sources.sessions.where(F.col("session_date").isin(days)), span))
         for run in runs:
             run.stored_touches = touches.where(day_in_run("event_date", run.settings))
+        if jointly:
+            _report_jointly(runs, touches, settings)
     return runs
+
+
+def _report_jointly(runs: Sequence[Run], touches: DataFrame, settings: Settings) -> None:
+    """Give the runs their winners and reports. A day's traffic is the same in every run that covers the day."""
+    tracked = {run.settings.run_date: run.tracked for run in runs}
+    steps = (lambda: last_touch_by_run(tracked, touches, settings), lambda: materialize(count_traffic(touches)))
+    winners, traffic = concurrently(touches.sparkSession, *steps)
+    for run in runs:
+        own_traffic = traffic.where(day_in_run("event_date", run.settings))
+        run.winners = winners[run.settings.run_date]
+        run.report = attribution_report(run.stored_touches, run.credits, settings.windows, traffic=own_traffic)
