Share the work on touches between the history's two runs

Symptom: report_history_upsert counted and matched the touches of the days that its two runs share twice.
Evidence: each run read the whole stored touch table seven times; on tables ten times sf0.1 the query read 12,252,888 rows in 32 scans and 76 stages, shuffled 449 MB and took 61 CPU seconds.
Fix: both runs now take their traffic and matches from one joint pass; each still writes its whole window to the history, in turn.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 976 -> 846 s, shuffle 4.46 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.11 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 256 -> 260 MB; at 6 GB of input CPU 2707 -> 2431 s, shuffle 27.40 -> 24.11 GB, spill 0.00 -> 0.00 GB, read 24.84 -> 12.84 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 846 -> 960 s, shuffle 4.03 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.03 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.money import total
 from linkledger.jobs import landing, late_sessions, order_changes, order_history, publish, refresh, validation
-from linkledger.operators.scratch import concurrently, materialize, new_folder, scratch_scope
+from linkledger.operators.scratch import materialize, new_folder, scratch_scope
 from linkledger.plans.run import runs_on
 from linkledger.settings import PINNED, SITE_ZONES, Settings
 from linkledger.sources.readers import Sources
@@ -88,8 +88,7 @@ def report_history_upsert(spark: SparkSession, data_dir: str, settings: Settings
     run_dates = [settings.run_date - timedelta(weeks=1), settings.run_date]
     target = new_folder(spark, "history")
     with scratch_scope():
-        last_week, this_week = runs_on(_checked(spark, data_dir), settings, run_dates)
-        concurrently(spark, lambda: last_week.report, lambda: this_week.report)
+        last_week, this_week = runs_on(_checked(spark, data_dir), settings, run_dates, jointly=True)
         publish.extend_history(last_week, target)
         return publish.extend_history(this_week, target)
 

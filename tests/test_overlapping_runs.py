@@ -18,7 +18,7 @@ from tests.rows import hit, order, session, track, write_tables
 RUN_DATES = [date(2018, 11, 9), date(2018, 11, 16)]
 
 # The jobs that publish several runs, and the rows that each returns if there is no data.
-JOBS = {"expire_report_versions": 3}
+JOBS = {"expire_report_versions": 3, "report_history_upsert": 0}
 
 # How the steps that go through all sessions or all touches show in a plan.
 COSTLY_STEPS = {
