Prepare both named publications from one scan of the sessions

Symptom: publish_named_report ran the whole daily job twice, although its two windows share 18 of their 25 days.
Evidence: the sessions were scanned and unnested twice, and each run read its touches seven times; on tables ten times sf0.1 the query read 11,108,906 rows in 34 scans and 83 stages, shuffled 470 MB and took 68 CPU seconds.
Fix: both reports are prepared jointly and handed to publish_report, which now accepts a prepared report; each is still published and read back by name, in turn.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1178 -> 962 s, shuffle 4.70 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.13 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 256 -> 260 MB; at 6 GB of input CPU 3523 -> 2481 s, shuffle 28.79 -> 24.11 GB, spill 0.00 -> 0.00 GB, read 23.08 -> 12.86 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 1034 -> 903 s, shuffle 4.26 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.04 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -27,21 +27,31 @@ def describe(settings: Settings) -> str:
     )
 
 
+def open_sources(sources: Sources) -> None:
+    # All are opened first, so that one with a wrong schema stops the job before the others are scanned.
+    concurrently(sources.spark, *(partial(sources.table, name) for name in REPORT_SOURCES))
+
+
 def publish_report(
-    sources: Sources, target: str, settings: Settings | None = None, *, name: str | None = None
+    sources: Sources,
+    target: str,
+    settings: Settings | None = None,
+    *,
+    name: str | None = None,
+    report: DataFrame | None = None,
 ) -> DataFrame:
     """The daily job: create or replace the report table and return its rows. Runs for today by default.
 
     Args:
         name: a name in the catalog under which dashboards find the table. Later runs keep it current unasked.
+        report: the report for these settings, if it was already prepared along with those of other runs.
     """
     settings = settings or Settings()
     table = report_table(sources.spark, target)
     table.keep_name(name)
-    # All are opened first, so that one with a wrong schema stops the job before the others are scanned.
-    concurrently(sources.spark, *(partial(sources.table, name) for name in REPORT_SOURCES))
+    open_sources(sources)
     with scratch_scope():
-        table.overwrite(Run(sources, settings).report, description=describe(settings))
+        table.overwrite(Run(sources, settings).report if report is None else report, description=describe(settings))
     return table.read()
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.money import total
 from linkledger.jobs import landing, late_sessions, order_changes, order_history, publish, refresh, validation
-from linkledger.operators.scratch import materialize, new_folder, scratch_scope
-from linkledger.plans.run import runs_on
+from linkledger.operators.scratch import Scratch, materialize, new_folder, scratch_scope
+from linkledger.plans.run import Run, runs_on
 from linkledger.settings import PINNED, SITE_ZONES, Settings
 from linkledger.sources.readers import Sources
 from linkledger.sources.retention import expire_versions
@@ -43,11 +43,20 @@ def publish_named_report(spark: SparkSession, data_dir: str, settings: Settings
     sources, target = _checked(spark, data_dir), new_folder(spark, "report")
     name = f"attribution_{uuid.uuid4().hex}"
 
-    def read_after(run_date: date, given_name: str | None) -> DataFrame:
-        columns = publish.publish_report(sources, target, settings.on(run_date), name=given_name).columns
-        return materialize(spark.table(name).select(F.lit(run_date).alias("run_date"), *columns))
+    def read_after(run: Run, given_name: str | None) -> DataFrame:
+        columns = publish.publish_report(sources, target, run.settings, name=given_name, report=run.report).columns
+        return materialize(spark.table(name).select(F.lit(run.settings.run_date).alias("run_date"), *columns))
 
-    return read_after(settings.run_date - timedelta(weeks=1), name).union(read_after(settings.run_date, None))
+    run_dates = [settings.run_date - timedelta(weeks=1), settings.run_date]
+    publish.open_sources(sources)
+    # Only what the runs share is freed here. The two reads are the result, so they must outlive it.
+    shared = Scratch()
+    try:
+        with shared.collecting():
+            last_week, this_week = runs_on(sources, settings, run_dates, jointly=True)
+        return read_after(last_week, name).union(read_after(this_week, None))
+    finally:
+        shared.release()
 
 
 def expire_report_versions(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

@@ -4,6 +4,8 @@ import re
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -12,13 +14,14 @@ from linkledger.operators.crowding import MAX_ROWS, MAX_ROWS_SETTING
 from linkledger.plans.run import Run, runs_on
 from linkledger.settings import PINNED
 from linkledger.sources.readers import Sources
+from linkledger.sources.schemas import SchemaError
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import hit, order, session, track, write_tables
 
 RUN_DATES = [date(2018, 11, 9), date(2018, 11, 16)]
 
 # The jobs that publish several runs, and the rows that each returns if there is no data.
-JOBS = {"expire_report_versions": 3, "report_history_upsert": 0}
+JOBS = {"expire_report_versions": 3, "report_history_upsert": 0, "publish_named_report": 0}
 
 # How the steps that go through all sessions or all touches show in a plan.
 COSTLY_STEPS = {
@@ -53,6 +56,14 @@ def test_a_job_publishes_runs_without_any_data(spark, tmp_path, name):
     assert len(getattr(jobs, name)(spark, write_tables(tmp_path)).collect()) == JOBS[name]
 
 
+def test_a_wrong_schema_stops_the_named_report_before_the_sessions_are_scanned(spark, tmp_path, written_plans):
+    folder = write_tables(tmp_path)
+    pq.write_table(pa.table({"pck_pack_id": [1]}), tmp_path / "cart_packs.parquet" / "part-0.parquet")
+    with pytest.raises(SchemaError, match="cart_packs"):
+        jobs.publish_named_report(spark, folder)
+    assert not written_plans
+
+
 def test_joint_runs_equal_single_ones_with_nulls_ties_copies_and_crowded_visitors(spark, tangle_dir, crowded):
     sources, settings = Sources.in_folder(spark, tangle_dir), replace(PINNED, lookback_days=12)
     for run in runs_on(sources, settings, RUN_DATES, jointly=True):
